@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from spinlake.functions.calendar import DAY_MS, HOUR_MS, period_number, utc_date, year_and_month
 from spinlake.functions.events import is_listener, is_play
 from spinlake.functions.ordering import first_row
-from spinlake.operators.joins import lookup, side_by_side
+from spinlake.operators.joins import lookup
+from spinlake.operators.unions import side_by_side
 from spinlake.operators.windows import with_running_total
 from spinlake.sources.scratch import materialize
 

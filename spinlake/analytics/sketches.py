@@ -80,7 +80,8 @@ def heavy_tracks(plays: DataFrame, one_in: int = 1000) -> DataFrame:
     partial = tracks.groupBy(F.spark_partition_id() % _MERGING_TASKS).agg(
         sketch.alias("sketch"), F.count("*").alias("plays")
     )
-    merged = partial.agg(
+    # With a key, a task without input yields no row; without one it fails on its empty sketch.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("plays").alias("total_plays"),
     )

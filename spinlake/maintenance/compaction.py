@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
-from spinlake.operators.joins import lookup, side_by_side
+from spinlake.operators.joins import lookup
 from spinlake.operators.spreading import shuffle_partitions
+from spinlake.operators.unions import side_by_side
 from spinlake.sources.scratch import materialize
 from spinlake.sources.tables import Table
 

@@ -41,6 +41,13 @@ def time_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*TIME.columns, inserted.alias("inserted"))
 
 
+def users_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users dimension after the new delivery's unseen profiles were added."""
+    table = scratch_table(USERS, dimensions.users(plays(spark, data_dir)))
+    loads.load_users(table, new_plays(spark, data_dir))
+    return table.read()
+
+
 def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current user profiles after the new delivery was merged in."""
     table = scratch_table(merges.CURRENT_USERS, merges.initial_users(plays(spark, data_dir)))
@@ -80,10 +87,9 @@ def rematch_unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows removed and left when closed accounts are deleted from users and songplays."""
-    closed = repairs.closed_accounts(events(spark, data_dir))
     users = scratch_table(USERS, dimensions.users(plays(spark, data_dir)))
-    from_songplays = repairs.erase_users(_published_songplays(spark, data_dir), closed)
-    return from_songplays.unionByName(repairs.erase_users(users, closed), allowMissingColumns=True)
+    songplays = _published_songplays(spark, data_dir)
+    return repairs.erase_closed_accounts(events(spark, data_dir), songplays, users)
 
 
 def _published_songplays(spark: SparkSession, data_dir: str) -> Table:

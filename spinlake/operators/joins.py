@@ -11,7 +11,6 @@ not on the right of a left join, and not when only the output of a key is large.
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,13 +49,6 @@ def skew_join(
     return _join_on_grids(left, right, keys, how, _hot_key_grids(keys, left, right))
 
 
-def side_by_side(keys: Sequence[str], *tallies: DataFrame) -> DataFrame:
-    """Line up tables of counts by key. Null keys equal each other, and a missing count is 0."""
-    rows = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tallies)
-    counts = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
-
-
 @contextmanager
 def repeated_lookup(
     rows: DataFrame, keys: Sequence[str]

@@ -7,6 +7,7 @@ from spinlake.model import queries as star
 from spinlake.model.layouts import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from spinlake.plans import lake, views
 from spinlake.plans.usage_report import run_usage_report
+from spinlake.quality.integrity import check_foreign_keys
 from spinlake.sources.archive import catalogue, plays, restored_input_root
 from spinlake.sources.feeds import LOG_FEED, SONG_FEED, read_song_feed
 from spinlake.sources.scratch import new_folder
@@ -35,6 +36,11 @@ def lake_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.inventory(spark, _built_lake(spark, data_dir))
 
 
+def lake_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows of a freshly built lake that each dimension would lose or multiply."""
+    return check_foreign_keys(spark, _built_lake(spark, data_dir))
+
+
 def usage_report(spark: SparkSession, data_dir: str, year: int = 2018) -> DataFrame:
     """Named users in order of their plays, from a lake built from both raw feeds."""
     return run_usage_report(spark, _built_lake(spark, data_dir), new_folder(spark, "report"), year)

@@ -1,13 +1,12 @@
 """Checks on the unparsed lines of a feed: which fields they have, and which a load would harm."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinlake.functions.events import PLAY_PAGE
 from spinlake.functions.json_lines import STRICT_JSON, is_blank, is_json_object
 from spinlake.functions.nulls import all_present
+from spinlake.operators.unions import stack
 from spinlake.sources.archive import LINE_COLUMNS
 from spinlake.sources.feeds import SONG_FEED, Feed, parse_lines
 from spinlake.sources.scratch import materialize
@@ -88,7 +87,7 @@ def with_fault(lines: DataFrame, feed: Feed) -> DataFrame:
 
 def quarantine(root: str, *checked: DataFrame) -> Table:
     """Store the results of :func:`with_fault` as accepted and quarantined lines below a root."""
-    lines = materialize(reduce(DataFrame.unionByName, checked))
+    lines = materialize(stack(checked))
     Table(lines.sparkSession, root, ACCEPTED_LINES).overwrite(lines.where("reason IS NULL"))
     quarantined = Table(lines.sparkSession, root, QUARANTINED_LINES)
     quarantined.overwrite(lines.where("reason IS NOT NULL"))

@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spinlake.functions.events import is_play
-from spinlake.functions.json_lines import is_blank
 from spinlake.model import facts
 from spinlake.model.layouts import SONGPLAYS
-from spinlake.sources.feeds import LOG_FEED, parse_lines
 from spinlake.sources.schemas import EVENT_COLUMNS, EVENT_NAMES
 from spinlake.sources.tables import Layout, Table
 from spinlake.streaming.sinks import appending_sink, batch_sink
-from spinlake.streaming.source import INBOX, is_on_time, on_time_events
+from spinlake.streaming.source import (
+    FILES_PER_BATCH,
+    INBOX,
+    WATERMARK,
+    is_on_time,
+    read_landing_lines,
+)
 
 _ORIGIN = {"file_path": "string", "batch_id": "bigint"}
 
@@ -23,20 +27,13 @@ UNTIMELY_EVENTS = Layout("untimely_events", INBOX.columns)
 
 
 def ingest_log_files(
-    spark: SparkSession, input_root: str, root: str, files_per_batch: int = 10_000
+    spark: SparkSession, input_root: str, root: str, files_per_batch: int = FILES_PER_BATCH
 ) -> list[DataStreamWriter]:
     """Parse each raw log file once as it lands, into events and rejected lines.
 
     A batch has its own partition in both tables, which a repeat of the batch simply replaces.
     """
     events, rejected = Table(spark, root, INGESTED_EVENTS), Table(spark, root, REJECTED_LINES)
-    # By default Spark ignores a file that is a week older than the newest it has seen.
-    files = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    lines = (
-        files.text(f"{input_root}/{LOG_FEED.pattern}")
-        .select(F.col("value").alias("raw_line"), _path_below_root().alias("file_path"))
-        .where(~is_blank(F.col("raw_line")))
-    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
         records = batch.where("readable").select("record.*", "file_path")
@@ -44,7 +41,7 @@ def ingest_log_files(
         rejected.overwrite_partition(f"batch_id={batch_id}", batch.where("NOT readable"))
 
     rejected.create_if_missing()
-    return [batch_sink(parse_lines(lines, LOG_FEED), events, store)]
+    return [batch_sink(read_landing_lines(spark, input_root, files_per_batch), events, store)]
 
 
 def ingested_files(spark: SparkSession, root: str, source_file: Column) -> DataFrame:
@@ -65,9 +62,15 @@ def deduplicate_events(events: DataFrame, root: str) -> list[DataStreamWriter]:
     An event is remembered until the watermark passes it; any later repeat is not on time.
     """
     spark = events.sparkSession
-    # The state store compares bytes, and adding zero gives -0.0 those of 0.0.
-    comparable = on_time_events(events).withColumn("length", F.col("length") + 0.0)
-    unique = comparable.dropDuplicates([*EVENT_COLUMNS, "event_time"])
+    unique = (
+        events.where(is_on_time())
+        # The state store compares bytes, and adding zero gives -0.0 those of 0.0.
+        .withColumn("length", F.col("length") + 0.0)
+        # The first watermark is the epoch, and would drop the events of a clock stuck at zero.
+        .withColumn("just_after", F.timestamp_millis(F.col("ts") + 1))
+        .withWatermark("just_after", WATERMARK)
+        .dropDuplicates([*EVENT_COLUMNS, "just_after"])
+    )
     return [
         appending_sink(unique, Table(spark, root, UNIQUE_EVENTS)),
         appending_sink(events.where(~is_on_time()), Table(spark, root, UNTIMELY_EVENTS)),
@@ -78,10 +81,3 @@ def match_plays(events: DataFrame, root: str, catalogue: DataFrame) -> list[Data
     """Keep the fact table current by matching plays to the catalogue, however late they are."""
     rows = facts.songplays(events.where(is_play()), catalogue)
     return [appending_sink(rows, Table(events.sparkSession, root, SONGPLAYS))]
-
-
-def _path_below_root() -> Column:
-    depth = len(LOG_FEED.pattern.split("/"))
-    escaped = F.substring_index("_metadata.file_path", "/", -depth)
-    # In a file URI, unlike in a form, a plus sign stands for itself.
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spinlake.functions.calendar import utc_date
+from spinlake.functions.json_lines import is_blank
 from spinlake.sources.archive import DELIVERY_COLUMNS
+from spinlake.sources.feeds import LOG_FEED, parse_lines
 from spinlake.sources.schemas import EVENT_COLUMNS, ddl
 from spinlake.sources.scratch import new_folder
 from spinlake.sources.tables import Layout, Table
 
 INBOX = Layout("inbox", EVENT_COLUMNS | DELIVERY_COLUMNS)
 
+FILES_PER_BATCH = 10_000
 MAX_DELAY_DAYS = 2
 
 # An event from the first instant of a day may follow one from the last instant of its latest
@@ -25,6 +28,32 @@ WATERMARK = f"{MAX_DELAY_DAYS + 1} days"
 StreamingJob = Callable[[DataFrame, str], Sequence[DataStreamWriter]]
 
 
+def read_landing_lines(
+    spark: SparkSession, input_root: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The parsed, non-blank lines of raw log files as they land below a root.
+
+    ``file_path`` is the file's path below the root, and ``file_date`` the UTC day it was written.
+    """
+    depth = len(LOG_FEED.pattern.split("/"))
+    # In a file URI, unlike in a form, a plus sign stands for itself.
+    uri = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
+    # By default Spark ignores a file that is a week older than the newest it has seen.
+    files = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    lines = files.text(f"{input_root.rstrip('/')}/{LOG_FEED.pattern}").select(
+        F.col("value").alias("raw_line"),
+        F.url_decode(F.substring_index(uri, "/", -depth)).alias("file_path"),
+        utc_date(F.unix_millis("_metadata.file_modification_time")).alias("file_date"),
+    )
+    return parse_lines(lines.where(~is_blank(F.col("raw_line"))), LOG_FEED)
+
+
+def read_landing_events(spark: SparkSession, input_root: str) -> DataFrame:
+    """The events of raw log files as they land, with their ``file_date``."""
+    lines = read_landing_lines(spark, input_root).where("readable")
+    return lines.select("record.*", "file_date").withColumnsRenamed(EVENT_NAMES)
+
+
 def read_event_stream(spark: SparkSession, inbox: str) -> DataFrame:
     """The events of the Parquet files that land in a folder, with their ``file_date``."""
     return spark.readStream.schema(ddl(INBOX.columns)).parquet(inbox)
