@@ -12,7 +12,7 @@ from spinlake.functions.calendar import utc_date
 from spinlake.functions.json_lines import is_blank
 from spinlake.sources.archive import DELIVERY_COLUMNS
 from spinlake.sources.feeds import LOG_FEED, parse_lines
-from spinlake.sources.schemas import EVENT_COLUMNS, ddl
+from spinlake.sources.schemas import EVENT_COLUMNS, EVENT_NAMES, ddl
 from spinlake.sources.scratch import new_folder
 from spinlake.sources.tables import Layout, Table
 
