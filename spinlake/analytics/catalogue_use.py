@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spinlake.functions.events import TRACK
 from spinlake.model import dimensions
-from spinlake.model.matching import plays_per_track, with_artist_id, with_song_id
+from spinlake.model.matching import artist_ids, plays_per_track, song_ids
 
 
 def use_by_decade(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def use_by_decade(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     year = F.min(F.when(F.col("year") > 0, F.col("year")))
     songs = dimensions.songs(catalogue).groupBy("song_id").agg((year - year % 10).alias("decade"))
-    played = with_song_id(plays_per_track(plays), catalogue)
+    played = plays_per_track(plays).join(song_ids(catalogue), TRACK)
     histogram = (
         songs.join(played.groupBy("song_id").agg(F.sum("plays").alias("each")), "song_id", "left")
         .fillna({"each": 0})
@@ -26,6 +27,7 @@ def use_by_decade(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     tenth = F.ceil(F.sum("songs").over(decade) / 10)
     ahead = F.sum("songs").over(decade.orderBy(F.desc("each"))) - F.col("songs")
     all_plays = F.sum(F.col("songs") * F.col("each"))
+    top_plays = F.sum(F.col("in_top") * F.col("each"))
     return (
         histogram.withColumn("in_top", F.least("songs", F.greatest(tenth - ahead, F.lit(0))))
         .groupBy("decade")
@@ -33,7 +35,7 @@ def use_by_decade(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
             F.sum("songs").alias("songs"),
             F.sum(F.when(F.col("each") == 0, F.col("songs")).otherwise(0)).alias("unplayed_songs"),
             all_plays.alias("plays"),
-            F.try_divide(F.sum(F.col("in_top") * F.col("each")), all_plays).alias("top_tenth_share"),
+            F.try_divide(top_plays, all_plays).alias("top_tenth_share"),
         )
     )
 
@@ -47,7 +49,7 @@ def origin_grid(plays: DataFrame, catalogue: DataFrame, degrees: int = 5) -> Dat
         .groupBy("artist_id")
         .agg(F.min(F.when(on_earth, F.struct(latitude, longitude))).alias("home"))
     )
-    played = with_artist_id(plays_per_track(plays), catalogue)
+    played = plays_per_track(plays).join(artist_ids(catalogue), TRACK)
     counts = played.groupBy("artist_id").agg(F.sum("plays").alias("plays"))
 
     def cell(axis: str) -> Column:

@@ -6,33 +6,52 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlake.functions.calendar import utc_date, year_and_month
-from spinlake.functions.events import TRACK, count_listeners, is_listener, listening_seconds
+from spinlake.functions.events import (
+    TRACK,
+    count_listeners,
+    fingerprint,
+    is_listener,
+    listening_seconds,
+)
 from spinlake.functions.nulls import all_present
 from spinlake.functions.ordering import first_row
-from spinlake.model.matching import with_artist_id, with_song_id
+from spinlake.model.matching import artist_ids, song_ids
 from spinlake.operators.joins import lookup
 from spinlake.operators.spreading import reusable
 from spinlake.operators.windows import top_per_group
-from spinlake.sources.schemas import EVENT_COLUMNS
+from spinlake.sources.scratch import materialize
 
 
 def monthly_song_chart(plays: DataFrame, catalogue: DataFrame, size: int = 20) -> DataFrame:
-    """Each month's most played songs, with their position in the month before, if any."""
+    """Each month's most played songs, with their position in the month before, if any.
+
+    The chart needs only counts per track. Listeners, which are costly to count, are counted
+    afterwards and for the songs in the chart alone.
+    """
+    month, entry = ["year", "month"], ["year", "month", "song_id"]
     dated = plays.where(F.col("ts").isNotNull()).select(*year_and_month(), "user_id", *TRACK)
-    counts = (
-        with_song_id(dated, catalogue)
-        .groupBy("year", "month", "song_id")
-        .agg(F.count("*").alias("plays"), count_listeners().alias("listeners"))
+    tracks = reusable(dated.groupBy(*month, *TRACK).count().join(song_ids(catalogue), TRACK))
+    songs = tracks.groupBy(*entry).agg(F.sum("count").alias("plays"))
+    chart = materialize(top_per_group(songs, month, [F.desc("plays"), "song_id"], size))
+
+    charted_tracks = reusable(song_ids(catalogue).join(chart.select(*entry), "song_id"))
+    audiences = (
+        lookup(dated, charted_tracks, [*month, *TRACK])
+        .groupBy(*entry)
+        .agg(count_listeners().alias("listeners"))
     )
-    chart = top_per_group(counts, ["year", "month"], [F.desc("plays"), "song_id"], size)
+    titles = catalogue.groupBy("song_id").agg(F.min("title").alias("title"))
 
     month_number = F.col("year") * 12 + F.col("month")
-    appearances = Window.partitionBy("song_id").orderBy("year", "month")
+    appearances = Window.partitionBy("song_id").orderBy(*month)
     charted_last_month = F.lag(month_number).over(appearances) == month_number - 1
     previous = F.when(charted_last_month, F.lag("position").over(appearances))
-    titles = catalogue.groupBy("song_id").agg(F.min("title").alias("title"))
-    columns = ["year", "month", "position", "song_id", "title", "plays", "listeners"]
-    return chart.join(titles, "song_id").select(*columns, previous.alias("previous_position"))
+    return (
+        chart.join(audiences, entry)
+        .join(titles, "song_id")
+        .select(*month, "position", "song_id", "title", "plays", "listeners")
+        .withColumn("previous_position", previous)
+    )
 
 
 def top_artists_by_location(plays: DataFrame, size: int = 5) -> DataFrame:
@@ -60,7 +79,7 @@ def artist_listening_share(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     Time that cannot be credited to anyone is shown under a null artist, so shares sum to 1.
     """
     timed = plays.where(F.col("ts").isNotNull() & (F.col("length") > 0))
-    real = timed.select(*EVENT_COLUMNS).distinct().select(*year_and_month(), "level", *TRACK)
+    real = timed.select(*fingerprint(), *year_and_month(), "level", *TRACK).distinct()
     paid_length = F.when(F.col("level") == "paid", F.col("length")).otherwise(0.0)
     tracks = reusable(
         real.groupBy("year", "month", *TRACK).agg(
@@ -70,7 +89,7 @@ def artist_listening_share(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
         )
     )
     artists = (
-        with_artist_id(tracks, catalogue)
+        tracks.join(artist_ids(catalogue), TRACK, "left")
         .groupBy("year", "month", "artist_id")
         .agg(*(F.sum(name).alias(name) for name in ("plays", "seconds", "paid_seconds")))
     )

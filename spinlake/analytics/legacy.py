@@ -8,7 +8,7 @@ here by multiplying counts; the pairs themselves are never formed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinlake.analytics.usage import enriched_rows_per_user
+from spinlake.analytics.usage import enriched_rows_per_user, ranked_profiles
 from spinlake.model import dimensions
 
 
@@ -35,3 +35,9 @@ def paired_rows_per_artist(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     play_rows = enriched_rows_per_user(plays, catalogue).select(F.sum("song_plays")).scalar()
     names = artists.groupBy("artist_name").count()
     return names.select("artist_name", (F.col("count") * play_rows).alias("n")).dropna(subset="n")
+
+
+def paired_profiles(plays: DataFrame, catalogue: DataFrame, by_level: bool) -> DataFrame:
+    """Users' names or whole profiles, in order of :func:`paired_rows_per_user`."""
+    counts = paired_rows_per_user(plays, catalogue).withColumnRenamed("play_rows", "song_plays")
+    return ranked_profiles(dimensions.users(plays), counts, by_level)

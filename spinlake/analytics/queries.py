@@ -1,8 +1,10 @@
 """The reports, computed from a feed archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spinlake.analytics import (
+    accounts,
     audience,
     catalogue_use,
     charts,
@@ -13,8 +15,10 @@ from spinlake.analytics import (
     usage,
 )
 from spinlake.functions.calendar import during_year
+from spinlake.maintenance.level_history import level_history
 from spinlake.model import dimensions
 from spinlake.sources.archive import catalogue, events, plays
+from spinlake.sources.scratch import materialize
 from spinlake.sources.tables import scratch_table
 
 
@@ -30,16 +34,16 @@ def top_twenty_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.heaviest_users(counts, 20)
 
 
-def top_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users' names in order of their plays."""
-    return _ranked_profiles(plays(spark, data_dir), catalogue(spark, data_dir), by_level=False)
-
-
 def usage_report_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profile of each user, with gender and level, in order of the user's plays."""
     return _ranked_profiles(plays(spark, data_dir), catalogue(spark, data_dir), by_level=True)
 
 
+def usage_report_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users' names in order of their plays."""
+    return _ranked_profiles(plays(spark, data_dir), catalogue(spark, data_dir), by_level=False)
+
+
 def artists_in_year(spark: SparkSession, data_dir: str, year: int = 2018) -> DataFrame:
     """Which artists were heard in a year, and how often."""
     of_year = plays(spark, data_dir).where(during_year(year))
@@ -51,6 +55,19 @@ def top_users_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     return legacy.paired_rows_per_user(plays(spark, data_dir), catalogue(spark, data_dir))
 
 
+def top_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users' names in order of the counts that earlier reports gave."""
+    played, records = plays(spark, data_dir), catalogue(spark, data_dir)
+    return legacy.paired_profiles(played, records, by_level=False)
+
+
+def top_user_profiles_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every profile of each user, with the ``count`` that earlier reports gave."""
+    played, records = plays(spark, data_dir), catalogue(spark, data_dir)
+    ranked = legacy.paired_profiles(played, records, by_level=True)
+    return ranked.select("user_id", F.col("song_plays").alias("count"), *dimensions.PROFILE)
+
+
 def artists_in_year_cross_count(spark: SparkSession, data_dir: str, year: int = 2018) -> DataFrame:
     """A year's artist list as earlier reports gave it, as counts."""
     of_year = plays(spark, data_dir).where(during_year(year))
@@ -117,6 +134,21 @@ def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.song_transitions(plays(spark, data_dir), catalogue(spark, data_dir))
 
 
+def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which page follows which within sessions, and where sessions end."""
+    return sessions.page_flow(events(spark, data_dir))
+
+
+def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that play in several sessions at once."""
+    return accounts.shared_accounts(plays(spark, data_dir))
+
+
+def subscription_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's upgrades, downgrades and paying accounts."""
+    return accounts.subscription_movement(materialize(level_history(events(spark, data_dir))))
+
+
 def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily, weekly and four-weekly active listeners."""
     return audience.rolling_active_users(plays(spark, data_dir))

@@ -1,38 +1,48 @@
 """What happens within a visit. No job here assumes that a session fits into one task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinlake.functions.calendar import HOUR_MS, SECOND_MS, period_number
-from spinlake.functions.events import SESSION, TRACK, is_play
+from spinlake.functions.events import SESSION, TRACK, fingerprint, is_play
 from spinlake.functions.nulls import all_present
 from spinlake.functions.ordering import first_row
 from spinlake.model.matching import with_song_id
 from spinlake.operators.joins import lookup
+from spinlake.operators.spreading import co_locate, has_hot_group
 from spinlake.operators.windows import with_next
-from spinlake.sources.schemas import EVENT_COLUMNS
 from spinlake.sources.scratch import materialize
 
 _INSTANT = [*SESSION, "ts"]
 
 
 def session_summary(events: DataFrame) -> DataFrame:
-    """One row per session: its span, its counts, and the pages on which it began and ended."""
-    return (
-        events.where(all_present(*_INSTANT))
-        .select(*EVENT_COLUMNS)
+    """One row per session: its span, its counts, and the pages on which it began and ended.
+
+    Re-sent events count once. Picking a page makes Spark sort its input, so the events are first
+    reduced to a row per session and page.
+    """
+    played_artist = F.when(is_play(), F.col("artist")).alias("artist")
+    pages = (
+        co_locate(_in_sessions(events, "page", played_artist, *fingerprint()), SESSION)
         .distinct()
-        .groupBy(*SESSION)
+        .groupBy(*SESSION, "page")
         .agg(
-            F.timestamp_millis(F.min("ts")).alias("started_at"),
-            F.timestamp_millis(F.max("ts")).alias("ended_at"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
             F.count("*").alias("events"),
-            F.count_if(is_play()).alias("plays"),
-            F.count_distinct(F.when(is_play(), F.col("artist"))).alias("artists"),
-            first_row("ts", "page")["page"].alias("entry_page"),
-            first_row("page", greatest=F.col("ts"))["page"].alias("exit_page"),
+            F.count_distinct("artist").alias("artists"),
         )
     )
+    return pages.groupBy(*SESSION).agg(
+        F.timestamp_millis(F.min("first_ts")).alias("started_at"),
+        F.timestamp_millis(F.max("last_ts")).alias("ended_at"),
+        F.sum("events").alias("events"),
+        F.sum(F.when(is_play(), F.col("events")).otherwise(0)).alias("plays"),
+        F.sum("artists").alias("artists"),
+        first_row("first_ts", "page")["page"].alias("entry_page"),
+        first_row("page", greatest=F.col("last_ts"))["page"].alias("exit_page"),
+    )
 
 
 def skip_rates(plays: DataFrame) -> DataFrame:
@@ -40,14 +50,11 @@ def skip_rates(plays: DataFrame) -> DataFrame:
 
     The last play of a session has no next play and is not counted either way.
     """
-    timed = plays.where(all_present(*_INSTANT)).select(*_INSTANT, *TRACK)
-    instants = with_next(timed.select(*_INSTANT).distinct(), SESSION, ["ts"], period_number(HOUR_MS))
-    waits = instants.select(*_INSTANT, (F.col("next.ts") - F.col("ts")).alias("wait_ms")).dropna()
-    complete = timed.where(all_present("song", "artist") & (F.col("length") > 0))
-    skipped = F.col("wait_ms") < F.col("length") * (SECOND_MS / 2)
+    timed = _in_sessions(plays, *TRACK)
+    skipped = F.col("next.ts") - F.col("ts") < F.col("length") * (SECOND_MS / 2)
     return (
-        lookup(complete, waits, _INSTANT)
-        .distinct()
+        with_next(timed, SESSION, ["ts"], _slices(timed))
+        .where(all_present("next", "song", "artist") & (F.col("length") > 0))
         .groupBy("song", "artist")
         .agg(F.count("*").alias("judged"), F.count_if(skipped).alias("skipped"))
         .withColumn("skip_rate", F.col("skipped") / F.col("judged"))
@@ -56,10 +63,9 @@ def skip_rates(plays: DataFrame) -> DataFrame:
 
 def transition_counts(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     """How often one song directly follows another among the identified plays of a session."""
-    timed = plays.where(all_present(*_INSTANT)).select(*_INSTANT, *TRACK)
-    steps = with_song_id(timed, catalogue).distinct()
+    timed = _in_sessions(plays, *TRACK)
     return (
-        with_next(steps, SESSION, ["ts", "song_id"], period_number(HOUR_MS))
+        with_next(with_song_id(timed, catalogue), SESSION, ["ts", "song_id"], _slices(timed))
         .where(F.col("next").isNotNull())
         .groupBy(F.col("song_id").alias("from_song_id"), F.col("next.song_id").alias("to_song_id"))
         .agg(F.count("*").alias("transitions"))
@@ -68,7 +74,31 @@ def transition_counts(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def song_transitions(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     """:func:`transition_counts` with the ``probability`` of each follower, for autoplay."""
-    counts = materialize(transition_counts(plays, catalogue))
-    leaving = counts.groupBy("from_song_id").agg(F.sum("transitions").alias("leaving"))
+    return _with_probability(transition_counts(plays, catalogue), "from_song_id")
+
+
+def page_flow(events: DataFrame) -> DataFrame:
+    """Where people go from each page. A null ``to_page`` means that the session ended there."""
+    timed = _in_sessions(events, "page").where(F.col("page").isNotNull())
+    counts = (
+        with_next(timed, SESSION, ["ts", "page"], _slices(timed))
+        .groupBy(F.col("page").alias("from_page"), F.col("next.page").alias("to_page"))
+        .agg(F.count("*").alias("transitions"))
+    )
+    return _with_probability(counts, "from_page")
+
+
+def _with_probability(counts: DataFrame, origin: str) -> DataFrame:
+    counts = materialize(counts)
+    leaving = counts.groupBy(origin).agg(F.sum("transitions").alias("leaving"))
     probability = (F.col("transitions") / F.col("leaving")).alias("probability")
-    return lookup(counts, leaving, ["from_song_id"]).select(*counts.columns, probability)
+    return lookup(counts, leaving, [origin]).select(*counts.columns, probability)
+
+
+def _in_sessions(events: DataFrame, *columns: Column | str) -> DataFrame:
+    return events.where(all_present(*_INSTANT)).select(*_INSTANT, *columns)
+
+
+def _slices(events: DataFrame) -> Column | None:
+    """Sessions are cut into hours, unless all of them are short enough to be sorted whole."""
+    return period_number(HOUR_MS) if has_hot_group(events, SESSION) else None

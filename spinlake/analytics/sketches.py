@@ -44,7 +44,8 @@ def daily_audience(plays: DataFrame) -> DataFrame:
 
 def roll_up_audience(days: DataFrame) -> DataFrame:
     """Plays and estimated listeners per day, week, month and year, from :func:`daily_audience`."""
-    starts = {"day": F.col("day")} | {unit: F.trunc("day", unit) for unit in ("week", "month", "year")}
+    starts = {unit: F.trunc("day", unit) for unit in ("week", "month", "year")}
+    starts["day"] = F.col("day")
     periods = F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values()))
     listeners = F.hll_sketch_estimate(F.hll_union_agg("audience"))
     return (

@@ -1,5 +1,6 @@
 WITH chart AS (
-    SELECT year, month, song_id, count(*) AS plays, count(DISTINCT nullif(user_id, '')) AS listeners,
+    SELECT year, month, song_id, count(*) AS plays,
+           count(DISTINCT nullif(user_id, '')) AS listeners,
            row_number() OVER (PARTITION BY year, month ORDER BY count(*) DESC, song_id) AS position
     FROM identified_plays WHERE song_id IS NOT NULL AND ts IS NOT NULL
     GROUP BY year, month, song_id QUALIFY position <= 20

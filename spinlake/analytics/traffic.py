@@ -16,8 +16,7 @@ from spinlake.functions.calendar import (
 from spinlake.functions.events import TRACK, count_listeners, is_play, listening_seconds
 from spinlake.functions.ordering import first_row
 from spinlake.functions.text import user_agent_parts
-from spinlake.model.matching import by_track
-from spinlake.operators.joins import lookup
+from spinlake.model.matching import by_track, with_weight
 from spinlake.operators.windows import with_running_total
 
 # Longer than the calendar. A play of this length already outlasts every other play's start.
@@ -28,14 +27,12 @@ def listening_by_weekday_hour(plays: DataFrame, catalogue: DataFrame) -> DataFra
     """Fact rows and listeners for each of the 168 hours of the week, in UTC; Sunday is day 1."""
     slot = [F.dayofweek(utc_date()).alias("weekday"), utc_hour().alias("hour")]
     dated = plays.where(F.col("ts").isNotNull()).select(*slot, "user_id", "level", *TRACK)
-    repeated_tracks = by_track(catalogue).groupBy(*TRACK).count().where(F.col("count") > 1)
-    fact_rows = F.coalesce("count", F.lit(1))
     totals = (
-        lookup(dated, repeated_tracks, TRACK, "left")
+        with_weight(dated, by_track(catalogue), F.lit(1))
         .groupBy("weekday", "hour")
         .agg(
-            F.sum(fact_rows).alias("plays"),
-            F.sum(F.when(F.col("level") == "paid", fact_rows)).alias("paid_plays"),
+            F.sum("weight").alias("plays"),
+            F.sum(F.when(F.col("level") == "paid", F.col("weight"))).alias("paid_plays"),
             count_listeners().alias("listeners"),
         )
     )

@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 
 from spinlake.functions.events import TRACK
 from spinlake.model import dimensions
-from spinlake.model.matching import by_track, plays_per_track, with_song_copies
+from spinlake.model.matching import by_track, plays_per_track, with_song_copies, with_weight
 from spinlake.operators.joins import lookup, skew_join
+from spinlake.operators.spreading import reusable
 
 
 def fact_rows_per_user(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each user id's number of fact rows as ``play_count``. Null and '' are groups too."""
-    return _weigh_plays(plays, by_track(catalogue).withColumn("copies", F.lit(1)), "play_count")
+    weighed = with_weight(plays.select("user_id", *TRACK), by_track(catalogue), F.lit(1))
+    return weighed.groupBy("user_id").agg(F.sum("weight").alias("play_count"))
 
 
 def enriched_rows_per_user(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each user id's number of fact rows after the join to songs, as ``song_plays``."""
-    records = by_track(catalogue).select(*TRACK, "song_id")
-    return _weigh_plays(plays, with_song_copies(records, dimensions.songs(catalogue)), "song_plays")
+    weighed = with_weight(plays.select("user_id", *TRACK), _with_copies(catalogue), F.col("copies"))
+    return weighed.groupBy("user_id").agg(F.sum("weight").alias("song_plays"))
 
 
 def rank_users(counts: DataFrame) -> DataFrame:
@@ -51,20 +53,16 @@ def ranked_profiles(users: DataFrame, counts: DataFrame, by_level: bool) -> Data
     A user with several names or profiles has a row for each, all with the user's whole count.
     """
     profiles = users if by_level else users.select("user_id", "first_name", "last_name").distinct()
-    counted = lookup(profiles, counts, ["user_id"]).select(*profiles.columns, "song_plays")
+    counted = lookup(reusable(profiles), counts, ["user_id"])
     return counted.orderBy(F.desc("song_plays"), *profiles.columns)
 
 
 def artists_heard(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The number ``n`` of enriched plays per artist name; unmatched plays have a null name."""
-    records = by_track(catalogue).select(*TRACK, "song_id", "artist_id")
-    credits = (
-        with_song_copies(records, dimensions.songs(catalogue))
-        .groupBy(*TRACK, "artist_id")
-        .agg(F.sum("copies").alias("copies"))
-    )
+    credits = _with_copies(catalogue).groupBy(*TRACK, "artist_id")
+    copies = reusable(credits.agg(F.sum("copies").alias("copies")))
     return (
-        skew_join(plays_per_track(plays), credits, TRACK, "left")
+        skew_join(reusable(plays_per_track(plays)), copies, TRACK, "left")
         .groupBy("artist_id")
         .agg(F.sum(F.col("plays") * F.coalesce("copies", F.lit(1))).alias("n"))
         .join(dimensions.artist_names(dimensions.artists(catalogue)), "artist_id", "left")
@@ -73,8 +71,6 @@ def artists_heard(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def _weigh_plays(plays: DataFrame, records: DataFrame, into: str) -> DataFrame:
-    """Sum per user the ``copies`` of the records that each play matches, or 1 without a match."""
-    weights = records.groupBy(*TRACK).agg(F.sum("copies").alias("weight")).where("weight > 1")
-    weighed = lookup(plays.select("user_id", *TRACK), weights, TRACK, "left")
-    return weighed.groupBy("user_id").agg(F.sum(F.coalesce("weight", F.lit(1))).alias(into))
+def _with_copies(catalogue: DataFrame) -> DataFrame:
+    records = by_track(catalogue).select(*TRACK, "song_id", "artist_id")
+    return with_song_copies(records, dimensions.songs(catalogue))

@@ -38,15 +38,17 @@ _STREAMS = {
 }
 
 
-def build(spark: SparkSession, feeds: str, lake: str, repairable: bool) -> DataFrame:
+def build(
+    spark: SparkSession, feeds: str, lake: str, maintained: bool, run_id: str | None
+) -> DataFrame:
     """Build all five tables from the raw feeds, replacing what was there."""
-    build_lake(spark, feeds, lake, repairable)
+    build_lake(spark, feeds, lake, maintained, run_id)
     return _table_rows(spark, lake)
 
 
 def load(spark: SparkSession, delivery: str, feeds: str, lake: str, load_id: str) -> DataFrame:
     """Add the plays of a new delivery to users, time and songplays."""
-    load_delivery(lake, _plays(spark, delivery), _plays(spark, feeds), _songs(spark, feeds), load_id)
+    load_delivery(lake, _plays(spark, delivery), _songs(spark, feeds), load_id)
     return _table_rows(spark, lake)
 
 
@@ -148,7 +150,8 @@ def _parser() -> argparse.ArgumentParser:
         "--month": dict(required=True, type=year_month, help="a UTC month as YYYY-MM"),
         "--year": dict(required=True, type=int, help="a UTC year"),
         "--table": dict(choices=["songplays", "time"], default="songplays"),
-        "--repairable": dict(action="store_true", help="keep what 'rematch' needs of each play"),
+        "--maintained": dict(action="store_true", help="keep what 'load' and 'rematch' need"),
+        "--run-id": dict(help="a name for the build; a restart under it keeps finished tables"),
         "--by-level": dict(action="store_true", help="show gender and level too"),
         "--once": dict(action="store_true", help="stop when all landed files are processed"),
         "job": dict(choices=["events", "songplays", *_STREAMS], help="the table to keep"),

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spinlake.sources.schemas import EVENT_COLUMNS
+
 # The page that the app logs when a song starts.
 PLAY_PAGE = "NextSong"
 
@@ -12,6 +14,9 @@ SESSION = ["user_id", "session_id"]
 # The log has no catalogue ids; these three fields are all it says about what was played.
 TRACK = ["song", "artist", "length"]
 
+# The two halves of an event's :func:`fingerprint`.
+FINGERPRINT = ["fingerprint_high", "fingerprint_low"]
+
 
 def is_play() -> Column:
     return F.col("page") == PLAY_PAGE
@@ -30,3 +35,15 @@ def count_listeners() -> Column:
 def listening_seconds() -> Column:
     """A play's length, or 0 where the client sent none or a placeholder such as -1."""
     return F.greatest(F.col("length"), F.lit(0.0))
+
+
+def fingerprint() -> list[Column]:
+    """A 128-bit stand-in for the event id that the log lacks.
+
+    A re-sent event equals the original in all log fields, nulls included. Looking for those by
+    fingerprint shuffles 16 bytes in place of about 300. Among a trillion different events, the
+    chance that any two have the same fingerprint is about one in 10**15.
+    """
+    # Spark's hash functions skip nulls, so each field is preceded by whether it is one.
+    fields = [part for name in EVENT_COLUMNS for part in (F.isnull(name), F.col(name))]
+    return [F.xxhash64(F.lit(half), *fields).alias(half) for half in FINGERPRINT]

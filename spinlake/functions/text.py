@@ -28,7 +28,7 @@ def edit_signatures(text: Column, max_edits: int) -> Column:
     these hashes among its :func:`edit_probes` (Li et al., "Pass-Join", VLDB 2011).
     """
     pieces = max_edits + 1
-    return F.array(*(_piece(text, F.length(text), index, pieces, 0) for index in range(pieces)))
+    return _hash_pieces(text, pieces, [[0, index, 0] for index in range(pieces)])
 
 
 def edit_probes(text: Column, max_edits: int) -> Column:
@@ -38,14 +38,14 @@ def edit_probes(text: Column, max_edits: int) -> Column:
     limits how far it can have shifted.
     """
     pieces = max_edits + 1
-    probes = [
-        _piece(text, F.length(text) - growth, index, pieces, shift)
+    cuts = [
+        [growth, index, shift]
         for growth in range(-max_edits, max_edits + 1)
         for index in range(pieces)
         for shift in range(-index, index + 1)
         if abs(growth - shift) <= max_edits - index
     ]
-    return F.array_distinct(F.array(*probes))
+    return F.array_distinct(_hash_pieces(text, pieces, cuts))
 
 
 def user_agent_parts(agent: Column) -> list[Column]:
@@ -57,7 +57,15 @@ def user_agent_parts(agent: Column) -> list[Column]:
     ]
 
 
-def _piece(text: Column, length: Column, index: int, pieces: int, shift: int) -> Column:
-    """The hash of the substring that lies ``shift`` past a piece of a text of the given length."""
-    start, end = ((length * edge / pieces).cast("int") for edge in (index, index + 1))
-    return F.xxhash64(length, F.lit(index), F.substring(text, start + (shift + 1), end - start))
+def _hash_pieces(text: Column, pieces: int, cuts: list[list[int]]) -> Column:
+    """One hash for each cut of ``[growth, index, shift]``.
+
+    It is that of the substring ``shift`` past piece ``index`` of a text that is ``growth`` shorter.
+    """
+
+    def hash_piece(cut: Column) -> Column:
+        length, index, shift = F.length(text) - cut[0], cut[1], cut[2]
+        start, end = ((length * edge / pieces).cast("int") for edge in (index, index + 1))
+        return F.xxhash64(length, index, F.substring(text, start + shift + 1, end - start))
+
+    return F.transform(F.lit(cuts), hash_piece)

@@ -8,3 +8,13 @@ def dot(left: Column, right: Column) -> Column:
     """The dot product of two vectors."""
     products = F.zip_with(left, right, lambda x, y: x * y)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
+def unit(vector: Column) -> Column:
+    """A vector scaled to length 1, as floats."""
+
+    def scaled(squares: Column) -> Column:
+        return F.transform(vector, lambda value: (value / F.sqrt(squares)).cast("float"))
+
+    # As a column of its own, the length would be inlined and worked out again for every element.
+    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value, scaled)

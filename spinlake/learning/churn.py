@@ -37,7 +37,8 @@ def predict_churn(events: DataFrame, month: date, training_months: int = 6) -> D
 def _fitted_probability(past: DataFrame) -> Column:
     """Fit the model and return it as an expression over ``features``."""
     examples = past.select(
-        array_to_vector("features").alias("features"), F.col("churned").cast("double").alias("label")
+        array_to_vector("features").alias("features"),
+        F.col("churned").cast("double").alias("label"),
     )
     users, churners = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if churners in (0, users):

@@ -9,7 +9,7 @@ whereas MLlib's Word2Vec keeps a matrix as large as the catalogue in a single pr
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinlake.functions.vectors import dot
+from spinlake.functions.vectors import unit
 from spinlake.mining.songs import listening_flow
 from spinlake.operators.graphs import both_directions
 from spinlake.operators.joins import lookup, repeated_lookup
@@ -29,10 +29,11 @@ def song_embeddings(
     vectors = neighbours.select("source").distinct().withColumn("vector", direction)
 
     sums = F.array(*(F.sum(F.col("vector")[axis] * F.col("pull")) for axis in range(dimensions)))
+    direction_of_sum = unit(sums).alias("vector")
     with repeated_lookup(neighbours, ["source"]) as pulls_of:
         for _ in range(iterations):
-            summed = pulls_of(vectors).groupBy("target").agg(sums.alias("vector"))
-            vectors = materialize(_normalised(summed).withColumnRenamed("target", "source"))
+            pulled = pulls_of(vectors).groupBy("target").agg(direction_of_sum)
+            vectors = materialize(pulled.toDF("source", "vector"))
     return vectors.toDF("song_id", "embedding")
 
 
@@ -44,11 +45,5 @@ def _neighbours(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     pull = (F.col("weight") / F.sqrt("degree")).alias("pull")
     # A song also pulls on itself; otherwise an isolated pair would just swap vectors.
     loops = degrees.select("source", F.col("source").alias("target"), F.pow("degree", -0.5))
-    return materialize(lookup(edges, degrees, ["source"]).select("source", "target", pull).union(loops))
-
-
-def _normalised(vectors: DataFrame) -> DataFrame:
-    vector = F.col("vector")
-    unit = F.transform(vector, lambda value: (value / F.col("norm")).cast("float"))
-    measured = vectors.withColumn("norm", F.sqrt(dot(vector, vector)))
-    return measured.withColumn("vector", unit).drop("norm")
+    pulls = lookup(edges, degrees, ["source"]).select("source", "target", pull)
+    return materialize(pulls.union(loops))

@@ -62,7 +62,9 @@ def _from_own_artists(
 ) -> DataFrame:
     shelf = number_rows(songs, ["act", F.desc("listeners"), "song_id"], "place", songs.columns)
     acts = shelf.groupBy("act").agg(
-        F.min("place").alias("first"), F.max("place").alias("end"), F.sum("share").alias("act_share")
+        F.min("place").alias("first"),
+        F.max("place").alias("end"),
+        F.sum("share").alias("act_share"),
     )
     tastes = materialize(
         lookup(history.drop("act"), songs.select("song_id", "act"), ["song_id"])
@@ -80,7 +82,9 @@ def _from_own_artists(
     return _scored_places(requests, shelf)
 
 
-def _from_all_songs(history: DataFrame, songs: DataFrame, size: int, exploration: float) -> DataFrame:
+def _from_all_songs(
+    history: DataFrame, songs: DataFrame, size: int, exploration: float
+) -> DataFrame:
     shelf = number_rows(songs, [F.desc("listeners"), "song_id"], "place", ["song_id", "share"])
     requests = history.groupBy("user_id").agg(
         F.lit(1).alias("first"),

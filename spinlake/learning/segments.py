@@ -18,6 +18,7 @@ def listener_segments(
     K-means can settle in a poor optimum, so the best of several ``starts`` is kept.
     """
     by_hour = F.array(*(F.count_if(F.col("hour") == hour) for hour in range(24)))
+    peak_hour = F.array_position("by_hour", F.array_max("by_hour")) - 1
     profiles = materialize(
         plays.where(is_listener() & F.col("ts").isNotNull())
         .select("user_id", utc_hour().alias("hour"))
@@ -27,7 +28,7 @@ def listener_segments(
         .select(
             "user_id",
             "plays",
-            (F.array_position("by_hour", F.array_max("by_hour")) - 1).cast("int").alias("peak_hour"),
+            peak_hour.cast("int").alias("peak_hour"),
             F.transform("by_hour", lambda count: count / F.col("plays")).alias("shares"),
         )
     ).withColumn("features", array_to_vector("shares"))

@@ -78,5 +78,6 @@ def _pack(stored: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrameWri
     rows_before = F.sum("count").over(partition) - F.col("count")
     offsets = placed.groupBy("_source").count().select("_source", rows_before.alias("_offset"))
     target_file = F.floor((F.col("_offset") + F.col("_index")) / max_rows)
-    packed = lookup(placed, offsets, ["_source"]).repartition(shuffle_partitions(stored), *keys, target_file)
+    numbered = lookup(placed, offsets, ["_source"])
+    packed = numbered.repartition(shuffle_partitions(stored), *keys, target_file)
     return packed.select(*stored.columns).write.option("maxRecordsPerFile", max_rows)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinlake.functions.calendar import HOUR_MS, period_number
+from spinlake.functions.calendar import HOUR_MS, period_number, utc_date
 from spinlake.functions.events import is_listener
 from spinlake.functions.nulls import all_present
 from spinlake.operators.joins import lookup
@@ -27,7 +27,7 @@ LEVEL_HISTORY = Layout(
 
 def level_history(events: DataFrame) -> DataFrame:
     """One row per user and unbroken run of one level; a period ends where the next begins."""
-    return _periods(_sightings(events))
+    return _periods(_turning_points(_sightings(events)))
 
 
 def merge_level_history(table: Table, new_events: DataFrame, loaded_events: DataFrame) -> None:
@@ -43,7 +43,7 @@ def merge_level_history(table: Table, new_events: DataFrame, loaded_events: Data
     stored = lookup(table.read(), affected, ["user_id"], "left")
     starts = stored.withColumn("ts", F.unix_millis("valid_from")).where("ts < since")
     later = lookup(_sightings(loaded_events), affected, ["user_id"]).where("ts >= since")
-    redone = _periods(arrived.union(_sightings(starts)).union(_sightings(later)))
+    redone = level_history(reusable(arrived.union(_sightings(starts)).union(_sightings(later))))
     table.rewrite(stored.where(F.col("since").isNull()).drop("since").unionByName(redone))
 
 
@@ -51,16 +51,25 @@ def _sightings(events: DataFrame) -> DataFrame:
     return events.where(is_listener() & all_present("ts", "level")).select("user_id", "ts", "level")
 
 
-def _periods(sightings: DataFrame) -> DataFrame:
+def _turning_points(sightings: DataFrame) -> DataFrame:
+    """The sightings that can begin a period: of a user's day with one level, only the first."""
+    user_day = ["user_id", "day"]
+    dated = sightings.withColumn("day", utc_date())
+    firsts = materialize(dated.groupBy(*user_day, "level").agg(F.min("ts").alias("ts")))
+    mixed_days = reusable(firsts.groupBy(*user_day).count().where("count > 1"))
+    return firsts.unionByName(lookup(dated, mixed_days, user_day, "semi"))
+
+
+def _periods(turning_points: DataFrame) -> DataFrame:
     user, hour = ["user_id"], period_number(HOUR_MS)
-    levels = sightings.groupBy("user_id", "ts").agg(F.max("level").alias("level"))
+    levels = turning_points.groupBy("user_id", "ts").agg(F.max("level").alias("level"))
     changes = materialize(
         with_previous(levels, user, ["ts", "level"], hour)
         .where(~F.equal_null("level", "previous.level"))
         .drop("previous")
     )
-    periods = with_next(with_running_total(changes, user, "ts", hour, F.lit(1)), user, ["ts"], hour)
-    return periods.select(
+    numbered = with_running_total(changes, user, "ts", hour, F.lit(1)).drop("group_total")
+    return with_next(numbered, user, ["ts", "level", "running_total"], hour).select(
         "user_id",
         F.col("running_total").cast("int").alias("version"),
         "level",

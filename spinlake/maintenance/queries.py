@@ -8,18 +8,24 @@ from pyspark.sql import functions as F
 from spinlake.maintenance import loads, merges, repairs
 from spinlake.maintenance.level_history import LEVEL_HISTORY, level_history, merge_level_history
 from spinlake.model import dimensions, facts
-from spinlake.model.layouts import MAINTAINED_SONGPLAYS, MAINTAINED_TIME, SONGPLAYS, TIME, USERS
+from spinlake.model.layouts import (
+    MAINTAINED_SONGPLAYS,
+    MAINTAINED_TIME,
+    REPAIRABLE_SONGPLAYS,
+    SONGPLAYS,
+    TIME,
+    USERS,
+)
 from spinlake.sources.archive import catalogue, events, new_catalogue, new_events, new_plays, plays
-from spinlake.sources.tables import Table, scratch_table
+from spinlake.sources.tables import Layout, Table, scratch_table
 
 _LOAD_ID = "delta"
 
 
 def songplays_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the new delivery was added, without its re-sent events."""
-    table = _published_songplays(spark, data_dir)
-    delivered, loaded = new_plays(spark, data_dir), plays(spark, data_dir)
-    loads.load_songplays(table, delivered, loaded, catalogue(spark, data_dir), _LOAD_ID)
+    table = _published_songplays(spark, data_dir, MAINTAINED_SONGPLAYS)
+    loads.load_songplays(table, new_plays(spark, data_dir), catalogue(spark, data_dir), _LOAD_ID)
     return table.read().select(*SONGPLAYS.columns)
 
 
@@ -27,7 +33,7 @@ def songplays_month_backfill(
     spark: SparkSession, data_dir: str, month: date = date(2018, 12, 1)
 ) -> DataFrame:
     """The fact table's rows per month before and after one month was restated."""
-    table = _published_songplays(spark, data_dir)
+    table = _published_songplays(spark, data_dir, SONGPLAYS)
     all_plays = plays(spark, data_dir).unionByName(new_plays(spark, data_dir))
     return loads.backfill_month(table, all_plays, catalogue(spark, data_dir), month)
 
@@ -80,7 +86,7 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rematch_unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored plays that the new catalogue deliveries gave a song."""
-    table = _published_songplays(spark, data_dir)
+    table = _published_songplays(spark, data_dir, REPAIRABLE_SONGPLAYS)
     repairs.rematch_open_plays(table, new_catalogue(spark, data_dir))
     return table.read().where("rematched").select(*SONGPLAYS.columns)
 
@@ -88,10 +94,10 @@ def rematch_unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows removed and left when closed accounts are deleted from users and songplays."""
     users = scratch_table(USERS, dimensions.users(plays(spark, data_dir)))
-    songplays = _published_songplays(spark, data_dir)
+    songplays = _published_songplays(spark, data_dir, SONGPLAYS)
     return repairs.erase_closed_accounts(events(spark, data_dir), songplays, users)
 
 
-def _published_songplays(spark: SparkSession, data_dir: str) -> Table:
+def _published_songplays(spark: SparkSession, data_dir: str, layout: Layout) -> Table:
     rows = facts.maintained_songplays(plays(spark, data_dir), catalogue(spark, data_dir))
-    return scratch_table(MAINTAINED_SONGPLAYS, rows)
+    return scratch_table(layout, rows)

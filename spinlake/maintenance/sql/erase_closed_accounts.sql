@@ -1,5 +1,6 @@
 WITH closed AS (
-    SELECT DISTINCT user_id AS closed_id FROM app_events WHERE page = 'CloseAccount' AND user_id <> ''
+    SELECT DISTINCT user_id AS closed_id
+    FROM app_events WHERE page = 'CloseAccount' AND user_id <> ''
 )
 SELECT table_name, year, month, count(closed_id) AS rows_removed,
        count(*) - count(closed_id) AS rows_left

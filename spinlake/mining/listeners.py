@@ -8,7 +8,9 @@ from spinlake.operators.overlap import overlapping_sets
 from spinlake.sources.scratch import materialize
 
 
-def similar_listeners(plays: DataFrame, min_jaccard: float = 0.4, min_artists: int = 10) -> DataFrame:
+def similar_listeners(
+    plays: DataFrame, min_jaccard: float = 0.4, min_artists: int = 10
+) -> DataFrame:
     """All pairs of listeners who have largely heard the same artists.
 
     The search is exact. MinHash would miss pairs, and since nearly everyone has heard the same few

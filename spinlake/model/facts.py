@@ -1,17 +1,18 @@
 """The songplays fact table, and the wide table that joins it to songs and artists."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlake.functions.calendar import year_and_month
-from spinlake.functions.events import TRACK
+from spinlake.functions.events import FINGERPRINT, TRACK, fingerprint
 from spinlake.functions.ordering import ascending, first_row
 from spinlake.model import dimensions
 from spinlake.model.layouts import SONGPLAYS
 from spinlake.model.matching import by_track
 from spinlake.operators.joins import lookup, skew_join
+from spinlake.operators.spreading import has_hot_group, is_small
 from spinlake.operators.windows import number_rows
 from spinlake.sources.schemas import EVENT_COLUMNS
 from spinlake.sources.scratch import materialize
@@ -32,12 +33,13 @@ def maintained_songplays(
     plays: DataFrame, catalogue: DataFrame, load_id: str | None = None
 ) -> DataFrame:
     """:func:`songplays` with the bookkeeping columns that later loads and repairs rely on."""
-    matched = _match(plays, _records(catalogue).withColumn("listed", F.lit(True)))
-    return matched.select(
+    records = _records(catalogue).withColumn("listed", F.lit(True))
+    return _match(plays.select("*", *fingerprint()), records, FINGERPRINT).select(
         *SONGPLAYS.columns,
-        F.lit(load_id).cast("string").alias("load_id"),
         F.when(F.col("listed").isNull(), F.struct(*TRACK)).alias("open_track"),
         F.lit(False).alias("rematched"),
+        F.lit(load_id).cast("string").alias("load_id"),
+        *FINGERPRINT,
     )
 
 
@@ -46,9 +48,12 @@ def keyed_songplays(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     Re-sent events count once, and of several matching records the one with the first ids wins.
     """
-    order = ascending("ts", *(name for name in EVENT_COLUMNS if name != "ts"))
-    real_plays = plays.select(*EVENT_COLUMNS).distinct()
-    numbered = number_rows(real_plays, order, "songplay_id", keep=_PLAY_FIELDS)
+    fields = ["ts", *(name for name in EVENT_COLUMNS if name != "ts")]
+    plays = plays.select(*fields)
+    if not has_hot_group(plays, ["ts", "user_id", "song"]):
+        # No event has very many copies, so one range shuffle can serve to drop them and to sort.
+        plays = plays.repartitionByRange(*ascending(*fields[: fields.index("song") + 1]))
+    numbered = number_rows(plays.distinct(), ascending(*fields), "songplay_id", keep=_PLAY_FIELDS)
     ids = (
         _records(catalogue)
         .groupBy(*TRACK)
@@ -81,16 +86,29 @@ def with_artist_name(rows: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 def enriched_plays(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """:func:`songplays` joined to songs and to artists.
+    """:func:`songplays` joined to songs and to artists."""
+
+    def describe(rows: DataFrame) -> DataFrame:
+        titled = with_songs(rows, dimensions.songs(catalogue))
+        return with_artist_name(titled, dimensions.artists(catalogue))
+
+    return described_songplays(plays, catalogue, describe)
+
+
+def described_songplays(
+    plays: DataFrame, catalogue: DataFrame, describe: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """:func:`songplays` after ``describe``, which joins on song and artist ids to add columns.
 
-    Both joins depend only on the matched record. They are therefore made on the records that were
-    played, and the far larger log is joined once instead of three times.
+    With a catalogue too large to broadcast, each of those joins would shuffle the whole log. They
+    are then made on the records that were played, and the log is joined once, to the outcome.
     """
+    if is_small(catalogue):
+        return describe(songplays(plays, catalogue))
     played = lookup(_records(catalogue), plays.select(*TRACK).distinct(), TRACK, "semi")
-    described = with_songs(played, dimensions.songs(catalogue))
-    records = materialize(with_artist_name(described, dimensions.artists(catalogue)))
-    details = ["title", "duration", "song_year", "artist_name"]
-    return _match(plays, records).select(*SONGPLAYS.columns, *details)
+    records = materialize(describe(materialize(played)))
+    added = [name for name in records.columns if name not in played.columns]
+    return _match(plays, records).select(*SONGPLAYS.columns, *added)
 
 
 def _records(catalogue: DataFrame) -> DataFrame:

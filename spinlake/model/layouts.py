@@ -1,5 +1,6 @@
 """The five published tables."""
 
+from spinlake.functions.events import FINGERPRINT
 from spinlake.sources.tables import Layout
 
 SONGS = Layout(
@@ -73,12 +74,15 @@ SONGPLAYS = Layout(
 
 STAR = (SONGS, ARTISTS, USERS, TIME, SONGPLAYS)
 
-# Bookkeeping columns that a table gains under maintenance: ``load_id`` names the incremental load
-# that added a row, ``open_track`` keeps what was played if the catalogue had no match for it, and
+# For repairs, ``open_track`` keeps what was played if the catalogue had no match for it, and
 # ``rematched`` marks the plays whose match came later.
+REPAIRABLE_SONGPLAYS = SONGPLAYS.plus(
+    open_track="struct<song: string, artist: string, length: double>", rematched="boolean"
+)
+
+# For incremental loads, ``load_id`` names the load that added a row, and a play's fingerprint lets
+# a load recognise re-sent events without reading the old log.
 MAINTAINED_TIME = TIME.plus(load_id="string")
-MAINTAINED_SONGPLAYS = SONGPLAYS.plus(
-    load_id="string",
-    open_track="struct<song: string, artist: string, length: double>",
-    rematched="boolean",
+MAINTAINED_SONGPLAYS = REPAIRABLE_SONGPLAYS.plus(
+    load_id="string", **dict.fromkeys(FINGERPRINT, "bigint")
 )

@@ -4,12 +4,13 @@ A play matches the records whose title, artist name and duration exactly equal i
 catalogue lists some tracks several times, so most uses first reduce it to one row per track.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinlake.functions.events import TRACK
 from spinlake.functions.nulls import all_present
 from spinlake.operators.joins import lookup
+from spinlake.operators.spreading import reusable
 
 
 def by_track(catalogue: DataFrame) -> DataFrame:
@@ -18,18 +19,31 @@ def by_track(catalogue: DataFrame) -> DataFrame:
     return catalogue.withColumnsRenamed(names).where(all_present(*TRACK))
 
 
-def with_song_id(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Replace each row's track by its smallest song id, leaving out rows that have none."""
+def song_ids(catalogue: DataFrame) -> DataFrame:
+    """One row per track that has a song id, with the smallest."""
     identified = by_track(catalogue).where(F.col("song_id").isNotNull())
-    ids = identified.groupBy(*TRACK).agg(F.min("song_id").alias("song_id"))
-    return lookup(rows, ids, TRACK).drop(*TRACK)
+    return identified.groupBy(*TRACK).agg(F.min("song_id").alias("song_id"))
 
 
-def with_artist_id(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Add the smallest non-empty artist id of each row's track, or null."""
+def artist_ids(catalogue: DataFrame) -> DataFrame:
+    """One row per track that has a non-empty artist id, with the smallest."""
     credited = by_track(catalogue).where(F.col("artist_id") != "")
-    ids = credited.groupBy(*TRACK).agg(F.min("artist_id").alias("artist_id"))
-    return lookup(rows, ids, TRACK, "left")
+    return credited.groupBy(*TRACK).agg(F.min("artist_id").alias("artist_id"))
+
+
+def with_song_id(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Replace each row's track by its smallest song id, leaving out rows that have none."""
+    return lookup(rows, song_ids(catalogue), TRACK).drop(*TRACK)
+
+
+def with_weight(rows: DataFrame, records: DataFrame, copies: Column) -> DataFrame:
+    """Replace each row's track by ``weight``: the ``copies`` of its matches, or 1 without any.
+
+    Only tracks that weigh more than 1 are looked up. They are a few percent of the catalogue, and
+    once stored, their true size tells Spark whether the log needs a shuffle at all.
+    """
+    heavy = reusable(records.groupBy(*TRACK).agg(F.sum(copies).alias("weight")).where("weight > 1"))
+    return lookup(rows, heavy, TRACK, "left").drop(*TRACK).fillna({"weight": 1})
 
 
 def with_song_copies(rows: DataFrame, songs: DataFrame) -> DataFrame:

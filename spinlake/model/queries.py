@@ -1,5 +1,7 @@
 """The tables of the star schema, computed from a feed archive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,12 +68,14 @@ def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plays_with_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table with the title, duration and release year of each song."""
-    return facts.with_songs(fact_songplays(spark, data_dir), dim_songs(spark, data_dir))
+    describe = partial(facts.with_songs, songs=dim_songs(spark, data_dir))
+    return facts.described_songplays(plays(spark, data_dir), catalogue(spark, data_dir), describe)
 
 
 def plays_with_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table with the name of each artist."""
-    return facts.with_artist_name(fact_songplays(spark, data_dir), dim_artists(spark, data_dir))
+    describe = partial(facts.with_artist_name, artists=dim_artists(spark, data_dir))
+    return facts.described_songplays(plays(spark, data_dir), catalogue(spark, data_dir), describe)
 
 
 def enriched_plays(spark: SparkSession, data_dir: str) -> DataFrame:

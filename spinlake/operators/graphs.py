@@ -76,7 +76,8 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
     def step(votes: DataFrame) -> DataFrame:
         return votes.groupBy("target", "label").count().groupBy("target").agg(winner)
 
-    return _iterate(voters, voters.where("source = target").toDF("target", "label"), step, iterations)
+    own_names = voters.where("source = target").toDF("target", "label")
+    return _iterate(voters, own_names, step, iterations)
 
 
 def _iterate(

@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinlake.functions.nulls import all_present
-from spinlake.operators.spreading import is_small, row_salt, shuffle_partitions
+from spinlake.operators.spreading import is_small, row_salt, sample_keys, shuffle_partitions
 from spinlake.sources.scratch import materialize
 
-SAMPLE_FRACTION = 0.01
 CELLS_PER_PARTITION = 4
 
 _CELL = ["_left_cell", "_right_cell"]
@@ -84,7 +83,7 @@ def _hot_key_grids(
 
     def sample(side: DataFrame, is_left: bool) -> DataFrame:
         tallies = [F.lit(float(is_left)).alias("_left"), F.lit(float(not is_left)).alias("_right")]
-        return side.select(*keys, *tallies).sample(SAMPLE_FRACTION, seed=0)
+        return sample_keys(side, keys).select("*", *tallies)
 
     sampled = sample(left, True)
     if right is not None:
@@ -101,7 +100,8 @@ def _hot_key_grids(
 
     # Of all grids with that many cells, the one in proportion to the two sides copies least.
     cells = F.col("_cells")
-    left_cells = F.greatest(F.least(F.ceil(F.sqrt(F.try_divide(cells * lefts, rights))), cells), F.lit(1))
+    in_proportion = F.ceil(F.sqrt(F.try_divide(cells * lefts, rights)))
+    left_cells = F.greatest(F.least(in_proportion, cells), F.lit(1))
     return materialize(
         hot.select(
             F.struct(*keys).alias("_hot_key"),

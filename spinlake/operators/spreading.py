@@ -1,10 +1,14 @@
 """What operators need to decide whether and how to spread rows over tasks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinlake.sources.scratch import materialize
 
+SAMPLE_FRACTION = 0.01
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle starts with in the session of ``rows``."""
@@ -37,3 +41,24 @@ def is_small(rows: DataFrame) -> bool:
 def reusable(rows: DataFrame) -> DataFrame:
     """Rows that several steps will read: stored once, unless recomputing them is cheaper."""
     return rows if is_small(rows) else materialize(rows)
+
+
+def sample_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of a sample of the rows. Samples decide where work is done, never its result."""
+    return rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
+
+
+def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether, judging by a sample, some group is over half the size of a shuffle partition."""
+    sizes = sample_keys(rows, keys).groupBy(*keys).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
+    return 2 * largest * shuffle_partitions(rows) > total
+
+
+def co_locate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle once for all following steps that group by these keys or more, if that is safe.
+
+    Rows with a hot group are left as they are. Each step then combines them before a shuffle of its
+    own, which costs more in total but never brings that group into one task.
+    """
+    return rows if has_hot_group(rows, keys) else rows.repartition(*keys)

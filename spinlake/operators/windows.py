@@ -7,11 +7,12 @@ within the slices in parallel, and then connect the slices using a row or two fr
 ``slice_of`` is an expression that never decreases along the order, such as the hour of a reading.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from spinlake.operators.joins import lookup
 from spinlake.sources.scratch import materialize
 
 
@@ -28,21 +29,21 @@ def top_per_group(
 
 
 def with_next(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column | None
 ) -> DataFrame:
-    """Add ``next``: a struct of the ``order`` columns of the group's following row, or null.
+    """The distinct rows with ``next``: the following values of ``order`` in their group, or null.
 
-    Rows must be distinct in ``keys`` and ``order``.
+    Rows that are equal in ``order`` have the same ``next``. Keys and order must not be null. Pass
+    None for ``slice_of`` only if no group is hot; a single shuffle then does all the work.
     """
-    return _with_neighbour(rows, keys, order, [F.asc(name) for name in order], slice_of, "next")
+    return _with_neighbour(rows, keys, order, F.asc, slice_of, "next")
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column | None
 ) -> DataFrame:
-    """Like :func:`with_next`, but adds ``previous``, for the preceding row."""
-    backwards = [F.desc(name) for name in order]
-    return _with_neighbour(rows, keys, order, backwards, slice_of, "previous")
+    """Like :func:`with_next`, but adds ``previous``, for the preceding values."""
+    return _with_neighbour(rows, keys, order, F.desc, slice_of, "previous")
 
 
 def with_running_total(
@@ -96,21 +97,35 @@ def number_rows(
 def _with_neighbour(
     rows: DataFrame,
     keys: Sequence[str],
-    values: Sequence[str],
-    order: Sequence[Column],
-    slice_of: Column,
+    order: Sequence[str],
+    direction: Callable[[str], Column],
+    slice_of: Column | None,
     into: str,
 ) -> DataFrame:
-    neighbour = F.lead(F.struct(*values))
-    within_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    local = rows.withColumn("_slice", slice_of).withColumns(
-        {"_inside": neighbour.over(within_slice), "_opens": F.row_number().over(within_slice) == 1}
+    def within(*group: str) -> WindowSpec:
+        return Window.partitionBy(*group).orderBy(*map(direction, order))
+
+    following = F.lead(F.struct(*order))
+    place = [*keys, *order]
+    may_tie = set(rows.columns) != set(place)
+
+    if slice_of is None:
+        whole = rows.repartition(*keys).distinct().withColumn(into, following.over(within(*keys)))
+        # The default frame ends at the last of the tied rows, which is the one that sees past them.
+        return whole.withColumn(into, F.last(into).over(within(*keys))) if may_tie else whole
+
+    in_slice = within(*keys, "_slice")
+    sliced = (
+        rows.select(*place)
+        .distinct()
+        .withColumn("_slice", slice_of)
+        .withColumns({into: following.over(in_slice), "_opens": F.row_number().over(in_slice) == 1})
+        .withColumn("_closes", F.col(into).isNull())
     )
-    closes = F.col("_inside").isNull()
     across_slices = (
-        local.where(F.col("_opens") | closes)
-        .withColumn(into, neighbour.over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(closes)
+        sliced.where("_opens OR _closes")
+        .withColumn(into, following.over(within(*keys)))
+        .where("_closes")
     )
-    inside_slices = local.where(~closes).withColumn(into, F.col("_inside"))
-    return inside_slices.unionByName(across_slices).select(*rows.columns, into)
+    places = sliced.where("NOT _closes").unionByName(across_slices).select(*place, into)
+    return lookup(rows, places, place).distinct() if may_tie else places

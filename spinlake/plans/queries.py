@@ -11,7 +11,7 @@ from spinlake.quality.integrity import check_foreign_keys
 from spinlake.sources.archive import catalogue, plays, restored_input_root
 from spinlake.sources.feeds import LOG_FEED, SONG_FEED, read_song_feed
 from spinlake.sources.scratch import new_folder
-from spinlake.sources.tables import scratch_table
+from spinlake.sources.tables import NULL_PARTITION, Table, scratch_table
 
 
 def song_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,17 +56,17 @@ def feed_sql_views(
 
 def plays_in_year(spark: SparkSession, data_dir: str, year: int = 2018) -> DataFrame:
     """One year of the published fact table, read from that year's folders alone."""
-    return songplays_partition_roundtrip(spark, data_dir).where(F.col("year") == year)
+    return _published_songplays(spark, data_dir).read([f"year={year}"])
 
 
 def songplays_null_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The undated plays, read from the null partition of the published fact table."""
-    return songplays_partition_roundtrip(spark, data_dir).where(F.col("year").isNull())
+    return _published_songplays(spark, data_dir).read([f"year={NULL_PARTITION}"])
 
 
 def songplays_partition_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table as published by year and month."""
-    return scratch_table(SONGPLAYS, star.fact_songplays(spark, data_dir)).read()
+    return _published_songplays(spark, data_dir).read()
 
 
 def songs_partition_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +97,10 @@ def overwrite_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().groupBy("year", "month").agg(F.count("*").alias("row_count"))
 
 
+def _published_songplays(spark: SparkSession, data_dir: str) -> Table:
+    return scratch_table(SONGPLAYS, star.fact_songplays(spark, data_dir))
+
+
 def _built_lake(spark: SparkSession, data_dir: str) -> str:
     root = new_folder(spark, "lake")
     lake.build_lake(spark, restored_input_root(spark, data_dir, SONG_FEED, LOG_FEED), root)

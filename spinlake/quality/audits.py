@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlake.functions.calendar import utc_date, year_and_month
-from spinlake.functions.events import TRACK, is_listener
+from spinlake.functions.events import FINGERPRINT, TRACK, fingerprint, is_listener
 from spinlake.functions.nulls import all_present
 from spinlake.model.matching import by_track
-from spinlake.sources.schemas import EVENT_COLUMNS, LOG_FIELDS, SONG_FIELDS
+from spinlake.sources.schemas import EVENT_NAMES, LOG_FIELDS, SONG_FIELDS
 
 _CATALOGUE_KEYS = {"song_id": ["song_id"], "track": ["title", "artist_name", "duration"]}
 
@@ -71,16 +71,15 @@ def profile_events(events: DataFrame) -> DataFrame:
     """
     slots = {"string": "text", "bigint": "whole", "double": "real"}
 
-    def cell(field: str, kind: str, value: Column) -> Column:
+    def cell(field: str, kind: str) -> Column:
+        value = F.col(EVENT_NAMES.get(field, field))
         values = [
             (value if kind == slot_kind else F.lit(None)).cast(slot_kind).alias(slot)
             for slot_kind, slot in slots.items()
         ]
         return F.struct(F.lit(field).alias("field"), *values)
 
-    cells = F.array(
-        *(cell(field, LOG_FIELDS[field], F.col(name)) for field, name in zip(LOG_FIELDS, EVENT_COLUMNS))
-    )
+    cells = F.array(*(cell(field, kind) for field, kind in LOG_FIELDS.items()))
     # An all-null event of weight 0 gives each field its row even if the log is empty.
     weighted = events.withColumn("weight", F.lit(1)).unionByName(
         events.sparkSession.range(0, 1, 1, 1).toDF("weight"), allowMissingColumns=True
@@ -102,11 +101,12 @@ def profile_events(events: DataFrame) -> DataFrame:
 
 def audit_deliveries(events: DataFrame) -> DataFrame:
     """For each delivery day, how many events were undated, early, late or sent before."""
-    delay = F.datediff("file_date", utc_date())
+    delay = F.col("delay")
     # After counting, an event has one row per delivery day, however often it was repeated.
-    first_delivery = F.min("file_date").over(Window.partitionBy(*EVENT_COLUMNS))
+    first_delivery = F.min("file_date").over(Window.partitionBy(*FINGERPRINT))
     return (
-        events.groupBy(*EVENT_COLUMNS, "file_date")
+        events.withColumn("delay", F.datediff("file_date", utc_date()))
+        .groupBy(*fingerprint(), "file_date", "delay")
         .count()
         .withColumn("first_delivery", first_delivery)
         .groupBy("file_date")
@@ -122,6 +122,33 @@ def audit_deliveries(events: DataFrame) -> DataFrame:
     )
 
 
+def check_delivery_volumes(events: DataFrame, weeks: int = 4, factor: float = 2.0) -> DataFrame:
+    """Every day from the first delivery to the last, with a ``verdict`` on its number of events.
+
+    ``expected`` is the median of the same weekday in the preceding weeks. A day is 'missing'
+    without events, 'low' or 'high' if off by more than ``factor``, and otherwise 'normal'.
+    """
+    # From here on there is one row per calendar day.
+    deliveries = events.groupBy(F.col("file_date").alias("delivered")).count()
+    until = F.coalesce(F.lead("delivered").over(Window.orderBy("delivered")) - 1, "delivered")
+    delivered = F.when(F.col("file_date") == F.col("delivered"), F.col("count")).otherwise(0)
+    days = (
+        deliveries.withColumn("until", until)
+        .withColumn("file_date", F.explode(F.sequence("delivered", "until")))
+        .select("file_date", delivered.alias("events"))
+    )
+    same_weekday = Window.partitionBy(F.dayofweek("file_date")).orderBy("file_date")
+    earlier = F.sort_array(F.collect_list("events").over(same_weekday.rowsBetween(-weeks, -1)))
+    lower, upper = (F.get(earlier, ((F.size(earlier) - back) / 2).cast("int")) for back in (1, 0))
+    verdict = (
+        F.when(F.col("events") == 0, "missing")
+        .when(F.col("events") * factor < F.col("expected"), "low")
+        .when(F.col("events") > F.col("expected") * factor, "high")
+        .otherwise("normal")
+    )
+    return days.withColumn("expected", (lower + upper) / 2).withColumn("verdict", verdict)
+
+
 def _rows_where(condition: Column) -> Column:
     """Aggregate: ``count_if`` for rows that each stand for ``count`` rows."""
     return F.sum(F.when(condition, F.col("count")).otherwise(0))

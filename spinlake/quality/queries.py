@@ -55,3 +55,9 @@ def event_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each daily delivery was late, undated or sent before."""
     return audits.audit_deliveries(events(spark, data_dir).unionByName(new_events(spark, data_dir)))
+
+
+def delivery_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each day's delivery came, and was of about the usual size."""
+    all_events = events(spark, data_dir).unionByName(new_events(spark, data_dir))
+    return audits.check_delivery_volumes(all_events)

@@ -32,17 +32,16 @@ def inferred_schema(lines: DataFrame, feed: Feed) -> DataFrame:
     mixture, or nothing but nulls, makes a string.
     """
     values = F.from_json("raw_line", "map<string, variant>", STRICT_JSON)
-    entries = F.transform(
-        F.array_distinct(F.map_keys("values")),
-        lambda name: F.struct(name.alias("field"), F.col("values")[name].alias("value")),
-    )
+    types = F.transform(F.map_values("values"), lambda value: F.schema_of_variant(value))
+    # Records come in few shapes, so they are counted by shape before being taken apart.
     variants = (
         lines.where(feed.takes(F.col("file_path")))
         .withColumn("values", F.explode(F.array(values)))
         .where(is_json_object(F.col("raw_line"), F.col("values").isNotNull()))
-        .select(F.inline(entries))
-        .groupBy("field", F.schema_of_variant("value").alias("variant_type"))
+        .groupBy(F.map_keys("values").alias("names"), types.alias("types"))
         .count()
+        .withColumn("field", F.explode(F.array_distinct("names")))
+        .withColumn("variant_type", F.col("types")[F.array_position("names", F.col("field")) - 1])
     )
     kind, kinds = _kind(F.col("variant_type")), F.col("kinds")
     data_type = (

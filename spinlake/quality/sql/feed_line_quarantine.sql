@@ -2,8 +2,9 @@ WITH typed AS (
     SELECT *,
            if(feed = 'song', json_type(record, ['$.year', '$.num_songs']),
                              json_type(record, ['$.ts', '$.sessionId'])) AS wholes,
-           if(feed = 'song', json_type(record, ['$.duration', '$.artist_latitude', '$.artist_longitude']),
-                             json_type(record, ['$.length'])) AS reals,
+           if(feed = 'song',
+              json_type(record, ['$.duration', '$.artist_latitude', '$.artist_longitude']),
+              json_type(record, ['$.length'])) AS reals,
            ['VARCHAR', 'BOOLEAN', 'ARRAY', 'OBJECT'] AS no_numbers
     FROM raw_lines
 )

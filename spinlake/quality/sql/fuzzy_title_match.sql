@@ -9,8 +9,11 @@ pairs AS (
 ),
 -- levenshtein counts bytes here, so each code point of a pair is first given a one-byte stand-in.
 measured AS (
-    SELECT *, levenshtein(translate(song, alphabet, bytes), translate(title, alphabet, bytes)) AS edits
-    FROM (SELECT *, (SELECT string_agg(chr(i::INT), '') FROM range(1, 128) r(i)) AS bytes FROM pairs)
+    SELECT *, levenshtein(translate(song, alphabet, bytes), translate(title, alphabet, bytes))
+                  AS edits
+    FROM (
+        SELECT *, (SELECT string_agg(chr(i::INT), '') FROM range(1, 128) r(i)) AS bytes FROM pairs
+    )
 )
 SELECT DISTINCT ON (song, artist, length)
        song, artist, length, song_id, title, edits::INT AS edits, plays

@@ -1,5 +1,6 @@
 WITH fields AS (
-    SELECT feed, field, nullif(replace(json_type(record -> field), 'UBIGINT', 'BIGINT'), 'NULL') AS kind
+    SELECT feed, field,
+           nullif(replace(json_type(record -> field), 'UBIGINT', 'BIGINT'), 'NULL') AS kind
     FROM (
         SELECT feed, record, unnest(list_distinct(json_keys(record))) AS field
         FROM raw_lines WHERE is_taken
@@ -18,8 +19,8 @@ SELECT feed, field,
        count(*) AS present, count(kind) AS filled,
        if(
            feed = 'song',
-           field IN ('song_id', 'title', 'artist_id', 'artist_name', 'duration', 'year', 'num_songs',
-                     'artist_location', 'artist_latitude', 'artist_longitude'),
+           field IN ('song_id', 'title', 'artist_id', 'artist_name', 'duration', 'year',
+                     'num_songs', 'artist_location', 'artist_latitude', 'artist_longitude'),
            field IN ('userId', 'firstName', 'lastName', 'gender', 'level', 'page', 'ts', 'song',
                      'artist', 'length', 'sessionId', 'location', 'userAgent')
        ) AS declared

@@ -8,9 +8,12 @@ line. ``file_date`` is the day on which a row was delivered.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spinlake.functions.events import is_play
+from spinlake.operators.unions import stack
 from spinlake.sources.feeds import Feed
+from spinlake.sources.filesystem import Location
 from spinlake.sources.landing import restore_files
 from spinlake.sources.schemas import EVENT_NAMES, LOG_FIELDS, SONG_FIELDS, ddl
 from spinlake.sources.scratch import new_folder
@@ -55,11 +58,15 @@ def lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def restored_input_root(spark: SparkSession, data_dir: str, *feeds: Feed) -> str:
-    """Restore the raw files of the given feeds into a scratch folder and return it."""
-    input_root = new_folder(spark, "input")
+    """Restore the folders of the given feeds below a scratch folder and return it."""
+    root = Location(spark, new_folder(spark, "input"))
+    own_lines = []
     for feed in feeds:
-        restore_files(lines(spark, data_dir, feed), input_root, feed)
-    return input_root
+        (root / feed.folder).make_folder()
+        in_folder = F.col("file_path").startswith(f"{feed.folder}/")
+        own_lines.append(lines(spark, data_dir, feed).where(in_folder))
+    restore_files(stack(own_lines), root)
+    return str(root)
 
 
 def _read_events(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -4,9 +4,9 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from spinlake.functions.json_lines import STRICT_JSON, is_blank, is_json_object
 from spinlake.sources.filesystem import Location
@@ -46,12 +46,36 @@ def read_event_log(spark: SparkSession, input_root: str) -> DataFrame:
     return _read_records(spark, input_root, LOG_FEED).withColumnsRenamed(EVENT_NAMES)
 
 
+def read_lines(reader: DataFrameReader | DataStreamReader, root: Location, feed: Feed) -> DataFrame:
+    """Each non-blank ``raw_line`` of a feed, with its ``file_path`` and the time it ``landed_at``.
+
+    The feed's folder is listed once, recursively, and stray files are pruned unread. Handing Spark
+    the pattern itself would expand it folder by folder and then look up every file a second time.
+    """
+    segments = feed.pattern.split("/")
+    files = reader.options(recursiveFileLookup=True, pathGlobFilter=segments[-1])
+    uri = F.col("_metadata.file_path")
+    at_depth = F.size(F.split(uri, "/")) == len(str(root / feed.pattern).split("/"))
+    # In a file URI, unlike in a form, a plus sign stands for itself.
+    below_root = F.replace(F.substring_index(uri, "/", -len(segments)), F.lit("+"), F.lit("%2B"))
+    return (
+        files.text(str(root / feed.folder))
+        .where(at_depth & ~is_blank(F.col("value")))
+        .select(
+            F.col("value").alias("raw_line"),
+            F.url_decode(below_root).alias("file_path"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+        )
+    )
+
+
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Parse the ``raw_line`` column with the feed's declared schema.
 
     Adds ``readable`` (the line is one JSON object), ``record`` (its typed fields, null unless
     readable) and ``mistyped`` (a number field held something else and became null). Batch loads,
-    the ingest stream and the quarantine all parse here, so they agree on every line.
+    the ingest stream and the quarantine all parse here, so they agree on every line. Spark's JSON
+    file source would not do: it takes an array for several records and overlooks trailing text.
     """
     schema = ddl({**feed.fields, "_unparsed": "string"})
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "_unparsed"}
@@ -68,16 +92,5 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _read_records(spark: SparkSession, input_root: str, feed: Feed) -> DataFrame:
-    lines = _read_lines(spark, input_root.rstrip("/"), feed).where(~is_blank(F.col("raw_line")))
+    lines = read_lines(spark.read, Location(spark, input_root), feed)
     return parse_lines(lines, feed).select("record.*")
-
-
-def _read_lines(spark: SparkSession, input_root: str, feed: Feed) -> DataFrame:
-    try:
-        return spark.read.text(f"{input_root}/{feed.pattern}").toDF("raw_line")
-    except AnalysisException as error:
-        # A feed without files is empty. A missing folder is a wrong root and must not empty a lake.
-        no_files = error.getCondition() == "PATH_NOT_FOUND"
-        if no_files and Location(spark, f"{input_root}/{feed.folder}").exists():
-            return spark.createDataFrame([], "raw_line string")
-        raise

@@ -1,12 +1,12 @@
 """Restoring archived lines as the files they came from, so that a load can be run on them again.
 
-Ordinary files get their own path back. Two kinds of path are altered, in a way that
-:func:`archived_path` undoes and that keeps folder depth and file ending: characters that would
-hide a file or lead out of the root are percent-escaped, and a very long file is cut into pieces
-named ``~1~NAME``, ``~2~NAME`` and so on, so that no single task has to write it.
+Ordinary files get their own path back. Other paths are altered in a way that :func:`archived_path`
+undoes and that keeps folder depth and file ending: unsafe characters are percent-escaped, a name
+that would hide a file or lead out of the root becomes ``~0~NAME``, and a very long file goes on in
+pieces named ``~1~NAME``, ``~2~NAME`` and so on, so that no single task has to write it.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -17,62 +17,44 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinlake.sources.feeds import Feed
 from spinlake.sources.filesystem import Location
 
 
-def restore_files(
-    lines: DataFrame, input_root: str, feed: Feed, lines_per_piece: int = 250_000
-) -> None:
-    """Write rows of ``file_path``, ``line_no`` and ``raw_line`` as text files below a root."""
-    root = Location(lines.sparkSession, input_root)
-    (root / feed.folder).make_folder()
-    piece = F.floor((F.col("line_no") - 1) / lines_per_piece)
-    ordered = (
-        lines.withColumn("path", _restored_path(F.col("file_path"), piece))
-        .repartition("path")
-        .sortWithinPartitions("path", "line_no")
-        .select("path", "raw_line")
-    )
-    written = ordered.mapInArrow(_file_writer(str(root)), "path string")
-    written.write.format("noop").mode("overwrite").save()
-
-
-def archived_path(restored_path: Column) -> Column:
-    """The ``file_path`` under which the lines of a restored file were archived."""
-    return F.url_decode(F.regexp_replace(restored_path, r"~\d+~", ""))
-
+def restore_files(lines: DataFrame, root: Location, lines_per_piece: int = 100_000) -> None:
+    """Write rows of ``file_path``, ``line_no`` and ``raw_line`` as text files below a root.
 
-def _restored_path(file_path: Column, piece: Column) -> Column:
-    path = F.url_encode(file_path)
-    for pattern, replacement in [
-        ("%2F", "/"),
-        (r"\*", "%2A"),
-        (r"(?<=^|/)\.", "%2E"),
-        (r"(?<=^|/)_", "%5F"),
-        (r"(?<=^|/)(?=/|$)", "~0~"),
-    ]:
-        path = F.regexp_replace(path, pattern, replacement)
-    numbered = F.regexp_replace(path, F.lit("[^/]+$"), F.format_string("~%d~$0", piece))
-    return F.when(piece > 0, numbered).otherwise(path)
+    Spark's own writers choose their file names, so the tasks write through Arrow instead.
+    """
+    uri = quote(str(root).replace("s3a://", "s3://", 1), safe="/:@")
 
-
-def _file_writer(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    uri = quote(root.replace("s3a://", "s3://", 1), safe="/:@")
+    def safe_name(name: str, piece: int = 0) -> str:
+        escaped = quote(name, safe="").replace("~", "%7E")
+        return f"~{piece}~{escaped}" if piece or name[:1] in ("", ".", "_") else escaped
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = FileSystem.from_uri(uri)
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for path, file_rows in groupby(rows, itemgetter(0)):
-            target = f"{base}/{path}"
-            folder = target.rpartition("/")[0]
+        for (file_path, piece), piece_rows in groupby(rows, itemgetter(0, 1)):
+            *folders, name = file_path.split("/")
+            folder = "/".join([base, *map(safe_name, folders)])
             filesystem.create_dir(folder)
             # A file appears whole or not at all, however often its task is retried.
             unfinished = f"{folder}/.{uuid4().hex}"
             with filesystem.open_output_stream(unfinished, buffer_size=1 << 20) as stream:
-                for _, line in file_rows:
-                    stream.write(f"{line}\n".encode())
-            filesystem.move(unfinished, target)
-            yield pa.record_batch({"path": [path]})
+                stream.writelines(f"{line}\n".encode() for _, _, line in piece_rows)
+            filesystem.move(unfinished, f"{folder}/{safe_name(name, piece)}")
+            yield pa.record_batch({"file_path": [file_path]})
+
+    ordered = (
+        lines.withColumn("piece", F.floor(F.abs(F.col("line_no") - 1) / lines_per_piece))
+        .repartition("file_path", "piece")
+        .sortWithinPartitions("file_path", "piece", "line_no")
+        .select("file_path", "piece", "raw_line")
+    )
+    written = ordered.mapInArrow(write_files, "file_path string")
+    written.write.format("noop").mode("overwrite").save()
 
-    return write_files
+
+def archived_path(restored_path: Column) -> Column:
+    """The ``file_path`` under which the lines of a restored file were archived."""
+    return F.url_decode(F.regexp_replace(restored_path, r"~\d+~", ""))

@@ -1,6 +1,9 @@
 """Scratch tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -10,6 +13,8 @@ from spinlake.sources.filesystem import Location
 
 _RUN_FOLDER = f"spinlake-{uuid4().hex}"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach. It is removed when the application ends."""
@@ -17,7 +22,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     if not run_folder.exists():
         run_folder.make_folder()
         run_folder.remove_on_exit()
-    return f"{run_folder}/{purpose}-{uuid4().hex}"
+    return f"{_scope_folder.get() or run_folder}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within a block when it ends, for jobs that run for months."""
+    folder = new_folder(spark, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        Location(spark, folder).remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ enriched AS (
 ),
 identified_plays AS (
     SELECT * FROM plays LEFT JOIN (
-        SELECT song, artist, length, min(song_id) AS song_id, min(nullif(artist_id, '')) AS artist_id
+        SELECT song, artist, length, min(song_id) AS song_id,
+               min(nullif(artist_id, '')) AS artist_id
         FROM tracks GROUP BY ALL
     ) USING (song, artist, length)
 ),
@@ -71,7 +72,8 @@ latest_profiles AS (
     SELECT user_id, first_name, last_name, gender, level, ts AS last_ts, is_new
     FROM deliveries WHERE page = 'NextSong' AND user_id IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY is_new, user_id ORDER BY ts DESC NULLS LAST, level, first_name, last_name, gender
+        PARTITION BY is_new, user_id
+        ORDER BY ts DESC NULLS LAST, level, first_name, last_name, gender
     ) = 1
 ),
 

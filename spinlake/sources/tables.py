@@ -59,12 +59,16 @@ class Table:
         Location(self.spark, self.path).make_folder()
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows, of all partitions or the named ones.
+        """The stored rows, of all partitions or the named ones. Other folders are not even listed.
 
-        The declared schema keeps partition values as written: the id ``007`` stays text.
+        A name may leave out the lower levels, as ``year=2018`` does. The declared schema keeps
+        partition values as written: the id ``007`` stays text.
         """
-        rows = self._scan(self.path)
-        return rows if partitions is None else rows.where(self._partition().isin(*partitions))
+        if partitions is None:
+            return self._scan(self.path)
+        folders = (Location(self.spark, f"{self.path}/{name}") for name in partitions)
+        existing = [str(folder) for folder in folders if folder.exists()]
+        return self._scan(*existing, basePath=self.path)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the given rows fall in."""
@@ -136,9 +140,9 @@ class Table:
         stages = self._stages().children()
         return [s for s in stages if (s / "_READY").exists() and not (s / "_CLOSED").exists()]
 
-    def _scan(self, path: str) -> DataFrame:
-        columns = self.layout.columns
-        return self.spark.read.schema(ddl(columns)).parquet(path).select(*columns)
+    def _scan(self, *paths: str, **options: str) -> DataFrame:
+        reader = self.spark.read.schema(ddl(self.layout.columns)).options(**options)
+        return reader.parquet(*paths).select(*self.layout.columns)
 
     def _partition(self) -> Column:
         folders = [

@@ -15,17 +15,19 @@ from spinlake.functions.nulls import all_present
 from spinlake.functions.ordering import first_row
 from spinlake.operators.joins import lookup
 from spinlake.sources.schemas import EVENT_COLUMNS
-from spinlake.sources.scratch import materialize
 from spinlake.sources.tables import Layout, Table
 from spinlake.streaming.sinks import batch_sink, merge_into
 from spinlake.streaming.source import is_on_time
 
 REACTION_PAGES = ("Like", "Dislike")
 
-# Each file spans only the days of one batch, so a filter on ts skips older files unread.
+_SEEN_COLUMNS = {name: EVENT_COLUMNS[name] for name in (*SESSION, "ts", "page", "song", "artist")}
+
+# Each batch lies in a folder named after its latest event, so old batches are skipped unread.
 SEEN_EVENTS = Layout(
     "plays_and_reactions",
-    {name: EVENT_COLUMNS[name] for name in (*SESSION, "ts", "page", "song", "artist")},
+    {**_SEEN_COLUMNS, "latest_ts": "bigint", "batch_id": "bigint"},
+    partition_by=("latest_ts", "batch_id"),
 )
 
 PLAY_FEEDBACK = Layout(
@@ -55,16 +57,22 @@ def play_feedback(events: DataFrame, root: str, reach_minutes: int = 10) -> list
     is_relevant = F.col("page").isin(*REACTION_PAGES) | (is_play() & all_present("song", "artist"))
     relevant = events.where(is_on_time() & all_present(*SESSION) & is_relevant)
 
-    def attribute(batch: DataFrame, _: int) -> None:
+    def attribute(batch: DataFrame, batch_id: int) -> None:
         earliest, latest = batch.agg(F.min("ts"), F.max("ts")).first()
         if earliest is None:
             return
-        seen.append(batch)
-        nearby = seen.read().where(F.col("ts").between(earliest - reach_ms, latest + reach_ms))
-        affected = lookup(nearby, batch.select(*SESSION).distinct(), SESSION, "semi")
-        merge_into(feedback, materialize(_reactions(affected, reach_ms)), _best_attributions)
+        seen.overwrite_partition(f"latest_ts={latest}/batch_id={batch_id}", batch)
+        recent = seen.read().where(F.col("latest_ts") >= earliest - reach_ms)
+        nearby = recent.where(F.col("ts").between(earliest - reach_ms, latest + reach_ms))
+        affected = (
+            nearby.groupBy(*SESSION)
+            .agg(F.max("batch_id").alias("batch_id"), F.bool_or(~is_play()).alias("has_reaction"))
+            .where(F.col("has_reaction") & (F.col("batch_id") == batch_id))
+        )
+        reactions = _reactions(lookup(nearby, affected, SESSION, "semi"), reach_ms)
+        merge_into(feedback, reactions, _best_attributions)
 
-    return [batch_sink(relevant.select(*SEEN_EVENTS.columns), feedback, attribute)]
+    return [batch_sink(relevant.select(*_SEEN_COLUMNS), feedback, attribute)]
 
 
 def _latest_play() -> Column:
@@ -74,8 +82,12 @@ def _latest_play() -> Column:
 def _reactions(events: DataFrame, reach_ms: int) -> DataFrame:
     """An as-of join within each hour of a session. A play also visits the hours it reaches into."""
     last_hour = period_number(HOUR_MS, F.col("ts") + F.when(is_play(), reach_ms).otherwise(0))
-    visits = events.withColumn("hour", F.explode(F.sequence(period_number(HOUR_MS), last_hour)))
-    visits = visits.withColumn("played_at", F.when(is_play(), F.timestamp_millis("ts")))
+    visits = (
+        events.select(*_SEEN_COLUMNS)
+        .distinct()
+        .withColumn("hour", F.explode(F.sequence(period_number(HOUR_MS), last_hour)))
+        .withColumn("played_at", F.when(is_play(), F.timestamp_millis("ts")))
+    )
     so_far = Window.partitionBy(*SESSION, "hour").orderBy("ts")
     play = F.when(F.col("ts") - F.unix_millis("play.played_at") <= reach_ms, F.col("play"))
     return (

@@ -1,29 +1,27 @@
 """From landing files to tables: parsing raw logs, removing repeats and matching plays."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spinlake.functions.events import is_play
+from spinlake.functions.events import FINGERPRINT, fingerprint, is_play
 from spinlake.model import facts
 from spinlake.model.layouts import SONGPLAYS
+from spinlake.sources.archive import DELIVERY_COLUMNS
 from spinlake.sources.schemas import EVENT_COLUMNS, EVENT_NAMES
 from spinlake.sources.tables import Layout, Table
-from spinlake.streaming.sinks import appending_sink, batch_sink
-from spinlake.streaming.source import (
-    FILES_PER_BATCH,
-    INBOX,
-    WATERMARK,
-    is_on_time,
-    read_landing_lines,
-)
+from spinlake.streaming.sinks import appending_sink, batch_sink, cached
+from spinlake.streaming.source import FILES_PER_BATCH, WATERMARK, is_on_time, read_landing_lines
 
 _ORIGIN = {"file_path": "string", "batch_id": "bigint"}
 
 INGESTED_EVENTS = Layout("events", EVENT_COLUMNS | _ORIGIN, partition_by=("batch_id",))
 REJECTED_LINES = Layout("rejected_lines", {"raw_line": "string"} | _ORIGIN, ("batch_id",))
 UNIQUE_EVENTS = Layout("unique_events", EVENT_COLUMNS)
-UNTIMELY_EVENTS = Layout("untimely_events", INBOX.columns)
+UNTIMELY_EVENTS = Layout("untimely_events", EVENT_COLUMNS | DELIVERY_COLUMNS)
 
 
 def ingest_log_files(
@@ -34,14 +32,18 @@ def ingest_log_files(
     A batch has its own partition in both tables, which a repeat of the batch simply replaces.
     """
     events, rejected = Table(spark, root, INGESTED_EVENTS), Table(spark, root, REJECTED_LINES)
+    lines = read_landing_lines(spark, input_root, files_per_batch).select(
+        "record.*", "file_path", F.when(~F.col("readable"), F.col("raw_line")).alias("raw_line")
+    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        records = batch.where("readable").select("record.*", "file_path")
-        events.overwrite_partition(f"batch_id={batch_id}", records.withColumnsRenamed(EVENT_NAMES))
-        rejected.overwrite_partition(f"batch_id={batch_id}", batch.where("NOT readable"))
+        partition, is_event = f"batch_id={batch_id}", F.col("raw_line").isNull()
+        with cached(batch):
+            events.overwrite_partition(partition, batch.where(is_event))
+            rejected.overwrite_partition(partition, batch.where(~is_event))
 
     rejected.create_if_missing()
-    return [batch_sink(read_landing_lines(spark, input_root, files_per_batch), events, store)]
+    return [batch_sink(lines.withColumnsRenamed(EVENT_NAMES), events, store)]
 
 
 def ingested_files(spark: SparkSession, root: str, source_file: Column) -> DataFrame:
@@ -59,17 +61,16 @@ def ingested_files(spark: SparkSession, root: str, source_file: Column) -> DataF
 def deduplicate_events(events: DataFrame, root: str) -> list[DataStreamWriter]:
     """Store each on-time event once, and all other events in a side table.
 
-    An event is remembered until the watermark passes it; any later repeat is not on time.
+    An event's fingerprint is remembered until the watermark passes it; any later repeat is not on
+    time.
     """
     spark = events.sparkSession
     unique = (
-        events.where(is_on_time())
-        # The state store compares bytes, and adding zero gives -0.0 those of 0.0.
-        .withColumn("length", F.col("length") + 0.0)
+        _thinned(events.where(is_on_time()).select(*EVENT_COLUMNS, *fingerprint()))
         # The first watermark is the epoch, and would drop the events of a clock stuck at zero.
         .withColumn("just_after", F.timestamp_millis(F.col("ts") + 1))
         .withWatermark("just_after", WATERMARK)
-        .dropDuplicates([*EVENT_COLUMNS, "just_after"])
+        .dropDuplicates([*FINGERPRINT, "just_after"])
     )
     return [
         appending_sink(unique, Table(spark, root, UNIQUE_EVENTS)),
@@ -81,3 +82,18 @@ def match_plays(events: DataFrame, root: str, catalogue: DataFrame) -> list[Data
     """Keep the fact table current by matching plays to the catalogue, however late they are."""
     rows = facts.songplays(events.where(is_play()), catalogue)
     return [appending_sink(rows, Table(events.sparkSession, root, SONGPLAYS))]
+
+
+def _thinned(events: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch.
+
+    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so a client stuck in a
+    resend loop would otherwise flood a single task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            repeats = batch.select(FINGERPRINT).to_pandas().duplicated()
+            yield batch.filter(~repeats.to_numpy())
+
+    return events.mapInArrow(first_copies, events.schema)

@@ -6,7 +6,8 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlake.model.layouts import SONGPLAYS
+from spinlake.functions.events import SESSION
+from spinlake.model.layouts import SONGPLAYS, USERS
 from spinlake.sources.archive import catalogue, events, lines, restored_input_root
 from spinlake.sources.feeds import LOG_FEED
 from spinlake.sources.landing import archived_path
@@ -20,52 +21,58 @@ def stream_log_ingest(spark: SparkSession, data_dir: str, batches: int = 3) -> D
     """The events and rejected lines that each raw log file yielded."""
     input_root = restored_input_root(spark, data_dir, LOG_FEED)
     files = lines(spark, data_dir, LOG_FEED).select("file_path").distinct().count()
-    root = new_folder(spark, "live")
-    run_until_caught_up(ingest.ingest_log_files(spark, input_root, root, ceil(files / batches) or 1))
+    root, files_per_batch = new_folder(spark, "live"), ceil(files / batches) or 1
+    run_until_caught_up(ingest.ingest_log_files(spark, input_root, root, files_per_batch))
     return ingest.ingested_files(spark, root, archived_path(F.col("file_path")))
 
 
 def stream_songplays(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The fact table, built as plays arrive."""
+    log = events(spark, data_dir).drop("first_name", "last_name", "gender")
     job = partial(ingest.match_plays, catalogue=catalogue(spark, data_dir))
-    return _replayed(events(spark, data_dir), job, SONGPLAYS, batches)
+    return _replayed(log, job, SONGPLAYS, batches)
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The on-time events without their repeats."""
-    job = ingest.deduplicate_events
-    return _replayed(events(spark, data_dir), job, ingest.UNIQUE_EVENTS, batches)
+    log = events(spark, data_dir)
+    return _replayed(log, ingest.deduplicate_events, ingest.UNIQUE_EVENTS, batches)
 
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Plays and listening time by hour and level."""
-    hours = _replayed(events(spark, data_dir), totals.hourly_plays, totals.HOURLY_PLAYS, batches)
-    return hours.drop("month")
+    log = _log(spark, data_dir, "level", "length")
+    return _replayed(log, totals.hourly_plays, totals.HOURLY_PLAYS, batches).drop("month")
 
 
 def stream_trending_songs(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The top five songs of each sliding 24-hour window."""
-    job = totals.trending_songs
-    return _replayed(events(spark, data_dir), job, totals.TRENDING_SONGS, batches).drop("month")
+    log = _log(spark, data_dir, "song", "artist")
+    return _replayed(log, totals.trending_songs, totals.TRENDING_SONGS, batches).drop("month")
 
 
 def stream_users_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Each user's current profile and play count."""
-    users = _replayed(events(spark, data_dir), totals.live_users, totals.LIVE_USERS, batches)
-    return users.drop("batch_id", "bucket")
+    log = _log(spark, data_dir, *USERS.columns)
+    return _replayed(log, totals.live_users, totals.LIVE_USERS, batches).drop("batch_id", "bucket")
 
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Each user's listening spells, including those still open."""
-    job = spells.listening_spells
-    stored = _replayed(events(spark, data_dir), job, spells.LISTENING_SPELLS, batches)
+    log = _log(spark, data_dir, "user_id", "length")
+    stored = _replayed(log, spells.listening_spells, spells.LISTENING_SPELLS, batches)
     return stored.drop("batch_id", "week")
 
 
 def stream_play_feedback(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Each like and dislike with the song that was playing."""
-    job = feedback.play_feedback
-    return _replayed(events(spark, data_dir), job, feedback.PLAY_FEEDBACK, batches).drop("week")
+    log = _log(spark, data_dir, *SESSION, "song", "artist")
+    return _replayed(log, feedback.play_feedback, feedback.PLAY_FEEDBACK, batches).drop("week")
+
+
+def _log(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """Every event, with only the fields that a job reads, since a replay copies them."""
+    return events(spark, data_dir).select("file_date", "ts", "page", *fields)
 
 
 def _replayed(log: DataFrame, job: StreamingJob, result: Layout, batches: int) -> DataFrame:

@@ -1,11 +1,13 @@
 """Writing streams to stored tables so that a restart neither loses nor doubles rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from spinlake.sources.scratch import scratch_scope
 from spinlake.sources.tables import Table
 
 
@@ -20,7 +22,7 @@ def appending_sink(rows: DataFrame, table: Table) -> DataStreamWriter:
 def batch_sink(
     rows: DataFrame, table: Table, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """Hand each micro-batch, cached, and its number to ``apply``.
+    """Hand each micro-batch and its number to ``apply``.
 
     After a stop, Spark delivers the last batch again, so ``apply`` must be safe to repeat. Any
     rewrite of the table that the stop cut short is finished first.
@@ -28,21 +30,28 @@ def batch_sink(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         table.recover()
-        batch.cache()
-        try:
+        with scratch_scope(table.spark):
             apply(batch, batch_id)
-        finally:
-            batch.unpersist()
 
     table.create_if_missing()
     return _checkpointed(rows, table).outputMode("update").foreachBatch(run)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the length of a block, so that a micro-batch is worked out only once."""
+    try:
+        yield rows.cache()
+    finally:
+        rows.unpersist()
+
+
 def merge_into(table: Table, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-    """Rewrite the partitions that updates fall in, with ``combine`` of their rows and the updates."""
-    partitions = table.partitions_of(updates)
-    if partitions:
-        table.rewrite(combine(table.read(partitions).unionByName(updates)))
+    """Rewrite the partitions that updates fall in, as ``combine`` of their rows and the updates."""
+    with cached(updates):
+        partitions = table.partitions_of(updates)
+        if partitions:
+            table.rewrite(combine(table.read(partitions).unionByName(updates)))
 
 
 def has_batch(stored: DataFrame, batch_id: int) -> bool:

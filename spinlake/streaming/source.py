@@ -9,14 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spinlake.functions.calendar import utc_date
-from spinlake.functions.json_lines import is_blank
-from spinlake.sources.archive import DELIVERY_COLUMNS
-from spinlake.sources.feeds import LOG_FEED, parse_lines
-from spinlake.sources.schemas import EVENT_COLUMNS, EVENT_NAMES, ddl
+from spinlake.sources.feeds import LOG_FEED, parse_lines, read_lines
+from spinlake.sources.filesystem import Location
+from spinlake.sources.schemas import EVENT_NAMES
 from spinlake.sources.scratch import new_folder
-from spinlake.sources.tables import Layout, Table
-
-INBOX = Layout("inbox", EVENT_COLUMNS | DELIVERY_COLUMNS)
 
 FILES_PER_BATCH = 10_000
 MAX_DELAY_DAYS = 2
@@ -35,17 +31,11 @@ def read_landing_lines(
 
     ``file_path`` is the file's path below the root, and ``file_date`` the UTC day it was written.
     """
-    depth = len(LOG_FEED.pattern.split("/"))
-    # In a file URI, unlike in a form, a plus sign stands for itself.
-    uri = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
     # By default Spark ignores a file that is a week older than the newest it has seen.
     files = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    lines = files.text(f"{input_root.rstrip('/')}/{LOG_FEED.pattern}").select(
-        F.col("value").alias("raw_line"),
-        F.url_decode(F.substring_index(uri, "/", -depth)).alias("file_path"),
-        utc_date(F.unix_millis("_metadata.file_modification_time")).alias("file_date"),
-    )
-    return parse_lines(lines.where(~is_blank(F.col("raw_line"))), LOG_FEED)
+    lines = read_lines(files, Location(spark, input_root), LOG_FEED)
+    dated = lines.withColumn("file_date", utc_date(F.unix_millis("landed_at"))).drop("landed_at")
+    return parse_lines(dated, LOG_FEED)
 
 
 def read_landing_events(spark: SparkSession, input_root: str) -> DataFrame:
@@ -54,11 +44,6 @@ def read_landing_events(spark: SparkSession, input_root: str) -> DataFrame:
     return lines.select("record.*", "file_date").withColumnsRenamed(EVENT_NAMES)
 
 
-def read_event_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    """The events of the Parquet files that land in a folder, with their ``file_date``."""
-    return spark.readStream.schema(ddl(INBOX.columns)).parquet(inbox)
-
-
 def is_on_time() -> Column:
     """Whether an event was delivered on its own UTC date or at most two days after it."""
     delay = F.datediff("file_date", utc_date())
@@ -66,7 +51,7 @@ def is_on_time() -> Column:
 
 
 def on_time_events(events: DataFrame) -> DataFrame:
-    """The on-time events with a watermarked ``event_time``. Wild clocks never move the watermark."""
+    """The on-time events with a watermarked ``event_time``. Wild clocks never move the mark."""
     timed = events.where(is_on_time()).withColumn("event_time", F.timestamp_millis("ts"))
     return timed.withWatermark("event_time", WATERMARK)
 
@@ -90,10 +75,10 @@ def replay(events: DataFrame, job: StreamingJob, root: str, batches: int = 3) ->
     started from its checkpoint and stopped again, as a scheduler would run it.
     """
     spark = events.sparkSession
-    inbox = Table(spark, new_folder(spark, "replay"), INBOX)
+    inbox = new_folder(spark, "inbox")
     days = sorted(day for (day,) in events.select("file_date").distinct().collect())
     spans = [(span[0], span[-1]) for span in batched(days, ceil(len(days) / batches) or 1)]
     deliveries = [events.where(F.col("file_date").between(*span)) for span in spans]
     for delivery in deliveries or [events]:
-        inbox.append(delivery)
-        run_until_caught_up(job(read_event_stream(spark, inbox.path), root))
+        delivery.write.parquet(inbox, mode="append")
+        run_until_caught_up(job(spark.readStream.schema(events.schema).parquet(inbox), root))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from spinlake.functions.calendar import MINUTE_MS, period_number, utc_week
 from spinlake.functions.events import is_listener, is_play, listening_seconds
 from spinlake.sources.tables import Layout, Table
-from spinlake.streaming.sinks import batch_sink, has_batch
+from spinlake.streaming.sinks import batch_sink, cached, has_batch
 from spinlake.streaming.source import is_on_time
 
 # ``week`` is that of the last play, so a batch only reaches the most recent partitions.
@@ -31,20 +31,23 @@ LISTENING_SPELLS = Layout(
 )
 
 
-def listening_spells(events: DataFrame, root: str, idle_minutes: int = 30) -> list[DataStreamWriter]:
+def listening_spells(
+    events: DataFrame, root: str, idle_minutes: int = 30
+) -> list[DataStreamWriter]:
     """Keep the spells of all on-time plays in a table."""
     table = Table(events.sparkSession, root, LISTENING_SPELLS)
     idle_ms = idle_minutes * MINUTE_MS
     plays = events.where(is_on_time() & is_play() & is_listener()).select("user_id", "ts", "length")
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        (first_week,) = batch.select(utc_week(F.min("ts") - idle_ms)).first()
-        in_reach = table.read().where(F.col("week") >= F.lit(first_week))
-        if first_week is None or has_batch(in_reach, batch_id):
-            return
-        pieces = _pieces(batch, idle_ms).withColumn("batch_id", F.lit(batch_id))
-        spells = _joined_up(in_reach.drop("week").unionByName(pieces), idle_ms)
-        table.rewrite(spells, table.partitions_of(in_reach))
+        with cached(_pieces(batch, idle_ms).withColumn("batch_id", F.lit(batch_id))) as pieces:
+            earliest = F.unix_millis(F.min("first_play")) - idle_ms
+            (first_week,) = pieces.select(utc_week(earliest)).first()
+            in_reach = table.read().where(F.col("week") >= F.lit(first_week))
+            if first_week is None or has_batch(in_reach, batch_id):
+                return
+            spells = _joined_up(in_reach.drop("week").unionByName(pieces), idle_ms)
+            table.rewrite(spells, table.partitions_of(in_reach))
 
     return [batch_sink(plays, table, extend)]
 

@@ -78,24 +78,26 @@ def hourly_plays(events: DataFrame, root: str) -> list[DataStreamWriter]:
 def trending_songs(events: DataFrame, root: str, size: int = 5) -> list[DataStreamWriter]:
     """The most played songs of 24-hour windows that start every six hours, counting on-time plays.
 
-    Counts only grow, so a song can enter a chart only in a batch that changes its count. The stored
-    charts and the changed counts are therefore all that is needed to rank a window again.
+    Counts only grow, so a song can enter a chart only by being among the best of those whose count
+    a batch changed. Those few and the stored chart are all that is needed to rank a window again.
     """
     table = Table(events.sparkSession, root, TRENDING_SONGS)
     counts = (
         on_time_events(events.where(is_play() & all_present("song", "artist")))
         .groupBy(F.window("event_time", "24 hours", "6 hours"), "song", "artist")
-        .agg(F.count("*").alias("plays"), F.lit(None).cast("int").alias("position"))
+        .agg(F.count("*").alias("plays"))
         .withColumns({"window_start": F.col("window.start"), "month": _window_month()})
         .drop("window")
     )
 
+    def best(songs: DataFrame) -> DataFrame:
+        return top_per_group(songs, ["window_start"], [F.desc("plays"), "song", "artist"], size)
+
     def charts(rows: DataFrame) -> DataFrame:
         songs = rows.groupBy("month", "window_start", "song", "artist")
-        order = [F.desc("plays"), "song", "artist"]
-        return top_per_group(songs.agg(F.max("plays").alias("plays")), ["window_start"], order, size)
+        return best(songs.agg(F.max("plays").alias("plays")))
 
-    return [batch_sink(counts, table, lambda batch, _: merge_into(table, batch, charts))]
+    return [batch_sink(counts, table, lambda batch, _: merge_into(table, best(batch), charts))]
 
 
 def live_users(events: DataFrame, root: str, buckets: int = 16) -> list[DataStreamWriter]:

@@ -131,9 +131,13 @@ def write_awkward_archive(folder: Path, seed: int = 0) -> str:
     return write_archive(
         folder,
         song_feed=songs,
-        song_feed_delta=[row | {"file_date": date(2019, 1, dice.choice([16, 23]))} for row in later_songs],
+        song_feed_delta=[
+            row | {"file_date": date(2019, 1, dice.choice([16, 23]))} for row in later_songs
+        ],
         event_log=log,
-        event_log_delta=[row | {"file_date": date(2019, 2, dice.randint(1, 3))} for row in later_log],
+        event_log_delta=[
+            row | {"file_date": date(2019, 2, dice.randint(1, 3))} for row in later_log
+        ],
         song_lines=_awkward_lines(dice, "song_data/A/B", songs),
         log_lines=_awkward_lines(dice, "log-data/2018", logged),
     )
@@ -219,9 +223,11 @@ def _awkward_events(dice: random.Random, songs: list[dict], sessions: int) -> li
 
 
 def _awkward_lines(dice: random.Random, folder: str, records: list[dict]) -> list[dict]:
-    taken = ["01/a.json", "01/b c+%2F.json", "01/_d.json", "_e/.f.json", "g=1/é:[*].json", "../h.json"]
+    taken = ["01/a.json", "01/b c+%2F.json", "01/_d.json", "_e/.f.json"]
+    taken += ["g=1/é:[*].json", "../h.json"]
     stray = ["a.json", "01/old/a.json", "01/a.json.tmp", "01/a.JSON"]
-    junk = ["", "  ", "\t", "null", "12", "[]", '[{"page": "NextSong"}]', "{'ts': 1}", "{} x", "{}{}"]
+    junk = ["", "  ", "\t", "null", "12", "[]", '[{"page": "NextSong"}]']
+    junk += ["{'ts': 1}", "{} x", "{}{}"]
     lines = junk + ["{}", ' { "page" : "NextSong" , "PAGE" : "x" , "song" : "}" } ']
     for row in records:
         row = {k: v for k, v in row.items() if v is not None or dice.random() < 0.5}

@@ -1,6 +1,9 @@
-"""Comparing Spark results with DuckDB's."""
+"""Looking at Spark's results, files and plans, and comparing results with DuckDB's."""
 
+import io
 import math
+from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -34,6 +37,23 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
         assert found == wanted or all(map(_same, found, wanted)), f"{found} != {wanted}"
 
 
+def rows_of(frame: DataFrame, *columns: str) -> Counter:
+    """The rows of a DataFrame as a multiset of tuples."""
+    return Counter(tuple(row) for row in frame.selectExpr(*columns or "*").collect())
+
+
+def data_files(folder: str | Path) -> set[str]:
+    """The Parquet files below a folder, by relative path."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def _types(table: pa.Table) -> list[tuple[str, str]]:
     def describe(kind: pa.DataType) -> str:
         if pa.types.is_list(kind):

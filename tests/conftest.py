@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from spinlake.operators import spreading
 from tests.builders import write_archive, write_awkward_archive
 
 
@@ -57,3 +58,9 @@ def awkward_archive(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_archive(tmp_path_factory) -> str:
     return write_archive(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def dense_samples(monkeypatch) -> None:
+    """Sample so much that hot keys stand out even in a few hundred rows."""
+    monkeypatch.setattr(spreading, "SAMPLE_FRACTION", 0.5)
