@@ -14,7 +14,7 @@ from spinlake.maintenance import compaction, loads, repairs
 from spinlake.model.dimensions import preview
 from spinlake.model.layouts import MAINTAINED_SONGPLAYS, MAINTAINED_TIME, STAR, USERS
 from spinlake.plans.lake import build_lake, inventory
-from spinlake.plans.refresh import load_delivery
+from spinlake.plans.refresh import load_plays, load_records
 from spinlake.plans.usage_report import run_usage_report
 from spinlake.plans.views import register_lake_views
 from spinlake.quality.integrity import check_foreign_keys
@@ -48,7 +48,7 @@ def build(
 
 def load(spark: SparkSession, delivery: str, feeds: str, lake: str, load_id: str) -> DataFrame:
     """Add the plays of a new delivery to users, time and songplays."""
-    load_delivery(lake, _plays(spark, delivery), _songs(spark, feeds), load_id)
+    load_plays(lake, _plays(spark, delivery), _songs(spark, feeds), load_id)
     return _table_rows(spark, lake)
 
 
@@ -59,10 +59,9 @@ def backfill(spark: SparkSession, feeds: str, lake: str, month: date) -> DataFra
 
 
 def rematch(spark: SparkSession, delivery: str, lake: str) -> DataFrame:
-    """Match stored plays to the catalogue records of a new delivery."""
+    """Add the catalogue records of a new delivery, and match stored plays to them."""
+    load_records(lake, _songs(spark, delivery).selectExpr("*", "current_date() AS file_date"))
     songplays = Table(spark, lake, MAINTAINED_SONGPLAYS)
-    records = _songs(spark, delivery).selectExpr("*", "current_date() AS file_date")
-    repairs.rematch_open_plays(songplays, records)
     return songplays.read().selectExpr("count_if(rematched) AS rematched_plays")
 
 

@@ -10,6 +10,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from spinlake.crosscheck import with_shared_relations
+
 ARCHIVE_TABLES = (
     "event_log",
     "event_log_delta",
@@ -28,6 +30,12 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def exact_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the shared relations."""
+    table = run_sql(data_dir, with_shared_relations(statement))
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Require the same columns, types and rows in any order, with floats equal to nine digits."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
@@ -44,7 +52,8 @@ def rows_of(frame: DataFrame, *columns: str) -> Counter:
 
 def data_files(folder: str | Path) -> set[str]:
     """The Parquet files below a folder, by relative path."""
-    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
+    root = Path(str(folder).removeprefix("file:"))
+    return {str(path.relative_to(root)) for path in root.rglob("*.parquet")}
 
 
 def physical_plan(frame: DataFrame) -> str:

@@ -50,6 +50,12 @@ def sample_archive(samples) -> str:
     return str(samples / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_archive(samples) -> str:
+    """Enough listeners for estimates and models to be measured."""
+    return str(samples / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_archive(tmp_path_factory) -> str:
     return write_awkward_archive(tmp_path_factory.mktemp("awkward"))
