@@ -8,7 +8,7 @@ from spinlake.functions.events import is_listener
 from spinlake.functions.nulls import all_present
 from spinlake.operators.joins import lookup
 from spinlake.operators.spreading import reusable
-from spinlake.operators.windows import with_next, with_previous, with_running_total
+from spinlake.operators.windows import with_previous, with_running_total
 from spinlake.sources.scratch import materialize
 from spinlake.sources.tables import Layout, Table
 
@@ -68,12 +68,12 @@ def _periods(turning_points: DataFrame) -> DataFrame:
         .where(~F.equal_null("level", "previous.level"))
         .drop("previous")
     )
-    numbered = with_running_total(changes, user, "ts", hour, F.lit(1)).drop("group_total")
-    return with_next(numbered, user, ["ts", "level", "running_total"], hour).select(
+    periods = with_running_total(changes, user, "ts", hour, F.lit(1)).select(
         "user_id",
         F.col("running_total").cast("int").alias("version"),
         "level",
         F.timestamp_millis("ts").alias("valid_from"),
-        F.timestamp_millis("next.ts").alias("valid_to"),
-        F.col("next").isNull().alias("is_current"),
     )
+    ends = periods.selectExpr("user_id", "version - 1 AS version", "valid_from AS valid_to")
+    bounded = periods.join(ends, ["user_id", "version"], "left")
+    return bounded.withColumn("is_current", F.col("valid_to").isNull())

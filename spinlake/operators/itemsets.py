@@ -13,21 +13,26 @@ from spinlake.operators.joins import lookup, skew_join
 from spinlake.operators.overlap import overlapping_sets
 from spinlake.sources.scratch import materialize
 
+# In a basket of up to this many items, an item's partners are found by trying the other items.
+LARGE_ABOVE = 48
 
-def frequent_itemsets(contents: DataFrame, min_support: int) -> DataFrame:
+
+def frequent_itemsets(
+    contents: DataFrame, min_support: int, large_above: int = LARGE_ABOVE
+) -> DataFrame:
     """Every sorted set of two or more ``items`` whose ``support`` reaches ``min_support`` baskets.
 
     ``contents`` has distinct, non-null rows of ``basket`` and ``item``, and is read several times.
     """
     members = contents.select(F.col("item").alias("set"), F.col("basket").alias("element"))
     pairs = materialize(
-        overlapping_sets(members, min_shared=min_support)
+        overlapping_sets(members, min_shared=min_support, common_above=large_above)
         .select("set_a", "set_b", "shared")
         .toDF("anchor", "item", "support")
     )
     found = pairs.select(F.array("anchor", "item").alias("items"), "support")
 
-    growing = _grow(_anchored_baskets(contents, pairs.drop("support")))
+    growing = _grow(_anchored_baskets(contents, pairs.drop("support"), large_above))
     while not (grown := materialize(_grow(growing))).isEmpty():
         supports = grown.groupBy("items").agg(F.sum("baskets").alias("support"))
         frequent = supports.where(F.col("support") >= min_support)
@@ -36,11 +41,23 @@ def frequent_itemsets(contents: DataFrame, min_support: int) -> DataFrame:
     return found.withColumn("items", F.sort_array("items"))
 
 
-def _anchored_baskets(contents: DataFrame, partners: DataFrame) -> DataFrame:
-    """For each item and basket, the ``rest``: the item's commoner frequent partners in it."""
-    wanted = skew_join(contents.withColumnRenamed("item", "anchor"), partners, ["anchor"])
+def _anchored_baskets(contents: DataFrame, partners: DataFrame, large_above: int) -> DataFrame:
+    """For each item and basket, the ``rest``: the item's commoner frequent partners in it.
+
+    In an ordinary basket the other items are checked against the partners, and in a large one the
+    partners against the basket. Either way alone would grow faster than the data.
+    """
+    paired = partners.select(F.explode(F.array("anchor", "item")).alias("item")).distinct()
+    relevant = materialize(lookup(contents, paired, ["item"], "semi"))
+    large = materialize(relevant.groupBy("basket").count().where(F.col("count") > large_above))
+
+    in_ordinary = lookup(relevant, large, ["basket"], "anti")
+    neighbours = in_ordinary.withColumnRenamed("item", "anchor").join(in_ordinary, "basket")
+    in_large = lookup(relevant, large, ["basket"], "semi")
+    wanted = skew_join(in_large.withColumnRenamed("item", "anchor"), partners, ["anchor"])
     return (
-        lookup(wanted, contents, ["item", "basket"], "semi")
+        lookup(neighbours, partners, ["anchor", "item"], "semi")
+        .unionByName(lookup(wanted, in_large, ["item", "basket"], "semi"))
         .groupBy("anchor", "basket")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
         .where(F.size("rest") > 1)

@@ -118,9 +118,10 @@ def _place(rows: DataFrame, keys: Sequence[str], grids: DataFrame, side: str) ->
     def extent(of_side: str) -> Column:
         return F.coalesce(F.col(f"_{of_side}_cells"), F.lit(1))
 
+    position = F.when(extent(side) > 1, F.pmod(row_salt(rows), extent(side))).otherwise(0)
     return rows.join(F.broadcast(grids), F.struct(*keys) == F.col("_hot_key"), "left").select(
         *rows.columns,
-        F.pmod(row_salt(rows), extent(side)).alias(f"_{side}_cell"),
+        position.alias(f"_{side}_cell"),
         F.explode(F.sequence(F.lit(0), extent(other) - 1)).alias(f"_{other}_cell"),
         *([(extent(other) > 1).alias("_copied")] if side == "left" else []),
     )

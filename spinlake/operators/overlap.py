@@ -115,7 +115,8 @@ def _pairs_below_cutoffs(indexed: DataFrame, min_jaccard: float) -> DataFrame:
 
 def _shared_held_elements(candidates: DataFrame, common: DataFrame) -> DataFrame:
     """One row per candidate pair and held-back element that both of its sets have."""
-    of_holder = common.select(F.col("set").alias("holder"), "element", "frequency")
+    ever_held = common.where(F.col("frequency") >= F.least("cutoff_a", "cutoff_b"))
+    of_holder = ever_held.select(F.col("set").alias("holder"), "element", "frequency")
     of_other = common.select(F.col("set").alias("other"), "element")
     held = skew_join(candidates.where(F.col("held") > 0), of_holder, ["holder"])
     return lookup(held.where("frequency >= cutoff"), of_other, ["other", "element"], "semi")

@@ -1,5 +1,6 @@
 """What operators need to decide whether and how to spread rows over tasks."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,12 +19,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def row_salt(rows: DataFrame) -> Column:
-    """A number that scatters rows, exact copies of one row included.
+    """A number that scatters rows, and exact copies of one row by the partition they come from.
 
-    It depends on a row's values and its input partition but not on row order or on chance, so a
-    task that is run again after the loss of an executor sends every row to the same place.
+    It depends neither on row order nor on chance, so a task that is run again after the loss of an
+    executor sends every row to the same place. Floating-point columns are left out for the same
+    reason: a sum that is worked out again can differ in its last digit.
     """
-    return F.xxhash64(F.spark_partition_id(), *rows.columns)
+    exact = [name for name, kind in rows.dtypes if not re.search(r"\b(double|float)\b", kind)]
+    return F.xxhash64(F.spark_partition_id(), *exact)
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -53,7 +53,8 @@ def test_an_element_that_all_sets_have_pairs_nobody(spark):
     assert overlapping_sets(materialize(members), min_shared=2).count() == 50_000
 
 
-def test_frequent_itemsets_of_every_size_are_found(spark):
+@pytest.mark.parametrize("large_above", [4, 48])
+def test_frequent_itemsets_of_every_size_are_found(spark, large_above):
     baskets = skewed_sets(150, largest=9) | {150 + n: {0, 1, 30, 31, 32} for n in range(4)}
     supports = Counter(
         items
@@ -62,7 +63,7 @@ def test_frequent_itemsets_of_every_size_are_found(spark):
         for items in combinations(sorted(basket), size)
     )
     contents = frame(spark, memberships(baskets), basket="bigint", item="bigint")
-    found = frequent_itemsets(contents, min_support=4).collect()
+    found = frequent_itemsets(contents, min_support=4, large_above=large_above).collect()
     assert sorted((tuple(items), support) for items, support in found) == sorted(
         (items, support) for items, support in supports.items() if support >= 4
     )
