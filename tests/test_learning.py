@@ -15,10 +15,14 @@ from spinlake.learning.churn import predict_churn
 from spinlake.learning.embeddings import song_embeddings
 from spinlake.learning.recommendations import recommend_songs
 from spinlake.learning.release_years import estimate_release_years
+from spinlake.learning.segments import listener_segments
 from spinlake.sources import archive
-from tests.builders import event, events_frame, record, records_frame
+from tests.builders import DAY, HOUR, at, event, events_frame, record, records_frame
 from tests.comparison import exact_rows, rows_of
 
+# Plays that belong to no listener or to no time, and so must not reach any model of listeners.
+ODD_PLAYS = [event(user_id=None), event(user_id=""), event(user_id="undated", ts=None)] * 25
+
 
 def test_recommendations_beat_popularity_on_later_plays(spark, large_archive):
     listening = """
@@ -48,6 +52,31 @@ def test_recommendations_beat_popularity_on_later_plays(spark, large_archive):
     assert hits > popular_hits
 
 
+def test_recommendations_equal_scoring_every_song_for_every_listener(large_spark):
+    dice = random.Random(0)
+    songs = [f"{artist}{number}" for artist in "ABCDEF" for number in range(6)]
+    popularity = [dice.random() ** 3 for _ in songs]
+    played = [(str(dice.randrange(25)), song) for song in dice.choices(songs, popularity, k=300)]
+    liking = {pair: math.log1p(plays) for pair, plays in Counter(played).items()}
+    listeners = Counter(song for _, song in liking)
+
+    def score(user: str, song: str) -> float:
+        audience = sum(count for other, count in listeners.items() if other[0] == song[0])
+        own = {other: weight for (who, other), weight in liking.items() if who == user}
+        own_taste = sum(own[other] for other in own if other[0] == song[0]) / sum(own.values())
+        return (own_taste + audience / len(liking)) / 2 * listeners[song] / audience
+
+    records = [record(song_id=song, title=song, artist_name=song[0]) for song in songs]
+    plays = [event(user_id=user, song=song, artist=song[0]) for user, song in played]
+    frames = events_frame(large_spark, *plays, *ODD_PLAYS), records_frame(large_spark, *records)
+    found = sorted(recommend_songs(*frames, size=4, exploration=0.5).collect())
+    assert [row.score for row in found] == pytest.approx([score(row[0], row[2]) for row in found])
+    for user in {user for user, _ in played}:
+        unheard = [score(user, song) for song in listeners if (user, song) not in liking]
+        best = sorted(unheard, reverse=True)[:4]
+        assert [row.score for row in found if row.user_id == user] == pytest.approx(best)
+
+
 def test_a_listener_who_has_heard_nearly_everything_gets_what_is_left(spark):
     catalogue = records_frame(spark, *(record(song_id=song, title=song) for song in "abc"))
     histories = {"all": "abc", "some": "a", "": "b"}
@@ -74,6 +103,38 @@ def test_churn_is_ranked_and_calibrated_without_seeing_the_month(spark, large_ar
     assert dict(blind.collect()) == pytest.approx(probability.to_dict(), abs=1e-9)
 
 
+def test_churn_learns_that_listeners_fade_before_they_leave(spark):
+    # Each listener plays every third day, and all but the loyal stop early in some month.
+    last_days = {f"left in {month}": at(f"2018-{month:02}-05") for month in range(4, 12)}
+    last_days |= {f"loyal {number}": at("2018-12-31") for number in range(4)}
+    plays = [
+        event(user_id=user, ts=ts)
+        for user, last_day in last_days.items()
+        for ts in range(last_day, at("2018-01-01"), -3 * DAY)
+    ]
+    predicted = predict_churn(events_frame(spark, *plays, *ODD_PLAYS), date(2018, 12, 1))
+    assert sorted(rows_of(predicted, "user_id", "churn_probability > 0.5", "churned")) == [
+        ("left in 10", True, True),
+        ("left in 11", True, True),
+        *((f"loyal {number}", False, False) for number in range(4)),
+    ]
+
+
+def test_segments_recover_four_planted_habits(spark):
+    dice = random.Random(0)
+    plays = [
+        event(user_id=f"{habit}-{number}", ts=(6 * habit + dice.randrange(3)) * HOUR)
+        for habit in range(4)
+        for number in range(8)
+        for _ in range(20)
+    ]
+    too_few = [event(user_id="rare")] * 19
+    found = listener_segments(events_frame(spark, *plays, *too_few, *ODD_PLAYS))
+    habits = rows_of(found, "left(user_id, 1)", "segment")
+    assert list(habits.values()) == [8] * 4
+    assert {segment for _, segment in habits} == {0, 1, 2, 3}
+
+
 def test_segments_are_tight_and_users_lie_nearest_their_own(spark, large_archive):
     by_hour = defaultdict(lambda: np.zeros(24))
     counts = "SELECT user_id, hour(start_time), count(*) FROM listener_plays GROUP BY ALL"
@@ -144,3 +205,20 @@ def test_embeddings_tell_later_neighbours_from_equally_popular_songs(spark, larg
     decoys = random.Random(0).sample([b for _, b in pairs], len(pairs))
     wins = [vectors[a] @ (vectors[b] - vectors[c]) > 0 for (a, b), c in zip(pairs, decoys)]
     assert np.mean(wins) >= 0.75
+
+
+def test_embeddings_keep_two_scenes_apart_although_both_play_one_hit(spark):
+    dice = random.Random(0)
+    scenes = [[f"{scene}{number}" for number in range(8)] for scene in "ab"]
+    plays = [
+        event(session_id=session, ts=ts, song=dice.choice([*scenes[session % 2], "hit"]))
+        for session in range(40)
+        for ts in range(10)
+    ]
+    plays += [event(session_id=99, song="alone"), event(session_id=None, song="a0"), *ODD_PLAYS]
+    titles = [*scenes[0], *scenes[1], "hit", "alone"]
+    catalogue = records_frame(spark, *(record(song_id=title, title=title) for title in titles))
+    vectors = dict(song_embeddings(events_frame(spark, *plays), catalogue).collect())
+    assert vectors.keys() == set(titles) - {"alone"}
+    a, b = (np.array([vectors[song] for song in scene]) for scene in scenes)
+    assert min((a @ a.T).min(), (b @ b.T).min()) > (a @ b.T).max()

@@ -2,10 +2,17 @@
 
 from bisect import bisect_left, bisect_right
 
+import pytest
+
 from spinlake.analytics import queries
 from tests.comparison import exact_rows
 
 
+@pytest.fixture(params=["large_archive", "awkward_archive"])
+def archive(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def assert_close(estimates: list[tuple], exact: list[tuple], usually: float, always: float) -> None:
     """Compare rows whose last value is estimated and whose other values are exact."""
     found, wanted = ({row[:-1]: row[-1] for row in rows} for rows in (estimates, exact))
@@ -15,32 +22,32 @@ def assert_close(estimates: list[tuple], exact: list[tuple], usually: float, alw
     assert sum(error <= max(usually * true, 1) for error, true in errors) >= 0.95 * len(errors)
 
 
-def test_listeners_per_artist(spark, large_archive):
+def test_listeners_per_artist(spark, archive):
     exact = """
         SELECT artist, count(*), count(DISTINCT user_id) FROM plays
         WHERE artist IS NOT NULL AND user_id <> '' GROUP BY ALL
     """
-    estimates = queries.approx_artist_listeners(spark, large_archive).collect()
-    assert_close(estimates, exact_rows(large_archive, exact), usually=0.05, always=0.15)
+    estimates = queries.approx_artist_listeners(spark, archive).collect()
+    assert_close(estimates, exact_rows(archive, exact), usually=0.05, always=0.15)
 
 
-def test_listeners_per_period_from_daily_sketches(spark, large_archive):
+def test_listeners_per_period_from_daily_sketches(spark, archive):
     exact = """
         SELECT period, date_trunc(period, play_date)::DATE, count(*), count(DISTINCT user_id)
         FROM (SELECT *, unnest(['day', 'week', 'month', 'year']) AS period FROM listener_plays)
         GROUP BY ALL
     """
-    estimates = queries.approx_active_users_rollup(spark, large_archive).collect()
-    assert_close(estimates, exact_rows(large_archive, exact), usually=0.04, always=0.10)
+    estimates = queries.approx_active_users_rollup(spark, archive).collect()
+    assert_close(estimates, exact_rows(archive, exact), usually=0.04, always=0.10)
 
 
-def test_length_quantiles(spark, large_archive):
+def test_length_quantiles(spark, archive):
     exact = """
         SELECT year, month, level, list(length ORDER BY length) FROM plays
         WHERE ts IS NOT NULL AND length > 0 GROUP BY ALL
     """
-    groups = {row[:3]: row[3] for row in exact_rows(large_archive, exact)}
-    for row in queries.approx_play_length_quantiles(spark, large_archive).collect():
+    groups = {row[:3]: row[3] for row in exact_rows(archive, exact)}
+    for row in queries.approx_play_length_quantiles(spark, archive).collect():
         lengths = groups.pop(row[:3])
         assert row.plays == len(lengths)
         for quantile, estimate in {0.5: row.p50, 0.9: row.p90, 0.99: row.p99}.items():
@@ -50,14 +57,14 @@ def test_length_quantiles(spark, large_archive):
     assert not groups
 
 
-def test_heavy_tracks(spark, large_archive):
+def test_heavy_tracks(spark, archive):
     exact = """
         SELECT *, count(*) FROM (SELECT song, artist, length FROM plays)
         WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL
     """
-    plays = {row[:3]: row[3] for row in exact_rows(large_archive, exact)}
+    plays = {row[:3]: row[3] for row in exact_rows(archive, exact)}
     total = sum(plays.values())
-    found = queries.approx_heavy_tracks(spark, large_archive).collect()
+    found = queries.approx_heavy_tracks(spark, archive).collect()
     heavy = {track for track, count in plays.items() if count >= total / 1000}
     assert heavy and heavy <= {row[:3] for row in found}
     for row in found:
