@@ -11,6 +11,7 @@ from spinlake.functions.calendar import DAY_MS, HOUR_MS, period_number, utc_date
 from spinlake.functions.events import is_listener, is_play
 from spinlake.functions.ordering import first_row
 from spinlake.operators.joins import lookup
+from spinlake.operators.spreading import reusable
 from spinlake.operators.unions import side_by_side
 from spinlake.operators.windows import with_running_total
 from spinlake.sources.scratch import materialize
@@ -106,28 +107,43 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
     Each step is a user's earliest such event at or after the step before. ``median_days`` is the
     exact median time from the first free play to the confirmation.
     """
-    dated = events.where(is_listener() & F.col("ts").isNotNull())
+    steps = materialize(_funnel_steps(events))
 
-    def step_after(reached: DataFrame, condition: Column) -> DataFrame:
-        tries = lookup(dated.where(condition).select("user_id", "ts"), reached, ["user_id"])
+    def step_after(reached: DataFrame, step: str) -> DataFrame:
+        tries = lookup(steps.where(F.col("step") == step), reached, ["user_id"])
         in_order = tries.where(F.col("ts") >= F.col("at"))
-        return materialize(in_order.groupBy("user_id", "began").agg(F.min("ts").alias("at")))
-
-    free_plays = dated.where(is_play() & (F.col("level") == "free"))
-    first = F.min("ts")
-    free = materialize(free_plays.groupBy("user_id").agg(first.alias("began"), first.alias("at")))
-    offered = step_after(free, F.col("page") == "Upgrade")
-    confirmed = step_after(offered, F.col("page") == "ConfirmUpgrade")
-    paid = step_after(confirmed, is_play() & (F.col("level") == "paid"))
-
-    cohort = year_and_month("began")
-    steps = dict(free_listeners=free, saw_offer=offered, confirmed=confirmed, played_paid=paid)
-    counts = [users.groupBy(*cohort).agg(F.count("*").alias(name)) for name, users in steps.items()]
+        return reusable(in_order.groupBy("user_id", "began").agg(F.min("ts").alias("at")))
+
+    free = steps.where(F.col("step") == "free").selectExpr("user_id", "ts AS began", "ts AS at")
+    offered = step_after(free, "Upgrade")
+    confirmed = step_after(offered, "ConfirmUpgrade")
+    paid = step_after(confirmed, "paid")
+
+    cohort, month = year_and_month("began"), ["year", "month"]
+    users = dict(free_listeners=free, saw_offer=offered, confirmed=confirmed, played_paid=paid)
+    counts = [rows.groupBy(*cohort).agg(F.count("*").alias(name)) for name, rows in users.items()]
     waits = confirmed.select(*cohort, (F.col("at") - F.col("began")).alias("wait_ms"))
-    month = ["year", "month"]
     return side_by_side(month, *counts).join(_median_days(waits), month, "left")
 
 
+def _funnel_steps(events: DataFrame) -> DataFrame:
+    """All that the funnel needs of the log, from a single pass over it.
+
+    That is every visit to the two upgrade pages, but of a user's plays only the first free one and
+    the last paid one, which is enough to tell whether any paid play followed a confirmation.
+    """
+    is_visit = F.col("page").isin("Upgrade", "ConfirmUpgrade")
+    is_step = is_visit | (is_play() & F.col("level").isin("free", "paid"))
+    step = F.when(is_visit, F.col("page")).otherwise(F.col("level"))
+    return (
+        events.where(is_listener() & F.col("ts").isNotNull() & is_step)
+        .withColumns({"step": step, "visit": F.when(is_visit, F.col("ts"))})
+        .groupBy("user_id", "step", "visit")
+        .agg(F.when(F.col("step") == "paid", F.max("ts")).otherwise(F.min("ts")).alias("ts"))
+        .drop("visit")
+    )
+
+
 def _active(plays: DataFrame, period: Column) -> DataFrame:
     return plays.where(is_listener() & F.col("ts").isNotNull()).select("user_id", period).distinct()
 

@@ -73,8 +73,10 @@ def identity_groups(catalogue: DataFrame) -> DataFrame:
 
 
 def _session_artists(plays: DataFrame) -> DataFrame:
-    heard = plays.where(all_present("artist", *SESSION)).select("artist", *SESSION).distinct()
-    return materialize(heard.select("artist", F.struct(*SESSION).alias("session")))
+    # Text sorts and hashes faster than a struct. A session number has no colon, so none collide.
+    session = F.concat_ws(":", "session_id", "user_id").alias("session")
+    heard = plays.where(all_present("artist", *SESSION))
+    return materialize(heard.select("artist", session).distinct())
 
 
 def _heard_together(plays: DataFrame, min_sessions: int, min_jaccard: float = 0.0) -> DataFrame:

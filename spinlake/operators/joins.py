@@ -91,12 +91,12 @@ def _hot_key_grids(
     counts = sampled.groupBy(*keys).agg(*(F.sum(side).alias(side) for side in ("_left", "_right")))
 
     lefts, rights = F.col("_left"), F.col("_right")
-    shares = [
-        F.try_divide(load, counts.select(F.sum(load)).scalar())
-        for load in (lefts, rights, lefts * rights)
-    ]
+    loads = [lefts, rights, lefts * rights]
+    # As a single subquery, the totals share the scan and the shuffle of the counts.
+    totals = counts.select(F.array(*map(F.sum, loads))).scalar()
+    shares = [F.try_divide(load, F.col("_totals")[index]) for index, load in enumerate(loads)]
     wanted = F.ceil(F.greatest(*shares) * CELLS_PER_PARTITION * shuffle_partitions(left))
-    hot = counts.withColumn("_cells", wanted).where(F.col("_cells") > 1)
+    hot = counts.withColumn("_totals", totals).withColumn("_cells", wanted).where("_cells > 1")
 
     # Of all grids with that many cells, the one in proportion to the two sides copies least.
     cells = F.col("_cells")

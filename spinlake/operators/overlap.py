@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlake.operators.joins import lookup, skew_join
+from spinlake.operators.spreading import reusable
 from spinlake.sources.scratch import materialize
 
 # Elements of up to this many sets are cheaper to join on than to look up afterwards.
@@ -34,16 +35,18 @@ def overlapping_sets(
     sizes = members.groupBy("set").agg(F.count("*").alias("size"))
     sizes = sizes.where(F.col("size") >= max(min_size, min_shared))
     frequencies = members.groupBy("element").agg(F.count("*").alias("frequency"))
-    shareable = lookup(members, frequencies.where(F.col("frequency") > 1), ["element"])
+    is_common = F.col("frequency") > common_above
+    # Only common elements are ever held back, so all others may count as equally rare.
+    common = materialize(frequencies.where(is_common))
+    rated = lookup(members, common, ["element"], "left").fillna({"frequency": 0})
 
     def must_share(fraction: float) -> Column:
         return F.greatest(F.ceil(F.col("size") * fraction * (1 - 1e-12)), F.lit(min_shared))
 
     # The smaller set of a pair must share a greater fraction of itself than the larger.
     needs = {"a": must_share(2 * min_jaccard / (1 + min_jaccard)), "b": must_share(min_jaccard)}
-    is_common = F.col("frequency") > common_above
-    sets = _with_cutoffs(sizes, shareable.where(is_common), needs)
-    indexed = materialize(lookup(shareable, sets, ["set"]))
+    sets = reusable(_with_cutoffs(sizes, rated.where(is_common), needs))
+    indexed = materialize(lookup(rated, sets, ["set"]))
 
     def qualifies(shared: Column) -> Column:
         return (shared >= min_shared) & (_jaccard(shared) >= min_jaccard)
