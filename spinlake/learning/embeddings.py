@@ -9,7 +9,7 @@ whereas MLlib's Word2Vec keeps a matrix as large as the catalogue in a single pr
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinlake.functions.vectors import unit
+from spinlake.functions.vectors import dot, unit
 from spinlake.mining.songs import listening_flow
 from spinlake.operators.graphs import both_directions
 from spinlake.operators.joins import lookup, repeated_lookup
@@ -37,6 +37,20 @@ def song_embeddings(
     return vectors.toDF("song_id", "embedding")
 
 
+def similar_songs(embeddings: DataFrame, song_id: str, size: int = 10) -> DataFrame:
+    """The songs with the greatest ``similarity`` to one song; none if it has no embedding."""
+    is_seed = F.col("song_id") == song_id
+    seed = embeddings.where(is_seed).select("embedding").scalar()
+    return (
+        embeddings.where(~is_seed)
+        .withColumn("seed", seed)
+        .select("song_id", dot(F.col("embedding"), F.col("seed")).alias("similarity"))
+        .orderBy(F.desc("similarity"), "song_id")
+        .limit(size)
+        .dropna()
+    )
+
+
 def _neighbours(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     """How hard each song pulls on its neighbours. A hit is next to everything, so it pulls less."""
     moves = both_directions(listening_flow(plays, catalogue))

@@ -16,6 +16,9 @@ SONGS = Layout(
     many_partitions=True,
 )
 
+# A folder per year and artist means tiny files. Where no reader needs those folders, use this.
+SONGS_BY_YEAR = Layout(SONGS.name, SONGS.columns, partition_by=("year",))
+
 ARTISTS = Layout(
     "artists",
     {

@@ -8,7 +8,7 @@ import pytest
 
 from spinlake import cli
 from spinlake.model import facts
-from spinlake.model.layouts import SONGPLAYS, STAR, USERS
+from spinlake.model.layouts import SONGPLAYS, SONGS, SONGS_BY_YEAR, STAR, USERS
 from spinlake.plans import lake
 from spinlake.plans.usage_report import ARTISTS_HEARD, USER_RANKING, run_usage_report
 from spinlake.quality.integrity import check_foreign_keys
@@ -57,6 +57,13 @@ def test_a_build_lays_out_five_tables_and_replaces_what_was_there(spark, feeds,
     assert sizes == {"songs": 1, "artists": 1, "users": 4, "time": 4, "songplays": 4}
 
 
+def test_songs_stored_by_year_alone_read_the_same(spark, feeds, root):
+    lake.run_song_job(spark, feeds, root, songs_layout=SONGS_BY_YEAR)
+    songs = Table(spark, root, SONGS)
+    assert {str(Path(name).parent) for name in data_files(songs.path)} == {"year=2000"}
+    assert rows_of(songs.read()) == {("S1", 200.0, "007", 2000, "Tune"): 1}
+
+
 def test_a_restarted_build_keeps_the_tables_it_had_finished(spark, feeds, root, tmp_path):
     with patch.object(facts, "maintained_songplays", side_effect=InterruptedError):
         with pytest.raises(InterruptedError):

@@ -12,7 +12,7 @@ import pytest
 from spinlake.functions.calendar import epoch_ms
 from spinlake.learning import queries
 from spinlake.learning.churn import predict_churn
-from spinlake.learning.embeddings import song_embeddings
+from spinlake.learning.embeddings import similar_songs, song_embeddings
 from spinlake.learning.recommendations import recommend_songs
 from spinlake.learning.release_years import estimate_release_years
 from spinlake.learning.segments import listener_segments
@@ -218,7 +218,10 @@ def test_embeddings_keep_two_scenes_apart_although_both_play_one_hit(spark):
     plays += [event(session_id=99, song="alone"), event(session_id=None, song="a0"), *ODD_PLAYS]
     titles = [*scenes[0], *scenes[1], "hit", "alone"]
     catalogue = records_frame(spark, *(record(song_id=title, title=title) for title in titles))
-    vectors = dict(song_embeddings(events_frame(spark, *plays), catalogue).collect())
+    embeddings = song_embeddings(events_frame(spark, *plays), catalogue)
+    vectors = dict(embeddings.collect())
     assert vectors.keys() == set(titles) - {"alone"}
     a, b = (np.array([vectors[song] for song in scene]) for scene in scenes)
     assert min((a @ a.T).min(), (b @ b.T).min()) > (a @ b.T).max()
+    assert {row.song_id for row in similar_songs(embeddings, "a0", 7).collect()} == {*scenes[0][1:]}
+    assert similar_songs(embeddings, "alone").isEmpty()
