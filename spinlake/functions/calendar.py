@@ -32,6 +32,7 @@ def during(start: date, end: date, ts: str = "ts") -> Column:
 
 
 def during_year(year: int, ts: str = "ts") -> Column:
+    """Whether a reading lies in a calendar year."""
     return during(date(year, 1, 1), date(year + 1, 1, 1), ts)
 
 
@@ -41,6 +42,7 @@ def period_number(length_ms: int, ts: Column | str = "ts") -> Column:
 
 
 def utc_date(ts: Column | str = "ts") -> Column:
+    """The date of a reading."""
     return F.date_from_unix_date(period_number(DAY_MS, ts).cast("int"))
 
 
@@ -50,6 +52,7 @@ def utc_week(ts: Column | str = "ts") -> Column:
 
 
 def utc_hour(ts: str = "ts") -> Column:
+    """The hour of a reading, from 0 to 23."""
     return F.pmod(period_number(HOUR_MS, ts), F.lit(24)).cast("int")
 
 

@@ -19,6 +19,7 @@ FINGERPRINT = ["fingerprint_high", "fingerprint_low"]
 
 
 def is_play() -> Column:
+    """Whether an event starts a song. Other spellings of the page do not count."""
     return F.col("page") == PLAY_PAGE
 
 

@@ -1,5 +1,8 @@
-"""Strict tests on single lines of JSON."""
+"""Strict tests on, and repairs of, single lines of JSON."""
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -9,6 +12,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_blank(line: Column) -> Column:
+    """Whether a line is empty or only white space, in any script."""
     return ~line.rlike(r"(?U)\S")
 
 
@@ -24,3 +28,13 @@ def is_json_object(line: Column, parsed_cleanly: Column) -> Column:
     wrapped = F.concat(F.lit("["), line, F.lit(",{}]"))
     elements = F.size(F.from_json(wrapped, ArrayType(StructType()), STRICT_JSON))
     return (parsed_cleanly & nothing_follows) | (line.rlike(r"^\s*\{") & elements.eqNullSafe(2))
+
+
+def without_repeated_keys(line: Column) -> Column:
+    """Valid JSON written again with only the last value of each key, at every depth."""
+
+    @F.pandas_udf("string")
+    def rewrite(lines: pd.Series) -> pd.Series:
+        return lines.map(lambda text: json.dumps(json.loads(text)), na_action="ignore")
+
+    return rewrite(line)

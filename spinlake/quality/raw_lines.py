@@ -4,7 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinlake.functions.events import PLAY_PAGE
-from spinlake.functions.json_lines import STRICT_JSON, is_blank, is_json_object
+from spinlake.functions.json_lines import (
+    STRICT_JSON,
+    is_blank,
+    is_json_object,
+    without_repeated_keys,
+)
 from spinlake.functions.nulls import all_present
 from spinlake.operators.unions import stack
 from spinlake.sources.archive import LINE_COLUMNS
@@ -31,15 +36,8 @@ def inferred_schema(lines: DataFrame, feed: Feed) -> DataFrame:
     Types widen as in Spark's own inference: whole and other numbers make a double, and any other
     mixture, or nothing but nulls, makes a string.
     """
-    values = F.from_json("raw_line", "map<string, variant>", STRICT_JSON)
-    types = F.transform(F.map_values("values"), lambda value: F.schema_of_variant(value))
-    # Records come in few shapes, so they are counted by shape before being taken apart.
     variants = (
-        lines.where(feed.takes(F.col("file_path")))
-        .withColumn("values", F.explode(F.array(values)))
-        .where(is_json_object(F.col("raw_line"), F.col("values").isNotNull()))
-        .groupBy(F.map_keys("values").alias("names"), types.alias("types"))
-        .count()
+        _shapes(lines.where(feed.takes(F.col("file_path"))))
         .withColumn("field", F.explode(F.array_distinct("names")))
         .withColumn("variant_type", F.col("types")[F.array_position("names", F.col("field")) - 1])
     )
@@ -93,6 +91,29 @@ def quarantine(root: str, *checked: DataFrame) -> Table:
     return quarantined
 
 
+def _shapes(lines: DataFrame) -> DataFrame:
+    """The ``count`` of records for each list of field ``names`` and ``types``. There are few."""
+
+    def fields_of(line: Column) -> Column:
+        return F.from_json(line, "map<string, variant>", STRICT_JSON)
+
+    def shape(fields: Column) -> dict[str, Column]:
+        types = F.transform(F.map_values(fields), lambda value: F.schema_of_variant(value))
+        return {"names": F.map_keys(fields), "types": types}
+
+    line, fields = F.col("raw_line"), F.col("fields")
+    counts = (
+        lines.withColumn("fields", F.explode(F.array(fields_of(line))))
+        .where(is_json_object(line, fields.isNotNull()))
+        .withColumns({**shape(fields), "refused": F.when(fields.isNull(), line)})
+        .groupBy("names", "types", "refused")
+        .count()
+    )
+    # A variant refuses an object that repeats a key, so the odd such record is parsed again.
+    retried = shape(fields_of(without_repeated_keys(F.col("refused"))))
+    return counts.withColumns({name: F.coalesce(name, again) for name, again in retried.items()})
+
+
 def _kind(variant_type: Column) -> Column:
     return (
         F.when(variant_type.startswith("OBJECT"), "struct")

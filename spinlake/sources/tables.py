@@ -55,7 +55,12 @@ class Table:
     def path(self) -> str:
         return f"{self.root.rstrip('/')}/{self.layout.name}"
 
+    def has_stream_log(self) -> bool:
+        """Whether Spark's file sink keeps the table. Readers then see only the files in its log."""
+        return Location(self.spark, f"{self.path}/_spark_metadata").exists()
+
     def create_if_missing(self) -> None:
+        """Make the table readable, as empty, before anything is written to it."""
         Location(self.spark, self.path).make_folder()
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
@@ -87,6 +92,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
+        self._refuse_stream_log()
         # Hadoop's committer publishes every finished task that it finds under its attempt number,
         # including those that a killed job left behind. A number of its own keeps them out.
         attempt = {"mapreduce.job.application.attempt.id": str(uuid4().int % 2**31)}
@@ -109,6 +115,7 @@ class Table:
         The table changes only once that copy is complete and ``verify`` has not raised on it, and
         :meth:`recover` can finish the change from there.
         """
+        self._refuse_stream_log()
         stage = self._stages() / uuid4().hex
         rows.select(*self.layout.columns).write.parquet(f"{stage}/rows")
         if verify:
@@ -125,6 +132,10 @@ class Table:
             self._publish(stage, self._arrange)
             (stage / "_CLOSED").write_text("")
 
+    def _refuse_stream_log(self) -> None:
+        if self.has_stream_log():
+            raise ValueError(f"{self.path} is kept by a stream, whose log would hide this change.")
+
     def _publish(self, stage: Location, arrange: Arrangement) -> None:
         rows = self._scan(f"{stage}/rows")
         self._save(arrange(rows), "overwrite", partitionOverwriteMode="dynamic")

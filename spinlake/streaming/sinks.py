@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from spinlake.sources.filesystem import Location
 from spinlake.sources.scratch import scratch_scope
 from spinlake.sources.tables import Table
 
 
 def appending_sink(rows: DataFrame, table: Table) -> DataStreamWriter:
     """Append through Spark's file sink, whose commit log shows each batch to readers once."""
+    if Location(table.spark, table.path).children() and not table.has_stream_log():
+        raise ValueError(f"{table.path} has files that a stream's log would hide from readers.")
     writer = _checkpointed(rows.select(*table.layout.columns), table)
     if table.layout.partition_by:
         writer = writer.partitionBy(*table.layout.partition_by)

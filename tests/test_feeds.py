@@ -80,3 +80,21 @@ def test_every_line_is_either_accepted_or_quarantined(spark, awkward_archive, tm
     accepted = Table(spark, str(tmp_path), raw_lines.ACCEPTED_LINES)
     good, bad = (rows_of(table.read(), *lines.columns) for table in (accepted, quarantined))
     assert good and bad and good + bad == rows_of(lines)
+
+
+def test_inference_widens_types_and_counts_each_record_once(spark):
+    texts = [
+        '{"ts": 1, "wide": 1, "mixed": 1, "gone": null}',
+        '{"ts": 2, "ts": 3, "wide": 9223372036854775808, "mixed": "1"}',
+        '{"ts": null, "nested": {"twice": 1, "twice": 2}}',
+        '{"cut": "of',
+    ]
+    rows = [("log-data/2018/06/a.json", number, text) for number, text in enumerate(texts, 1)]
+    inferred = raw_lines.inferred_schema(frame(spark, rows, **archive.LINE_COLUMNS), LOG_FEED)
+    assert sorted(inferred.drop("feed").collect()) == [
+        ("gone", "string", 1, 0, False),
+        ("mixed", "string", 2, 2, False),
+        ("nested", "struct", 1, 1, False),
+        ("ts", "bigint", 3, 2, True),
+        ("wide", "double", 2, 2, False),
+    ]

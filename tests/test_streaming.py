@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spinlake.model.layouts import SONGPLAYS
+from spinlake.sources.scratch import materialize
 from spinlake.sources.tables import Table
 from spinlake.streaming import feedback, ingest, spells, totals
 from spinlake.streaming.source import run_until_caught_up
@@ -81,6 +82,19 @@ def test_plays_are_matched_however_late(spark, deliver):
     assert stored(SONGPLAYS, "year", "song_id") == Counter(expected)
 
 
+def test_streams_and_batch_jobs_do_not_hide_each_others_rows(spark, deliver, tmp_path):
+    job = partial(ingest.match_plays, catalogue=records_frame(spark, record()))
+    deliver(job, [event()])
+    songplays = Table(spark, str(tmp_path / "live"), SONGPLAYS)
+    rows = materialize(songplays.read())
+    for change in (songplays.append, songplays.rewrite):
+        with pytest.raises(ValueError, match="kept by a stream"):
+            change(rows)
+    songplays.overwrite(rows)
+    with pytest.raises(ValueError, match="hide from readers"):
+        deliver(job, [event()])
+
+
 def test_a_repeat_is_removed_up_to_the_last_day_it_is_on_time(deliver):
     first, last_instant = event(ts=MONDAY), event(ts=MONDAY + 3 * DAY - 1)
     stored = deliver(
