@@ -80,27 +80,27 @@ def dim_time_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's twenty most played songs and their movement."""
+    """Each month's twenty most played songs, with their movement since the month before."""
     return charts.monthly_song_chart(plays(spark, data_dir), catalogue(spark, data_dir))
 
 
 def top_artists_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most played artists of each location."""
+    """The five most played artists of each location, and how much of a local taste each is."""
     return charts.top_artists_by_location(plays(spark, data_dir))
 
 
 def artist_listening_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's listening time divided among artists."""
+    """Each month's listening time divided among artists, as a basis for crediting them."""
     return charts.artist_listening_share(plays(spark, data_dir), catalogue(spark, data_dir))
 
 
 def user_year_in_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A yearly listening summary for every user."""
+    """Each listener's year in figures, with favourites and discoveries, to show to them."""
     return charts.year_in_review(plays(spark, data_dir))
 
 
 def listening_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays and listeners in each hour of the week."""
+    """Plays and listeners in each hour of the week, to see when the service is busy."""
     return traffic.listening_by_weekday_hour(plays(spark, data_dir), catalogue(spark, data_dir))
 
 
@@ -110,27 +110,27 @@ def plays_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's peak number of songs playing at once."""
+    """Each day's peak number of songs playing at once, which servers must be sized for."""
     return traffic.peak_concurrent_plays(plays(spark, data_dir))
 
 
 def usage_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events, plays and errors by app, device and system."""
+    """Events, plays and errors by app, device and system, to find clients that misbehave."""
     return traffic.usage_by_client(events(spark, data_dir))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per app session."""
+    """One row per app session: how long it was, what was played, where it began and ended."""
     return sessions.session_summary(events(spark, data_dir))
 
 
 def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each song is skipped."""
+    """How often each song is left before its middle, a sign that it is not liked."""
     return sessions.skip_rates(plays(spark, data_dir))
 
 
 def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which song follows which within sessions."""
+    """Which song follows which within sessions, and how probably, to choose what to play next."""
     return sessions.song_transitions(plays(spark, data_dir), catalogue(spark, data_dir))
 
 
@@ -160,12 +160,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's longest run of listening days and longest absence."""
+    """Each user's longest run of listening days and longest absence, as measures of habit."""
     return audience.listening_streaks(plays(spark, data_dir))
 
 
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The way from a first free play to a first paid one."""
+    """Where free listeners drop out on the way to a first paid play, and how long it takes."""
     return audience.upgrade_funnel(events(spark, data_dir))
 
 
@@ -175,12 +175,12 @@ def catalog_use_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_origin_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Artists and their plays per five-degree map cell."""
+    """Artists and their plays per five-degree cell, for a map of where the music is from."""
     return catalogue_use.origin_grid(plays(spark, data_dir), catalogue(spark, data_dir))
 
 
 def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of every artist's audience."""
+    """Every artist's audience, estimated without shuffling its listeners."""
     return sketches.artist_listeners(plays(spark, data_dir))
 
 

@@ -20,6 +20,7 @@ from spinlake.plans.views import register_lake_views
 from spinlake.quality.integrity import check_foreign_keys
 from spinlake.registry import named_queries
 from spinlake.session import get_session
+from spinlake.sources.archive import archive_feeds
 from spinlake.sources.feeds import read_event_log, read_song_feed
 from spinlake.sources.scratch import materialize
 from spinlake.sources.tables import Table
@@ -60,7 +61,7 @@ def backfill(spark: SparkSession, feeds: str, lake: str, month: date) -> DataFra
 
 def rematch(spark: SparkSession, delivery: str, lake: str) -> DataFrame:
     """Add the catalogue records of a new delivery, and match stored plays to them."""
-    load_records(lake, _songs(spark, delivery).selectExpr("*", "current_date() AS file_date"))
+    load_records(lake, _songs(spark, delivery))
     songplays = Table(spark, lake, MAINTAINED_SONGPLAYS)
     return songplays.read().selectExpr("count_if(rematched) AS rematched_plays")
 
@@ -113,6 +114,11 @@ def stream(spark: SparkSession, job: str, feeds: str, into: str, once: bool) ->
     spark.streams.awaitAnyTermination()
 
 
+def archive(spark: SparkSession, feeds: str, later: str | None, into: str) -> None:
+    """Keep the raw feeds as a feed archive, which the named queries read."""
+    archive_feeds(spark, feeds, into, later)
+
+
 def query(spark: SparkSession, name: str, archive: str) -> DataFrame:
     """Run a named query on a feed archive."""
     return named_queries()[name](spark, archive)
@@ -142,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     options = {
         "--feeds": dict(required=True, help="root of the song_data and log-data folders"),
         "--delivery": dict(required=True, help="root of a new delivery, laid out like the feeds"),
+        "--later": dict(help="root of a later delivery, to be kept as the deltas"),
         "--lake": dict(required=True, help="root of the published tables"),
         "--archive": dict(required=True, help="folder of a feed archive"),
         "--into": dict(required=True, help="root of the tables that this job writes"),
@@ -170,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
         if signature.return_annotation is DataFrame:
             subparser.add_argument("--save", help="a new folder for the whole result, as Parquet")
 
-    writing = (build, load, backfill, rematch, erase, compact, stream)
+    writing = (build, load, backfill, rematch, erase, compact, stream, archive)
     for command in (*writing, check, describe, report, sql, query):
         add(command)
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
@@ -182,7 +189,7 @@ def _plays(spark: SparkSession, input_root: str) -> DataFrame:
 
 
 def _songs(spark: SparkSession, input_root: str) -> DataFrame:
-    return materialize(read_song_feed(spark, input_root))
+    return materialize(read_song_feed(spark, input_root, dated=True))
 
 
 def _table_rows(spark: SparkSession, lake: str) -> DataFrame:

@@ -26,7 +26,7 @@ def churn_prediction(
 
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four segments of listeners by their hours of listening."""
+    """Four groups of listeners with similar hours of listening, to time messages and mixes."""
     return segments.listener_segments(plays(spark, data_dir))
 
 

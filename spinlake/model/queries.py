@@ -36,7 +36,7 @@ def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's current profile."""
+    """Each user's current profile, for joins that must find one row per user."""
     return dimensions.latest_users(plays(spark, data_dir))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spinlake.model.layouts import STAR
-from spinlake.sources.schemas import EVENT_NAMES
+from spinlake.sources.schemas import FEED_NAMES
 from spinlake.sources.tables import Table
 
 # The names under which analysts' SQL refers to the two feeds.
@@ -27,8 +27,7 @@ GROUP BY level
 def register_feed_views(plays: DataFrame, catalogue: DataFrame) -> None:
     """Offer the catalogue and the plays as views, with columns spelled as in the feeds."""
     catalogue.createOrReplaceTempView(SONG_VIEW)
-    feed_names = {ours: theirs for theirs, ours in EVENT_NAMES.items()}
-    plays.withColumnsRenamed(feed_names).createOrReplaceTempView(LOG_VIEW)
+    plays.withColumnsRenamed(FEED_NAMES).createOrReplaceTempView(LOG_VIEW)
 
 
 def register_lake_views(spark: SparkSession, lake_root: str) -> None:

@@ -38,17 +38,17 @@ def fuzzy_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue keys that occur more than once."""
+    """The catalogue keys that occur more than once, and so inflate any join on them."""
     return audits.key_conflicts(catalogue(spark, data_dir))
 
 
 def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log reconciled with the fact table, month by month."""
+    """Why the fact table has more rows than the log has plays, and how many matched, by month."""
     return audits.reconcile_star(plays(spark, data_dir), catalogue(spark, data_dir))
 
 
 def event_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of each log field."""
+    """Gaps, distinct values and skew of each log field, to know a log before loading it."""
     return audits.profile_events(events(spark, data_dir))
 
 

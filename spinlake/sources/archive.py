@@ -12,16 +12,33 @@ from pyspark.sql import functions as F
 
 from spinlake.functions.events import is_play
 from spinlake.operators.unions import stack
-from spinlake.sources.feeds import Feed
+from spinlake.sources.feeds import LOG_FEED, SONG_FEED, Feed, read_event_log, read_song_feed
 from spinlake.sources.filesystem import Location
-from spinlake.sources.landing import restore_files
-from spinlake.sources.schemas import EVENT_NAMES, LOG_FIELDS, SONG_FIELDS, ddl
+from spinlake.sources.landing import numbered_lines, restore_files
+from spinlake.sources.schemas import EVENT_NAMES, FEED_NAMES, LOG_FIELDS, SONG_FIELDS, ddl
 from spinlake.sources.scratch import new_folder
 
 DELIVERY_COLUMNS = {"file_date": "date"}
 LINE_COLUMNS = {"file_path": "string", "line_no": "bigint", "raw_line": "string"}
 
 
+def archive_feeds(
+    spark: SparkSession, input_root: str, data_dir: str, delivery_root: str | None = None
+) -> None:
+    """Write a new archive of the raw feeds. Without a later delivery, its deltas are empty."""
+
+    def save(rows: DataFrame, name: str) -> None:
+        rows.withColumnsRenamed(FEED_NAMES).write.parquet(f"{data_dir}/{name}.parquet")
+
+    for name, read in {"event_log": read_event_log, "song_feed": read_song_feed}.items():
+        loaded = read(spark, input_root, dated=True)
+        delivered = read(spark, delivery_root, dated=True) if delivery_root else loaded.limit(0)
+        save(loaded, name)
+        save(delivered, f"{name}_delta")
+    for feed in (SONG_FEED, LOG_FEED):
+        save(numbered_lines(spark, Location(spark, input_root), feed.folder), f"{feed.name}_lines")
+
+
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded event log, all pages."""
     return _read_events(spark, data_dir, "event_log")

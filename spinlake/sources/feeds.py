@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from spinlake.functions.calendar import utc_date
 from spinlake.functions.json_lines import STRICT_JSON, is_blank, is_json_object
 from spinlake.sources.filesystem import Location
 from spinlake.sources.schemas import EVENT_NAMES, LOG_FIELDS, SONG_FIELDS, ddl
@@ -36,39 +37,47 @@ SONG_FEED = Feed("song", "song_data/*/*/*/*.json", SONG_FIELDS)
 LOG_FEED = Feed("log", "log-data/*/*/*.json", LOG_FIELDS)
 
 
-def read_song_feed(spark: SparkSession, input_root: str) -> DataFrame:
-    """One catalogue record per non-blank line; all null where the line is unreadable."""
-    return _read_records(spark, input_root, SONG_FEED)
+def read_song_feed(spark: SparkSession, input_root: str, dated: bool = False) -> DataFrame:
+    """One catalogue record per non-blank line; all null where the line is unreadable.
+
+    ``dated`` adds the ``file_date`` of each record's file.
+    """
+    return _read_records(spark, input_root, SONG_FEED, dated)
 
 
-def read_event_log(spark: SparkSession, input_root: str) -> DataFrame:
-    """One event, of any page, per non-blank line; all null where the line is unreadable."""
-    return _read_records(spark, input_root, LOG_FEED).withColumnsRenamed(EVENT_NAMES)
+def read_event_log(spark: SparkSession, input_root: str, dated: bool = False) -> DataFrame:
+    """Like :func:`read_song_feed`, for the events of all pages."""
+    return _read_records(spark, input_root, LOG_FEED, dated).withColumnsRenamed(EVENT_NAMES)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, root: Location, feed: Feed) -> DataFrame:
-    """Each non-blank ``raw_line`` of a feed, with its ``file_path`` and the time it ``landed_at``.
+    """Each non-blank ``raw_line`` of a feed, with its ``file_path`` below the root.
 
-    The feed's folder is listed once, recursively, and stray files are pruned unread. Handing Spark
-    the pattern itself would expand it folder by folder and then look up every file a second time.
+    ``file_date`` is the UTC day on which the file was written. The feed's folder is listed once,
+    recursively, and stray files are pruned unread. Handing Spark the pattern itself would expand it
+    folder by folder and then look up every file a second time.
     """
-    segments = feed.pattern.split("/")
+    segments = str(root / feed.pattern).split("/")
     files = reader.options(recursiveFileLookup=True, pathGlobFilter=segments[-1])
-    uri = F.col("_metadata.file_path")
-    at_depth = F.size(F.split(uri, "/")) == len(str(root / feed.pattern).split("/"))
-    # In a file URI, unlike in a form, a plus sign stands for itself.
-    below_root = F.replace(F.substring_index(uri, "/", -len(segments)), F.lit("+"), F.lit("%2B"))
+    at_depth = F.size(F.split("_metadata.file_path", "/")) == len(segments)
     return (
         files.text(str(root / feed.folder))
         .where(at_depth & ~is_blank(F.col("value")))
         .select(
             F.col("value").alias("raw_line"),
-            F.url_decode(below_root).alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
+            path_below(root, F.col("_metadata.file_path")).alias("file_path"),
+            utc_date(F.unix_millis("_metadata.file_modification_time")).alias("file_date"),
         )
     )
 
 
+def path_below(root: Location, uri: Column) -> Column:
+    """A file's URI as a plain path relative to a root."""
+    root_uri = F.substring_index(uri, "/", len(str(root).rstrip("/").split("/")))
+    # In a URI, unlike in a form, a plus sign stands for itself.
+    return F.url_decode(F.replace(F.substr(uri, F.length(root_uri) + 2), F.lit("+"), F.lit("%2B")))
+
+
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Parse the ``raw_line`` column with the feed's declared schema.
 
@@ -91,6 +100,6 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     ).drop("_json")
 
 
-def _read_records(spark: SparkSession, input_root: str, feed: Feed) -> DataFrame:
-    lines = read_lines(spark.read, Location(spark, input_root), feed)
-    return parse_lines(lines, feed).select("record.*")
+def _read_records(spark: SparkSession, input_root: str, feed: Feed, dated: bool) -> DataFrame:
+    parsed = parse_lines(read_lines(spark.read, Location(spark, input_root), feed), feed)
+    return parsed.select("record.*", "file_date") if dated else parsed.select("record.*")

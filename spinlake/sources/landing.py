@@ -1,4 +1,4 @@
-"""Restoring archived lines as the files they came from, so that a load can be run on them again.
+"""Turning raw files into rows of numbered lines, and those back into files that a load can read.
 
 Ordinary files get their own path back. Other paths are altered in a way that :func:`archived_path`
 undoes and that keeps folder depth and file ending: unsafe characters are percent-escaped, a name
@@ -14,10 +14,36 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spinlake.operators.joins import lookup
+from spinlake.sources.feeds import path_below
 from spinlake.sources.filesystem import Location
+from spinlake.sources.scratch import materialize
+
+
+def numbered_lines(spark: SparkSession, root: Location, folder: str) -> DataFrame:
+    """The ``file_path``, ``line_no`` and ``raw_line`` of all lines in a folder below a root.
+
+    A large file is read in blocks by many tasks. Each counts its own lines, and the counts are then
+    shifted by the lines of the blocks before.
+    """
+    files = spark.read.text(str(root / folder), recursiveFileLookup=True)
+    counted = materialize(
+        files.select(
+            path_below(root, F.col("_metadata.file_path")).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("count"),
+            F.col("value").alias("raw_line"),
+        )
+    )
+    block = ["file_path", "block"]
+    blocks = counted.groupBy(*block).agg(F.count("*").alias("lines"), F.max("count").alias("last"))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
+    shifts = materialize(blocks.select(*block, (lines_so_far - F.col("last")).alias("shift")))
+    line_no = (F.col("count") + F.col("shift")).alias("line_no")
+    return lookup(counted, shifts, block).select("file_path", line_no, "raw_line")
 
 
 def restore_files(lines: DataFrame, root: Location, lines_per_piece: int = 100_000) -> None:

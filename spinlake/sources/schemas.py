@@ -46,6 +46,8 @@ EVENT_NAMES = {
     "userAgent": "user_agent",
 }
 
+FEED_NAMES = {renamed: spelled for spelled, renamed in EVENT_NAMES.items()}
+
 EVENT_COLUMNS = {EVENT_NAMES.get(name, name): kind for name, kind in LOG_FIELDS.items()}
 
 

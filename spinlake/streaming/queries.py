@@ -18,7 +18,7 @@ from spinlake.streaming.source import StreamingJob, replay, run_until_caught_up
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """The events and rejected lines that each raw log file yielded."""
+    """The events and rejected lines that each raw log file yielded when it was ingested."""
     input_root = restored_input_root(spark, data_dir, LOG_FEED)
     files = lines(spark, data_dir, LOG_FEED).select("file_path").distinct().count()
     root, files_per_batch = new_folder(spark, "live"), ceil(files / batches) or 1
@@ -34,13 +34,13 @@ def stream_songplays(spark: SparkSession, data_dir: str, batches: int = 3) -> Da
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """The on-time events without their repeats."""
+    """The on-time events without their repeats, so that later jobs count each once."""
     log = events(spark, data_dir)
     return _replayed(log, ingest.deduplicate_events, ingest.UNIQUE_EVENTS, batches)
 
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Plays and listening time by hour and level."""
+    """Plays and listening time by hour and level, kept current for a live dashboard."""
     log = _log(spark, data_dir, "level", "length")
     return _replayed(log, totals.hourly_plays, totals.HOURLY_PLAYS, batches).drop("month")
 
@@ -52,13 +52,13 @@ def stream_trending_songs(spark: SparkSession, data_dir: str, batches: int = 3)
 
 
 def stream_users_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Each user's current profile and play count."""
+    """Each user's current profile and play count, whatever order the plays arrive in."""
     log = _log(spark, data_dir, *USERS.columns)
     return _replayed(log, totals.live_users, totals.LIVE_USERS, batches).drop("batch_id", "bucket")
 
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Each user's listening spells, including those still open."""
+    """Each user's spells of listening without a half-hour pause, including those still open."""
     log = _log(spark, data_dir, "user_id", "length")
     stored = _replayed(log, spells.listening_spells, spells.LISTENING_SPELLS, batches)
     return stored.drop("batch_id", "week")

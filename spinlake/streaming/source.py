@@ -27,15 +27,10 @@ StreamingJob = Callable[[DataFrame, str], Sequence[DataStreamWriter]]
 def read_landing_lines(
     spark: SparkSession, input_root: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The parsed, non-blank lines of raw log files as they land below a root.
-
-    ``file_path`` is the file's path below the root, and ``file_date`` the UTC day it was written.
-    """
+    """The parsed, non-blank lines of raw log files as they land below a root."""
     # By default Spark ignores a file that is a week older than the newest it has seen.
     files = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    lines = read_lines(files, Location(spark, input_root), LOG_FEED)
-    dated = lines.withColumn("file_date", utc_date(F.unix_millis("landed_at"))).drop("landed_at")
-    return parse_lines(dated, LOG_FEED)
+    return parse_lines(read_lines(files, Location(spark, input_root), LOG_FEED), LOG_FEED)
 
 
 def read_landing_events(spark: SparkSession, input_root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from spinlake.quality import raw_lines
 from spinlake.sources import archive
 from spinlake.sources.feeds import LOG_FEED, SONG_FEED, read_event_log, read_lines, read_song_feed
 from spinlake.sources.filesystem import Location
-from spinlake.sources.landing import archived_path, restore_files
+from spinlake.sources.landing import archived_path, numbered_lines, restore_files
 from spinlake.sources.tables import Table
 from tests.builders import as_logged, event, frame, record, write_files
 from tests.comparison import rows_of
@@ -61,6 +61,17 @@ def test_declared_schemas_equal_what_spark_infers_from_clean_records(spark, tmp_
     assert dict(inferred.dtypes) == feed.fields
 
 
+def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    texts = [f"line {number}" if number % 7 else "" for number in range(1, 200)]
+    files = {"log-data/2018/06/a +%41.json": texts, "log-data/stray.tmp": texts[:3]}
+    root = Location(session, write_files(tmp_path / "a root", files))
+    assert rows_of(numbered_lines(session, root, LOG_FEED.folder)) == Counter(
+        (path, *numbered) for path, lines in files.items() for numbered in enumerate(lines, start=1)
+    )
+
+
 def test_restored_files_give_back_their_lines_and_paths(spark, tmp_path):
     names = ["01/a.json", "_b/.c.json", "../d e+%41~1~.json", "/é*.json", "01/.json"]
     lines = [(f"log-data/2018/{name}", n, f"line {n}") for name in names for n in range(1, 8)]

@@ -122,9 +122,18 @@ def test_a_stream_can_be_run_from_the_command_line(spark, feeds, root):
     assert dict(users.collect()) == {"1": 2, "2": 1, "3": 1}
 
 
-@pytest.mark.usefixtures("spark")
-def test_named_queries_can_be_listed_and_run(sample_archive, capsys):
+def test_named_queries_run_on_an_archive_of_the_feeds(spark, feeds, tmp_path, capsys):
     cli.main(["list"])
-    assert "The twenty heaviest listeners." in capsys.readouterr().out
-    cli.main(["query", "top_twenty_users", "--archive", sample_archive])
-    assert "play_count" in capsys.readouterr().out
+    assert "users_upsert" in capsys.readouterr().out
+
+    later = write_feeds(tmp_path / "later", [], [event(user_id="4")])
+    cli.main(["archive", "--feeds", feeds, "--later", later, "--into", f"{tmp_path}/archive"])
+
+    def result(name: str, *columns: str) -> dict:
+        saved = f"{tmp_path}/{name}"
+        cli.main(["query", name, "--archive", f"{tmp_path}/archive", "--save", saved])
+        return dict(spark.read.parquet(saved).select(*columns).collect())
+
+    actions = {"1": "kept", "2": "kept", "3": "kept", "4": "inserted"}
+    assert result("users_upsert", "user_id", "action") == actions
+    assert result("scan_song_feed", "song_id", "artist_id") == {"S1": "007"}
