@@ -61,11 +61,16 @@ def artists_heard(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The number ``n`` of enriched plays per artist name; unmatched plays have a null name."""
     credits = _with_copies(catalogue).groupBy(*TRACK, "artist_id")
     copies = reusable(credits.agg(F.sum("copies").alias("copies")))
+    credited = skew_join(reusable(plays_per_track(plays)), copies, TRACK, "left")
+    return rows_per_artist_name(credited.fillna({"copies": 1}), dimensions.artists(catalogue))
+
+
+def rows_per_artist_name(credited: DataFrame, artists: DataFrame) -> DataFrame:
+    """Sum ``plays`` times ``copies`` as ``n``, by the name of each row's ``artist_id``."""
     return (
-        skew_join(reusable(plays_per_track(plays)), copies, TRACK, "left")
-        .groupBy("artist_id")
-        .agg(F.sum(F.col("plays") * F.coalesce("copies", F.lit(1))).alias("n"))
-        .join(dimensions.artist_names(dimensions.artists(catalogue)), "artist_id", "left")
+        credited.groupBy("artist_id")
+        .agg(F.sum(F.col("plays") * F.col("copies")).alias("n"))
+        .join(dimensions.artist_names(artists), "artist_id", "left")
         .groupBy("artist_name")
         .agg(F.sum("n").alias("n"))
     )

@@ -52,7 +52,7 @@ def with_song_copies(rows: DataFrame, songs: DataFrame) -> DataFrame:
     Reports that only count can sum this instead of producing those rows.
     """
     repeated = songs.groupBy("song_id").agg(F.count("*").alias("copies")).where("copies > 1")
-    return lookup(rows, repeated, ["song_id"], "left").fillna({"copies": 1})
+    return lookup(rows, reusable(repeated), ["song_id"], "left").fillna({"copies": 1})
 
 
 def plays_per_track(plays: DataFrame) -> DataFrame:

@@ -65,3 +65,12 @@ def co_locate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     own, which costs more in total but never brings that group into one task.
     """
     return rows if has_hot_group(rows, keys) else rows.repartition(*keys)
+
+
+def repeat_rows(rows: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
+    """Each row as often as its positive column ``times`` says. Many tasks share a large count."""
+    starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(chunk))
+    chunks = rows.withColumn("_start", F.explode(starts))
+    copies = F.sequence(F.lit(1), F.least(F.col(times) - F.col("_start"), F.lit(chunk)))
+    spread = chunks.repartition(shuffle_partitions(rows), *chunks.columns)
+    return spread.withColumn("_copy", F.explode(copies)).drop(times, "_start", "_copy")

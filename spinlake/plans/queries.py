@@ -10,14 +10,15 @@ from spinlake.plans.usage_report import run_usage_report
 from spinlake.quality.integrity import check_foreign_keys
 from spinlake.sources.archive import catalogue, plays, restored_input_root
 from spinlake.sources.feeds import LOG_FEED, SONG_FEED, read_song_feed
-from spinlake.sources.scratch import new_folder
+from spinlake.sources.scratch import new_folder, scratch_scope
 from spinlake.sources.tables import NULL_PARTITION, Table, scratch_table
 
 
 def song_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs and artists tables as published from the raw song files."""
     root = new_folder(spark, "lake")
-    lake.run_song_job(spark, restored_input_root(spark, data_dir, SONG_FEED), root)
+    with scratch_scope(spark):
+        lake.run_song_job(spark, restored_input_root(spark, data_dir, SONG_FEED), root)
     song = ["song_id", "title", "duration", "artist_id", "year"]
     artist = ["artist_name", "artist_location", "artist_latitude", "artist_longitude", "num_songs"]
     return lake.stacked(spark, root, SONGS, ARTISTS).select("table_name", *song, *artist)
@@ -25,9 +26,10 @@ def song_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users, time and songplays tables as published from the raw log files."""
-    input_root = restored_input_root(spark, data_dir, SONG_FEED, LOG_FEED)
     root = new_folder(spark, "lake")
-    lake.run_log_job(spark, input_root, root, read_song_feed(spark, input_root))
+    with scratch_scope(spark):
+        input_root = restored_input_root(spark, data_dir, SONG_FEED, LOG_FEED)
+        lake.run_log_job(spark, input_root, root, read_song_feed(spark, input_root))
     return lake.stacked(spark, root, USERS, TIME, SONGPLAYS)
 
 
@@ -103,5 +105,6 @@ def _published_songplays(spark: SparkSession, data_dir: str) -> Table:
 
 def _built_lake(spark: SparkSession, data_dir: str) -> str:
     root = new_folder(spark, "lake")
-    lake.build_lake(spark, restored_input_root(spark, data_dir, SONG_FEED, LOG_FEED), root)
+    with scratch_scope(spark):
+        lake.build_lake(spark, restored_input_root(spark, data_dir, SONG_FEED, LOG_FEED), root)
     return root

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlake.analytics import usage
-from spinlake.model import facts
 from spinlake.model.layouts import ARTISTS, SONGPLAYS, SONGS, USERS
 from spinlake.model.matching import with_song_copies
+from spinlake.operators.spreading import repeat_rows, reusable
+from spinlake.sources.scratch import materialize
 from spinlake.sources.tables import Layout, Table
 
 ARTISTS_HEARD = Layout("artists_heard", {"artist_name": "string"})
@@ -26,16 +27,19 @@ def run_usage_report(
     songplays, songs, artists, users = (
         Table(spark, lake_root, layout).read() for layout in (SONGPLAYS, SONGS, ARTISTS, USERS)
     )
+    # The songs lie in very many small files, which are opened only this once.
+    songs = materialize(songs.select("song_id"))
 
-    of_year = songplays.where(F.col("year") == year).select("song_id", "artist_id")
-    heard = facts.with_songs(facts.with_artist_name(of_year, artists), songs)
-    Table(spark, report_root, ARTISTS_HEARD).overwrite(heard)
+    of_year = songplays.where(F.col("year") == year).groupBy("song_id", "artist_id").count()
+    credited = with_song_copies(reusable(of_year.withColumnRenamed("count", "plays")), songs)
+    heard = usage.rows_per_artist_name(credited, artists)
+    Table(spark, report_root, ARTISTS_HEARD).overwrite(repeat_rows(heard, "n"))
 
     ranking = Table(spark, report_root, USER_RANKING)
     ranking.overwrite(
-        with_song_copies(songplays.groupBy("user_id", "song_id").count(), songs)
+        with_song_copies(songplays.select("user_id", "song_id"), songs)
         .groupBy("user_id")
-        .agg(F.sum(F.col("count") * F.col("copies")).alias("song_plays"))
+        .agg(F.sum("copies").alias("song_plays"))
         .orderBy(F.desc("song_plays"), "user_id")
     )
     return usage.ranked_profiles(users, ranking.read(), by_level)

@@ -27,7 +27,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made within a block when it ends, for jobs that run for months."""
+    """Remove the scratch folders made within a block as soon as it ends."""
     folder = new_folder(spark, "scope")
     token = _scope_folder.set(folder)
     try:

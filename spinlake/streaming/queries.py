@@ -11,7 +11,7 @@ from spinlake.model.layouts import SONGPLAYS, USERS
 from spinlake.sources.archive import catalogue, events, lines, restored_input_root
 from spinlake.sources.feeds import LOG_FEED
 from spinlake.sources.landing import archived_path
-from spinlake.sources.scratch import new_folder
+from spinlake.sources.scratch import new_folder, scratch_scope
 from spinlake.sources.tables import Layout, Table
 from spinlake.streaming import feedback, ingest, spells, totals
 from spinlake.streaming.source import StreamingJob, replay, run_until_caught_up
@@ -19,10 +19,11 @@ from spinlake.streaming.source import StreamingJob, replay, run_until_caught_up
 
 def stream_log_ingest(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The events and rejected lines that each raw log file yielded when it was ingested."""
-    input_root = restored_input_root(spark, data_dir, LOG_FEED)
     files = lines(spark, data_dir, LOG_FEED).select("file_path").distinct().count()
     root, files_per_batch = new_folder(spark, "live"), ceil(files / batches) or 1
-    run_until_caught_up(ingest.ingest_log_files(spark, input_root, root, files_per_batch))
+    with scratch_scope(spark):
+        input_root = restored_input_root(spark, data_dir, LOG_FEED)
+        run_until_caught_up(ingest.ingest_log_files(spark, input_root, root, files_per_batch))
     return ingest.ingested_files(spark, root, archived_path(F.col("file_path")))
 
 

@@ -12,7 +12,7 @@ from spinlake.functions.calendar import utc_date
 from spinlake.sources.feeds import LOG_FEED, parse_lines, read_lines
 from spinlake.sources.filesystem import Location
 from spinlake.sources.schemas import EVENT_NAMES
-from spinlake.sources.scratch import new_folder
+from spinlake.sources.scratch import new_folder, scratch_scope
 
 FILES_PER_BATCH = 10_000
 MAX_DELAY_DAYS = 2
@@ -70,10 +70,11 @@ def replay(events: DataFrame, job: StreamingJob, root: str, batches: int = 3) ->
     started from its checkpoint and stopped again, as a scheduler would run it.
     """
     spark = events.sparkSession
-    inbox = new_folder(spark, "inbox")
     days = sorted(day for (day,) in events.select("file_date").distinct().collect())
     spans = [(span[0], span[-1]) for span in batched(days, ceil(len(days) / batches) or 1)]
     deliveries = [events.where(F.col("file_date").between(*span)) for span in spans]
-    for delivery in deliveries or [events]:
-        delivery.write.parquet(inbox, mode="append")
-        run_until_caught_up(job(spark.readStream.schema(events.schema).parquet(inbox), root))
+    with scratch_scope(spark):
+        inbox = new_folder(spark, "inbox")
+        for delivery in deliveries or [events]:
+            delivery.write.parquet(inbox, mode="append")
+            run_until_caught_up(job(spark.readStream.schema(events.schema).parquet(inbox), root))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlake.operators.joins import lookup, repeated_lookup, skew_join
-from spinlake.operators.spreading import has_hot_group, is_small
+from spinlake.operators.spreading import has_hot_group, is_small, repeat_rows, row_salt
 from tests.builders import frame
 from tests.comparison import rows_of
 
@@ -93,6 +93,21 @@ def test_skew_join_spreads_a_key_of_which_only_the_output_is_large(unadaptive_sp
     assert largest_share(skew_join(left, right, ["key"])) < 0.2
 
 
+def test_a_rows_salt_is_the_same_when_its_task_is_run_again(spark):
+    """A second run may see its rows in another order, and so round its sums differently."""
+    rows = spark.range(0, 200, 1, 2).withColumn("total", F.col("id") / 3)
+    again = rows.sortWithinPartitions(F.desc("id")).withColumn("total", F.col("total") + 1e-12)
+    first, second = (rows_of(run.select("id", row_salt(run))) for run in (rows, again))
+    assert first == second
+
+
+def test_repeating_rows_shares_a_large_count_among_tasks(unadaptive_spark):
+    counts = {"one": 1, "full chunk": 10, "just over": 11, None: 2000}
+    repeated = repeat_rows(side(unadaptive_spark, list(counts.items()), "n"), "n", chunk=10)
+    assert rows_of(repeated) == {(key,): count for key, count in counts.items()}
+    assert largest_share(repeated) < 0.2
+
+
 def test_hot_groups_are_noticed(spark):
     rows = spark.range(3000).withColumn("hot", F.when(F.col("id") % 3 > 0, F.col("id")))
     assert has_hot_group(rows, ["hot"])
