@@ -2,12 +2,21 @@
 
 from pyspark.sql import SparkSession
 
+# Jobs here consist of many steps. These settings cut the fixed cost of each and change no result:
+# no stack trace per column expression, and generated code kept across steps and micro-batches.
+SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+
 
 def get_session(name: str) -> SparkSession:
     """The active session, or a new one.
 
     Master, memory, object-store credentials and ``spark.checkpoint.dir`` are left to
-    ``spark-submit`` and ``spark-defaults.conf``. No result depends on any other setting.
+    ``spark-submit`` and ``spark-defaults.conf``.
     """
-    builder = SparkSession.builder.appName(f"spinlake {name}").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(f"spinlake {name}").config(map=SETTINGS)
     return SparkSession.getActiveSession() or builder.getOrCreate()

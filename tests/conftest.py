@@ -8,14 +8,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from spinlake.operators import spreading
+from spinlake.session import SETTINGS
 from tests.builders import write_archive, write_awkward_archive
 
 # The tests run thousands of tiny jobs, whose time goes into planning and compiling.
-QUICK_START = {
+QUICK_START = SETTINGS | {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.ui.explainMode": "simple",
 }
 
