@@ -12,6 +12,7 @@ from spinlake.functions.ordering import first_row
 from spinlake.functions.text import comparison_key, edit_probes, edit_signatures
 from spinlake.model.matching import by_track, plays_per_track
 from spinlake.operators.joins import lookup, skew_join
+from spinlake.operators.ranges import nearest_within
 from spinlake.operators.spreading import reusable
 
 
@@ -40,18 +41,11 @@ def tolerant_match(plays: DataFrame, catalogue: DataFrame, tolerance: float = 0.
     ``song_id`` is the candidate nearest in length, and ``candidates`` counts all their ids.
     """
     texts = {f"{name}_key": comparison_key(F.col(name)) for name in ("song", "artist")}
-    tracks = reusable(plays_per_track(plays.where(all_present(*TRACK))).withColumns(texts))
-    songs = reusable(_songs(catalogue, tolerance).withColumns(texts).drop("song", "artist"))
-    pairs = skew_join(_in_length_bands(tracks, tolerance), songs, [*texts, "band"], "left")
-    is_near = F.col("distance") < tolerance
-    return (
-        pairs.withColumn("distance", F.abs(F.col("duration") - F.col("length")))
-        .groupBy(*TRACK, "plays")
-        .agg(
-            first_row("distance", "song_id", where=is_near)["song_id"].alias("song_id"),
-            F.count_distinct(F.when(is_near, F.col("song_id"))).alias("candidates"),
-        )
-    )
+    tracks = plays_per_track(plays.where(all_present(*TRACK)))
+    points = tracks.withColumns({**texts, "at": F.col("length")})
+    marks = _songs(catalogue).withColumnsRenamed({"duration": "at", "song_id": "id"})
+    matched = nearest_within(points, marks.withColumns(texts), list(texts), tolerance)
+    return matched.selectExpr(*TRACK, "plays", "nearest_id AS song_id", "ids_within AS candidates")
 
 
 def fuzzy_match(
@@ -67,9 +61,10 @@ def fuzzy_match(
     probes = _in_length_bands(unlisted, tolerance).withColumn(
         "piece", F.explode(edit_probes(F.col("song"), max_edits))
     )
+    listed = _songs(catalogue).groupBy(F.col("song").alias("title"), "artist", "duration")
     titles = (
-        reusable(_songs(catalogue, tolerance))
-        .withColumnRenamed("song", "title")
+        reusable(listed.agg(F.min("song_id").alias("song_id")))
+        .withColumn("band", _band(F.col("duration"), tolerance))
         .withColumn("piece", F.explode(edit_signatures(F.col("title"), max_edits)))
     )
     return (
@@ -91,14 +86,9 @@ def _band(seconds: Column, tolerance: float) -> Column:
     return F.floor(seconds / (2 * tolerance))
 
 
-def _songs(catalogue: DataFrame, tolerance: float) -> DataFrame:
-    return (
-        by_track(catalogue)
-        .where(F.col("song_id").isNotNull())
-        .select("song", "artist", F.col("length").alias("duration"), "song_id")
-        .distinct()
-        .withColumn("band", _band(F.col("duration"), tolerance))
-    )
+def _songs(catalogue: DataFrame) -> DataFrame:
+    identified = by_track(catalogue).where(F.col("song_id").isNotNull())
+    return identified.select("song", "artist", F.col("length").alias("duration"), "song_id")
 
 
 def _in_length_bands(tracks: DataFrame, tolerance: float) -> DataFrame:
