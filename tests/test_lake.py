@@ -1,5 +1,6 @@
 """Building a lake from raw files, and running its jobs from the command line."""
 
+import os
 from collections import Counter
 from pathlib import Path
 from unittest.mock import patch
@@ -13,7 +14,6 @@ from spinlake.plans import lake
 from spinlake.plans.usage_report import ARTISTS_HEARD, USER_RANKING, run_usage_report
 from spinlake.quality.integrity import check_foreign_keys
 from spinlake.sources.tables import NULL_PARTITION, Table
-from spinlake.streaming.totals import LIVE_USERS
 from tests.builders import as_logged, at, event, record, write_files
 from tests.comparison import data_files, rows_of
 
@@ -116,10 +116,16 @@ def test_the_life_of_a_lake_on_the_command_line(spark, feeds, root, tmp_path, ca
     assert rows_of(spark.read.parquet(f"{root}/n")) == {(4,): 1}
 
 
-def test_a_stream_can_be_run_from_the_command_line(spark, feeds, root):
-    cli.main(["stream", "live_users", "--feeds", feeds, "--into", root, "--once"])
-    users = Table(spark, root, LIVE_USERS).read().select("user_id", "plays")
-    assert dict(users.collect()) == {"1": 2, "2": 1, "3": 1}
+@pytest.mark.parametrize(
+    "job, rows",
+    [("songplays", 3), ("unique_events", 2), ("live_users", 1), ("play_feedback", 1)],
+)
+def test_streams_run_on_landed_files_from_the_command_line(spark, root, tmp_path, job, rows):
+    events = [event(), event(), event(page="Like"), event(ts=at("2018-01-01"))]
+    feeds, landed = write_feeds(tmp_path / "feeds", [record()], events), at("2018-06-16") // 1000
+    os.utime(f"{feeds}/log-data/2018/06/a.json", (landed, landed))
+    cli.main(["stream", job, "--feeds", feeds, "--into", root, "--once"])
+    assert spark.read.parquet(f"{root}/{job}").count() == rows
 
 
 def test_named_queries_run_on_an_archive_of_the_feeds(spark, feeds, tmp_path, capsys):

@@ -4,8 +4,10 @@ from collections import Counter
 from datetime import date
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from spinlake.model.layouts import SONGPLAYS
@@ -133,6 +135,20 @@ def test_a_user_keeps_the_newest_profile_and_counts_every_play_once(deliver):
     assert users == {("paid", 3, 9, 3): 1}
 
 
+def test_a_stop_while_the_table_is_half_replaced_loses_no_count(deliver):
+    def stop_once_the_old_rows_are_gone(table: Table, *_) -> None:
+        for partition in table.partitions_of(table.read()):
+            table.overwrite_partition(partition, table.read([]))
+        raise InterruptedError
+
+    deliver(totals.live_users, [event(), event()])
+    with patch.object(Table, "_publish", stop_once_the_old_rows_are_gone):
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            deliver(totals.live_users, [event()])
+    stored = deliver(totals.live_users, [event(user_id="2")])
+    assert stored(totals.LIVE_USERS, "user_id", "plays") == Counter([("1", 3), ("2", 1)])
+
+
 def test_a_late_play_joins_two_spells_across_a_week(deliver):
     before, after, apart = (MONDAY + offset for offset in (-30 * MINUTE, 30 * MINUTE, HOUR + 1))
     first = [event(ts=ts) for ts in (before, after, apart)]
