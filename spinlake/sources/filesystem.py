@@ -20,6 +20,20 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The location with special characters escaped."""
+        return self._path.toUri().toString()
+
+    def resolved(self) -> tuple[str, str, str]:
+        """The scheme, authority and path of an existing location, after following mounts."""
+        uri = self._fs.resolvePath(self._path).toUri()
+        return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
+
+    def setting(self, name: str) -> str | None:
+        """A value of the Hadoop configuration through which the location is reached."""
+        return self._fs.getConf().get(name)
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -32,9 +46,12 @@ class Location:
         self._fs.mkdirs(self._path)
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._fs.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -16,13 +16,18 @@ _RUN_FOLDER = f"spinlake-{uuid4().hex}"
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
+def run_folder(spark: SparkSession) -> Location:
+    """This application's own part of the shared folder. It is removed when the application ends."""
+    folder = Location(spark, f"{_shared_folder(spark)}/{_RUN_FOLDER}")
+    if not folder.exists():
+        folder.make_folder()
+        folder.remove_on_exit()
+    return folder
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach. It is removed when the application ends."""
-    run_folder = Location(spark, f"{_shared_folder(spark)}/{_RUN_FOLDER}")
-    if not run_folder.exists():
-        run_folder.make_folder()
-        run_folder.remove_on_exit()
-    return f"{_scope_folder.get() or run_folder}/{purpose}-{uuid4().hex}"
+    return f"{_scope_folder.get() or run_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
