@@ -1,14 +1,17 @@
 """Looking at Spark's results, files and plans, and comparing results with DuckDB's."""
 
 import io
+import json
 import math
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spinlake.crosscheck import with_shared_relations
 
@@ -63,6 +66,34 @@ def physical_plan(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """The ``jobs``, ``rows_read`` from files, ``rows_written`` and ``rows_shuffled`` of a block."""
+    context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        logger = jvm.org.apache.spark.scheduler.EventLoggingListener
+        event_log = logger("block", jvm.scala.Option.empty(), place, settings)
+        event_log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(event_log)
+        try:
+            yield work
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(event_log)
+            event_log.stop()
+        events = map(json.loads, Path(folder, "block").read_text("utf-8").split("\n")[:-1])
+    for event in events:
+        work["jobs"] += event["Event"] == "SparkListenerJobStart"
+        if task := event.get("Task Metrics"):
+            work["rows_read"] += task["Input Metrics"]["Records Read"]
+            work["rows_written"] += task["Output Metrics"]["Records Written"]
+            work["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 def _types(table: pa.Table) -> list[tuple[str, str]]:
     def describe(kind: pa.DataType) -> str:
         if pa.types.is_list(kind):
