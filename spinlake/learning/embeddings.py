@@ -13,7 +13,7 @@ from spinlake.functions.vectors import dot, unit
 from spinlake.mining.songs import listening_flow
 from spinlake.operators.graphs import both_directions
 from spinlake.operators.joins import lookup, repeated_lookup
-from spinlake.sources.scratch import materialize
+from spinlake.sources.scratch import materialize, supersede
 
 
 def song_embeddings(
@@ -33,7 +33,7 @@ def song_embeddings(
     with repeated_lookup(neighbours, ["source"]) as pulls_of:
         for _ in range(iterations):
             pulled = pulls_of(vectors).groupBy("target").agg(direction_of_sum)
-            vectors = materialize(pulled.toDF("source", "vector"))
+            vectors = supersede(vectors, pulled.toDF("source", "vector"))
     return vectors.toDF("song_id", "embedding")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spinlake.functions.ordering import first_row
 from spinlake.operators.joins import lookup, repeated_lookup
 from spinlake.operators.spreading import reusable
-from spinlake.sources.scratch import materialize
+from spinlake.sources.scratch import materialize, release, supersede
 
 _ENDS = ("source", "target")
 _ITERATIONS_PER_CUT = 5
@@ -41,7 +41,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = [F.greatest(*_ENDS).alias("node"), F.least(*_ENDS).alias("root")]
     links = materialize(edges.where("source != target").select(*ends).distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(reusable(_large_star(links))))
+        halfway = reusable(_large_star(links))
+        links = supersede(links, _small_star(halfway))
+        release(halfway)
     return links
 
 
@@ -84,11 +86,12 @@ def _iterate(
     edges: DataFrame, values: DataFrame, step: Callable[[DataFrame], DataFrame], iterations: int
 ) -> DataFrame:
     """Repeatedly send each node's value along its edges and let ``step`` combine them by target."""
+    last_cut = values
     with repeated_lookup(edges, ["source"]) as send:
         for iteration in range(1, iterations + 1):
             values = step(send(values.withColumnRenamed("target", "source")))
             if iteration % _ITERATIONS_PER_CUT == 0 or iteration == iterations:
-                values = materialize(values)
+                values = last_cut = supersede(last_cut, values)
     return values.withColumnRenamed("target", "node")
 
 

@@ -1,11 +1,12 @@
 """Scratch tables in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from spinlake.sources.filesystem import Location
 _RUN_FOLDER = f"spinlake-{uuid4().hex}"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def run_folder(spark: SparkSession) -> Location:
@@ -48,9 +50,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage and survives the loss of any executor. Being Parquet, the result also has a
     known size, and each of its readers decodes only the columns it needs.
     """
-    path = new_folder(rows.sparkSession, "step")
+    return _store(rows, new_folder(rows.sparkSession, "step"))
+
+
+def materialize_outcome(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what a job returns, and remove the scratch tables it made on the way."""
+    path = new_folder(spark, "step")
+    with scratch_scope(spark):
+        return _store(job(), path)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables of :func:`materialize` that nothing will read again. Others are left alone."""
+    for table in tables:
+        if path := _own_tables.pop(table, None):
+            Location(table.sparkSession, path).remove()
+
+
+def supersede(old: DataFrame, rows: DataFrame) -> DataFrame:
+    """:func:`materialize` the next state of a loop, and then :func:`release` the one before."""
+    stored = materialize(rows)
+    release(old)
+    return stored
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _own_tables[stored] = path
+    return stored
 
 
 def _shared_folder(spark: SparkSession) -> str:
