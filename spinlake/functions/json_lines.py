@@ -5,7 +5,6 @@ import json
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 # Parser options that turn off Spark's extensions to the JSON standard.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -22,12 +21,15 @@ def is_json_object(line: Column, parsed_cleanly: Column) -> Column:
     Spark's parser stops after the first value, so a clean parse does not rule out trailing text,
     such as a second record glued on by a crashed writer. It does if the line's first closing brace
     is its last character, which settles most lines. The others are read again as the first element
-    of a two-element array, where trailing text is a syntax error.
+    of a two-element array, where trailing text is a syntax error. The second element holds the
+    line's hash, so a line that closes the array itself cannot pass its own tail off as that one.
     """
     nothing_follows = F.instr(line, "}") == F.length(line)
-    wrapped = F.concat(F.lit("["), line, F.lit(",{}]"))
-    elements = F.size(F.from_json(wrapped, ArrayType(StructType()), STRICT_JSON))
-    return (parsed_cleanly & nothing_follows) | (line.rlike(r"^\s*\{") & elements.eqNullSafe(2))
+    seal = F.xxhash64(line).cast("string")
+    wrapped = F.concat(F.lit("["), line, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    seals = F.from_json(wrapped, "array<struct<seal: string>>", STRICT_JSON)["seal"]
+    sealed = F.slice(seals, 2, 2).eqNullSafe(F.array(seal))
+    return (parsed_cleanly & nothing_follows) | (line.rlike(r"^\s*\{") & sealed)
 
 
 def without_repeated_keys(line: Column) -> Column:

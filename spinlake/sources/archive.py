@@ -36,7 +36,7 @@ def archive_feeds(
         save(loaded, name)
         save(delivered, f"{name}_delta")
     for feed in (SONG_FEED, LOG_FEED):
-        save(numbered_lines(spark, Location(spark, input_root), feed.folder), f"{feed.name}_lines")
+        save(numbered_lines(spark, Location(spark, input_root), feed), f"{feed.name}_lines")
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:

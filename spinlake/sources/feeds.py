@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -14,6 +15,15 @@ from spinlake.sources.filesystem import Location
 from spinlake.sources.schemas import EVENT_NAMES, LOG_FIELDS, SONG_FIELDS, ddl
 
 
+# The names of files and folders that Spark leaves out when it lists a folder.
+_HIDDEN_NAME = re.compile(r"(?!_(?:common_)?metadata)(?:\..*|_[^=]*)", re.DOTALL)
+_LISTING_THREADS = 16
+
+
+class HiddenFilesError(ValueError):
+    """Some files belong to a feed but have names that Spark cannot read."""
+
+
 @dataclass(frozen=True)
 class Feed:
     """Where a feed's files lie below the input root, and the fields of its records."""
@@ -31,6 +41,31 @@ class Feed:
         segments = "[^/]*".join(re.escape(part) for part in self.pattern.split("*"))
         return file_path.rlike(rf"\A{segments}\z")
 
+    def refuse_hidden_files(self, root: Location) -> None:
+        """Raise if one of the feed's files, or a folder above it, begins with ``_`` or ``.``.
+
+        Spark would skip such a file without a word, even if it were named outright.
+        """
+        levels = self.pattern.split("/")[2:]
+        patterns = [
+            "/".join([*levels[:depth], f"[_.]{level}", *levels[depth + 1 :]])
+            for depth, level in enumerate(levels)
+        ]
+        patterns.append("/".join([*levels[:-1], levels[-1].removeprefix("*")]))
+
+        def suspects(top: Location) -> list[str]:
+            wanted = ["/".join(levels)] if _HIDDEN_NAME.fullmatch(top.name) else patterns
+            return [path for pattern in wanted for path in top.glob(pattern)]
+
+        with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+            found = pool.map(suspects, (root / self.folder).children())
+            paths = {tuple(path.split("/")[-len(levels) - 2 :]) for some in found for path in some}
+        if hidden := sorted("/".join(p) for p in paths if any(map(_HIDDEN_NAME.fullmatch, p))):
+            raise HiddenFilesError(
+                f"Spark cannot read names that begin with _ or . below {root}. "
+                f"Rename these files or take them out of the feed: {', '.join(hidden)}"
+            )
+
 
 # The folder layouts in which the two feeds are delivered.
 SONG_FEED = Feed("song", "song_data/*/*/*/*.json", SONG_FIELDS)
@@ -53,10 +88,15 @@ def read_event_log(spark: SparkSession, input_root: str, dated: bool = False) ->
 def read_lines(reader: DataFrameReader | DataStreamReader, root: Location, feed: Feed) -> DataFrame:
     """Each non-blank ``raw_line`` of a feed, with its ``file_path`` below the root.
 
-    ``file_date`` is the UTC day on which the file was written. The feed's folder is listed once,
-    recursively, and stray files are pruned unread. Handing Spark the pattern itself would expand it
-    folder by folder and then look up every file a second time.
+    ``file_date`` is the day in the file's name, as in ``2018-06-15-events.json``, which survives
+    copying. For a name without one it is the UTC day on which the file was written.
+
+    Spark lists the feed's folder recursively and prunes stray files unread. Handed the pattern
+    itself, it would expand it folder by folder and then look up every file a second time.
     """
+    feed.refuse_hidden_files(root)
+    named = F.regexp_extract("_metadata.file_name", r"(?<!\d)\d{4}-\d\d-\d\d(?!\d)", 0)
+    written = utc_date(F.unix_millis("_metadata.file_modification_time"))
     segments = str(root / feed.pattern).split("/")
     files = reader.options(recursiveFileLookup=True, pathGlobFilter=segments[-1])
     at_depth = F.size(F.split("_metadata.file_path", "/")) == len(segments)
@@ -66,7 +106,7 @@ def read_lines(reader: DataFrameReader | DataStreamReader, root: Location, feed:
         .select(
             F.col("value").alias("raw_line"),
             path_below(root, F.col("_metadata.file_path")).alias("file_path"),
-            utc_date(F.unix_millis("_metadata.file_modification_time")).alias("file_date"),
+            F.coalesce(named.try_cast("date"), written).alias("file_date"),
         )
     )
 

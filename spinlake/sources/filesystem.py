@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last segment of the path."""
+        return self._path.getName()
+
     @property
     def uri(self) -> str:
         """The location with special characters escaped."""
@@ -42,6 +49,12 @@ class Location:
         entries = self._fs.listStatus(self._path) if self.exists() else []
         return [Location(self._spark, entry.getPath().toString()) for entry in entries]
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths below a folder that match a Hadoop glob pattern, hidden ones included."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self))
+        found = self._fs.globStatus(Location(self._spark, f"{literal}/{pattern}")._path)
+        return sorted(entry.getPath().toString() for entry in found or [])
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -10,26 +10,28 @@ from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
-from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinlake.operators.joins import lookup
-from spinlake.sources.feeds import path_below
+from spinlake.sources.feeds import Feed, path_below
 from spinlake.sources.filesystem import Location
 from spinlake.sources.scratch import materialize
+from spinlake.sources.shipping import Batches, map_batches
+from spinlake.sources.task_files import TaskFolder
 
 
-def numbered_lines(spark: SparkSession, root: Location, folder: str) -> DataFrame:
-    """The ``file_path``, ``line_no`` and ``raw_line`` of all lines in a folder below a root.
+def numbered_lines(spark: SparkSession, root: Location, feed: Feed) -> DataFrame:
+    """The ``file_path``, ``line_no`` and ``raw_line`` of all lines in a feed's folder.
 
     A large file is read in blocks by many tasks. Each counts its own lines, and the counts are then
     shifted by the lines of the blocks before.
     """
-    files = spark.read.text(str(root / folder), recursiveFileLookup=True)
+    feed.refuse_hidden_files(root)
+    files = spark.read.text(str(root / feed.folder), recursiveFileLookup=True)
     counted = materialize(
         files.select(
             path_below(root, F.col("_metadata.file_path")).alias("file_path"),
@@ -51,36 +53,45 @@ def restore_files(lines: DataFrame, root: Location, lines_per_piece: int = 100_0
 
     Spark's own writers choose their file names, so the tasks write through Arrow instead.
     """
-    uri = quote(str(root).replace("s3a://", "s3://", 1), safe="/:@")
-
-    def safe_name(name: str, piece: int = 0) -> str:
-        escaped = quote(name, safe="").replace("~", "%7E")
-        return f"~{piece}~{escaped}" if piece or name[:1] in ("", ".", "_") else escaped
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for (file_path, piece), piece_rows in groupby(rows, itemgetter(0, 1)):
-            *folders, name = file_path.split("/")
-            folder = "/".join([base, *map(safe_name, folders)])
-            filesystem.create_dir(folder)
-            # A file appears whole or not at all, however often its task is retried.
-            unfinished = f"{folder}/.{uuid4().hex}"
-            with filesystem.open_output_stream(unfinished, buffer_size=1 << 20) as stream:
-                stream.writelines(f"{line}\n".encode() for _, _, line in piece_rows)
-            filesystem.move(unfinished, f"{folder}/{safe_name(name, piece)}")
-            yield pa.record_batch({"file_path": [file_path]})
+    root.make_folder()
+    target = TaskFolder.at(root)
+
+    def write_files(batches: Batches) -> Batches:
+        for name, parts in groupby(_file_parts(batches), itemgetter(0)):
+            with target.create(name) as file:
+                file.writelines(content for _, content in parts)
+            yield pa.record_batch({"file_path": [name]})
 
     ordered = (
         lines.withColumn("piece", F.floor(F.abs(F.col("line_no") - 1) / lines_per_piece))
         .repartition("file_path", "piece")
         .sortWithinPartitions("file_path", "piece", "line_no")
-        .select("file_path", "piece", "raw_line")
+        .select(
+            F.concat_ws("/", "file_path", "piece").alias("piece"),
+            F.concat("raw_line", F.lit("\n")).alias("line"),
+        )
     )
-    written = ordered.mapInArrow(write_files, "file_path string")
+    written = map_batches(ordered, write_files, "file_path string")
     written.write.format("noop").mode("overwrite").save()
 
 
 def archived_path(restored_path: Column) -> Column:
     """The ``file_path`` under which the lines of a restored file were archived."""
     return F.url_decode(F.regexp_replace(restored_path, r"~\d+~", ""))
+
+
+def _file_parts(batches: Batches) -> Iterator[tuple[str, pa.Buffer]]:
+    """Each run of lines of one piece as a single buffer, with the name of the file it goes to."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["piece"])
+        lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
+        contents = pc.binary_join(lines, pa.scalar("", batch["line"].type))
+        for piece, content in zip(runs.values.to_pylist(), contents):
+            *folders, name, number = piece.split("/")
+            path = [*map(_safe_name, folders), _safe_name(name, int(number))]
+            yield "/".join(path), content.as_buffer()
+
+
+def _safe_name(name: str, piece: int = 0) -> str:
+    escaped = quote(name, safe="").replace("~", "%7E")
+    return f"~{piece}~{escaped}" if piece or name[:1] in ("", ".", "_") else escaped

@@ -1,6 +1,9 @@
 """Reading the raw feeds, and restoring them from an archive. All damaged lines are made up."""
 
+import re
+import shutil
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -9,7 +12,14 @@ from pyspark.sql import functions as F
 
 from spinlake.quality import raw_lines
 from spinlake.sources import archive
-from spinlake.sources.feeds import LOG_FEED, SONG_FEED, read_event_log, read_lines, read_song_feed
+from spinlake.sources.feeds import (
+    LOG_FEED,
+    SONG_FEED,
+    HiddenFilesError,
+    read_event_log,
+    read_lines,
+    read_song_feed,
+)
 from spinlake.sources.filesystem import Location
 from spinlake.sources.landing import archived_path, numbered_lines, restore_files
 from spinlake.sources.tables import Table
@@ -48,6 +58,46 @@ def test_a_bad_line_or_field_costs_only_itself(spark, tmp_path):
     }
 
 
+def test_the_tail_of_an_array_is_no_record(spark, tmp_path):
+    tails = [
+        '{"ts":1,"page":"NextSong"},{"ts":2}]', '{"ts":1},null] junk', '{"ts":1},{"seal":"0"}]'
+    ]
+    name, whole = "log-data/2018/06/a.json", '{"ts": 3, "seal": {"a": []}} '
+    events = read_event_log(spark, write_files(tmp_path, {name: [*tails, whole]}))
+    assert rows_of(events, "ts", "page") == {(None, None): 3, (3, None): 1}
+    lines = frame(spark, [(name, *each) for each in enumerate(tails)], **archive.LINE_COLUMNS)
+    assert rows_of(raw_lines.with_fault(lines, LOG_FEED), "reason") == {("malformed",): 3}
+
+
+@pytest.mark.parametrize(
+    "name", ["2018/06/_b.json", "_x/06/c.json", "2018/.y/c.json", "2018/06/.json"]
+)
+def test_a_file_that_spark_would_skip_is_refused_by_name(spark, tmp_path, name):
+    harmless = [
+        "2018/06/a.json",
+        "2018/_d=1/a.json",
+        "2018/06/_SUCCESS",
+        "2018/06/.a.json.crc~",
+        "_x/a.json",
+    ]
+    root = write_files(tmp_path / "a root", {f"log-data/{each}": [{"ts": 1}] for each in harmless})
+    assert read_event_log(spark, root).count() == 2
+    write_files(Path(root), {f"log-data/{name}": [{"ts": 2}]})
+    with pytest.raises(HiddenFilesError, match=f": log-data/{re.escape(name)}$"):
+        read_event_log(spark, root)
+
+
+def test_a_copied_file_keeps_the_delivery_day_in_its_name(spark, tmp_path):
+    names = ["2018-06-15-events.json", "w0_2018-06-16.json", "2018-13-45.json"]
+    write_files(
+        tmp_path / "feeds", {f"log-data/2018/06/{n}": [{"ts": i}] for i, n in enumerate(names)}
+    )
+    copy = shutil.copytree(tmp_path / "feeds", tmp_path / "copy", copy_function=shutil.copyfile)
+    days = dict(read_event_log(spark, str(copy), dated=True).select("ts", "file_date").collect())
+    assert (days[0], days[1]) == (date(2018, 6, 15), date(2018, 6, 16))
+    assert abs(days[2] - date.today()).days <= 1
+
+
 def test_an_empty_feed_is_empty_but_a_missing_one_is_an_error(spark, tmp_path):
     (tmp_path / "song_data").mkdir()
     assert read_song_feed(spark, str(tmp_path)).isEmpty()
@@ -67,7 +117,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
     texts = [f"line {number}" if number % 7 else "" for number in range(1, 200)]
     files = {"log-data/2018/06/a +%41.json": texts, "log-data/stray.tmp": texts[:3]}
     root = Location(session, write_files(tmp_path / "a root", files))
-    assert rows_of(numbered_lines(session, root, LOG_FEED.folder)) == Counter(
+    assert rows_of(numbered_lines(session, root, LOG_FEED)) == Counter(
         (path, *numbered) for path, lines in files.items() for numbered in enumerate(lines, start=1)
     )
 
