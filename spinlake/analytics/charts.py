@@ -105,16 +105,27 @@ def year_in_review(plays: DataFrame) -> DataFrame:
     dated = plays.where(is_listener() & F.col("ts").isNotNull()).withColumns(
         {"day": utc_date(), "year": F.year(utc_date())}
     )
-    totals = dated.groupBy(*user_year).agg(
-        F.count("*").alias("plays"),
-        (F.sum(listening_seconds()) / 60).alias("minutes"),
-        F.count_distinct("day").alias("active_days"),
+    # One pass counts the plays by day and by song; only the former rows have a day.
+    groupings = [[*user_year, "day"], [*user_year, "artist", "song"]]
+    counts = materialize(
+        dated.groupingSets(groupings, *user_year, "day", "artist", "song").agg(
+            F.count("*").alias("count"), F.sum(listening_seconds()).alias("seconds")
+        )
+    )
+    totals = (
+        counts.where(F.col("day").isNotNull())
+        .groupBy(*user_year)
+        .agg(
+            F.sum("count").alias("plays"),
+            (F.sum("seconds") / 60).alias("minutes"),
+            F.count("*").alias("active_days"),
+        )
     )
-    credited = dated.where(F.col("artist").isNotNull())
+    credited = counts.where(F.col("artist").isNotNull())
     first_year = F.min("year").over(Window.partitionBy("user_id", "artist"))
     artists = (
         credited.groupBy(*user_year, "artist")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .withColumn("is_new", F.col("year") == first_year)
         .groupBy(*user_year)
         .agg(
@@ -126,8 +137,6 @@ def year_in_review(plays: DataFrame) -> DataFrame:
     favourite = first_row("song", "artist", greatest=F.col("count"))
     songs = (
         credited.where(F.col("song").isNotNull())
-        .groupBy(*user_year, "song", "artist")
-        .count()
         .groupBy(*user_year)
         .agg(favourite["song"].alias("top_song"), favourite["artist"].alias("top_song_artist"))
     )

@@ -1,12 +1,13 @@
 """Equi-joins that stay balanced when a few keys hold much of the data.
 
-Small inputs get a plain join, which Spark turns into a broadcast. Otherwise a sample finds the
-keys that would overload a task, and each of them gets a grid of cells: a left row goes to one grid
-row, a right row to one grid column, and so every pair meets in exactly one cell. All other keys
-have a single cell and are not copied. The sample only decides where rows go, never the result.
-
-Adaptive execution splits skewed joins too, but not when one side is an aggregate on the join key,
-not on the right of a left join, and not when only the output of a key is large.
+Small inputs get a plain join, which Spark turns into a broadcast. Where only the left side can be
+skewed, adaptive execution splits its large partitions, and no job runs beforehand.
+
+That does not help on the right of a left join, or when only the output of a key is large. Then a
+sample finds the keys that would overload a task, and each of them gets a grid of cells: a left row
+goes to one grid row, a right row to one grid column, and so every pair meets in exactly one cell.
+All other keys have a single cell and are not copied. The sample only decides where rows go, never
+the result.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -21,6 +22,9 @@ from spinlake.sources.scratch import materialize
 
 CELLS_PER_PARTITION = 4
 
+# Up to this many right rows per key, a task's output stays in proportion to its left rows.
+MILD_FAN_OUT = 16
+
 _CELL = ["_left_cell", "_right_cell"]
 
 
@@ -31,8 +35,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """
     if is_small(table) or is_small(rows):
         return rows.join(table, list(keys), how)
-    grids = _hot_key_grids(keys, rows)
-    return _join_on_grids(rows, table, keys, how, grids)
+    if _splits_skewed_joins(rows):
+        return _splittable_join(rows, table, keys, how)
+    return _join_on_grids(rows, table, keys, how, _hot_key_grids(keys, rows))
 
 
 def skew_join(
@@ -45,6 +50,9 @@ def skew_join(
     if left.isStreaming or is_small(right) or (how == "inner" and is_small(left)):
         return left.join(right, list(keys), how)
     right = right.where(all_present(*keys))
+    repeated_keys = right.groupBy(*keys).count().where(F.col("count") > MILD_FAN_OUT)
+    if _splits_skewed_joins(left) and repeated_keys.isEmpty():
+        return _splittable_join(left, right, keys, how)
     return _join_on_grids(left, right, keys, how, _hot_key_grids(keys, left, right))
 
 
@@ -72,6 +80,22 @@ def repeated_lookup(
         placed.unpersist()
 
 
+def _splits_skewed_joins(rows: DataFrame) -> bool:
+    settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    return all(rows.sparkSession.conf.get(name).lower() == "true" for name in settings)
+
+
+def _splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A join whose skewed partitions adaptive execution is always free to split.
+
+    It declines when a step before or after shares the join's partitioning, such as an aggregate on
+    the same keys. With their hash as a further key, no other step can.
+    """
+    hashed = F.hash(*(F.col(key).try_cast(left.schema[key].dataType) for key in keys))
+    left, right = (side.withColumn("_hash", hashed) for side in (left, right))
+    return left.join(right, ["_hash", *keys], how).drop("_hash")
+
+
 def _hot_key_grids(
     keys: Sequence[str], left: DataFrame, right: DataFrame | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spinlake.operators.joins import lookup, repeated_lookup, skew_join
 from spinlake.operators.spreading import has_hot_group, is_small, repeat_rows, row_salt
 from tests.builders import frame
-from tests.comparison import rows_of
+from tests.comparison import measured, physical_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("dense_samples")
 
@@ -85,6 +85,19 @@ def test_lookup_spreads_a_key_with_half_of_the_rows(unadaptive_spark, hot_key):
     assert largest_share(lookup(rows, table, ["key"], "left")) < 0.2
 
 
+def test_adaptive_execution_splits_a_lookup_even_between_aggregates_on_its_key(large_spark):
+    session = large_spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for setting in ("skewJoin.skewedPartitionThreshold", "advisoryPartitionSize"):
+        session.conf.set(f"spark.sql.adaptive.{setting}InBytes", "1k")
+    rows = session.range(0, 40_000, 1, 8).withColumn("key", F.greatest(F.col("id"), F.lit(35_000)))
+    table = session.range(40_000).groupBy(F.col("id").cast("int").alias("key")).count()
+    with measured(session) as planning:
+        totals = lookup(rows, table, ["key"]).groupBy("key").agg(F.sum("count"), F.sum("id"))
+    assert planning["jobs"] == 0 and len(totals.collect()) == 5000
+    assert "skew=true" in physical_plan(totals)
+
+
 def test_skew_join_spreads_a_key_of_which_only_the_output_is_large(unadaptive_spark):
     key = F.when(F.col("id") % 100 == 0, 0).otherwise(F.col("id"))
     left = unadaptive_spark.range(20_000).withColumn("key", key)

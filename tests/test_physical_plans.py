@@ -5,7 +5,8 @@ import re
 import pytest
 
 from spinlake.registry import named_queries
-from tests.comparison import physical_plan
+from tests.builders import event, record, write_archive
+from tests.comparison import measured, physical_plan
 
 QUERIES = named_queries()
 
@@ -64,3 +65,13 @@ def test_earlier_figures_never_form_their_product(plan, name):
 def test_a_large_catalogue_is_not_broadcast(large_spark, sample_archive):
     plan = physical_plan(QUERIES["fact_songplays"](large_spark, sample_archive))
     assert "SortMergeJoin" in steps(plan)
+
+
+@pytest.mark.parametrize(
+    "name, passes", [("fact_songplays", 1), ("enriched_plays", 2), ("user_year_in_review", 1)]
+)
+def test_passes_over_a_log_that_is_too_large_to_broadcast(large_spark, tmp_path, name, passes):
+    folder = write_archive(tmp_path, event_log=[event()] * 5000, song_feed=[record()])
+    with measured(large_spark) as work:
+        QUERIES[name](large_spark, folder).write.format("noop").mode("overwrite").save()
+    assert work["rows_read"] // 5000 == passes
