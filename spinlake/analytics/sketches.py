@@ -76,7 +76,9 @@ def heavy_tracks(plays: DataFrame, one_in: int = 1000) -> DataFrame:
     no heavy track is missed; a track just below the line may be included.
     """
     tracked = F.lit(max(TRACKED_TRACKS, 10 * one_in))
-    tracks = plays.where(all_present(*TRACK)).select(*TRACK)
+    # Adding zero turns -0.0 into 0.0, which is the same length but other JSON.
+    length = (F.col("length") + 0.0).alias("length")
+    tracks = plays.where(all_present(*TRACK)).select("song", "artist", length)
     sketch = F.call_function("approx_top_k_accumulate", F.to_json(F.struct(*TRACK)), tracked)
     partial = tracks.groupBy(F.spark_partition_id() % _MERGING_TASKS).agg(
         sketch.alias("sketch"), F.count("*").alias("plays")

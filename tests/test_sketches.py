@@ -4,7 +4,8 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from spinlake.analytics import queries
+from spinlake.analytics import queries, sketches
+from tests.builders import event, events_frame
 from tests.comparison import exact_rows
 
 
@@ -70,3 +71,8 @@ def test_heavy_tracks(spark, archive):
     for row in found:
         assert row.total_plays == total
         assert plays[row[:3]] >= total / 2000 >= abs(row.plays - plays[row[:3]])
+
+
+def test_a_negative_zero_is_no_track_of_its_own(spark):
+    plays = events_frame(spark, event(length=0.0), event(length=-0.0))
+    assert [row.plays for row in sketches.heavy_tracks(plays).collect()] == [2]
