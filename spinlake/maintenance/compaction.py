@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from spinlake.operators.joins import lookup
@@ -19,23 +19,27 @@ class CompactionError(RuntimeError):
 def compact(table: Table, max_rows_per_file: int = 1_000_000) -> DataFrame:
     """Bring every partition to the fewest files of at most the given size, skipping those that are.
 
-    Row counts and checksums are compared before the old files are given up, and again afterwards.
+    Partitions are chosen by their files' row counts, for which no column is read. Those counts are
+    compared before the old files are given up, and the chosen partitions' checksums afterwards.
     Returns each partition's ``row_count``, ``files_before`` and ``files_after``.
     """
     table.recover()
     keys = table.layout.partition_by
     before = materialize(_census(table.read(), keys))
     too_many = F.col("files") > F.ceil(F.col("row_count") / max_rows_per_file)
-    untidy = before.where(too_many | (F.col("largest_file") > max_rows_per_file))
-    partitions = table.partitions_of(untidy)
-    if partitions:
+    untidy = too_many | (F.col("largest_file") > max_rows_per_file)
+    after = before.where(~untidy)
+    if partitions := table.partitions_of(before.where(untidy)):
+        row_hash = F.xxhash64(*table.layout.columns)
+        expected = materialize(_census(table.read(partitions), keys, row_hash))
         table.rewrite(
             table.read(partitions),
             arrange=lambda rows: _pack(rows, keys, max_rows_per_file),
-            verify=lambda rows: _require_same_rows(untidy, _census(rows, keys), keys),
+            verify=lambda rows: _require_same_rows(before.where(untidy), _census(rows, keys), keys),
         )
-    after = materialize(_census(table.read(), keys))
-    _require_same_rows(before, after, keys)
+        rewritten = materialize(_census(table.read(partitions), keys, row_hash))
+        _require_same_rows(expected, rewritten, keys)
+        after = after.unionByName(rewritten)
     return side_by_side(
         keys,
         after.select(*keys, "row_count"),
@@ -44,8 +48,8 @@ def compact(table: Table, max_rows_per_file: int = 1_000_000) -> DataFrame:
     )
 
 
-def _census(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    checksum = F.sum(F.xxhash64(*stored.columns).cast("decimal(20)"))
+def _census(stored: DataFrame, keys: Sequence[str], row_hash: Column | int = 0) -> DataFrame:
+    checksum = F.sum(F.lit(row_hash).cast("decimal(20)"))
     return (
         stored.groupBy(*keys, "_metadata.file_path")
         .agg(F.count("*").alias("rows"), checksum.alias("checksum"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from uuid import uuid4
@@ -17,6 +18,8 @@ from spinlake.sources.scratch import new_folder
 # The folder name that Spark gives a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 Arrangement = Callable[[DataFrame], DataFrameWriter]
 
 
@@ -59,6 +62,10 @@ class Table:
         """Whether Spark's file sink keeps the table. Readers then see only the files in its log."""
         return Location(self.spark, f"{self.path}/_spark_metadata").exists()
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return Location(self.spark, self.path).exists()
+
     def create_if_missing(self) -> None:
         """Make the table readable, as empty, before anything is written to it."""
         Location(self.spark, self.path).make_folder()
@@ -73,12 +80,16 @@ class Table:
             return self._scan(self.path)
         folders = (Location(self.spark, f"{self.path}/{name}") for name in partitions)
         existing = [str(folder) for folder in folders if folder.exists()]
-        return self._scan(*existing, basePath=self.path)
+        return self._scan(*existing, basePath=self.path) if existing else self._scan()
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the given rows fall in."""
         return sorted(name for (name,) in rows.select(self._partition()).distinct().collect())
 
+    def within(self, rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
+        """Those of the given rows that fall in the named partitions."""
+        return rows.where(self._partition().isin(*partitions))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, stale partitions and leftovers of stopped writes included."""
         for stage in self._unfinished_stages():
@@ -111,38 +122,68 @@ class Table:
         are replaced, those of ``partitions`` that get no rows are emptied, and all others stay
         untouched. ``arrange`` overrides how the rows are divided into files.
 
-        Parquet folders have no transactions, so the new rows are first saved beside the table.
-        The table changes only once that copy is complete and ``verify`` has not raised on it, and
-        :meth:`recover` can finish the change from there.
+        The table changes only once ``verify`` has not raised on the rows and all of them are saved,
+        and :meth:`recover` can finish the change from there. New partitions are written once, by
+        Spark, into a hidden folder from which it moves them into place. An unpartitioned table has
+        no folders to move, so its rows are saved beside it first.
         """
         self._refuse_stream_log()
-        stage = self._stages() / uuid4().hex
-        rows.select(*self.layout.columns).write.parquet(f"{stage}/rows")
         if verify:
-            verify(self._scan(f"{stage}/rows"))
-        (stage / "partitions").write_text("\n".join(partitions))
+            verify(rows)
+        stage = self._stages() / uuid4().hex
+        if not self.layout.partition_by:
+            rows.select(*self.layout.columns).write.parquet(f"{stage}/rows")
+            rows = self._scan(f"{stage}/rows")
+        plan = {
+            "old_files": {name: file for name in partitions if (file := self._some_file(name))},
+            "earlier": self._saved_by_spark(),
+        }
+        (stage / "plan").write_text(json.dumps(plan))
         (stage / "_READY").write_text("")
-        self._publish(stage, arrange or self._arrange)
+        self._publish(stage, (arrange or self._arrange)(rows))
         (stage / "_READY").remove()
         stage.remove()
 
     def recover(self) -> None:
         """Finish a rewrite that was cut short. Jobs call this before reading what they change."""
         for stage in self._unfinished_stages():
-            self._publish(stage, self._arrange)
+            if (rows := self._unpublished_rows(stage)) is not None:
+                self._publish(stage, self._arrange(rows))
             (stage / "_CLOSED").write_text("")
 
     def _refuse_stream_log(self) -> None:
         if self.has_stream_log():
             raise ValueError(f"{self.path} is kept by a stream, whose log would hide this change.")
 
-    def _publish(self, stage: Location, arrange: Arrangement) -> None:
-        rows = self._scan(f"{stage}/rows")
-        self._save(arrange(rows), "overwrite", partitionOverwriteMode="dynamic")
-        named = set((stage / "partitions").read_text().splitlines())
-        emptied = named and named.difference(self.partitions_of(rows))
-        for partition in emptied:
-            self.overwrite_partition(partition, rows.limit(0))
+    def _publish(self, stage: Location, writer: DataFrameWriter) -> None:
+        self._save(writer, "overwrite", partitionOverwriteMode="dynamic", **_MARK_SUCCESS)
+        for name, old_file in json.loads((stage / "plan").read_text())["old_files"].items():
+            if Location(self.spark, old_file).exists():
+                self.overwrite_partition(name, self.read([]))
+
+    def _unpublished_rows(self, stage: Location) -> DataFrame | None:
+        """What a stopped rewrite had saved but not put in place; None if it never got that far."""
+        if not self.layout.partition_by:
+            return self._scan(f"{stage}/rows")
+        plan = json.loads((stage / "plan").read_text())
+        saved = set(self._saved_by_spark()).difference(plan["earlier"])
+        partitions = "/".join(f"{name}=*" for name in self.layout.partition_by)
+        left = {folder: Location(self.spark, folder).glob(partitions) for folder in saved}
+        if left:
+            # A recovery that was stopped in turn leaves a further folder, with a part of the first.
+            fullest = max(left, key=lambda folder: len(left[folder]))
+            return self._scan(*left[fullest], basePath=fullest)
+        untouched = all(Location(self.spark, file).exists() for file in plan["old_files"].values())
+        return None if untouched else self.read([])
+
+    def _saved_by_spark(self) -> list[str]:
+        """The folders in which Spark has completed new partitions but not yet moved them all."""
+        marks = Location(self.spark, self.path).glob(".spark-staging-*/_SUCCESS")
+        return [mark.removesuffix("/_SUCCESS") for mark in marks]
+
+    def _some_file(self, partition: str) -> str | None:
+        """One of a partition's files. As long as it is there, the partition was not replaced."""
+        return min(Location(self.spark, f"{self.path}/{partition}").glob("[^_.]*"), default=None)
 
     def _stages(self) -> Location:
         return Location(self.spark, f"{self.root}/_staging/{self.layout.name}")

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from spinlake.sources.filesystem import Location
-from spinlake.sources.scratch import materialize, new_folder, scratch_scope
+from spinlake.sources.scratch import materialize, new_folder, release, scratch_scope, supersede
 from spinlake.sources.tables import NULL_PARTITION, Layout, Table
+from spinlake.sources.task_files import s3_options
 from tests.builders import frame
-from tests.comparison import data_files, rows_of
+from tests.comparison import data_files, measured, rows_of
 
 NOTES = Layout("notes", {"text": "string", "year": "bigint", "id": "string"}, ("year", "id"))
 START = [("a", 2017, "1"), ("b", 2018, "1"), ("c", 2018, "2"), ("d", None, "1")]
@@ -29,12 +30,16 @@ def table(spark, tmp_path) -> Table:
     return table
 
 
-def stop_while_publishing(table: Table) -> None:
+def stop_while_publishing(table: Table, *emptied: str) -> None:
     """Begin to capitalise 2018, and stop after one of its old partitions is gone."""
+
+    def save_but_move_nothing(_table, writer, *_, **__) -> None:
+        writer.partitionBy(*NOTES.partition_by).parquet(f"{table.path}/.spark-staging-stopped")
+        raise InterruptedError
+
     capitals = table.read(["year=2018"]).withColumn("text", F.upper("text"))
-    with patch.object(Table, "_publish", side_effect=InterruptedError):
-        with pytest.raises(InterruptedError):
-            table.rewrite(capitals)
+    with patch.object(Table, "_save", save_but_move_nothing), pytest.raises(InterruptedError):
+        table.rewrite(capitals, emptied)
     table.overwrite_partition("year=2018/id=1", notes(table.spark, []))
 
 
@@ -85,6 +90,36 @@ def test_a_stopped_rewrite_is_finished_exactly_once(spark, table):
     assert rows_of(table.read(), "text") == Counter((text,) for text in "aBCde")
 
 
+def test_a_stopped_rewrite_still_empties_its_partitions(table):
+    stop_while_publishing(table, "year=2017/id=1", "year=2018/id=2")
+    table.recover()
+    assert rows_of(table.read(), "text") == Counter((text,) for text in "BCd")
+
+
+def test_a_rewrite_that_stops_before_its_rows_are_saved_changes_nothing(spark, table):
+    failing = table.read().withColumn("text", F.raise_error(F.lit("stop")).cast("string"))
+    with pytest.raises(Exception, match="stop"):
+        table.rewrite(failing, ["year=2017/id=1"])
+    table.recover()
+    assert rows_of(table.read()) == Counter(START)
+
+
+def test_a_stopped_rewrite_of_an_unpartitioned_table_is_finished(spark, tmp_path):
+    flat = Table(spark, str(tmp_path), replace(NOTES, partition_by=()))
+    flat.overwrite(notes(spark, START))
+    with patch.object(Table, "_publish", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            flat.rewrite(flat.read().withColumn("text", F.upper("text")))
+    flat.recover()
+    assert rows_of(flat.read(), "text") == Counter((text,) for text in "ABCD")
+
+
+def test_rewritten_partitions_are_written_once(spark, table):
+    with measured(spark) as work:
+        table.rewrite(table.read(["year=2018"]).withColumn("text", F.upper("text")))
+    assert (work["rows_read"], work["rows_written"]) == (2, 2)
+
+
 def test_overwriting_cancels_a_stopped_rewrite(spark, table):
     stop_while_publishing(table)
     table.overwrite(notes(spark, START))
@@ -114,3 +149,26 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_folder(cluster, "step")
+
+
+def test_only_scratch_tables_are_ever_released(spark, table):
+    first = materialize(table.read())
+    file = first.inputFiles()[0]
+    second = supersede(first, first)
+    release(table.read(), second.select("text"))
+    assert not Location(spark, file).exists()
+    assert rows_of(second) == rows_of(table.read()) == Counter(START)
+
+
+def test_tasks_reach_a_bucket_with_the_sessions_settings():
+    # The keys and the address are made up for the test.
+    settings = {
+        "fs.s3a.access.key": "general",
+        "fs.s3a.bucket.lake.access.key": "own",
+        "fs.s3a.secret.key": "secret",
+        "fs.s3a.endpoint": "https://store.invalid",
+    }
+    expected = {
+        "access_key": "own", "secret_key": "secret", "endpoint_override": "https://store.invalid"
+    }
+    assert s3_options("lake", settings.get) == expected
