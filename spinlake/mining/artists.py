@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 
 from spinlake.functions.events import SESSION
 from spinlake.functions.nulls import all_present, non_empty
-from spinlake.operators.graphs import both_directions, connected_components, propagate_labels
+from spinlake.operators.graphs import connected_components, propagate_labels
 from spinlake.operators.itemsets import frequent_itemsets
 from spinlake.operators.joins import lookup
+from spinlake.operators.neighbours import nearest_sets
 from spinlake.operators.overlap import overlapping_sets
 from spinlake.operators.spreading import reusable
-from spinlake.operators.windows import top_per_group
 from spinlake.sources.scratch import materialize
 
 
 def co_listening(plays: DataFrame, size: int = 10, min_sessions: int = 3) -> DataFrame:
     """For each artist, the others with the greatest Jaccard similarity of their sessions."""
-    pairs = both_directions(_heard_together(plays, min_sessions))
-    return top_per_group(pairs, ["source"], [F.desc("jaccard"), "target"], size).select(
+    members = _session_artists(plays).toDF("set", "element")
+    return nearest_sets(members, size, min_sessions).select(
         F.col("source").alias("artist"),
         "position",
         F.col("target").alias("other_artist"),
@@ -79,7 +79,7 @@ def _session_artists(plays: DataFrame) -> DataFrame:
     return materialize(heard.select("artist", session).distinct())
 
 
-def _heard_together(plays: DataFrame, min_sessions: int, min_jaccard: float = 0.0) -> DataFrame:
+def _heard_together(plays: DataFrame, min_sessions: int, min_jaccard: float) -> DataFrame:
     members = _session_artists(plays).toDF("set", "element")
     pairs = overlapping_sets(members, min_sessions, min_jaccard)
     return pairs.withColumnsRenamed({"set_a": "source", "set_b": "target"})

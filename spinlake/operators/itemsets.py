@@ -2,8 +2,11 @@
 
 MLlib's FP-growth gathers all frequent items in one process and needs each basket as one array.
 With an absolute support threshold the first grows with the data, and one runaway basket breaks
-the second. Here a set is grown from its rarest item, and a basket is cut down to that item's
-frequent partners before it becomes an array.
+the second. Here a set is grown from its rarest item, its *anchor*, by further items in their order.
+
+An ordinary basket proposes its own extensions, from a short array of the items that are still worth
+adding. A large basket is never an array and proposes nothing: it is only asked whether it holds the
+candidates, which are the sets whose parts are all known to be frequent.
 """
 
 from pyspark.sql import DataFrame
@@ -11,11 +14,13 @@ from pyspark.sql import functions as F
 
 from spinlake.operators.joins import lookup, skew_join
 from spinlake.operators.overlap import overlapping_sets
-from spinlake.sources.scratch import materialize
+from spinlake.sources.scratch import materialize, release, supersede
 
 # In a basket of up to this many items, an item's partners are found by trying the other items.
 LARGE_ABOVE = 48
 
+_EXTENSION = ["items", "item"]
+
 
 def frequent_itemsets(
     contents: DataFrame, min_support: int, large_above: int = LARGE_ABOVE
@@ -30,41 +35,50 @@ def frequent_itemsets(
         .select("set_a", "set_b", "shared")
         .toDF("anchor", "item", "support")
     )
-    found = pairs.select(F.array("anchor", "item").alias("items"), "support")
+    paired = pairs.select(F.explode(F.array("anchor", "item")).alias("item")).distinct()
+    relevant = materialize(lookup(contents, paired, ["item"], "semi"))
+    large = materialize(relevant.groupBy("basket").count().where(F.col("count") > large_above))
+    in_large = None if large.isEmpty() else materialize(lookup(relevant, large, ["basket"], "semi"))
 
-    growing = _grow(_anchored_baskets(contents, pairs.drop("support"), large_above))
-    while not (grown := materialize(_grow(growing))).isEmpty():
-        supports = grown.groupBy("items").agg(F.sum("baskets").alias("support"))
-        frequent = supports.where(F.col("support") >= min_support)
+    found = frequent = pairs.select(F.array("anchor").alias("items"), "item", "support")
+    growing = materialize(_grow(_anchored(lookup(relevant, large, ["basket"], "anti"), pairs)))
+    while True:
+        tallies = growing.select("items", F.explode("rest").alias("item"), "baskets")
+        if in_large is not None:
+            tallies = tallies.union(_held(_candidates(frequent, pairs), in_large))
+        supports = tallies.groupBy(*_EXTENSION).agg(F.sum("baskets").alias("support"))
+        frequent = materialize(supports.where(F.col("support") >= min_support))
+        if frequent.isEmpty():
+            break
         found = found.unionByName(frequent)
-        growing = lookup(grown.where(F.size("rest") > 0), frequent, ["items"], "semi")
-    return found.withColumn("items", F.sort_array("items"))
-
-
-def _anchored_baskets(contents: DataFrame, partners: DataFrame, large_above: int) -> DataFrame:
-    """For each item and basket, the ``rest``: the item's commoner frequent partners in it.
+        growing = supersede(growing, _grow(_pruned(growing, frequent)))
+    release(growing)
+    return found.select(
+        F.sort_array(F.array_append("items", F.col("item"))).alias("items"), "support"
+    )
 
-    In an ordinary basket the other items are checked against the partners, and in a large one the
-    partners against the basket. Either way alone would grow faster than the data.
-    """
-    paired = partners.select(F.explode(F.array("anchor", "item")).alias("item")).distinct()
-    relevant = materialize(lookup(contents, paired, ["item"], "semi"))
-    large = materialize(relevant.groupBy("basket").count().where(F.col("count") > large_above))
 
-    in_ordinary = lookup(relevant, large, ["basket"], "anti")
-    neighbours = in_ordinary.withColumnRenamed("item", "anchor").join(in_ordinary, "basket")
-    in_large = lookup(relevant, large, ["basket"], "semi")
-    wanted = skew_join(in_large.withColumnRenamed("item", "anchor"), partners, ["anchor"])
+def _anchored(contents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For each item of an ordinary basket, the ``rest``: its commoner frequent partners there."""
+    neighbours = contents.withColumnRenamed("item", "anchor").join(contents, "basket")
     return (
-        lookup(neighbours, partners, ["anchor", "item"], "semi")
-        .unionByName(lookup(wanted, in_large, ["item", "basket"], "semi"))
+        lookup(neighbours, pairs, ["anchor", "item"], "semi")
         .groupBy("anchor", "basket")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        .where(F.size("rest") > 1)
         .select(F.array("anchor").alias("items"), "rest", F.lit(1).alias("baskets"))
     )
 
 
+def _pruned(sets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Keep in each ``rest`` only the items with which the set is still frequent."""
+    tried = sets.select("items", "rest", "baskets", F.explode("rest").alias("item"))
+    return (
+        lookup(tried, frequent, _EXTENSION, "semi")
+        .groupBy("items", "baskets", F.col("rest").alias("tried"))
+        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+    )
+
+
 def _grow(sets: DataFrame) -> DataFrame:
     """Extend each set by each item of its ``rest``, and merge the baskets that then look alike."""
     items = F.array_append("items", F.col("item"))
@@ -72,6 +86,31 @@ def _grow(sets: DataFrame) -> DataFrame:
     return (
         sets.select("*", F.posexplode("rest").alias("index", "item"))
         .select(items.alias("items"), rest.alias("rest"), "baskets")
+        .where(F.size("rest") > 0)
         .groupBy("items", "rest")
         .agg(F.sum("baskets").alias("baskets"))
     )
+
+
+def _candidates(frequent: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Unite two frequent extensions of one set, if their two items are a frequent pair.
+
+    They are found by following pairs from their rarer item, not by pairing up all extensions.
+    """
+    reached = skew_join(frequent.select("items", F.col("item").alias("anchor")), pairs, ["anchor"])
+    united = lookup(reached, frequent, _EXTENSION, "semi")
+    items = F.array_append("items", F.least("anchor", "item")).alias("items")
+    return materialize(united.select(items, F.greatest("anchor", "item").alias("item")))
+
+
+def _held(candidates: DataFrame, contents: DataFrame) -> DataFrame:
+    """A row per candidate and basket that holds it, found among the baskets of its anchor."""
+    anchored = candidates.withColumn("anchor", F.col("items")[0])
+    visits = skew_join(anchored, contents.withColumnRenamed("item", "anchor"), ["anchor"])
+    others = F.array_append(F.slice("items", 2, F.size("items")), F.col("item"))
+    wanted = visits.withColumn("other", F.explode(others))
+    present = lookup(
+        wanted, contents.withColumnRenamed("item", "other"), ["other", "basket"], "semi"
+    )
+    whole = present.groupBy(*_EXTENSION, "basket").count().where(F.col("count") == F.size("items"))
+    return whole.select(*_EXTENSION, F.lit(1).alias("baskets"))

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from spinlake.operators.itemsets import frequent_itemsets
+from spinlake.operators.neighbours import nearest_sets
 from spinlake.operators.overlap import overlapping_sets
 from spinlake.sources.scratch import materialize
 from tests.builders import frame
-from tests.comparison import rows_of
+from tests.comparison import measured, rows_of
 
 
 def skewed_sets(count: int, largest: int) -> dict[int, set[int]]:
@@ -67,3 +68,35 @@ def test_frequent_itemsets_of_every_size_are_found(spark, large_above):
     assert sorted((tuple(items), support) for items, support in found) == sorted(
         (items, support) for items, support in supports.items() if support >= 4
     )
+
+
+@pytest.mark.parametrize("min_shared, common_above", [(1, 12), (3, 25), (2, 1), (2, 1000)])
+def test_nearest_sets_equal_the_best_of_all_pairs(spark, min_shared, common_above):
+    sets, expected = skewed_sets(160, largest=14), Counter()
+    for name, own in sets.items():
+        scores = [(-len(own & s) / len(own | s), other, len(own & s)) for other, s in sets.items()]
+        best = sorted(score for score in scores if score[1] != name and score[2] >= min_shared)[:3]
+        expected.update((name, other, n, -loss, at) for at, (loss, other, n) in enumerate(best, 1))
+    members = frame(spark, memberships(sets), set="bigint", element="bigint")
+    assert rows_of(nearest_sets(members, 3, min_shared, common_above)) == expected
+
+
+@pytest.mark.parametrize("artists", [2000, 4000])
+def test_three_runaway_sessions_cost_rows_in_proportion_to_their_artists(spark, artists):
+    members = spark.range(artists).select("id", F.explode(F.lit([1, 2, 3]))).toDF("set", "element")
+    with measured(spark) as work:
+        assert nearest_sets(materialize(members), 10, min_shared=3).count() == 10 * artists
+    assert work["rows_written"] < 10 * artists and work["rows_shuffled"] < 60 * artists
+
+
+def test_one_runaway_basket_forms_no_triples(spark):
+    """Item 0 is a frequent partner of 400 commoner items, which meet each other only once."""
+    partners = range(1, 401)
+    rows = [(0, 0), *((0, p) for p in partners), *((p, item) for p in partners for item in (0, p))]
+    alone = spark.range(1000, 1000 + 400 * 400).select("id", 1 + F.col("id") % 400)
+    contents = materialize(frame(spark, rows, basket="bigint", item="bigint").union(alone))
+    with measured(spark) as pairs_alone:
+        overlapping_sets(contents.toDF("element", "set"), min_shared=2).count()
+    with measured(spark) as work:
+        assert frequent_itemsets(contents, min_support=2).count() == 400
+    assert work["rows_written"] < pairs_alone["rows_written"] + contents.count() + 2000
