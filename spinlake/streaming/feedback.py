@@ -1,34 +1,34 @@
 """Attaching each like or dislike to the song that was playing, whichever event arrives first.
 
 A stream-to-stream join would pair every reaction with every recent play of its session, and hold
-back unmatched reactions for days. Instead plays and reactions are stored as they come, and each
-batch works out again the reactions that it could have changed.
+back unmatched reactions for days. Instead the plays and reactions of the last few days are kept in
+a journal, and each batch works out again the reactions that it could have changed.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import logging
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spinlake.functions.calendar import HOUR_MS, MINUTE_MS, period_number, utc_week
+from spinlake.functions.calendar import HOUR_MS, MINUTE_MS, period_number
 from spinlake.functions.events import SESSION, is_play
 from spinlake.functions.nulls import all_present
 from spinlake.functions.ordering import first_row
 from spinlake.operators.joins import lookup
 from spinlake.sources.schemas import EVENT_COLUMNS
+from spinlake.sources.scratch import materialize
 from spinlake.sources.tables import Layout, Table
-from spinlake.streaming.sinks import batch_sink, merge_into
-from spinlake.streaming.source import is_on_time
+from spinlake.streaming.journal import Journal, SettlingTable
+from spinlake.streaming.sinks import batch_sink
+from spinlake.streaming.source import delivery_horizon, is_on_time
 
 REACTION_PAGES = ("Like", "Dislike")
 
 _SEEN_COLUMNS = {name: EVENT_COLUMNS[name] for name in (*SESSION, "ts", "page", "song", "artist")}
 
-# Each batch lies in a folder named after its latest event, so old batches are skipped unread.
-SEEN_EVENTS = Layout(
-    "plays_and_reactions",
-    {**_SEEN_COLUMNS, "latest_ts": "bigint", "batch_id": "bigint"},
-    partition_by=("latest_ts", "batch_id"),
-)
+SEEN_EVENTS = Layout("plays_and_reactions", _SEEN_COLUMNS)
 
 PLAY_FEEDBACK = Layout(
     "play_feedback",
@@ -40,39 +40,60 @@ PLAY_FEEDBACK = Layout(
         "played_at": "timestamp",
         "song": "string",
         "artist": "string",
-        "week": "date",
+        "batch_id": "bigint",
     },
-    partition_by=("week",),
+    partition_by=("batch_id",),
 )
 
+_log = logging.getLogger(__name__)
+
 
 def play_feedback(events: DataFrame, root: str, reach_minutes: int = 10) -> list[DataStreamWriter]:
     """Keep each on-time reaction with its session's latest play of the preceding minutes, if any.
 
-    Repeated events change nothing here, so neither does a repeated batch.
+    Read them with :func:`read_play_feedback`. Events that no later delivery day can concern are
+    forgotten, so the state holds about three days however long the job runs.
     """
-    seen = Table(events.sparkSession, root, SEEN_EVENTS)
-    feedback = Table(events.sparkSession, root, PLAY_FEEDBACK)
+    seen = Journal(Table(events.sparkSession, root, SEEN_EVENTS))
+    feedback = _feedback(events.sparkSession, root)
     reach_ms = reach_minutes * MINUTE_MS
     is_relevant = F.col("page").isin(*REACTION_PAGES) | (is_play() & all_present("song", "artist"))
     relevant = events.where(is_on_time() & all_present(*SESSION) & is_relevant)
 
     def attribute(batch: DataFrame, batch_id: int) -> None:
-        earliest, latest = batch.agg(F.min("ts"), F.max("ts")).first()
-        if earliest is None:
+        batch, before = materialize(batch), seen.position()
+        earliest, latest, horizon = batch.agg(F.min("ts"), F.max("ts"), delivery_horizon()).first()
+        if earliest is None or batch_id <= before.batch_id:
             return
-        seen.overwrite_partition(f"latest_ts={latest}/batch_id={batch_id}", batch)
-        recent = seen.read().where(F.col("latest_ts") >= earliest - reach_ms)
-        nearby = recent.where(F.col("ts").between(earliest - reach_ms, latest + reach_ms))
-        affected = (
-            nearby.groupBy(*SESSION)
-            .agg(F.max("batch_id").alias("batch_id"), F.bool_or(~is_play()).alias("has_reaction"))
-            .where(F.col("has_reaction") & (F.col("batch_id") == batch_id))
-        )
-        reactions = _reactions(lookup(nearby, affected, SESSION, "semi"), reach_ms)
-        merge_into(feedback, reactions, _best_attributions)
+        if earliest < before.horizon:
+            _log.warning(
+                "Batch %d is from a day already passed, and may miss older plays.", batch_id
+            )
+        arrived, known = batch.drop("file_date"), seen.read(before)
+        nearby = known.where(F.col("ts").between(earliest - reach_ms, latest + reach_ms))
+        related = lookup(nearby, arrived.select(*SESSION).distinct(), SESSION, "semi")
+        affected = related.unionByName(arrived)
+        reacting = affected.where(~is_play()).select(*SESSION).distinct()
+        reactions = _reactions(lookup(affected, reacting, SESSION, "semi"), reach_ms)
+        feedback.add(reactions, batch_id, earliest, horizon)
+
+        after = replace(before, batch_id=batch_id)
+        if horizon > before.horizon:
+            arrived = known.unionByName(arrived).where(F.col("ts") >= horizon - reach_ms)
+            after = replace(after, slots=(), horizon=horizon)
+        seen.write(arrived, after)
+
+    return [batch_sink(relevant.select(*_SEEN_COLUMNS, "file_date"), feedback.table, attribute)]
+
+
+def read_play_feedback(spark: SparkSession, root: str) -> DataFrame:
+    """All reactions with their plays, including those that a late play may still change."""
+    return _feedback(spark, root).read()
+
 
-    return [batch_sink(relevant.select(*_SEEN_COLUMNS), feedback, attribute)]
+def _feedback(spark: SparkSession, root: str) -> SettlingTable:
+    table = Table(spark, root, PLAY_FEEDBACK)
+    return SettlingTable(table, _best_attributions, F.unix_millis("reacted_at"))
 
 
 def _latest_play() -> Column:
@@ -98,12 +119,11 @@ def _reactions(events: DataFrame, reach_ms: int) -> DataFrame:
             F.timestamp_millis("ts").alias("reacted_at"),
             F.col("page").alias("reaction"),
             *(play[name].alias(name) for name in ("played_at", "song", "artist")),
-            utc_week().alias("week"),
         )
     )
 
 
 def _best_attributions(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("week", *SESSION, "reacted_at", "reaction").agg(
+    return rows.groupBy(*SESSION, "reacted_at", "reaction").agg(
         *(_latest_play()[name].alias(name) for name in ("played_at", "song", "artist"))
     )

@@ -55,20 +55,21 @@ def stream_trending_songs(spark: SparkSession, data_dir: str, batches: int = 3)
 def stream_users_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Each user's current profile and play count, whatever order the plays arrive in."""
     log = _log(spark, data_dir, *USERS.columns)
-    return _replayed(log, totals.live_users, totals.LIVE_USERS, batches).drop("batch_id", "bucket")
+    return totals.read_live_users(spark, _replayed_root(log, totals.live_users, batches))
 
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Each user's spells of listening without a half-hour pause, including those still open."""
     log = _log(spark, data_dir, "user_id", "length")
-    stored = _replayed(log, spells.listening_spells, spells.LISTENING_SPELLS, batches)
-    return stored.drop("batch_id", "week")
+    return spells.read_listening_spells(
+        spark, _replayed_root(log, spells.listening_spells, batches)
+    )
 
 
 def stream_play_feedback(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Each like and dislike with the song that was playing."""
     log = _log(spark, data_dir, *SESSION, "song", "artist")
-    return _replayed(log, feedback.play_feedback, feedback.PLAY_FEEDBACK, batches).drop("week")
+    return feedback.read_play_feedback(spark, _replayed_root(log, feedback.play_feedback, batches))
 
 
 def _log(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
@@ -77,6 +78,10 @@ def _log(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
 
 
 def _replayed(log: DataFrame, job: StreamingJob, result: Layout, batches: int) -> DataFrame:
+    return Table(log.sparkSession, _replayed_root(log, job, batches), result).read()
+
+
+def _replayed_root(log: DataFrame, job: StreamingJob, batches: int) -> str:
     root = new_folder(log.sparkSession, "live")
     replay(log, job, root, batches)
-    return Table(log.sparkSession, root, result).read()
+    return root

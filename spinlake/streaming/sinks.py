@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spinlake.sources.filesystem import Location
@@ -13,12 +12,16 @@ from spinlake.sources.tables import Table
 
 
 def appending_sink(rows: DataFrame, table: Table) -> DataStreamWriter:
-    """Append through Spark's file sink, whose commit log shows each batch to readers once."""
+    """Append through Spark's file sink, whose commit log shows each batch to readers once.
+
+    Each batch is gathered by partition first, so it adds one file to each, or a few to a large one.
+    """
     if Location(table.spark, table.path).children() and not table.has_stream_log():
         raise ValueError(f"{table.path} has files that a stream's log would hide from readers.")
-    writer = _checkpointed(rows.select(*table.layout.columns), table)
-    if table.layout.partition_by:
-        writer = writer.partitionBy(*table.layout.partition_by)
+    rows, keys = rows.select(*table.layout.columns), table.layout.partition_by
+    writer = _checkpointed(rows.hint("rebalance", *keys) if keys else rows, table)
+    if keys:
+        writer = writer.partitionBy(*keys)
     return writer.format("parquet").option("path", table.path)
 
 
@@ -57,11 +60,6 @@ def merge_into(table: Table, updates: DataFrame, combine: Callable[[DataFrame],
             table.rewrite(combine(table.read(partitions).unionByName(updates)))
 
 
-def has_batch(stored: DataFrame, batch_id: int) -> bool:
-    """Whether rows that record their last ``batch_id`` already include the given batch."""
-    return not stored.where(F.col("batch_id") >= batch_id).isEmpty()
-
-
 def _checkpointed(rows: DataFrame, table: Table) -> DataStreamWriter:
     checkpoint = f"{table.root}/_checkpoints/{table.layout.name}"
     return rows.writeStream.option("checkpointLocation", checkpoint)

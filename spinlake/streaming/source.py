@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spinlake.functions.calendar import utc_date
+from spinlake.functions.calendar import DAY_MS, utc_date
 from spinlake.sources.feeds import LOG_FEED, parse_lines, read_lines
 from spinlake.sources.filesystem import Location
 from spinlake.sources.schemas import EVENT_NAMES
@@ -45,6 +45,11 @@ def is_on_time() -> Column:
     return F.col("ts").isNotNull() & delay.between(0, MAX_DELAY_DAYS)
 
 
+def delivery_horizon() -> Column:
+    """Aggregate: the clock reading before which no later delivery can bring an on-time event."""
+    return (F.unix_date(F.max("file_date")) - MAX_DELAY_DAYS).cast("long") * DAY_MS
+
+
 def on_time_events(events: DataFrame) -> DataFrame:
     """The on-time events with a watermarked ``event_time``. Wild clocks never move the mark."""
     timed = events.where(is_on_time()).withColumn("event_time", F.timestamp_millis("ts"))

@@ -1,21 +1,25 @@
 """Listening spells: a user's plays with no more than half an hour between one and the next.
 
 Spark's session windows show a spell only after the watermark has closed it, three days later, and
-keep each user's plays in one task. Here open spells are in the table from their first play on, and
+keep each user's plays in one task. Here open spells can be read from their first play on, and
 a late play can still lengthen a spell or join two.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spinlake.functions.calendar import MINUTE_MS, period_number, utc_week
+from spinlake.functions.calendar import MINUTE_MS, period_number
 from spinlake.functions.events import is_listener, is_play, listening_seconds
 from spinlake.sources.tables import Layout, Table
-from spinlake.streaming.sinks import batch_sink, cached, has_batch
-from spinlake.streaming.source import is_on_time
+from spinlake.streaming.journal import SettlingTable
+from spinlake.streaming.sinks import batch_sink, cached
+from spinlake.streaming.source import delivery_horizon, is_on_time
+
+IDLE_MINUTES = 30
 
-# ``week`` is that of the last play, so a batch only reaches the most recent partitions.
 LISTENING_SPELLS = Layout(
     "listening_spells",
     {
@@ -25,31 +29,43 @@ LISTENING_SPELLS = Layout(
         "plays": "bigint",
         "seconds": "double",
         "batch_id": "bigint",
-        "week": "date",
     },
-    partition_by=("week",),
+    partition_by=("batch_id",),
 )
 
 
 def listening_spells(
-    events: DataFrame, root: str, idle_minutes: int = 30
+    events: DataFrame, root: str, idle_minutes: int = IDLE_MINUTES
 ) -> list[DataStreamWriter]:
-    """Keep the spells of all on-time plays in a table."""
-    table = Table(events.sparkSession, root, LISTENING_SPELLS)
-    idle_ms = idle_minutes * MINUTE_MS
-    plays = events.where(is_on_time() & is_play() & is_listener()).select("user_id", "ts", "length")
+    """Keep the spells of all on-time plays. Read them with :func:`read_listening_spells`.
+
+    A batch stores only its own plays' pieces. A spell is appended to the table once, on the first
+    delivery day from which no play can reach it.
+    """
+    spells = _spells(events.sparkSession, root, idle_minutes)
+    plays = events.where(is_on_time() & is_play() & is_listener())
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        with cached(_pieces(batch, idle_ms).withColumn("batch_id", F.lit(batch_id))) as pieces:
-            earliest = F.unix_millis(F.min("first_play")) - idle_ms
-            (first_week,) = pieces.select(utc_week(earliest)).first()
-            in_reach = table.read().where(F.col("week") >= F.lit(first_week))
-            if first_week is None or has_batch(in_reach, batch_id):
-                return
-            spells = _joined_up(in_reach.drop("week").unionByName(pieces), idle_ms)
-            table.rewrite(spells, table.partitions_of(in_reach))
+        with cached(batch):
+            earliest, horizon = batch.agg(F.min("ts"), delivery_horizon()).first()
+            if earliest is not None:
+                spells.add(_pieces(batch, idle_minutes * MINUTE_MS), batch_id, earliest, horizon)
 
-    return [batch_sink(plays, table, extend)]
+    return [batch_sink(plays.select("user_id", "ts", "length", "file_date"), spells.table, extend)]
+
+
+def read_listening_spells(
+    spark: SparkSession, root: str, idle_minutes: int = IDLE_MINUTES
+) -> DataFrame:
+    """All spells, closed and open, of a job that runs with the same idle time."""
+    return _spells(spark, root, idle_minutes).read()
+
+
+def _spells(spark: SparkSession, root: str, idle_minutes: int) -> SettlingTable:
+    idle_ms = idle_minutes * MINUTE_MS
+    last_chance = F.unix_millis("last_play") + idle_ms
+    table = Table(spark, root, LISTENING_SPELLS)
+    return SettlingTable(table, partial(_joined_up, idle_ms=idle_ms), last_chance)
 
 
 def _pieces(plays: DataFrame, idle_ms: int) -> DataFrame:
@@ -82,7 +98,6 @@ def _joined_up(pieces: DataFrame, idle_ms: int) -> DataFrame:
             F.max("last_play").alias("last_play"),
             F.sum("plays").alias("plays"),
             F.sum("seconds").alias("seconds"),
-            F.max("batch_id").alias("batch_id"),
         )
-        .withColumn("week", utc_week(F.unix_millis("last_play")))
+        .drop("spell")
     )

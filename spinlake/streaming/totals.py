@@ -3,7 +3,7 @@
 Open windows are stored too and revised as events arrive, so the tables never wait for a watermark.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,7 +14,8 @@ from spinlake.model.dimensions import PROFILE, latest_profile
 from spinlake.model.layouts import USERS
 from spinlake.operators.windows import top_per_group
 from spinlake.sources.tables import Layout, Table
-from spinlake.streaming.sinks import batch_sink, has_batch, merge_into
+from spinlake.streaming.journal import Journal, Position
+from spinlake.streaming.sinks import batch_sink, merge_into
 from spinlake.streaming.source import on_time_events
 
 HOURLY_PLAYS = Layout(
@@ -43,16 +44,7 @@ TRENDING_SONGS = Layout(
 )
 
 LIVE_USERS = Layout(
-    "live_users",
-    {
-        **USERS.columns,
-        "first_ts": "bigint",
-        "last_ts": "bigint",
-        "plays": "bigint",
-        "batch_id": "bigint",
-        "bucket": "bigint",
-    },
-    partition_by=("bucket",),
+    "live_users", {**USERS.columns, "first_ts": "bigint", "last_ts": "bigint", "plays": "bigint"}
 )
 
 
@@ -100,37 +92,42 @@ def trending_songs(events: DataFrame, root: str, size: int = 5) -> list[DataStre
     return [batch_sink(counts, table, lambda batch, _: merge_into(table, best(batch), charts))]
 
 
-def live_users(events: DataFrame, root: str, buckets: int = 16) -> list[DataStreamWriter]:
+def live_users(events: DataFrame, root: str, fold_every: int = 200) -> list[DataStreamWriter]:
     """Each user's latest profile and running play count, whatever order plays arrive in.
 
-    The table itself is the state. A batch rewrites only the hash buckets of its users; the number
-    of ``buckets`` must stay the same for the life of the table.
+    A batch stores only its own users' upserts, and after ``fold_every`` batches they are folded
+    into one row per user. Read the table with :func:`read_live_users`.
     """
-    table = Table(events.sparkSession, root, LIVE_USERS)
+    journal = Journal(Table(events.sparkSession, root, LIVE_USERS))
     plays = events.where(is_play() & F.col("user_id").isNotNull()).select(*USERS.columns, "ts")
 
-    def combined(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("bucket", "user_id").agg(
-            *(latest_profile()[name].alias(name) for name in PROFILE),
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("plays").alias("plays"),
-            F.max("batch_id").alias("batch_id"),
-        )
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(table.read(), batch_id):
+        before = journal.position()
+        if batch_id <= before.batch_id:
             return
-        bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).alias("bucket")
-        profiles = batch.groupBy(bucket, *USERS.columns).agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("plays"),
-            F.lit(batch_id).alias("batch_id"),
+        upserts = batch.groupBy(*USERS.columns).agg(
+            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("plays")
         )
-        merge_into(table, profiles, combined)
+        if len(before.slots) < fold_every:
+            journal.write(upserts, Position(batch_id, before.slots))
+        else:
+            journal.write(_by_user(journal.read(before).unionByName(upserts)), Position(batch_id))
 
-    return [batch_sink(plays, table, upsert)]
+    return [batch_sink(plays, journal.table, upsert)]
+
+
+def read_live_users(spark: SparkSession, root: str) -> DataFrame:
+    """The table that :func:`live_users` keeps, with one row per user."""
+    return _by_user(Journal(Table(spark, root, LIVE_USERS)).read())
+
+
+def _by_user(upserts: DataFrame) -> DataFrame:
+    return upserts.groupBy("user_id").agg(
+        *(latest_profile()[name].alias(name) for name in PROFILE),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("plays").alias("plays"),
+    )
 
 
 def _window_month() -> Column:

@@ -1,6 +1,7 @@
 """Streaming jobs across batch boundaries and stops at the worst moment."""
 
 from collections import Counter
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -11,8 +12,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from spinlake.model.layouts import SONGPLAYS
+from spinlake.sources.filesystem import Location
 from spinlake.sources.scratch import materialize
-from spinlake.sources.tables import Table
+from spinlake.sources.tables import Layout, Table
 from spinlake.streaming import feedback, ingest, spells, totals
 from spinlake.streaming.source import run_until_caught_up
 from tests.builders import (
@@ -27,7 +29,7 @@ from tests.builders import (
     records_frame,
     write_files,
 )
-from tests.comparison import rows_of
+from tests.comparison import data_files, measured, rows_of
 
 # A week and a month both begin here.
 MONDAY = at("2018-10-01")
@@ -58,14 +60,19 @@ def deliver(spark, tmp_path):
             run_until_caught_up(job(stream, str(root)))
             forget_last_commits(root)
             run_until_caught_up(job(stream, str(root)))
-        return lambda layout, *columns: rows_of(Table(spark, str(root), layout).read(), *columns)
+        return stored
+
+    def stored(table: Layout | Callable, *columns: str) -> Counter:
+        rows = table(spark, str(root)) if callable(table) else Table(spark, str(root), table).read()
+        return rows_of(rows, *columns)
 
     return run
 
 
 def test_each_log_file_is_ingested_once(spark, tmp_path):
-    # The cut-off line is made up.
+    # The cut-off lines are made up.
     lines = [as_logged(event(ts=5)), as_logged(event(ts=5)), {"ts": "n/a"}, "", '{"ts": 9']
+    lines.append('{"ts": 9},{"ts": 10}]')
     root = tmp_path / "live"
     for name in ("a", "b c"):
         files = {f"log-data/2018/06/{name}.json": lines, f"log-data/2018/{name}.json": lines}
@@ -73,7 +80,7 @@ def test_each_log_file_is_ingested_once(spark, tmp_path):
         run_until_caught_up(ingest.ingest_log_files(spark, feeds, str(root)))
         forget_last_commits(root)
     assert rows_of(ingest.ingested_files(spark, str(root), F.col("file_path"))) == Counter(
-        (f"log-data/2018/06/{name}.json", 3, 2, 1, 5) for name in ("a", "b c")
+        (f"log-data/2018/06/{name}.json", 3, 2, 2, 5) for name in ("a", "b c")
     )
 
 
@@ -131,22 +138,23 @@ def test_a_song_outside_the_chart_can_overtake_with_its_earlier_plays(deliver):
 
 def test_a_user_keeps_the_newest_profile_and_counts_every_play_once(deliver):
     stored = deliver(totals.live_users, [event(ts=9, level="paid")], [event(ts=3), event(ts=None)])
-    users = stored(totals.LIVE_USERS, "level", "first_ts", "last_ts", "plays")
+    users = stored(totals.read_live_users, "level", "first_ts", "last_ts", "plays")
     assert users == {("paid", 3, 9, 3): 1}
 
 
-def test_a_stop_while_the_table_is_half_replaced_loses_no_count(deliver):
-    def stop_once_the_old_rows_are_gone(table: Table, *_) -> None:
-        for partition in table.partitions_of(table.read()):
-            table.overwrite_partition(partition, table.read([]))
+@pytest.mark.parametrize("fold_every", [1, 200])
+def test_a_stop_while_the_table_is_half_replaced_loses_no_count(deliver, fold_every):
+    def stop_halfway_through_the_position(file: Location, text: str) -> None:
+        file.write_bytes(text[:9].encode())
         raise InterruptedError
 
-    deliver(totals.live_users, [event(), event()])
-    with patch.object(Table, "_publish", stop_once_the_old_rows_are_gone):
+    job = partial(totals.live_users, fold_every=fold_every)
+    deliver(job, [event(), event()])
+    with patch.object(Location, "write_text", stop_halfway_through_the_position):
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
-            deliver(totals.live_users, [event()])
-    stored = deliver(totals.live_users, [event(user_id="2")])
-    assert stored(totals.LIVE_USERS, "user_id", "plays") == Counter([("1", 3), ("2", 1)])
+            deliver(job, [event()])
+    stored = deliver(job, [event(user_id="2")])
+    assert stored(totals.read_live_users, "user_id", "plays") == Counter([("1", 3), ("2", 1)])
 
 
 def test_a_late_play_joins_two_spells_across_a_week(deliver):
@@ -155,7 +163,7 @@ def test_a_late_play_joins_two_spells_across_a_week(deliver):
     stored = deliver(spells.listening_spells, first, [event(ts=MONDAY, file_date=WEDNESDAY)])
     columns = ["unix_millis(first_play)", "unix_millis(last_play)", "plays"]
     expected = [(before, after, 3), (apart, apart, 1)]
-    assert stored(spells.LISTENING_SPELLS, *columns) == Counter(expected)
+    assert stored(spells.read_listening_spells, *columns) == Counter(expected)
 
 
 def test_a_reaction_finds_its_play_whichever_comes_first(deliver):
@@ -171,4 +179,40 @@ def test_a_reaction_finds_its_play_whichever_comes_first(deliver):
         [play(1, 0, "later"), like(1), like(2), play(3, 10 * MINUTE + 1, "out of reach")],
     )
     expected = [(1, "later"), (2, "just in reach"), (3, None)]
-    assert stored(feedback.PLAY_FEEDBACK, "session_id", "song") == Counter(expected)
+    assert stored(feedback.read_play_feedback, "session_id", "song") == Counter(expected)
+
+
+@pytest.mark.parametrize(
+    "job", [totals.live_users, spells.listening_spells, feedback.play_feedback]
+)
+def test_a_small_batch_on_a_large_table_writes_few_rows(spark, deliver, job):
+    crowd = [event(user_id=str(n), page=page) for n in range(2000) for page in ("NextSong", "Like")]
+    deliver(job, crowd)
+    with measured(spark) as work:
+        deliver(job, crowd[:10])
+    assert 10 < work["rows_written"] <= 60
+
+
+def test_a_spell_is_settled_once_but_a_delivery_out_of_order_still_counts(deliver):
+    later = [event(ts=MONDAY + 5 * DAY)]
+    stored = deliver(spells.listening_spells, [event(ts=MONDAY)], later, [event(ts=MONDAY + 1)])
+    assert stored(spells.LISTENING_SPELLS, "plays", "batch_id") == {(1, 1): 1}
+    assert stored(spells.read_listening_spells, "plays") == {(2,): 1, (1,): 1}
+
+
+def test_feedback_forgets_the_plays_that_nothing_can_reach(spark, deliver, tmp_path):
+    def day(number: int) -> list[dict]:
+        return [event(ts=MONDAY + number * DAY + HOUR, page=page) for page in ("NextSong", "Like")]
+
+    stored = deliver(feedback.play_feedback, *map(day, range(0, 10, 2)))
+    assert stored(feedback.read_play_feedback, "song") == {("Tune",): 5}
+    # Two days' events, in the valid slot and in the one before it.
+    assert spark.read.parquet(f"{tmp_path}/live/{feedback.SEEN_EVENTS.name}").count() == 8
+
+
+def test_a_batch_adds_one_file_to_each_month(spark, tmp_path):
+    plays = events_frame(spark, *(event(ts=MONDAY + n * HOUR) for n in range(-100, 100)))
+    plays.repartition(8).write.parquet(f"{tmp_path}/inbox")
+    stream = spark.readStream.schema(plays.schema).parquet(f"{tmp_path}/inbox")
+    run_until_caught_up(ingest.match_plays(stream, str(tmp_path), records_frame(spark, record())))
+    assert len(data_files(tmp_path / SONGPLAYS.name)) == 2
