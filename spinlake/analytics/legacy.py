@@ -18,21 +18,29 @@ def time_with_hour_of_date(plays: DataFrame) -> DataFrame:
 
 
 def paired_rows_per_user(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Each user's enriched plays times the rows of the artists table, as ``play_rows``."""
-    artist_rows = dimensions.artists(catalogue).select(F.count("*")).scalar()
-    play_rows = F.col("song_plays") * F.greatest(artist_rows, F.lit(1))
-    return enriched_rows_per_user(plays, catalogue).select("user_id", play_rows.alias("play_rows"))
+    """:func:`pairs_per_user`, straight from the feeds."""
+    return pairs_per_user(enriched_rows_per_user(plays, catalogue), dimensions.artists(catalogue))
 
 
 def paired_rows_per_artist(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """All enriched plays times the rows of each artist name, as ``n``.
+    """:func:`pairs_per_artist`, straight from the feeds."""
+    return pairs_per_artist(enriched_rows_per_user(plays, catalogue), dimensions.artists(catalogue))
+
+
+def pairs_per_user(counts: DataFrame, artists: DataFrame) -> DataFrame:
+    """Each user's ``song_plays`` times the rows of the artists table, as ``play_rows``."""
+    play_rows = F.col("song_plays") * F.greatest(artists.select(F.count("*")).scalar(), F.lit(1))
+    return counts.select("user_id", play_rows.alias("play_rows"))
+
+
+def pairs_per_artist(counts: DataFrame, artists: DataFrame) -> DataFrame:
+    """The sum of ``song_plays`` times the rows of each artist name, as ``n``.
 
     If the artists table is empty, every play stays once, under a null name.
     """
-    artists = dimensions.artists(catalogue).select("artist_name")
     if artists.isEmpty():
         artists = artists.agg(F.min("artist_name").alias("artist_name"))
-    play_rows = enriched_rows_per_user(plays, catalogue).select(F.sum("song_plays")).scalar()
+    play_rows = counts.select(F.sum("song_plays")).scalar()
     names = artists.groupBy("artist_name").count()
     return names.select("artist_name", (F.col("count") * play_rows).alias("n")).dropna(subset="n")
 

@@ -7,16 +7,18 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spinlake.functions.events import is_play
 from spinlake.maintenance import compaction, loads, repairs
 from spinlake.model.dimensions import preview
-from spinlake.model.layouts import MAINTAINED_SONGPLAYS, MAINTAINED_TIME, STAR, USERS
+from spinlake.model.layouts import MAINTAINED_TIME, RESTATABLE_SONGPLAYS, STAR, USERS
 from spinlake.plans.lake import build_lake, inventory
-from spinlake.plans.refresh import load_plays, load_records
-from spinlake.plans.usage_report import run_usage_report
+from spinlake.plans.refresh import load_plays, load_records, refresh_lake
+from spinlake.plans.usage_report import run_legacy_report, run_usage_report
 from spinlake.plans.views import register_lake_views
+from spinlake.quality.differences import compare_lakes
 from spinlake.quality.integrity import check_foreign_keys
 from spinlake.registry import named_queries
 from spinlake.session import get_session
@@ -25,7 +27,8 @@ from spinlake.sources.feeds import read_event_log, read_song_feed
 from spinlake.sources.scratch import materialize
 from spinlake.sources.tables import Table
 from spinlake.streaming import feedback, ingest, spells, totals
-from spinlake.streaming.source import read_landing_events, run_until_caught_up
+from spinlake.streaming.audit import audit_landing, set_aside_table
+from spinlake.streaming.source import is_on_time, read_landing_events, run_until_caught_up
 
 SHOWN_ROWS = 20
 
@@ -37,6 +40,12 @@ _STREAMS = {
     "listening_spells": spells.listening_spells,
     "play_feedback": feedback.play_feedback,
 }
+_TAKE_LATE_EVENTS = ("events", "songplays", "live_users")
+_LIVE_TABLES = {
+    "live_users": totals.read_live_users,
+    "listening_spells": spells.read_listening_spells,
+    "play_feedback": feedback.read_play_feedback,
+}
 
 
 def build(
@@ -53,28 +62,35 @@ def load(spark: SparkSession, delivery: str, feeds: str, lake: str, load_id: str
     return _table_rows(spark, lake)
 
 
+def refresh(spark: SparkSession, delivery: str, feeds: str, lake: str, load_id: str) -> DataFrame:
+    """Load a delivery of both feeds, leaving all five tables as a rebuild would make them."""
+    records, catalogue = _songs(spark, delivery), _songs(spark, feeds)
+    refresh_lake(lake, _plays(spark, delivery), records, catalogue, load_id)
+    return _table_rows(spark, lake)
+
+
 def backfill(spark: SparkSession, feeds: str, lake: str, month: date) -> DataFrame:
     """Restate one month of songplays from the raw feeds."""
-    songplays = Table(spark, lake, MAINTAINED_SONGPLAYS)
+    songplays = Table(spark, lake, RESTATABLE_SONGPLAYS)
     return loads.backfill_month(songplays, _plays(spark, feeds), _songs(spark, feeds), month)
 
 
-def rematch(spark: SparkSession, delivery: str, lake: str) -> DataFrame:
+def rematch(spark: SparkSession, delivery: str, lake: str, load_id: str) -> DataFrame:
     """Add the catalogue records of a new delivery, and match stored plays to them."""
-    load_records(lake, _songs(spark, delivery))
-    songplays = Table(spark, lake, MAINTAINED_SONGPLAYS)
+    load_records(lake, _songs(spark, delivery), load_id)
+    songplays = Table(spark, lake, RESTATABLE_SONGPLAYS)
     return songplays.read().selectExpr("count_if(rematched) AS rematched_plays")
 
 
 def erase(spark: SparkSession, feeds: str, lake: str) -> DataFrame:
     """Delete the users who closed their account from users and songplays."""
-    songplays, users = (Table(spark, lake, layout) for layout in (MAINTAINED_SONGPLAYS, USERS))
+    songplays, users = (Table(spark, lake, layout) for layout in (RESTATABLE_SONGPLAYS, USERS))
     return repairs.erase_closed_accounts(read_event_log(spark, feeds), songplays, users)
 
 
 def compact(spark: SparkSession, lake: str, table: str) -> DataFrame:
     """Rewrite a table's small files into few large ones."""
-    layout = MAINTAINED_TIME if table == MAINTAINED_TIME.name else MAINTAINED_SONGPLAYS
+    layout = MAINTAINED_TIME if table == MAINTAINED_TIME.name else RESTATABLE_SONGPLAYS
     return compaction.compact(Table(spark, lake, layout))
 
 
@@ -83,6 +99,11 @@ def check(spark: SparkSession, lake: str) -> DataFrame:
     return check_foreign_keys(spark, lake)
 
 
+def diff(spark: SparkSession, lake: str, other: str, into: str) -> DataFrame:
+    """Compare a lake with another row for row, and write the rows that differ."""
+    return compare_lakes(spark, lake, other, into).orderBy("table_name", "year", "month")
+
+
 def describe(spark: SparkSession, lake: str) -> None:
     """Print the schema and the first rows of each table."""
     for layout in STAR:
@@ -92,8 +113,12 @@ def describe(spark: SparkSession, lake: str) -> None:
         preview(rows, 3).show()
 
 
-def report(spark: SparkSession, lake: str, into: str, year: int, by_level: bool) -> DataFrame:
+def report(
+    spark: SparkSession, lake: str, into: str, year: int, by_level: bool, legacy: bool
+) -> DataFrame:
     """Rank users by their plays, and list the artists heard in a year."""
+    if legacy:
+        return run_legacy_report(spark, lake, into, year).orderBy("report", F.desc("play_rows"))
     return run_usage_report(spark, lake, into, year, by_level)
 
 
@@ -103,15 +128,23 @@ def sql(spark: SparkSession, statement: str, lake: str) -> DataFrame:
     return spark.sql(statement)
 
 
-def stream(spark: SparkSession, job: str, feeds: str, into: str, once: bool) -> None:
-    """Keep a table current from the log files as they land."""
-    sinks = _stream_sinks(spark, job, feeds, into)
+def stream(spark: SparkSession, job: str, feeds: str, into: str, once: bool) -> DataFrame:
+    """Keep a table current from the log files as they land, and count the events set aside."""
+    set_aside = set_aside_table(spark, into, job)
+    is_taken = F.lit(True) if job in _TAKE_LATE_EVENTS else is_on_time()
+    sinks = [*_stream_sinks(spark, job, feeds, into), audit_landing(feeds, set_aside, is_taken)]
     if once:
         run_until_caught_up(sinks)
-        return
-    for sink in sinks:
-        sink.start()
-    spark.streams.awaitAnyTermination()
+    else:
+        for sink in sinks:
+            sink.start()
+        spark.streams.awaitAnyTermination()
+    return set_aside.read().agg(F.zeroifnull(F.sum("events")).alias("events_set_aside"))
+
+
+def live(spark: SparkSession, kept: str, into: str) -> DataFrame:
+    """Read a table that a stream keeps in parts, with its latest updates merged in."""
+    return _LIVE_TABLES[kept](spark, into)
 
 
 def archive(spark: SparkSession, feeds: str, later: str | None, into: str) -> None:
@@ -150,17 +183,20 @@ def _parser() -> argparse.ArgumentParser:
         "--delivery": dict(required=True, help="root of a new delivery, laid out like the feeds"),
         "--later": dict(help="root of a later delivery, to be kept as the deltas"),
         "--lake": dict(required=True, help="root of the published tables"),
+        "--other": dict(required=True, help="root of the newer lake to compare with"),
         "--archive": dict(required=True, help="folder of a feed archive"),
         "--into": dict(required=True, help="root of the tables that this job writes"),
         "--load-id": dict(required=True, help="a name for the delivery, the same on every retry"),
         "--month": dict(required=True, type=year_month, help="a UTC month as YYYY-MM"),
         "--year": dict(required=True, type=int, help="a UTC year"),
         "--table": dict(choices=["songplays", "time"], default="songplays"),
-        "--maintained": dict(action="store_true", help="keep what 'load' and 'rematch' need"),
+        "--maintained": dict(action="store_true", help="keep what later loads and repairs need"),
         "--run-id": dict(help="a name for the build; a restart under it keeps finished tables"),
         "--by-level": dict(action="store_true", help="show gender and level too"),
+        "--legacy": dict(action="store_true", help="give the figures as earlier reports did"),
         "--once": dict(action="store_true", help="stop when all landed files are processed"),
         "job": dict(choices=["events", "songplays", *_STREAMS], help="the table to keep"),
+        "kept": dict(choices=list(_LIVE_TABLES), help="the table to read"),
         "name": dict(choices=list(named_queries()), metavar="name", help="see the 'list' command"),
         "statement": dict(help="the SQL text"),
     }
@@ -177,8 +213,8 @@ def _parser() -> argparse.ArgumentParser:
         if signature.return_annotation is DataFrame:
             subparser.add_argument("--save", help="a new folder for the whole result, as Parquet")
 
-    writing = (build, load, backfill, rematch, erase, compact, stream, archive)
-    for command in (*writing, check, describe, report, sql, query):
+    writing = (build, load, refresh, backfill, rematch, erase, compact, stream, archive)
+    for command in (*writing, check, diff, describe, live, report, sql, query):
         add(command)
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
     return parser

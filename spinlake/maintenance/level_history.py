@@ -1,17 +1,27 @@
-"""Each user's free and paid periods, as a slowly changing dimension that late events correct."""
+"""Each user's free and paid periods, as a slowly changing dimension that late events correct.
+
+A late event can split a period, and only the log knows when the old level was seen again. Two
+narrow tables beside the history stand in for the log: every *sighting* of a user's level, by month,
+and each user's *opening* sighting of every month. A merge needs the sightings of just the months
+that its delivery falls in. For all other months, the openings and the starts of periods say enough.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinlake.functions.calendar import HOUR_MS, period_number, utc_date
+from spinlake.functions.calendar import HOUR_MS, period_number, utc_date, year_and_month
 from spinlake.functions.events import is_listener
 from spinlake.functions.nulls import all_present
 from spinlake.operators.joins import lookup
-from spinlake.operators.spreading import reusable
 from spinlake.operators.windows import with_previous, with_running_total
-from spinlake.sources.scratch import materialize
+from spinlake.sources.scratch import materialize, scratch_scope
 from spinlake.sources.tables import Layout, Table
 
+_MONTH = {"year": "int", "month": "int"}
+
+# A period lies in the month in which it begins.
 LEVEL_HISTORY = Layout(
     "level_history",
     {
@@ -21,8 +31,16 @@ LEVEL_HISTORY = Layout(
         "valid_from": "timestamp",
         "valid_to": "timestamp",
         "is_current": "boolean",
+        **_MONTH,
     },
+    partition_by=tuple(_MONTH),
 )
+LEVEL_SIGHTINGS = Layout(
+    "level_sightings", {
+        "user_id": "string", "ts": "bigint", "level": "string", **_MONTH
+    }, tuple(_MONTH)
+)
+LEVEL_OPENINGS = replace(LEVEL_SIGHTINGS, name="level_openings")
 
 
 def level_history(events: DataFrame) -> DataFrame:
@@ -30,33 +48,65 @@ def level_history(events: DataFrame) -> DataFrame:
     return _periods(_turning_points(_sightings(events)))
 
 
-def merge_level_history(table: Table, new_events: DataFrame, loaded_events: DataFrame) -> None:
-    """Merge a delivery into the stored history.
+def build_level_history(root: str, events: DataFrame) -> Table:
+    """Publish the history of a log below a root, together with what later merges need."""
+    history, sightings, openings = _tables(Table(events.sparkSession, root, LEVEL_HISTORY))
+    with scratch_scope(history.spark):
+        sightings.overwrite(_sightings(events).select("*", *year_and_month()))
+        openings.overwrite(_openings(sightings.read()))
+        history.overwrite(level_history(sightings.read()))
+    return history
+
+
+def merge_level_history(table: Table, new_events: DataFrame) -> None:
+    """Merge a delivery into a built history, rewriting only the months whose periods change.
 
-    A late event can split a period, and only the log knows when the old level was seen again. So
-    each user in the delivery is worked out anew from their earliest new event on. For the time
-    before it, the starts of their stored periods stand in for the log.
+    Repeated sightings change nothing, so a merge can be run again, also after it was cut short.
     """
-    table.recover()
-    arrived = _sightings(new_events)
-    affected = reusable(arrived.groupBy("user_id").agg(F.min("ts").alias("since")))
-    stored = lookup(table.read(), affected, ["user_id"], "left")
-    starts = stored.withColumn("ts", F.unix_millis("valid_from")).where("ts < since")
-    later = lookup(_sightings(loaded_events), affected, ["user_id"]).where("ts >= since")
-    redone = level_history(reusable(arrived.union(_sightings(starts)).union(_sightings(later))))
-    table.rewrite(stored.where(F.col("since").isNull()).drop("since").unionByName(redone))
+    history, sightings, openings = _tables(table)
+    history.recover()
+    openings.recover()
+    with scratch_scope(table.spark):
+        arrived = materialize(_sightings(new_events).select("*", *year_and_month()))
+        if not (months := sightings.partitions_of(arrived)):
+            return
+        sightings.append(arrived)
+        openings.rewrite(_openings(sightings.read(months)))
+
+        users = materialize(arrived.select("user_id").distinct())
+        stored = lookup(history.read(), users, ["user_id"], "semi")
+        starts = _sightings(stored.withColumn("ts", F.unix_millis("valid_from")))
+        seen = lookup(sightings.read(months).union(openings.read()), users, ["user_id"], "semi")
+        redone = materialize(level_history(materialize(_sightings(seen).union(starts))))
+
+        differing = stored.unionByName(redone).groupBy(*redone.columns).count().where("count = 1")
+        if changed := history.partitions_of(differing):
+            others = lookup(history.read(changed), users, ["user_id"], "anti")
+            history.rewrite(others.unionByName(history.within(redone, changed)), changed)
+
+
+def _tables(history: Table) -> tuple[Table, Table, Table]:
+    return history, replace(
+        history, layout=LEVEL_SIGHTINGS
+    ), replace(history, layout=LEVEL_OPENINGS)
 
 
 def _sightings(events: DataFrame) -> DataFrame:
     return events.where(is_listener() & all_present("ts", "level")).select("user_id", "ts", "level")
 
 
+def _openings(sightings: DataFrame) -> DataFrame:
+    level = F.max_by("level", F.struct(-F.col("ts"), "level")).alias("level")
+    firsts = sightings.groupBy("user_id", *_MONTH, "level").agg(F.min("ts").alias("ts"))
+    return firsts.groupBy("user_id", *_MONTH).agg(level, F.min("ts").alias("ts"))
+
+
 def _turning_points(sightings: DataFrame) -> DataFrame:
     """The sightings that can begin a period: of a user's day with one level, only the first."""
     user_day = ["user_id", "day"]
     dated = sightings.withColumn("day", utc_date())
     firsts = materialize(dated.groupBy(*user_day, "level").agg(F.min("ts").alias("ts")))
-    mixed_days = reusable(firsts.groupBy(*user_day).count().where("count > 1"))
+    mixed_days = firsts.groupBy(*user_day).count().where("count > 1")
     return firsts.unionByName(lookup(dated, mixed_days, user_day, "semi"))
 
 
@@ -73,6 +123,7 @@ def _periods(turning_points: DataFrame) -> DataFrame:
         F.col("running_total").cast("int").alias("version"),
         "level",
         F.timestamp_millis("ts").alias("valid_from"),
+        *year_and_month(),
     )
     ends = periods.selectExpr("user_id", "version - 1 AS version", "valid_from AS valid_to")
     bounded = periods.join(ends, ["user_id", "version"], "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlake.maintenance import loads, merges, repairs
-from spinlake.maintenance.level_history import LEVEL_HISTORY, level_history, merge_level_history
+from spinlake.maintenance.level_history import build_level_history, merge_level_history
 from spinlake.model import dimensions, facts
 from spinlake.model.layouts import (
     MAINTAINED_SONGPLAYS,
@@ -17,6 +17,7 @@ from spinlake.model.layouts import (
     USERS,
 )
 from spinlake.sources.archive import catalogue, events, new_catalogue, new_events, new_plays, plays
+from spinlake.sources.scratch import new_folder
 from spinlake.sources.tables import Layout, Table, scratch_table
 
 _LOAD_ID = "delta"
@@ -78,10 +79,9 @@ def artists_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's free and paid periods, corrected by the new delivery."""
-    loaded = events(spark, data_dir)
-    table = scratch_table(LEVEL_HISTORY, level_history(loaded))
-    merge_level_history(table, new_events(spark, data_dir), loaded)
-    return table.read()
+    table = build_level_history(new_folder(spark, "lake"), events(spark, data_dir))
+    merge_level_history(table, new_events(spark, data_dir))
+    return table.read().drop(*table.layout.partition_by)
 
 
 def rematch_unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,14 @@ from spinlake.functions.calendar import year_and_month
 from spinlake.functions.events import FINGERPRINT, TRACK, fingerprint
 from spinlake.functions.ordering import ascending, first_row
 from spinlake.model import dimensions
-from spinlake.model.layouts import SONGPLAYS
+from spinlake.model.layouts import MAINTAINED_SONGPLAYS, SONGPLAYS
 from spinlake.model.matching import by_track
 from spinlake.operators.joins import lookup, skew_join
 from spinlake.operators.spreading import has_hot_group, is_small
 from spinlake.operators.windows import number_rows
 from spinlake.sources.schemas import EVENT_COLUMNS
 from spinlake.sources.scratch import materialize
+from spinlake.sources.tables import Layout
 
 _PLAY_FIELDS = ["ts", "user_id", "level", "session_id", "location", "user_agent", *TRACK]
 
@@ -30,16 +31,30 @@ def songplays(plays: DataFrame, catalogue: DataFrame, carry: Sequence[str] = ())
 
 
 def maintained_songplays(
-    plays: DataFrame, catalogue: DataFrame, load_id: str | None = None
+    plays: DataFrame,
+    catalogue: DataFrame,
+    load_id: str | None = None,
+    layout: Layout = MAINTAINED_SONGPLAYS,
 ) -> DataFrame:
-    """:func:`songplays` with the bookkeeping columns that later loads and repairs rely on."""
-    records = _records(catalogue).withColumn("listed", F.lit(True))
-    return _match(plays.select("*", *fingerprint()), records, FINGERPRINT).select(
+    """:func:`songplays` with at least a layout's bookkeeping columns for loads and repairs."""
+    loaded = plays.select("*", *fingerprint(), F.lit(load_id).cast("string").alias("load_id"))
+    return match_loaded_plays(loaded, catalogue, layout)
+
+
+def match_loaded_plays(plays: DataFrame, catalogue: DataFrame, layout: Layout) -> DataFrame:
+    """Like :func:`maintained_songplays`, for plays that have their fingerprint and ``load_id``."""
+    records, restating = _records(catalogue).withColumn("matches", F.lit(1)), []
+    if "matches" in layout.columns:
+        counts = records.groupBy(*TRACK).agg(F.count("*").alias("matches"))
+        records = materialize(lookup(records.drop("matches"), counts, TRACK))
+        restating = [F.struct(*TRACK).alias("track"), F.zeroifnull("matches").alias("matches")]
+    return _match(plays, records, [*FINGERPRINT, "load_id"]).select(
         *SONGPLAYS.columns,
-        F.when(F.col("listed").isNull(), F.struct(*TRACK)).alias("open_track"),
+        F.when(F.col("matches").isNull(), F.struct(*TRACK)).alias("open_track"),
         F.lit(False).alias("rematched"),
-        F.lit(load_id).cast("string").alias("load_id"),
+        "load_id",
         *FINGERPRINT,
+        *restating,
     )
 
 

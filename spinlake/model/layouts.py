@@ -77,11 +77,11 @@ SONGPLAYS = Layout(
 
 STAR = (SONGS, ARTISTS, USERS, TIME, SONGPLAYS)
 
+TRACK_TYPE = "struct<song: string, artist: string, length: double>"
+
 # For repairs, ``open_track`` keeps what was played if the catalogue had no match for it, and
 # ``rematched`` marks the plays whose match came later.
-REPAIRABLE_SONGPLAYS = SONGPLAYS.plus(
-    open_track="struct<song: string, artist: string, length: double>", rematched="boolean"
-)
+REPAIRABLE_SONGPLAYS = SONGPLAYS.plus(open_track=TRACK_TYPE, rematched="boolean")
 
 # For incremental loads, ``load_id`` names the load that added a row, and a play's fingerprint lets
 # a load recognise re-sent events without reading the old log.
@@ -89,3 +89,7 @@ MAINTAINED_TIME = TIME.plus(load_id="string")
 MAINTAINED_SONGPLAYS = REPAIRABLE_SONGPLAYS.plus(
     load_id="string", **dict.fromkeys(FINGERPRINT, "bigint")
 )
+
+# For restating, every row keeps its ``track`` and how many records ``matches`` it had, which is
+# also how many rows its play became. This is what a lake that is built as maintained stores.
+RESTATABLE_SONGPLAYS = MAINTAINED_SONGPLAYS.plus(track=TRACK_TYPE, matches="bigint")

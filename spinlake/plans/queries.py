@@ -1,18 +1,44 @@
 """The publishing jobs, run from a feed archive into a scratch lake and read back from there."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinlake.maintenance import loads, repairs
+from spinlake.model import dimensions, facts
 from spinlake.model import queries as star
-from spinlake.model.layouts import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
-from spinlake.plans import lake, views
-from spinlake.plans.usage_report import run_usage_report
+from spinlake.model.layouts import (
+    ARTISTS,
+    RESTATABLE_SONGPLAYS,
+    SONGPLAYS,
+    SONGS,
+    STAR,
+    TIME,
+    USERS,
+)
+from spinlake.plans import lake, refresh, views
+from spinlake.plans.usage_report import run_legacy_report, run_usage_report
+from spinlake.quality.differences import compare_lakes
 from spinlake.quality.integrity import check_foreign_keys
-from spinlake.sources.archive import catalogue, plays, restored_input_root
+from spinlake.sources.archive import (
+    catalogue,
+    events,
+    new_catalogue,
+    new_events,
+    new_plays,
+    plays,
+    restored_input_root,
+)
 from spinlake.sources.feeds import LOG_FEED, SONG_FEED, read_song_feed
 from spinlake.sources.scratch import new_folder, scratch_scope
 from spinlake.sources.tables import NULL_PARTITION, Table, scratch_table
 
+_LOAD_ID = "delta"
+_ARTIST_DETAILS = (
+    "artist_name", "artist_location", "artist_latitude", "artist_longitude", "num_songs"
+)
+
 
 def song_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs and artists tables as published from the raw song files."""
@@ -20,8 +46,7 @@ def song_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_scope(spark):
         lake.run_song_job(spark, restored_input_root(spark, data_dir, SONG_FEED), root)
     song = ["song_id", "title", "duration", "artist_id", "year"]
-    artist = ["artist_name", "artist_location", "artist_latitude", "artist_longitude", "num_songs"]
-    return lake.stacked(spark, root, SONGS, ARTISTS).select("table_name", *song, *artist)
+    return lake.stacked(spark, root, SONGS, ARTISTS).select("table_name", *song, *_ARTIST_DETAILS)
 
 
 def log_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +73,58 @@ def usage_report(spark: SparkSession, data_dir: str, year: int = 2018) -> DataFr
     return run_usage_report(spark, _built_lake(spark, data_dir), new_folder(spark, "report"), year)
 
 
+def legacy_usage_report(spark: SparkSession, data_dir: str, year: int = 2018) -> DataFrame:
+    """All figures of earlier reports, from the stored tables of a freshly built lake alone."""
+    return run_legacy_report(spark, _built_lake(spark, data_dir), new_folder(spark, "report"), year)
+
+
+def lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All five tables after the new deliveries of both feeds were loaded in one run."""
+    root, loaded = new_folder(spark, "lake"), catalogue(spark, data_dir)
+    lake.publish_catalogue(loaded, root)
+    lake.publish_plays(plays(spark, data_dir), loaded, root, maintained=True)
+    delivery = new_plays(spark, data_dir), new_catalogue(spark, data_dir)
+    refresh.refresh_lake(root, *delivery, loaded, _LOAD_ID)
+    return lake.stacked(spark, root, *STAR).select(
+        "table_name",
+        *("song_id", "title", "duration", "artist_id", *_ARTIST_DETAILS),
+        *USERS.columns,
+        *("ts", "start_time", "hour", "day", "week", "weekday"),
+        *("session_id", "location", "user_agent", "year", "month"),
+    )
+
+
+def lake_maintenance_cycle(
+    spark: SparkSession, data_dir: str, month: date = date(2018, 12, 1)
+) -> DataFrame:
+    """Users and songplays after erasure, repair, load and backfill, none undoing another."""
+    root, records = new_folder(spark, "lake"), catalogue(spark, data_dir)
+    loaded, delivered = plays(spark, data_dir), new_plays(spark, data_dir)
+    users, songplays = Table(spark, root, USERS), Table(spark, root, RESTATABLE_SONGPLAYS)
+    with scratch_scope(spark):
+        users.overwrite(dimensions.users(loaded))
+        songplays.overwrite(facts.maintained_songplays(loaded, records, layout=songplays.layout))
+        all_events = events(spark, data_dir).union(new_events(spark, data_dir))
+        repairs.erase_closed_accounts(all_events, songplays, users)
+        repairs.rematch_open_plays(songplays, new_catalogue(spark, data_dir))
+        refresh.load_plays(root, delivered, records, _LOAD_ID)
+        loads.backfill_month(songplays, loaded.union(delivered), records, month)
+    return lake.stacked(spark, root, USERS, SONGPLAYS)
+
+
+def lake_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a rebuild with the new deliveries removes and adds, by table and period."""
+    old_root, new_root = new_folder(spark, "lake"), new_folder(spark, "lake")
+    old_plays, old_records = plays(spark, data_dir), catalogue(spark, data_dir)
+    all_records = old_records.union(new_catalogue(spark, data_dir).select(*old_records.columns))
+    all_plays = old_plays.union(new_plays(spark, data_dir))
+    feeds = {old_root: (old_plays, old_records), new_root: (all_plays, all_records)}
+    for root, (played, records) in feeds.items():
+        lake.publish_catalogue(records, root)
+        lake.publish_plays(played, records, root)
+    return compare_lakes(spark, old_root, new_root, new_folder(spark, "differences"))
+
+
 def feed_sql_views(
     spark: SparkSession, data_dir: str, question: str = views.ARTIST_COVERAGE
 ) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlake.analytics import usage
+from spinlake.analytics import legacy, usage
 from spinlake.model.layouts import ARTISTS, SONGPLAYS, SONGS, USERS
 from spinlake.model.matching import with_song_copies
 from spinlake.operators.spreading import repeat_rows, reusable
+from spinlake.operators.unions import stack
 from spinlake.sources.scratch import materialize
 from spinlake.sources.tables import Layout, Table
 
@@ -43,3 +44,42 @@ def run_usage_report(
         .orderBy(F.desc("song_plays"), "user_id")
     )
     return usage.ranked_profiles(users, ranking.read(), by_level)
+
+
+def legacy_reports(spark: SparkSession, lake_root: str, year: int) -> dict[str, DataFrame]:
+    """The four lists of earlier reports, in which every play meets every artists row.
+
+    ``artists`` counts the pairs of one year by artist name. ``users``, ``names`` and ``profiles``
+    count those of all time by user, in order of their ``play_rows``. Only the lake is read.
+    """
+    songplays, songs, artists, users = (
+        Table(spark, lake_root, layout).read() for layout in (SONGPLAYS, SONGS, ARTISTS, USERS)
+    )
+    copies = with_song_copies(songplays, materialize(songs.select("song_id")))
+    of_year = F.sum(F.when(F.col("year") == year, F.col("copies"))).alias("of_year")
+    counts = materialize(
+        copies.groupBy("user_id").agg(F.sum("copies").alias("song_plays"), of_year)
+    )
+    heard = legacy.pairs_per_artist(counts.selectExpr("of_year AS song_plays"), artists)
+    paired = legacy.pairs_per_user(counts, artists).withColumnRenamed("play_rows", "song_plays")
+    reports = {
+        "artists": heard.withColumnRenamed("n", "song_plays"),
+        "users": paired.orderBy(F.desc("song_plays"), "user_id"),
+        "names": usage.ranked_profiles(users, paired, by_level=False),
+        "profiles": usage.ranked_profiles(users, paired, by_level=True),
+    }
+    return {
+        name: rows.withColumnRenamed("song_plays", "play_rows") for name, rows in reports.items()
+    }
+
+
+def run_legacy_report(
+    spark: SparkSession, lake_root: str, report_root: str, year: int
+) -> DataFrame:
+    """Write each of :func:`legacy_reports` as ``legacy_NAME``, and stack them under ``report``."""
+    written = []
+    for name, rows in legacy_reports(spark, lake_root, year).items():
+        table = Table(spark, report_root, Layout(f"legacy_{name}", dict(rows.dtypes)))
+        table.overwrite(rows)
+        written.append(table.read().withColumn("report", F.lit(name)))
+    return stack(written).select("report", "artist_name", *USERS.columns, "play_rows")

@@ -1,20 +1,29 @@
 """Building a lake from raw files, and running its jobs from the command line."""
 
-import os
-from collections import Counter
+import json
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from spinlake import cli
 from spinlake.model import facts
-from spinlake.model.layouts import SONGPLAYS, SONGS, SONGS_BY_YEAR, STAR, USERS
+from spinlake.model.layouts import ARTISTS, SONGPLAYS, SONGS, SONGS_BY_YEAR, STAR, USERS
 from spinlake.plans import lake
-from spinlake.plans.usage_report import ARTISTS_HEARD, USER_RANKING, run_usage_report
+from spinlake.plans.usage_report import (
+    ARTISTS_HEARD,
+    USER_RANKING,
+    legacy_reports,
+    run_usage_report,
+)
+from spinlake.quality.differences import compare_lakes, differences_layout
 from spinlake.quality.integrity import check_foreign_keys
+from spinlake.sources.archive import LINE_COLUMNS
+from spinlake.sources.filesystem import Location
+from spinlake.sources.landing import restore_files
 from spinlake.sources.tables import NULL_PARTITION, Table
-from tests.builders import as_logged, at, event, record, write_files
+from tests.builders import as_logged, at, event, frame, record, write_files
 from tests.comparison import data_files, rows_of
 
 EVENTS = [
@@ -28,7 +37,8 @@ EVENTS = [
 
 def write_feeds(root: Path, records: list[dict], events: list[dict]) -> str:
     logged = [as_logged(row) for row in events]
-    return write_files(root, {"song_data/A/B/C/a.json": records, "log-data/2018/06/a.json": logged})
+    files = {"song_data/A/B/C/a.json": records, "log-data/2018/06/2018-06-16-events.json": logged}
+    return write_files(root, files)
 
 
 @pytest.fixture
@@ -85,7 +95,81 @@ def test_the_usage_report_ranks_users_and_writes_its_side_tables(spark, feeds, r
     assert [(row.user_id, row.song_plays) for row in report.collect()] == ranking
     heard, ranked = (Table(spark, f"{root}/report", side) for side in (ARTISTS_HEARD, USER_RANKING))
     assert rows_of(heard.read()) == {("Band",): 2, (None,): 1}
-    assert rows_of(ranked.read()) == Counter(ranking)
+    stored = (pq.read_table(f"{ranked.path}/{name}") for name in sorted(data_files(ranked.path)))
+    assert [tuple(row.values()) for part in stored for row in part.to_pylist()] == ranking
+
+
+def test_earlier_figures_from_a_lake_equal_those_of_the_formed_product(spark, root, tmp_path):
+    records = [record(), record(), record(song_id=None, artist_name="Duo"), record(artist_id=None)]
+    lake.build_lake(spark, write_feeds(tmp_path / "feeds", records, EVENTS), root)
+    songplays, songs, artists = (Table(spark, root, t).read() for t in (SONGPLAYS, SONGS, ARTISTS))
+    pairs = songplays.join(
+        songs.select("song_id"), "song_id", "left"
+    ).crossJoin(artists.select("artist_name"))
+    per_user = dict(pairs.groupBy("user_id").count().collect())
+
+    reports = {name: rows.collect() for name, rows in legacy_reports(spark, root, 2018).items()}
+    of_year = pairs.where("year = 2018").groupBy("artist_name").count()
+    assert dict(reports.pop("artists")) == dict(of_year.collect()) == {"Band": 38, "Duo": 19}
+    for name, order in {"users": "132", "names": "132", "profiles": "1132"}.items():
+        assert [
+            (r.user_id, r.play_rows) for r in reports[name]
+        ] == [(u, per_user[u]) for u in order]
+
+
+def test_the_check_finds_orphaned_and_multiplied_rows(spark, feeds, root):
+    lake.build_lake(spark, feeds, root)
+    users = Table(spark, root, USERS)
+    users.rewrite(users.read().where("user_id != '2'"))
+    assert ("users", 4, 0, 1, 2) in rows_of(check_foreign_keys(spark, root))
+
+
+def test_lakes_are_built_and_compared_across_file_systems(spark, feeds, root, tmp_path):
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.store.link./data", tmp_path.as_uri())
+    store = "viewfs://store/data"
+    changed = [*EVENTS[1:], event(user_id="4"), event(user_id="4")]
+    lines = [
+        ("log-data/2018/06/a.json", n, json.dumps(as_logged(e))) for n, e in enumerate(changed)
+    ]
+    lines.append(("song_data/A/B/C/a.json", 1, json.dumps(record(artist_id="007"))))
+    restore_files(frame(spark, lines, **LINE_COLUMNS), Location(spark, f"{store}/landed"))
+    lake.build_lake(spark, f"{store}/landed", f"{store}/remote", run_id="first")
+    lake.build_lake(spark, feeds, root)
+
+    counts = compare_lakes(spark, root, f"{store}/remote", f"{store}/differences")
+    assert set(rows_of(counts.where("removed + added > 0"))) == {
+        ("users", None, None, 4, 4, 1, 1),
+        ("songplays", 2018, 6, 2, 3, 1, 2),
+    }
+    differing = Table(spark, f"{tmp_path}/differences", differences_layout(SONGPLAYS)).read()
+    assert set(
+        rows_of(differing, "user_id", "copies_old", "copies_new")
+    ) == {("1", 1, 0), ("4", 0, 2)}
+    assert dict(legacy_reports(spark, f"{store}/remote", 2018)["artists"].collect()) == {"Band": 4}
+
+
+def test_a_refresh_equals_a_rebuild_row_for_row_however_often_it_runs(spark, root, tmp_path):
+    records, more_records = [record(), record(song_id="S9")], [
+        record(song_id="S2", title="New")
+    ] * 2
+    more_records += [record(), record(title="Unplayed", artist_id="")]
+    events = [*EVENTS, EVENTS[0], event(song="Never", ts=at("2018-01-01"))]
+    more_events = [event(user_id="4", song="New")] * 2
+    feeds = write_feeds(tmp_path / "feeds", records, events)
+    delivery = write_feeds(tmp_path / "delivery", more_records, [EVENTS[1], *more_events])
+    everything = write_feeds(tmp_path / "everything", records + more_records, events + more_events)
+    lake.build_lake(spark, everything, f"{tmp_path}/rebuilt")
+    expected = rows_of(lake.stacked(spark, f"{tmp_path}/rebuilt", *STAR))
+
+    lake.build_lake(spark, feeds, root, maintained=True)
+    january = data_files(f"{root}/songplays/year=2018/month=1")
+    for _ in range(2):
+        cli.main(
+            f"refresh --feeds {feeds} --delivery {delivery} --lake {root} --load-id a/1".split()
+        )
+        assert rows_of(lake.stacked(spark, root, *STAR)) == expected
+    assert data_files(f"{root}/songplays/year=2018/month=1") == january
 
 
 def test_the_life_of_a_lake_on_the_command_line(spark, feeds, root, tmp_path, capsys):
@@ -99,7 +183,7 @@ def test_the_life_of_a_lake_on_the_command_line(spark, feeds, root, tmp_path, ca
     run(f"build --feeds {feeds} --maintained")
     run(f"backfill --feeds {feeds} --month 2018-06")
     run(f"load --feeds {feeds} --delivery {delivery} --load-id july")
-    run(f"rematch --delivery {delivery}")
+    run(f"rematch --delivery {delivery} --load-id july")
     run(f"erase --feeds {feeds}")
     run("compact")
 
@@ -115,17 +199,24 @@ def test_the_life_of_a_lake_on_the_command_line(spark, feeds, root, tmp_path, ca
     cli.main(["sql", "SELECT count(*) AS n FROM songplays", "--lake", root, "--save", f"{root}/n"])
     assert rows_of(spark.read.parquet(f"{root}/n")) == {(4,): 1}
 
+    run(f"build --feeds {feeds}")
+    assert rows_of(songplays.read(), "user_id", "song_id") == {("1", "S1"): 2, ("2", "S2"): 1}
+
 
 @pytest.mark.parametrize(
-    "job, rows",
-    [("songplays", 3), ("unique_events", 2), ("live_users", 1), ("play_feedback", 1)],
+    "job, rows, set_aside",
+    [("songplays", 3, 0), ("unique_events", 2, 1), ("live_users", 1, 0), ("play_feedback", 1, 1)],
 )
-def test_streams_run_on_landed_files_from_the_command_line(spark, root, tmp_path, job, rows):
+def test_streams_run_on_landed_files_from_the_command_line(
+    spark, root, tmp_path, job, rows, set_aside
+):
     events = [event(), event(), event(page="Like"), event(ts=at("2018-01-01"))]
-    feeds, landed = write_feeds(tmp_path / "feeds", [record()], events), at("2018-06-16") // 1000
-    os.utime(f"{feeds}/log-data/2018/06/a.json", (landed, landed))
-    cli.main(["stream", job, "--feeds", feeds, "--into", root, "--once"])
-    assert spark.read.parquet(f"{root}/{job}").count() == rows
+    feeds = write_feeds(tmp_path / "feeds", [record()], events)
+    cli.main(["stream", job, "--feeds", feeds, "--into", root, "--once", "--save", f"{root}/late"])
+    in_parts = job in ("live_users", "play_feedback")
+    stored = cli.live(spark, job, root) if in_parts else spark.read.parquet(f"{root}/{job}")
+    assert stored.count() == rows
+    assert rows_of(spark.read.parquet(f"{root}/late")) == {(set_aside,): 1}
 
 
 def test_named_queries_run_on_an_archive_of_the_feeds(spark, feeds, tmp_path, capsys):

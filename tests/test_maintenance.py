@@ -7,14 +7,14 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from spinlake.maintenance import loads, merges, repairs
+from spinlake.maintenance import compaction, loads, merges, repairs
 from spinlake.maintenance.compaction import CompactionError, compact
-from spinlake.maintenance.level_history import LEVEL_HISTORY, level_history, merge_level_history
+from spinlake.maintenance.level_history import build_level_history, merge_level_history
 from spinlake.model import dimensions, facts
-from spinlake.model.layouts import MAINTAINED_SONGPLAYS, MAINTAINED_TIME, SONGPLAYS, TIME
+from spinlake.model.layouts import MAINTAINED_SONGPLAYS, MAINTAINED_TIME, SONGPLAYS, TIME, USERS
 from spinlake.sources.tables import Table, scratch_table
 from tests.builders import DAY, at, event, events_frame, frame, record, records_frame
-from tests.comparison import data_files, rows_of
+from tests.comparison import data_files, measured, rows_of
 
 MAY, JUNE, JULY = (at(f"2018-{month:02}-15") for month in (5, 6, 7))
 LOADED = [event(ts=MAY, user_id="2"), event(ts=JUNE), event(ts=JUNE, song="New"), event(ts=None)]
@@ -108,6 +108,36 @@ def test_erasing_empties_a_partition_and_leaves_no_copy_behind(spark, songplays)
     assert set(rows_of(spark.read.parquet(*every_file), "user_id")) == {("1",)}
 
 
+@pytest.mark.parametrize(
+    "order", [
+        "erase rematch load backfill load",
+        "backfill load rematch erase",
+        "rematch backfill erase load",
+    ]
+)
+def test_no_job_undoes_another(spark, songplays, catalogue, order):
+    late = [event(ts=JUNE, user_id="2"), event(ts=JUNE + 2, song="New")]
+    delivery = events_frame(spark, LOADED[0], *late, *UNSEEN)
+    users = Table(spark, songplays.root, USERS)
+    users.overwrite(dimensions.users(events_frame(spark, *LOADED)))
+    for job in order.split():
+        if job == "erase":
+            closing = events_frame(spark, event(user_id="2", page="CloseAccount"))
+            repairs.erase_closed_accounts(closing, songplays, users)
+        elif job == "rematch":
+            fix = record(title="New", song_id="S2", file_date=LATE)
+            repairs.rematch_open_plays(songplays, records_frame(spark, fix))
+        elif job == "load":
+            loads.load_users(users, delivery)
+            loads.load_songplays(songplays, delivery, catalogue, "july")
+        else:
+            everything = events_frame(spark, *LOADED).union(delivery)
+            loads.backfill_month(songplays, everything, catalogue, date(2018, 6, 1))
+    assert rows_of(users.read(), "user_id") == {("1",): 1}
+    expected = {(6, "S1"): 2, (6, "S2"): 2, (7, "S1"): 2, (7, "S2"): 1, (None, "S1"): 1}
+    assert rows_of(songplays.read(), "month", "song_id") == expected
+
+
 def test_a_late_play_does_not_overwrite_a_newer_profile(spark):
     stored = events_frame(spark, *(event(user_id=user, ts=JUNE) for user in "123"))
     times = {"1": MAY, "2": JUNE, "3": JULY, "4": None}
@@ -137,12 +167,12 @@ def test_artist_facts_survive_gaps_and_deliveries_out_of_order(spark, catalogue)
     assert found == {("Renamed", "Port", 10.0, False): 1}
 
 
-def test_a_late_event_splits_a_period(spark):
+def test_a_late_event_splits_a_period(spark, tmp_path):
     loaded = events_frame(spark, *(event(ts=ts) for ts in (10, 30, 40, DAY)), event(user_id="2"))
-    history = scratch_table(LEVEL_HISTORY, level_history(loaded))
+    history = build_level_history(str(tmp_path), loaded)
     bounds = ["unix_millis(valid_from)", "unix_millis(valid_to)"]
     for _ in range(2):
-        merge_level_history(history, events_frame(spark, event(ts=20, level="paid")), loaded)
+        merge_level_history(history, events_frame(spark, event(ts=20, level="paid")))
         assert sorted(rows_of(history.read(), "user_id", "version", "level", *bounds)) == [
             ("1", 1, "free", 10, 20),
             ("1", 2, "paid", 20, 30),
@@ -151,6 +181,37 @@ def test_a_late_event_splits_a_period(spark):
         ]
 
 
+def test_a_merge_reads_and_rewrites_only_the_months_that_it_concerns(spark, tmp_path):
+    busy = [event(ts=month + step) for month in (MAY, JULY) for step in range(3000)]
+    history = build_level_history(
+        str(tmp_path), events_frame(spark, *busy, event(user_id="2", ts=0))
+    )
+    untouched = data_files(f"{history.path}/year=1970")
+    with measured(spark) as work:
+        merge_level_history(history, events_frame(spark, event(ts=JUNE, level="paid")))
+    assert work["rows_read"] < 300 and data_files(f"{history.path}/year=1970") == untouched
+    periods = rows_of(history.read().where("user_id = '1'"), "unix_millis(valid_from)", "level")
+    assert sorted(periods) == [(MAY, "free"), (JUNE, "paid"), (JULY, "free")]
+
+
+def test_compacting_one_month_writes_it_once_and_hashes_no_other(spark, songplays, catalogue):
+    songplays.append(
+        facts.maintained_songplays(events_frame(spark, *[event(ts=JUNE)] * 998), catalogue)
+    )
+    with patch.object(
+        compaction, "_census", wraps=compaction._census
+    ) as census, measured(spark) as work:
+        compact(songplays)
+    hashed = [
+        file
+        for call in census.call_args_list
+        if call.args[2:]
+        for file in call.args[0].inputFiles()
+    ]
+    assert hashed and all("month=6" in file for file in hashed)
+    assert 1000 <= work["rows_written"] < 1010
+
+
 def test_compaction_leaves_the_fewest_files_that_are_not_too_large(spark, songplays, catalogue):
     for count in (1, 2, 9, 3):
         plays = events_frame(spark, event(ts=None), *[event(ts=JUNE)] * count)
