@@ -8,6 +8,7 @@ few are therefore aligned with the block word by word, and their differences dec
 import re
 from collections.abc import Iterator, Sequence
 from difflib import Match, SequenceMatcher
+from heapq import nlargest
 from importlib.resources import files
 from typing import NamedTuple
 
@@ -92,8 +93,9 @@ def standard_templates() -> list[Template]:
 class Matcher:
     """Finds templates in blocks of text.
 
-    ``winners`` templates are aligned per block. One is present if its differences are at most
-    ``tolerance`` of its words, so a statement of a few words has to be exact.
+    The ``winners`` by bytes saved are aligned, and as many by bytes saved per byte of template. One
+    is present if its differences are at most ``tolerance`` of its words, so a statement of a few
+    words has to be exact.
     """
 
     def __init__(self, templates: Sequence[Template], winners: int, tolerance: float):
@@ -115,17 +117,21 @@ class Matcher:
 
     def savings(self, words: Sequence[str]) -> list[int]:
         """How many bytes each template, as the dictionary, takes off the compressed words."""
-        content = _joined(words)
+        # The compressor matches nothing in its last bytes, hence the padding.
+        content = _joined(words) + bytes(range(8))
         alone = len(self._plain.compress(content))
         return [alone - len(compressor.compress(content)) for compressor in self._primed]
 
     def _best(self, found: Sequence[re.Match]) -> Notice | None:
         words = [_spelling(word) for word in found]
         saved = self.savings(words)
-        # Any long template saves a little on any text, so a saving counts against its length.
-        ranked = sorted(range(len(saved)), key=lambda index: -saved[index] / self._sizes[index])
+        # A long template saves a little on any text, more than a short one that is quoted whole.
+        shares = [gain / size for gain, size in zip(saved, self._sizes)]
+        rankings = (
+            nlargest(self._winners, range(len(saved)), by.__getitem__) for by in (saved, shares)
+        )
         scored = []
-        for index in ranked[: self._winners]:
+        for index in set().union(*rankings):
             template = self._words[index]
             allowed = int(self._tolerance * len(template))
             if not (runs := _aligned_runs(template, words, allowed)):
@@ -149,8 +155,7 @@ def _spelling(word: re.Match) -> str:
 
 
 def _joined(words: Sequence[str]) -> bytes:
-    """Words between spaces. The compressor matches nothing in the last bytes, hence the padding."""
-    return f" {' '.join(words)} ".encode() + bytes(range(8))
+    return f" {' '.join(words)} ".encode()
 
 
 def _dictionary(words: Sequence[str]) -> zstandard.ZstdCompressionDict:

@@ -20,8 +20,8 @@ from spinlake.sources.shipping import Batches, map_batches
 
 # Parts of words of which a license has one every few lines.
 CUES = (
-    "cc by", "cc-by", "cc0", "copyright", "creative commons", "damages", "liab", "licen",
-    "permission", "public domain", "redistribut", "rights reserved", "warrant",
+    "cc by", "cc-by", "cc0", "commons", "copyright", "damages", "liab", "licen", "permission",
+    "redistribut", "reserved", "unencumbered", "warrant",
 )
 
 MARGIN_CHARS = 300
@@ -36,7 +36,7 @@ def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] | None = None,
     cues: Sequence[str] = CUES,
-    winners: int = 12,
+    winners: int = 8,
     tolerance: float = 0.1,
 ) -> DataFrame:
     """For each row: ``doc_id``, its confirmed ``licenses`` in order, and all its ``notices``.
@@ -109,6 +109,7 @@ def candidate_blocks(text: Column, cues: Sequence[str] = CUES) -> Column:
         )
 
     # Plain substring searches rule out most texts much faster than the pattern would.
-    has_cue = let(F.lower(text), lambda lower: F.exists(F.lit(list(cues)), lambda c: lower.contains(c)))
+    listed = F.lit(list(cues))
+    has_cue = let(F.lower(text), lambda lower: F.exists(listed, lambda cue: lower.contains(cue)))
     hits = located(F.when(has_cue, text).otherwise(""), f"(?i){any_of(cues)}")
     return let(let(hits, around), cut)
