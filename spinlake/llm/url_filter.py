@@ -31,7 +31,7 @@ PUBLIC_SUFFIXES = (
 # assumed to be the middle value where no two members of a parent can be compared.
 _LEAST_SCATTER, _USUAL_SCATTER, _MOST_SCATTER = 0.001, 0.1, 0.9
 
-_PARENTS = {"site": "domain", "domain": "suffix", "suffix": "crawl"}
+_PARENTS = ("domain", "suffix", "crawl")
 
 
 @dataclass(frozen=True)
@@ -61,23 +61,24 @@ def judge_urls(
     """The ``verdict`` on each row of ``page_id`` and ``url``: ``allow`` or ``block``.
 
     The longest ``rule`` that fits decides; of equally long ones, one that blocks. Otherwise a page
-    is blocked if, with the given confidence, more than ``max_bad_rate`` of its host's pages are bad.
-    ``outcomes`` has a ``url`` and a boolean ``bad`` for each labelled page.
+    is blocked if, with the given confidence, more than ``max_bad_rate`` of its host's pages are
+    bad. ``outcomes`` has a ``url`` and a boolean ``bad`` for each labelled page.
 
     Also returns ``host``, ``path``, and the host's ``bad_rate`` and ``bad_rate_bound``. A URL that
-    is null or lacks ``://`` has an empty host and path, no reputation, and is allowed. Outcomes with
-    such a URL or a null label are ignored, and repeated ones count each time. Repeated pages get
-    equal rows. Without outcomes, every host has the uniform prior. Other columns are not read.
+    is null or lacks ``://`` has an empty host and path, no reputation, and is allowed. Outcomes
+    with such a URL or a null label are ignored, and repeated ones count each time. Repeated pages
+    get equal rows. Without outcomes, every host has the uniform prior. Other columns are not read.
     """
     url = F.coalesce("url", F.lit(""))
     path = F.regexp_extract(url, r"://[^/?#]*+([^?#]*+)", 1)
     located = pages.select("page_id", _host(url).alias("host"), path.alias("path"))
     located = located.withColumns({"site": _site(F.col("host")), "fit": _longest_fit(rules)})
+    figures = ["bad_rate", "bad_rate_bound"]
     reputations = host_reputations(outcomes, pages, confidence, suffixes)
-    rated = lookup(located, reputations.select("site", "bad_rate", "bad_rate_bound"), ["site"], "left")
+    rated = lookup(located, reputations.select("site", *figures), ["site"], "left")
     by_reputation = F.when(F.col("bad_rate_bound") > max_bad_rate, "block").otherwise("allow")
     verdict = F.coalesce("fit.verdict", by_reputation).alias("verdict")
-    return rated.select("page_id", "host", "path", "fit.rule", verdict, "bad_rate", "bad_rate_bound")
+    return rated.select("page_id", "host", "path", "fit.rule", verdict, *figures)
 
 
 def host_reputations(
@@ -100,13 +101,17 @@ def host_reputations(
         .agg(F.count("bad").alias("pages"), F.zeroifnull(F.sum("bad")).alias("bad"))
         .where(F.col("site") != "")
     )
-    tallies = {"site": materialize(by_site.withColumns(_ancestors(F.col("site"), suffixes)))}
-    for position, (level, parent) in enumerate(_PARENTS.items()):
-        tallies[parent] = materialize(_roll_up(tallies[level], list(_PARENTS.values())[position:]))
-
-    beliefs = tallies["crawl"].withColumns({"prior_bad": F.lit(1.0), "prior_pages": F.lit(2.0)})
-    for level, parent in reversed(_PARENTS.items()):
-        beliefs = materialize(_inherit(tallies[level], beliefs, parent, _scatter(tallies[parent])))
+    tallies = materialize(by_site.withColumns(_ancestors(F.col("site"), suffixes)))
+    levels = []
+    for position, parent in enumerate(_PARENTS):
+        scatter = _scatter(tallies, parent)
+        levels.append((tallies, parent, scatter))
+        totals = (F.sum(_say(scatter) * F.col(name)).alias(name) for name in ("pages", "bad"))
+        tallies = materialize(tallies.groupBy(*_PARENTS[position:]).agg(*totals))
+
+    beliefs = tallies.withColumns({"prior_bad": F.lit(1.0), "prior_pages": F.lit(2.0)})
+    for members, parent, scatter in reversed(levels):
+        beliefs = materialize(_inherit(members, beliefs, parent, scatter))
 
     weight = F.col("prior_pages") + F.col("pages")
     mean = (F.col("prior_bad") + F.col("bad")) / weight
@@ -163,29 +168,35 @@ def _longest_fit(rules: Sequence[UrlRule]) -> Column:
     return F.coalesce(*candidates, fit)
 
 
-def _roll_up(members: DataFrame, ancestors: Sequence[str]) -> DataFrame:
-    """Each parent's totals, and the sums from which the scatter of its members is estimated."""
-    pages, bad = F.col("pages").cast("double"), F.col("bad").cast("double")
-    return members.groupBy(*ancestors).agg(
-        F.sum("pages").alias("pages"),
-        F.sum("bad").alias("bad"),
-        F.count_if(pages > 0).alias("members"),
-        F.sum(pages * pages).alias("squared_pages"),
-        F.sum(F.try_divide(bad * bad, pages)).alias("squared_bad"),
-    )
+def _say(scatter: float) -> Column:
+    """What each of a member's pages is worth as evidence on its parent.
+
+    Pages of one member are alike, so even a host with a third of the crawl speaks for one host.
+    """
+    return 1 / (1 + (F.col("pages") - 1) * scatter)
 
 
-def _scatter(parents: DataFrame) -> float:
+def _scatter(members: DataFrame, parent: str) -> float:
     """The beta-binomial correlation of pages within a member, by the method of moments.
 
     It is how much more the members of a parent differ than chance explains (Kleinman, JASA 1973).
     """
-    pages, bad, freedom = F.col("pages"), F.col("bad"), F.col("members") - 1
-    variance = bad / pages * (1 - bad / pages)
-    excess = F.col("squared_bad") - bad / pages * bad - variance * freedom
-    most = variance * (pages - F.col("squared_pages") / pages - freedom)
-    (estimate,) = parents.where(freedom > 0).agg(F.try_divide(F.sum(excess), F.sum(most))).first()
-    return min(max(_USUAL_SCATTER if estimate is None else estimate, _LEAST_SCATTER), _MOST_SCATTER)
+    say, rate = _say(_USUAL_SCATTER), F.col("bad") / F.col("pages")
+    weight = say * F.col("pages")
+    mean = F.sum(weight * rate) / F.sum(weight)
+    observed = F.sum(weight * rate * rate) - F.sum(weight) * mean * mean
+    by_chance, at_most = (
+        mean * (1 - mean) * (F.sum(each) - F.sum(each * weight) / F.sum(weight))
+        for each in (say, weight)
+    )
+    excess, room = (
+        members.where("pages > 0")
+        .groupBy(parent)
+        .agg((observed - by_chance).alias("excess"), (at_most - by_chance).alias("room"))
+        .agg(F.sum("excess"), F.round(F.sum("room"), 6))
+        .first()
+    )
+    return min(max(excess / room if room else _USUAL_SCATTER, _LEAST_SCATTER), _MOST_SCATTER)
 
 
 def _inherit(members: DataFrame, parents: DataFrame, parent: str, scatter: float) -> DataFrame:
@@ -199,8 +210,8 @@ def _inherit(members: DataFrame, parents: DataFrame, parent: str, scatter: float
         (F.col("prior_pages") + F.col("pages")).alias("parent_pages"),
         (F.col("prior_bad") + F.col("bad")).alias("parent_bad"),
     )
-    evidence = F.col("parent_pages") - F.col("pages")
-    mean = (F.col("parent_bad") - F.col("bad")) / evidence
+    evidence = F.col("parent_pages") - _say(scatter) * F.col("pages")
+    mean = (F.col("parent_bad") - _say(scatter) * F.col("bad")) / evidence
     strength = 1 / (scatter + (1 - scatter) / (evidence + 1)) - 1
     prior = [(mean * strength).alias("prior_bad"), strength.alias("prior_pages")]
     return lookup(members, totals, [parent]).select(*members.columns, *prior)
