@@ -22,7 +22,7 @@ CONTEXT_CHARS = 40
 def fit_span_classifier(docs: DataFrame) -> Classifier:
     """Learn the labelers' reliabilities and the span classifier from all candidates of a corpus."""
     candidates = F.explode(let(documents.text(), _candidates)).alias("candidate")
-    return Classifier.fit(docs.select(candidates), len(KINDS), len(LABELERS))
+    return Classifier.fit(docs.select(candidates), len(KINDS), list(LABELERS.values()))
 
 
 def find_personal_data(docs: DataFrame, classifier: Classifier | None = None) -> DataFrame:
@@ -30,8 +30,8 @@ def find_personal_data(docs: DataFrame, classifier: Classifier | None = None) ->
 
     Offsets count code points, ends are exclusive, and spans are ordered by start and then by kind.
     Base spans of different kinds may overlap; an added span that lies within an earlier one is left
-    out. Without a classifier, one is learned from ``docs``, which may be empty. A null or empty text
-    has no spans, long ones are searched whole, and repeated rows get equal results.
+    out. Without a classifier, one is learned from ``docs``, which may be empty. A null or empty
+    text has no spans, long ones are searched whole, and repeated rows get equal results.
     """
     spans = _spans(documents.text(), classifier or fit_span_classifier(docs))
     # As a generator's output, the spans are not worked out again by whatever reads them.
@@ -80,7 +80,7 @@ def _candidates_of_kind(kind: Kind, text: Column) -> Column:
 
 
 def _features(value: Column, before: Column) -> Column:
-    """A span's classes of characters, rough length, beginning and ending, and the word before it."""
+    """A span's classes of characters, rough length and two ends, and the word before it."""
     classes = (value.rlike(each).cast("string") for each in ("[0-9]", r"\p{Lu}", r"\p{Ll}", r"\W"))
     return F.array(
         F.concat(*classes),
@@ -95,7 +95,7 @@ def _spans(text: Column, classifier: Classifier) -> Column:
     names = F.lit([kind.name for kind in KINDS])
 
     def is_personal(candidate: Column) -> Column:
-        valid = candidate["votes"][LABELERS.index("checksum")] >= 0
+        valid = candidate["votes"][list(LABELERS).index("checksum")] >= 0
         return F.when(candidate["base"], valid).otherwise(classifier.accepts(candidate))
 
     def uncovered(ordered: Column) -> Column:

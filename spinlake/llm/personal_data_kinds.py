@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from spinlake.llm.support.columns import any_of, let, total
 
-LABELERS = ("format", "checksum", "gazetteer", "stop_list", "cue", "counter_cue")
+# The labelers in the order of their votes, and how often each is expected to be right beforehand.
+LABELERS = {
+    "format": 0.8,
+    "checksum": 0.9,
+    "gazetteer": 0.8,
+    "stop_list": 0.95,
+    "cue": 0.8,
+    "counter_cue": 0.95,
+}
 
 # Frequent given names in English, German, French and Spanish.
 GIVEN_NAMES = (
@@ -49,7 +57,9 @@ KEY_PREFIXES = ("AIza", "AKIA", "ASIA", "ghp_", "glpat-", "sk-", "sk_live_", "xo
 PLACEHOLDERS = ("***", "changeme", "placeholder", "redacted", "xxxx", "your-", "your_")
 
 # Words that announce a secret, and words that announce a number that is nobody's.
-SECRET_CUES = ("bearer", "key", "passphrase", "passwd", "password", "passwort", "pwd", "secret", "token")
+SECRET_CUES = (
+    "bearer", "key", "passphrase", "passwd", "password", "passwort", "pwd", "secret", "token"
+)
 COUNTER_CUES = (
     "build", "checksum", "commit", "doi", "hash", "invoice", "isbn", "md5", "order", "part",
     "release", "serial", "sha", "sha1", "sha256", "sku", "version",

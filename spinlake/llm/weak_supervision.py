@@ -23,8 +23,8 @@ from spinlake.sources.scratch import materialize
 
 BUCKETS_PER_GROUP = 2048
 
-# Labelers are believed to be right this often, as if on so many votes, and to beat a coin.
-_PRIOR_RELIABILITY, _PRIOR_VOTES = 0.8, 20
+# The trust that a labeler starts with weighs as much as this many votes. It always beats a coin.
+_PRIOR_VOTES = 20
 _LEAST_RELIABILITY, _MOST_RELIABILITY = 0.55, 0.99
 
 # The soft label of a candidate on which all labelers abstain.
@@ -40,8 +40,11 @@ class Classifier:
     feature_odds: tuple[float, ...]
 
     @classmethod
-    def fit(cls, candidates: DataFrame, groups: int, labelers: int) -> Classifier:
-        """Train on the column ``candidate`` in one pass. No candidates give a majority vote."""
+    def fit(cls, candidates: DataFrame, groups: int, trust: Sequence[float]) -> Classifier:
+        """Train on the column ``candidate`` in one pass, starting from a ``trust`` in each labeler.
+
+        No candidates give a vote that is weighted by that trust.
+        """
         candidate = F.col("candidate")
         counts = materialize(
             candidates.select(
@@ -53,32 +56,33 @@ class Classifier:
             .agg(F.count("*").alias("seen"), F.count_if(F.col("feature") == 0).alias("candidates"))
         )
         patterns = counts.groupBy("votes").sum("candidates").collect()
-        reliabilities = estimate_reliabilities({tuple(v): n for v, n in patterns}, labelers)
+        reliabilities = estimate_reliabilities({tuple(v): n for v, n in patterns}, trust)
 
         voted = F.exists("votes", lambda vote: vote != 0)
         odds = _vote_odds(F.col("votes"), reliabilities)
         label = F.when(voted, 1 / (1 + F.exp(-odds))).otherwise(_UNCLAIMED)
-        tallies = counts.groupBy("bucket").agg(F.sum(label * F.col("seen")), F.sum("seen")).collect()
-        return cls(reliabilities, *_naive_bayes(sorted(tallies), groups))
+        tallies = counts.groupBy("bucket").agg(F.sum(label * F.col("seen")), F.sum("seen"))
+        return cls(reliabilities, *_naive_bayes(sorted(tallies.collect()), groups))
 
-    def accepts(self, candidate: Column) -> Column:
-        """Whether some labeler votes for a candidate and it is more likely true than not."""
+    def accepts(self, candidate: Column, confidence: float = 0.75) -> Column:
+        """Whether some labeler votes for a candidate and it is true with that probability."""
         weights = F.from_json(F.lit(json.dumps(self.feature_odds)), "array<double>")
         start = F.lit(list(self.group_odds))[candidate["group"]]
         odds = F.aggregate(_buckets(candidate), start, lambda odds, bucket: odds + weights[bucket])
         votes = candidate["votes"]
-        return F.array_contains(votes, 1) & (odds + _vote_odds(votes, self.reliabilities) > 0)
+        odds += _vote_odds(votes, self.reliabilities)
+        return F.array_contains(votes, 1) & (odds > _logit(confidence))
 
 
 def estimate_reliabilities(
-    patterns: Mapping[tuple[int, ...], int], labelers: int, iterations: int = 200
+    patterns: Mapping[tuple[int, ...], int], trust: Sequence[float], iterations: int = 200
 ) -> tuple[float, ...]:
     """How often each labeler is right when it votes, from the count of each pattern of votes."""
-    reliabilities = (_PRIOR_RELIABILITY,) * labelers
+    reliabilities = tuple(trust)
     # A lone vote says nothing about its labeler, and would only slow the others' evidence down.
     contested = sorted(item for item in patterns.items() if sum(map(abs, item[0])) > 1)
     for _ in range(iterations):
-        right, cast = [_PRIOR_RELIABILITY * _PRIOR_VOTES] * labelers, [_PRIOR_VOTES] * labelers
+        right, cast = [share * _PRIOR_VOTES for share in trust], [_PRIOR_VOTES] * len(trust)
         weights = [_logit(reliability) for reliability in reliabilities]
         for votes, count in contested:
             truth = 1 / (1 + math.exp(-math.sumprod(votes, weights)))
