@@ -75,21 +75,29 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFram
     refused. Further columns are kept. The result depends on the pieces alone, not on their order or
     partitioning, and equal pieces get a place each. No pieces give no rows.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
-    spark = pieces.sparkSession
+    stored = materialize(
+        pieces.drop("sequence_id", "offset").select(
+            F.struct("*").alias("piece"),
+            F.monotonically_increasing_id().alias("number"),
+            F.xxhash64(F.struct("*")).alias("hash"),
+        )
+    )
+    # Only these few numbers are ranked. What else the pieces carry is shuffled once, at the end.
+    brief = stored.select("piece.length", "piece.doc_id", "piece.start", "hash", "number")
     in_range = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(pieces.groupBy(in_range).count().collect())
+    histogram = dict(brief.groupBy(in_range).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}.")
 
-    ranked = _rank_within_length(pieces, histogram)
     within = F.col("rank") - F.col("first_rank")
-    return (
-        ranked.withColumn("bucket", F.expr(f"rank div {_RANKS_PER_BUCKET}"))
-        .join(_plan_by_bucket(spark, histogram, capacity), ["length", "bucket"])
+    places = (
+        _rank_within_length(brief, histogram)
+        .withColumn("bucket", F.expr(f"rank div {_RANKS_PER_BUCKET}"))
+        .join(_plan_by_bucket(pieces.sparkSession, histogram, capacity), ["length", "bucket"])
         .where((within >= 0) & (within < F.col("count")))
-        .select("piece.*", (F.col("first_sequence") + within).alias("sequence_id"), "offset")
+        .select("number", (F.col("first_sequence") + within).alias("sequence_id"), "offset")
     )
+    return stored.join(places, "number").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(
@@ -140,7 +148,7 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> Iterator
 
 
 def _rank_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Each ``piece`` with its ``length`` and its ``rank`` from 0 among pieces of that length.
+    """Each piece's ``number`` and ``length``, and its ``rank`` from 0 among those of that length.
 
     The n pieces of a length are hashed into the square root of n slices and numbered within those,
     so the commonest length costs a task little more than any other.
@@ -153,17 +161,13 @@ def _rank_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> Data
     )
     # One row per possible length.
     slices = F.broadcast(pieces.sparkSession.createDataFrame(slice_counts))
-    sliced = (
-        pieces.select("length", F.struct("*").alias("piece"))
-        .join(slices, "length")
-        .withColumn("slice", F.pmod(F.xxhash64("piece.doc_id", "piece.start"), "slices"))
-    )
-    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("slice"))
-    sizes = sliced.groupBy("length", "slice").count()
-    earlier = materialize(sizes.select("length", "slice", (so_far - F.col("count")).alias("before")))
-    in_slice = Window.partitionBy("length", "slice").orderBy("piece")
+    lot = F.pmod(F.xxhash64("doc_id", "start"), "slices")
+    sliced = pieces.join(slices, "length").withColumn("slice", lot)
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
+    earlier = sliced.groupBy("length", "slice").count().withColumn("before", before)
+    in_slice = Window.partitionBy("length", "slice").orderBy("doc_id", "start", "hash", "number")
     rank = F.col("before") + F.row_number().over(in_slice) - 1
-    return sliced.join(earlier, ["length", "slice"]).select("piece", "length", rank.alias("rank"))
+    return sliced.join(earlier, ["length", "slice"]).select("number", "length", rank.alias("rank"))
 
 
 def _plan_by_bucket(spark: SparkSession, histogram: Mapping[int, int], capacity: int) -> DataFrame:

@@ -40,7 +40,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed, by the rules or else by how its host's pages fare on quality."""
+    """Whether each page is allowed, by the rules or else by the quality of its host's pages."""
     pages = corpus.pages(spark, data_dir)
     return judge_urls(pages, page_outcomes(pages), URL_RULES)
 
@@ -48,7 +48,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4,096 tokens."""
     encoder = Encoder.load(spark, TOKENIZER, PACKED_END_ID)
-    return place_pieces(_with_checksum(cut_pieces(corpus.documents(spark, data_dir), encoder))).select(
+    pieces = cut_pieces(corpus.documents(spark, data_dir), encoder)
+    return place_pieces(_with_checksum(pieces)).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
