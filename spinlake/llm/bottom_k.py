@@ -26,8 +26,8 @@ class Similarity:
     """Documents are linked if their sets of word shingles are at least ``percent`` similar.
 
     A pair is dismissed on its sketches only if their estimate falls more than ``deviations``
-    standard deviations short. With the defaults, that happens to fewer than one in ten million pairs
-    exactly at the threshold, and never to sets of under 170 shingles.
+    standard deviations short. With the defaults, that happens to fewer than one in five million
+    pairs exactly at the threshold, and never to sets of under 170 shingles.
     """
 
     shingle_words: int = 5
@@ -56,7 +56,7 @@ class Similarity:
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Each text's distinct shingle hashes, ascending. Fewer than ``width`` words are one shingle."""
+    """Each text's distinct shingle hashes in order. Fewer words than ``width`` are one shingle."""
     words = Words.of(texts, _FOLDING)
     hashes = words.gram_hashes(width).view(np.int64)
     counts = np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
@@ -102,7 +102,7 @@ def connect(
 
 
 def shared_in_union(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each row of ``others``, how many of the k smallest values of both sketches are in both."""
+    """For each row of ``others``, how many of the two sketches' k smallest are in both."""
     k = len(sketch)
     smaller = np.searchsorted(sketch, others)
     in_both = (sketch[np.minimum(smaller, k - 1)] == others) & (others != _PADDING)

@@ -1,10 +1,10 @@
 """Finding benchmark text in training documents, by winnowing.
 
-A *window* is ``span`` consecutive words of a benchmark item, or all the words of a shorter item. Its
-*fingerprint* is the smallest hash among its k-grams (Schleimer, Wilkerson and Aiken, SIGMOD 2003).
-Equal words have equal fingerprints wherever they stand, so joining the fingerprints of documents
-and items misses no shared window. Each hit is then extended to the windows around it, and those
-are compared word for word, so nothing else is reported.
+A *window* is ``span`` consecutive words of a benchmark item, or all the words of a shorter item.
+Its *fingerprint* is the smallest hash among its k-grams (Schleimer, Wilkerson and Aiken, SIGMOD
+2003). Equal words have equal fingerprints wherever they stand, so joining the fingerprints of
+documents and items misses no shared window. Each hit is then extended to the windows around it, and
+those are compared word for word, so nothing else is reported.
 
 Words are the runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 """
@@ -19,7 +19,7 @@ from spinlake.llm.support.arrays import mix, text_chunks
 from spinlake.llm.support.bloom import BloomFilter
 from spinlake.llm.support.columns import ascii_lower, let, matches, total
 from spinlake.llm.support.words import Words, folding_table
-from spinlake.operators.joins import skew_join
+from spinlake.operators.joins import lookup, skew_join
 from spinlake.sources.scratch import materialize
 from spinlake.sources.shipping import Batches, map_batches
 
@@ -49,7 +49,7 @@ def find_contamination(
     """
     scanned, findings = _search(docs, benchmark, span, gram)
     spans = F.coalesce("hit_spans", F.array())
-    return scanned.join(findings, "key", "left").select(
+    return lookup(scanned, findings, ["key"], "left").select(
         "key.doc_id",
         "n_words",
         total(spans, lambda run: run["end"] - run["start"]).alias("n_hit"),
@@ -64,7 +64,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, that :func:`find_contamination` finds clean."""
     _, findings = _search(docs, benchmark, span, gram)
-    return documents.keyed_rows(docs).join(findings.select("key"), "key", "anti").select("row.*")
+    clean = lookup(documents.keyed_rows(docs), findings.select("key"), ["key"], "anti")
+    return clean.select("row.*")
 
 
 def winnow(words: Words, span: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +100,8 @@ def _search(
     known = BloomFilter.of(fingerprints, F.col("fingerprint"))
     scanned = materialize(_scan(docs, spans, gram, known))
 
-    hits = scanned.select("key", F.inline("hits")).join(fingerprints, ["fingerprint", "span"], "semi")
+    likely = scanned.select("key", F.inline("hits"))
+    hits = lookup(likely, fingerprints, ["fingerprint", "span"], "semi")
     windows = _windows(F.split("passage", " +"), F.col("span"))
     extended = hits.select("key", "first", "span", F.posexplode(windows).alias("shift", "window"))
     start = (F.col("first") + F.col("shift")).alias("start")
@@ -182,7 +184,9 @@ def _summarise(shared: DataFrame) -> DataFrame:
     def runs(hit: Column) -> Column:
         starts = F.filter(hit, lambda word, i: ~F.get(hit, i - 1).eqNullSafe(word - 1))
         lasts = F.filter(hit, lambda word, i: ~F.get(hit, i + 1).eqNullSafe(word + 1))
-        return F.zip_with(starts, lasts, lambda a, b: F.struct(a.alias("start"), (b + 1).alias("end")))
+        return F.zip_with(
+            starts, lasts, lambda a, b: F.struct(a.alias("start"), (b + 1).alias("end"))
+        )
 
     gathered = shared.groupBy("key").agg(
         F.collect_set(F.struct("starts", "span")).alias("windows"),

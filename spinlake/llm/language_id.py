@@ -89,7 +89,8 @@ class LanguageModel:
         expected = np.ones((len(vocabulary.pieces), len(languages)))
         for _ in range(iterations):
             expected = _expected_counts(stored, vocabulary, _normalise(expected))
-        return cls(vocabulary, tuple(languages), np.log(rows) - np.log(sum(rows)), _normalise(expected))
+        log_priors = np.log(rows) - np.log(sum(rows))
+        return cls(vocabulary, tuple(languages), log_priors, _normalise(expected))
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, ``lang_pred`` and that language's posterior as ``score``.
@@ -144,7 +145,7 @@ def _normalise(counts: np.ndarray) -> np.ndarray:
 def _expected_counts(
     words: DataFrame, vocabulary: Vocabulary, log_probabilities: np.ndarray
 ) -> np.ndarray:
-    """How often each language is expected to use each piece, over all segmentations of its words."""
+    """How often each language is expected to use each piece, over all segmentations."""
     shared = words.sparkSession.sparkContext.broadcast((vocabulary, log_probabilities))
 
     def tally(batches: Batches) -> Batches:

@@ -52,8 +52,8 @@ class Rules:
     * *punctuation*: it has over ``max_mark_share`` of punctuation and symbols beyond the first
       three, or is short and ends no sentence.
 
-    A document is rejected if it has fewer than ``min_words``, if more than ``max_repeat_percent`` of
-    its words lie in repeated three-word windows, or if its failing lines hold more than
+    A document is rejected if it has fewer than ``min_words``, if more than ``max_repeat_percent``
+    of its words lie in repeated three-word windows, or if its failing lines hold more than
     ``max_loss_percent`` of its words.
     """
 
@@ -70,9 +70,9 @@ class Rules:
 def assess_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """One row per row of ``docs`` with its measures, its verdict and its ``clean_text``.
 
-    The measures of the whole text are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and
-    ``n_repeat_words``. ``base_failed`` is the verdict on length and repetition, and ``kept`` also
-    takes in ``n_lost_words``. Each line rule's count is named like ``n_navigation_lines``.
+    The measures of the whole text are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``
+    and ``n_repeat_words``. ``base_failed`` is the verdict on length and repetition, and ``kept``
+    also takes in ``n_lost_words``. Each line rule's count is named like ``n_navigation_lines``.
 
     A null or empty text has all counts 0, is too short and stays as it is. Texts of any length are
     judged whole, and repeated rows alike. A share that equals its threshold passes.
@@ -105,7 +105,7 @@ def _verdict(measured: Column, rules: Rules) -> Column:
     words, repeated = counts["n_words"], counts["n_repeat_words"]
     lost = total(lines, lambda line: F.nvl2(line["failure"], line["n_words"], F.lit(0)))
     base_failed = (words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words)
-    passing = F.filter(lines, lambda line: line["failure"].isNull())
+    cleaned = F.array_join(F.filter(lines, lambda line: line["failure"].isNull())["text"], "\n")
 
     def failures(rule: str) -> Column:
         return total(lines, lambda line: line["failure"].eqNullSafe(rule).cast("int"))
@@ -120,7 +120,7 @@ def _verdict(measured: Column, rules: Rules) -> Column:
         (~base_failed & (100 * lost <= rules.max_loss_percent * words)).alias("kept"),
         *(failures(rule).alias(f"n_{rule}_lines") for rule in LINE_RULES),
         lost.alias("n_lost_words"),
-        F.when(measured["given"].isNotNull(), F.array_join(passing["text"], "\n")).alias("clean_text"),
+        F.when(measured["given"].isNotNull(), cleaned).alias("clean_text"),
     )
 
 
@@ -156,7 +156,7 @@ def _words_in_repeated_windows(words: Column) -> Column:
 
 
 def _judge_lines(lines: Column, rules: Rules) -> Column:
-    """Each line's ``text``, ``n_words``, whether it is ``repeated``, and its ``failure`` or null."""
+    """Each line's ``text``, ``n_words``, whether it is ``repeated``, and any ``failure``."""
 
     def judge(line: Column, seen_before: Column) -> Column:
         def given(n_words: Column) -> Column:
@@ -194,10 +194,11 @@ def _failure(line: Column, n_words: Column, repeated: Column, rules: Rules) -> C
 
     short = n_words <= rules.short_line_words
     menu_entry = short & F.lower(line).rlike(rf"(?U)\A\W*+{any_of(rules.menu_entries)}\W*+\z")
+    menu = let(F.regexp_count(line, F.lit(_MENU_SEPARATOR)), is_menu)
     stock_phrase = short & F.lower(line).rlike(any_of(rules.boilerplate_phrases))
     many_marks = F.regexp_count(line, F.lit(_MARK)) - 3 > rules.max_mark_share * F.length(line)
     return (
-        F.when(menu_entry | let(F.regexp_count(line, F.lit(_MENU_SEPARATOR)), is_menu), "navigation")
+        F.when(menu_entry | menu, "navigation")
         .when(repeated | stock_phrase, "boilerplate")
         .when(many_marks | (short & ~line.rlike(_SENTENCE_END)), "punctuation")
     )

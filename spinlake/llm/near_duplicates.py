@@ -28,7 +28,8 @@ from spinlake.llm.support import documents
 from spinlake.llm.support.arrays import binary_runs, offsets_of, text_chunks
 from spinlake.llm.support.bloom import BloomFilter
 from spinlake.operators.graphs import connected_components
-from spinlake.sources.scratch import materialize
+from spinlake.operators.joins import lookup
+from spinlake.sources.scratch import materialize, materialize_outcome
 from spinlake.sources.shipping import Batches, map_batches
 
 SHORT_LIST = 8
@@ -48,7 +49,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     without an id rank last, and of linked texts with one id a hash picks the kept one. No documents
     give no rows.
     """
-    return _with_leaders(docs, similarity).select(
+    led = materialize_outcome(docs.sparkSession, lambda: _with_leaders(docs, similarity))
+    return led.select(
         "key.doc_id",
         F.col("size").alias("n_shingles"),
         F.col("leader.doc_id").alias("component_id"),
@@ -57,11 +59,12 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, unchanged, of each component. Rows equal in id and text yield their smallest JSON."""
-    followers = _with_leaders(docs, similarity).where("key != leader").select("key").distinct()
-    other_columns = F.to_json(F.col("row").dropFields("text"))
-    rows = documents.keyed_rows(docs).groupBy("key").agg(F.min_by("row", other_columns).alias("row"))
-    return rows.join(materialize(followers), "key", "anti").select("row.*")
+    """One row of each component, unchanged. Of rows equal in id and text, the first as JSON."""
+    led = materialize_outcome(docs.sparkSession, lambda: _with_leaders(docs, similarity))
+    first_row = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
+    rows = documents.keyed_rows(docs).groupBy("key").agg(first_row)
+    followers = led.where("key != leader").select("key").distinct()
+    return rows.join(followers, "key", "anti").select("row.*")
 
 
 def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -74,14 +77,14 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.min("key").alias("key"), F.first("sketch").alias("sketch"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    filed = materialize(_file_under_anchors(_rarest_postings(classes, similarity), similarity))
-    members = materialize(filed.join(classes.select("node", "key", "size"), "node"))
+    filed = _file_under_anchors(_rarest_postings(classes, similarity), similarity)
+    members = materialize(lookup(filed, classes.select("node", "key", "size"), ["node"]))
     sets = materialize(_full_sets(texts, members, similarity))
     roots = connected_components(_links(members, sets, similarity))
 
     rooted = classes.select("digest", F.col("key").alias("node")).join(roots, "node", "left")
-    leaders = materialize(rooted.select("digest", F.coalesce("root", "node").alias("leader")))
-    led = sketched.select("key", "size", "digest").join(leaders, "digest", "left")
+    leaders = rooted.select("digest", F.coalesce("root", "node").alias("leader"))
+    led = lookup(sketched.select("key", "size", "digest"), leaders, ["digest"], "left")
     return led.select("key", "size", F.coalesce("leader", "key").alias("leader"))
 
 
@@ -122,7 +125,7 @@ def _rarest_postings(classes: DataFrame, similarity: Similarity) -> DataFrame:
     size = F.col("size")
     spare = similarity.least_overlap(size) - _sure_overlaps(size, similarity)
     return materialize(
-        postings.join(lengths, "value")
+        lookup(postings, lengths, ["value"])
         .withColumn("place", F.row_number().over(commonest_first))
         .where(F.col("place") > spare)
         .select("value", "node", "size")
@@ -131,11 +134,12 @@ def _rarest_postings(classes: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _file_under_anchors(postings: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of ``anchor`` and ``node`` such that any two linked classes share an anchor."""
-    lists = postings.groupBy("value").agg(F.count("*").alias("length"), F.min("node").alias("anchor"))
-    entries = materialize(postings.join(materialize(lists.where("length > 1")), "value"))
+    summary = F.count("*").alias("length"), F.min("node").alias("anchor")
+    lists = postings.groupBy("value").agg(*summary).where("length > 1")
+    entries = materialize(lookup(postings, lists, ["value"]))
     short = F.col("length") <= SHORT_LIST
     pairs = _overlapping_pairs(entries.where(short), similarity)
-    paired = pairs.select(F.col("low").alias("anchor"), F.explode(F.array("low", "high")).alias("node"))
+    paired = pairs.select("low", F.explode(F.array("low", "high"))).toDF("anchor", "node")
     return paired.union(entries.where(~short).select("anchor", "node")).distinct()
 
 
@@ -183,7 +187,7 @@ def _links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
         "weight", F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_MEMBERS))
     )
     groups = weighed.groupBy("anchor").agg(F.count("*").alias("total"), _blocks().alias("blocks"))
-    placed = weighed.join(materialize(groups), "anchor").withColumn("home", _slot("blocks"))
+    placed = lookup(weighed, groups, ["anchor"]).withColumn("home", _slot("blocks"))
     pivot = (F.col("node") == F.col("anchor")) | (_slot("total") < PIVOTS)
     visited = F.when(pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("home"))
     blocks = placed.withColumns(
@@ -208,7 +212,7 @@ def _strays_against_blocks(members: DataFrame) -> DataFrame:
     components = members.groupBy("anchor", "root").count()
     bulks = components.groupBy("anchor").agg(F.max(F.struct("count", "root"))["root"].alias("bulk"))
     is_stray = (F.col("root") != F.col("bulk")).alias("stray")
-    judged = materialize(members.join(materialize(bulks), "anchor").select(*members.columns, is_stray))
+    judged = materialize(lookup(members, bulks, ["anchor"]).select(*members.columns, is_stray))
     stray_blocks = judged.where("stray").groupBy("anchor").agg(_blocks().alias("stray_blocks"))
 
     def cell(strays: Column, block: Column, probe: bool) -> Column:
@@ -220,7 +224,7 @@ def _strays_against_blocks(members: DataFrame) -> DataFrame:
     probing = F.transform(every("blocks"), lambda block: cell(_slot("stray_blocks"), block, True))
     waiting = F.transform(every("stray_blocks"), lambda strays: cell(strays, F.col("home"), False))
     cells = F.when(F.col("stray"), F.concat(probing, waiting)).otherwise(waiting)
-    with_strays = judged.join(materialize(stray_blocks), "anchor")
+    with_strays = lookup(judged, stray_blocks, ["anchor"])
     return with_strays.select("anchor", "key", "size", "pivot", "root", F.inline(cells))
 
 
@@ -261,8 +265,8 @@ def _compare(
         return block.select(columns).set_column(columns.index("root"), "root", merged)
 
     return (
-        members.withColumn("least_overlap", similarity.least_overlap(F.col("size")))
-        .join(sets, "key")
+        lookup(members, sets, ["key"])
+        .withColumn("least_overlap", similarity.least_overlap(F.col("size")))
         .groupBy(*cell)
         .applyInArrow(compare, members.schema.toNullable())
     )

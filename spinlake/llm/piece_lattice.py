@@ -87,7 +87,9 @@ class Lattice:
         nodes = self.lasts[-1] + 1
         distance = np.abs(heads - origins[self.words])
         order = np.argsort(distance * nodes + heads)
-        tails, heads, weights, distance = tails[order], heads[order], weights[order], distance[order]
+        tails, heads, weights, distance = (
+            each[order] for each in (tails, heads, weights, distance)
+        )
         first_edges = np.flatnonzero(np.diff(heads, prepend=-1, append=-1))
         first_heads = np.flatnonzero(np.diff(distance[first_edges[:-1]], prepend=0, append=0))
 

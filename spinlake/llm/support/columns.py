@@ -57,7 +57,7 @@ def total(values: Column, amount: Callable[[Column], Column]) -> Column:
 
 
 def fields_once(value: Column) -> Column:
-    """The fields of a costly struct as columns, which later filters cannot make it compute twice."""
+    """The fields of a costly struct as columns. No later filter computes it a second time."""
     return F.inline(F.array(value))
 
 

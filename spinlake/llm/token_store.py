@@ -80,7 +80,9 @@ class Shard:
         doc_ids, lengths = np.frombuffer(body.read(16 * count), "<i8").reshape(2, count)
         unnamed = np.frombuffer(body.read(count), bool)
         planes = np.frombuffer(body.read(), np.uint8).reshape(-1, WaveletMatrix.plane_bytes(size))
-        return cls(pa.array(doc_ids, mask=unnamed), offsets_of(lengths), WaveletMatrix(size, planes))
+        return cls(
+            pa.array(doc_ids, mask=unnamed), offsets_of(lengths), WaveletMatrix(size, planes)
+        )
 
 
 @dataclass(frozen=True)
@@ -116,7 +118,8 @@ class TokenStore:
         # Copies of one row are told apart by their input partition, so that they can be split up.
         order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), "origin"]
         ordered = (
-            docs.select(documents.doc_id(), documents.text(), F.spark_partition_id().alias("origin"))
+            docs.select(documents.doc_id(), documents.text())
+            .withColumn("origin", F.spark_partition_id())
             .repartitionByRange(shuffle_partitions(docs), *order)
             .sortWithinPartitions(*order)
         )
@@ -146,14 +149,15 @@ class TokenStore:
         return self._map_shards(self.manifest(), decode, schema)
 
     def tokens_between(self, first: int, stop: int) -> DataFrame:
-        """The ``token`` at each ``position`` of a range. Only the shards that hold it are opened."""
+        """The ``token`` at each ``position`` of a range. Other shards are not opened."""
 
         def access(shard: Shard, start: int) -> dict:
             positions = np.arange(max(first, start), min(stop, start + shard.tokens.size))
             return {"position": positions, "token": shard.tokens.access(positions - start)}
 
         overlaps = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > first)
-        return self._map_shards(self.manifest().where(overlaps), access, "position long, token long")
+        holding = self.manifest().where(overlaps)
+        return self._map_shards(holding, access, "position long, token long")
 
     def count(self, tokens: Sequence[int]) -> DataFrame:
         """The ``count`` of each given ``token``, from the planes and without decoding any text."""
@@ -167,7 +171,7 @@ class TokenStore:
         return tallies.groupBy("token").agg(F.sum("count").alias("count"))
 
     def occurrences(self, token: int) -> DataFrame:
-        """Every ``position`` of a token, with the ``doc_id`` and the ``offset`` in that document."""
+        """Every ``position`` of a token, with its ``doc_id`` and its ``offset`` there."""
 
         def find(shard: Shard, start: int) -> dict:
             positions = shard.tokens.occurrences(token)

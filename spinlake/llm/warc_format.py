@@ -118,8 +118,8 @@ def read_records(stream: BinaryIO) -> Iterator[WarcRecord]:
         unfolded = re.sub(rb"\r?\n[ \t]+", b" ", b"".join(lines))
         pairs = (each.decode(errors="replace").partition(":") for each in unfolded.splitlines())
         header = WarcRecord({name: value.strip() for name, _, value in pairs}, b"")
-        length, declared = int(header.get("Content-Length", "0")), header.get("WARC-Block-Digest", "")
-        block = stream.read(length)
+        length = int(header.get("Content-Length", "0"))
+        block, declared = stream.read(length), header.get("WARC-Block-Digest", "")
         comparable = re.fullmatch("sha256:[0-9a-f]{64}", declared)
         if len(block) < length or (comparable and declared != digest(block)):
             raise ValueError(f"The block of {header.get('WARC-Record-ID')} is damaged.")

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from spinlake.llm.arc_format import ArcReader
 from spinlake.llm.warc_format import WarcRecord, read_records
+from spinlake.operators.joins import lookup
 from spinlake.operators.spreading import shuffle_partitions
 from spinlake.sources.feeds import path_below
 from spinlake.sources.filesystem import Location
@@ -45,7 +46,9 @@ _CAPTURES = pa.schema(_TEXTS | {"payload_bytes": pa.int64()})
 _RECORDS = pa.schema(_TEXTS | {"payload": pa.binary()})
 _TALLIES = ("records", "revisits", "truncated", "skipped_bytes")
 _REPORT = pa.schema(
-    dict.fromkeys(("arc_file", "warc_file", "error"), pa.string()) | dict.fromkeys(_TALLIES, pa.int64())
+    dict.fromkeys(
+        ("arc_file", "warc_file", "error"), pa.string()
+    ) | dict.fromkeys(_TALLIES, pa.int64())
 )
 
 _BATCH_BYTES = 4 << 20
@@ -63,15 +66,16 @@ def convert_arc_files(
 ) -> DataFrame:
     """Write ``NAME.warc.gz`` for each ``NAME.arc.gz`` below a folder, a gzip member per record.
 
-    An uncompressed ``NAME.arc`` becomes ``NAME.warc``. Among HTTP responses with equal payloads of at
-    least ``min_revisit_bytes``, the first stays a response and the others become revisits of it.
+    An uncompressed ``NAME.arc`` becomes ``NAME.warc``. Among HTTP responses with equal payloads of
+    at least ``min_revisit_bytes``, the first stays a response and the others become revisits of it.
     First is by ``precedence``, an expression on the text columns of :func:`read_warc_files`, with
-    nulls last; then by date and by record id. Empty payloads and truncated records are never shared.
+    nulls last; then by date and by record id. Empty payloads and truncated records are never
+    shared.
 
     Returns each ``arc_file`` with its ``warc_file``, its numbers of ``records``, ``revisits`` and
-    ``truncated`` records, its ``skipped_bytes``, and the ``error`` if its compression broke off; the
-    records before that are converted. An empty folder gives no rows. Running again, or losing an
-    executor, writes the same bytes under the same names.
+    ``truncated`` records, its ``skipped_bytes``, and the ``error`` if its compression broke off;
+    the records before that are converted. An empty folder gives no rows. Running again, or losing
+    an executor, writes the same bytes under the same names.
     """
     source = TaskFolder.at(Location(spark, arc_folder))
     Location(spark, warc_folder).make_folder()
@@ -95,14 +99,17 @@ def convert_arc_files(
             for record in _converted(source, name, report):
                 original = originals.get(record.get("WARC-Record-ID"))
                 content = (record.as_revisit(**original) if original else record).to_bytes()
-                zipped = name.endswith(".gz")
-                file.write(gzip.compress(content, compression_level, mtime=0) if zipped else content)
+                if name.endswith(".gz"):
+                    content = gzip.compress(content, compression_level, mtime=0)
+                file.write(content)
                 cut_short = record.get("WARC-Truncated") is not None
                 tallies.update(records=1, revisits=bool(original), truncated=cut_short)
         return pa.Table.from_pylist([{**tallies, **report}], _REPORT)
 
     captures = materialize(map_batches(files, index, from_arrow_schema(_CAPTURES)))
-    revisits = _revisits(captures, F.lit(0) if precedence is None else precedence, min_revisit_bytes)
+    revisits = _revisits(
+        captures, F.lit(0) if precedence is None else precedence, min_revisit_bytes
+    )
     plans = files.unionByName(revisits, allowMissingColumns=True)
     # A plan is small but its file is not, so the partitions must not be merged by their size.
     by_file = plans.repartition(shuffle_partitions(plans), "file").groupBy("file")
@@ -113,8 +120,8 @@ def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the ``.warc`` and ``.warc.gz`` files below a folder. Damage fails the job.
 
     The text columns are ``file``, ``record_id``, ``record_type``, ``target_uri``, ``date``,
-    ``payload_digest``, ``refers_to``, ``truncated`` and ``http_headers``; a field that a record lacks
-    is null. The binary ``payload`` of a revisit is empty.
+    ``payload_digest``, ``refers_to``, ``truncated`` and ``http_headers``; a field that a record
+    lacks is null. The binary ``payload`` of a revisit is empty.
     """
     source = TaskFolder.at(Location(spark, folder))
 
@@ -144,7 +151,7 @@ def _revisits(captures: DataFrame, precedence: Column, min_bytes: int) -> DataFr
     original = F.min_by(F.struct("record_id", "target_uri", "date"), first).alias("original")
     payloads = shareable.groupBy("payload_digest").agg(original, F.count("*").alias("copies"))
     return (
-        shareable.join(materialize(payloads.where("copies > 1")), "payload_digest")
+        lookup(shareable, payloads.where("copies > 1"), ["payload_digest"])
         .where("record_id != original.record_id")
         .select("file", "record_id", "original")
     )
