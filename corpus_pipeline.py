@@ -2,8 +2,15 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
 All but the last return documents, with the columns that they were given.
+
+Every stage takes an empty table, nulls in any column, texts of any length and extra columns of any
+name. A null or empty text is rejected by the first stage; the next three would pass it on
+unchanged, and the last would pack its end id. Of repeated rows the second stage keeps one, and the
+others treat each alike. Among near copies the smallest id stays.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +22,7 @@ from spinlake.llm.packing import cut_pieces, place_pieces
 from spinlake.llm.personal_data import redact_personal_data
 from spinlake.llm.queries import PACKED_END_ID, TOKENIZER
 from spinlake.llm.support.tokens import Encoder
-from spinlake.sources.scratch import materialize
+from spinlake.sources.scratch import materialize_outcome, release
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +46,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, their checksum, and its place in a sequence."""
+    """One row per piece of a document: its token ids, their checksum and its place."""
     pieces = cut_pieces(docs, Encoder.load(spark, TOKENIZER, PACKED_END_ID))
     return place_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
@@ -57,5 +64,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a corpus folder's documents, storing each result for the next to read."""
     docs = corpus.documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        given, docs = docs, materialize_outcome(spark, partial(stage, spark, docs, sf_dir))
+        release(given)
     return docs
