@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from spinlake.sources.filesystem import Location
 from spinlake.sources.scratch import run_folder
 
 Batches = Iterator[pa.RecordBatch]
