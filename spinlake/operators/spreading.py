@@ -69,8 +69,14 @@ def co_locate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def repeat_rows(rows: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
     """Each row as often as its positive column ``times`` says. Many tasks share a large count."""
-    starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(chunk))
-    chunks = rows.withColumn("_start", F.explode(starts))
-    copies = F.sequence(F.lit(1), F.least(F.col(times) - F.col("_start"), F.lit(chunk)))
+    return for_each_number(rows, F.lit(0), F.col(times) - 1, "_copy", chunk).drop(times, "_copy")
+
+
+def for_each_number(
+    rows: DataFrame, first: Column, last: Column, into: str, chunk: int = 10_000
+) -> DataFrame:
+    """Each row once per number from ``first`` up to ``last``. Many tasks share a long range."""
+    chunks = rows.withColumn("_start", F.explode(F.sequence(first, last, F.lit(chunk))))
+    numbers = F.sequence("_start", F.least(F.col("_start") + chunk - 1, last))
     spread = chunks.repartition(shuffle_partitions(rows), *chunks.columns)
-    return spread.withColumn("_copy", F.explode(copies)).drop(times, "_start", "_copy")
+    return spread.withColumn(into, F.explode(numbers)).drop("_start")
