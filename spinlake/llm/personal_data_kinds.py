@@ -213,7 +213,8 @@ KINDS = (
         "key",
         r"(?<![\w-])[\w-]{20,}+",
         trigger=None,
-        likely=r"(?:[0-9][A-Za-z]++[0-9]*?){3}",
+        # Plain hexadecimal is as often a digest as a key, so it is left to the context.
+        likely=r"\A(?![0-9a-f-]++\z)(?:[^0-9]*+[0-9]++[A-Za-z]){3}",
         unlikely=r"\A(?:[A-Z]?[a-z_-]++|[0-9-]++)\z",
         known=rf"\A{any_of(KEY_PREFIXES)}",
         stop_list=f"(?i){any_of(PLACEHOLDERS)}",

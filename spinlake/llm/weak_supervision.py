@@ -27,6 +27,10 @@ BUCKETS_PER_GROUP = 2048
 _PRIOR_VOTES = 20
 _LEAST_RELIABILITY, _MOST_RELIABILITY = 0.55, 0.99
 
+# A feature starts at its group's rate with this weight, so a lone candidate cannot vouch for
+# itself.
+_PRIOR_SIGHTINGS = 4
+
 # The soft label of a candidate on which all labelers abstain.
 _UNCLAIMED = 0.02
 
@@ -98,7 +102,7 @@ def estimate_reliabilities(
 def _naive_bayes(
     tallies: Sequence[tuple[int, float, int]], groups: int
 ) -> tuple[tuple[float, ...], tuple[float, ...]]:
-    """The log-odds of each group, and how far each bucket moves them, shrunk by one observation.
+    """The log-odds of each group, and how far each bucket moves them.
 
     Rounding removes the last digits, in which a distributed sum can differ from run to run.
     """
@@ -110,7 +114,8 @@ def _naive_bayes(
     moves = [0.0] * (groups * BUCKETS_PER_GROUP)
     for bucket, bucket_true, bucket_seen in tallies:
         rate = rates[bucket // BUCKETS_PER_GROUP]
-        moves[bucket] = round(_logit((bucket_true + rate) / (bucket_seen + 1)) - _logit(rate), 3)
+        shrunk = (bucket_true + _PRIOR_SIGHTINGS * rate) / (bucket_seen + _PRIOR_SIGHTINGS)
+        moves[bucket] = round(_logit(shrunk) - _logit(rate), 3)
     return tuple(round(_logit(rate), 3) for rate in rates), tuple(moves)
 
 
