@@ -3,27 +3,23 @@
 1. Every document is sketched, and documents with equal shingle sets become one *class*.
 2. The sketches are inverted into a list of classes per retained value. Linked classes share most of
    their sketches, so each class stays only in its shortest lists, which are sure to hold one that
-   they share. Common phrases thus bring nobody together.
-3. Short lists yield the pairs that overlap often enough. Long lists stay whole. Either way the
-   classes are filed under the lowest among them, their *anchor*.
-4. Only the classes so filed have their full sets made. An anchor's group is compared in blocks of
-   bounded size: the union sketch filters, and the exact Jaccard similarity decides. A few *pivots*
-   join every block, which ties a large group of near copies together in linear time.
-5. Members that this leaves apart from the bulk of their group are compared with all of its blocks,
-   so no link is lost. The links then give the connected components.
+   they share. Common phrases thus bring nobody together. The overlaps give groups of candidates.
+3. Only those candidates have their full sets made. Each group is compared in blocks of bounded
+   size: the union sketch filters, and the exact Jaccard similarity decides.
+4. The links give the connected components.
 
 Words are the runs of anything but ASCII white space, with A to Z in lower case.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinlake.llm.bottom_k import Similarity, connect, shingle_sets
+from spinlake.llm.blockwise_links import group_sizes, link_groups
+from spinlake.llm.bottom_k import Similarity, shingle_sets
+from spinlake.llm.inverted_lists import file_under_anchors, thin_out
 from spinlake.llm.support import documents
 from spinlake.llm.support.arrays import binary_runs, offsets_of, text_chunks
 from spinlake.llm.support.bloom import BloomFilter
@@ -32,12 +28,8 @@ from spinlake.operators.joins import lookup
 from spinlake.sources.scratch import materialize, materialize_outcome
 from spinlake.sources.shipping import Batches, map_batches
 
-SHORT_LIST = 8
-BLOCK_MEMBERS = 128
-BLOCK_SHINGLES = 1 << 20
-PIVOTS = 6
-
-_VALUES_PER_OVERLAP = 32
+# Beyond so many blocks, thinning a group out costs less than comparing its blocks with each other.
+CROWD_BLOCKS = 8
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -77,10 +69,19 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.min("key").alias("key"), F.first("sketch").alias("sketch"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    filed = _file_under_anchors(_rarest_postings(classes, similarity), similarity)
-    members = materialize(lookup(filed, classes.select("node", "key", "size"), ["node"]))
+    described = classes.select("node", "key", "size")
+    filed = file_under_anchors(classes, similarity).selectExpr("*", "node = anchor AS typical")
+    members = materialize(lookup(filed, described, ["node"]))
     sets = materialize(_full_sets(texts, members, similarity))
-    roots = connected_components(_links(members, sets, similarity))
+
+    crowds = materialize(group_sizes(members).where(F.col("blocks") > CROWD_BLOCKS))
+    if not crowds.isEmpty():
+        crowded = lookup(members, crowds, ["anchor"], "semi")
+        nodes = crowded.select(*described.columns).distinct()
+        thinned = thin_out(crowded, _all_postings(nodes.join(sets, "key")), similarity)
+        others = lookup(members, crowds, ["anchor"], "anti")
+        members = materialize(others.unionByName(lookup(thinned, described, ["node"])))
+    roots = connected_components(link_groups(members, sets, similarity))
 
     rooted = classes.select("digest", F.col("key").alias("node")).join(roots, "node", "left")
     leaders = rooted.select("digest", F.coalesce("root", "node").alias("leader"))
@@ -108,62 +109,6 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_batches(texts, sketch, schema)
 
 
-def _sure_overlaps(size: Column, similarity: Similarity) -> Column:
-    """In how many lists a class is made to meet a linked one. Several tell links from chance."""
-    return 1 + F.floor((similarity.least_overlap(size) - 1) / _VALUES_PER_OVERLAP)
-
-
-def _rarest_postings(classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The entries of the inverted lists, without each class's longest lists and those of one entry.
-
-    If a linked pair shares n values, its m rarest shared values have at least n - m commoner ones
-    in both sketches. So many can be dropped from each, and the pair still meets m times.
-    """
-    postings = classes.select("node", "size", F.explode("sketch").alias("value"))
-    lengths = materialize(postings.groupBy("value").count().where("count > 1"))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "value")
-    size = F.col("size")
-    spare = similarity.least_overlap(size) - _sure_overlaps(size, similarity)
-    return materialize(
-        lookup(postings, lengths, ["value"])
-        .withColumn("place", F.row_number().over(commonest_first))
-        .where(F.col("place") > spare)
-        .select("value", "node", "size")
-    )
-
-
-def _file_under_anchors(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of ``anchor`` and ``node`` such that any two linked classes share an anchor."""
-    summary = F.count("*").alias("length"), F.min("node").alias("anchor")
-    lists = postings.groupBy("value").agg(*summary).where("length > 1")
-    entries = materialize(lookup(postings, lists, ["value"]))
-    short = F.col("length") <= SHORT_LIST
-    pairs = _overlapping_pairs(entries.where(short), similarity)
-    paired = pairs.select("low", F.explode(F.array("low", "high"))).toDF("anchor", "node")
-    return paired.union(entries.where(~short).select("anchor", "node")).distinct()
-
-
-def _overlapping_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of fitting size that meet in enough short lists, as ``low`` and ``high`` node."""
-
-    def with_later(own: Column, place: Column) -> Column:
-        later = F.slice("members", place + 2, SHORT_LIST)
-        fitting = F.filter(later, lambda other: similarity.sizes_fit(own["size"], other["size"]))
-        return F.transform(
-            fitting,
-            lambda other: F.struct(
-                own["node"].alias("low"),
-                other["node"].alias("high"),
-                F.least(own["sure"], other["sure"]).alias("sure"),
-            ),
-        )
-
-    member = F.struct("node", "size", _sure_overlaps(F.col("size"), similarity).alias("sure"))
-    lists = entries.groupBy("value").agg(F.sort_array(F.collect_list(member)).alias("members"))
-    meetings = lists.select(F.inline(F.flatten(F.transform("members", with_later))))
-    return meetings.groupBy("low", "high", "sure").count().where("count >= sure")
-
-
 def _full_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``shingles`` of at least the members' keys, made where their texts lie."""
     wanted = BloomFilter.of(members, F.xxhash64("key"))
@@ -181,92 +126,13 @@ def _full_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) ->
     return sets.dropDuplicates(["key"])
 
 
-def _links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges between keys that connect exactly what the links within each anchor's group do."""
-    weighed = members.withColumn(
-        "weight", F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_MEMBERS))
-    )
-    groups = weighed.groupBy("anchor").agg(F.count("*").alias("total"), _blocks().alias("blocks"))
-    placed = lookup(weighed, groups, ["anchor"]).withColumn("home", _slot("blocks"))
-    pivot = (F.col("node") == F.col("anchor")) | (_slot("total") < PIVOTS)
-    visited = F.when(pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("home"))
-    blocks = placed.withColumns(
-        {"probe": F.lit(True), "pivot": pivot, "root": F.col("key")}
-    ).withColumn("block", F.explode(visited))
-    within = materialize(_compare(blocks, ["anchor", "block"], sets, similarity))
-
-    edges = within.select("key", "root")
-    divided = within.where("blocks > 1 AND block = home")
-    if not divided.isEmpty():
-        cells = _strays_against_blocks(divided)
-        across = _compare(cells, ["anchor", "strays", "block"], sets, similarity)
-        edges = edges.union(across.select("key", "root"))
-    return edges.toDF("source", "target")
-
-
-def _strays_against_blocks(members: DataFrame) -> DataFrame:
-    """Cells in which each block of ``strays`` meets each ``block`` of its group.
-
-    Strays are the members outside their group's largest component so far.
-    """
-    components = members.groupBy("anchor", "root").count()
-    bulks = components.groupBy("anchor").agg(F.max(F.struct("count", "root"))["root"].alias("bulk"))
-    is_stray = (F.col("root") != F.col("bulk")).alias("stray")
-    judged = materialize(lookup(members, bulks, ["anchor"]).select(*members.columns, is_stray))
-    stray_blocks = judged.where("stray").groupBy("anchor").agg(_blocks().alias("stray_blocks"))
-
-    def cell(strays: Column, block: Column, probe: bool) -> Column:
-        return F.struct(strays.alias("strays"), block.alias("block"), F.lit(probe).alias("probe"))
-
-    def every(count: str) -> Column:
-        return F.sequence(F.lit(0), F.col(count) - 1)
-
-    probing = F.transform(every("blocks"), lambda block: cell(_slot("stray_blocks"), block, True))
-    waiting = F.transform(every("stray_blocks"), lambda strays: cell(strays, F.col("home"), False))
-    cells = F.when(F.col("stray"), F.concat(probing, waiting)).otherwise(waiting)
-    with_strays = lookup(judged, stray_blocks, ["anchor"])
-    return with_strays.select("anchor", "key", "size", "pivot", "root", F.inline(cells))
-
+def _all_postings(sets: DataFrame) -> DataFrame:
+    """A row of ``node``, ``size`` and ``value`` for every shingle of some full sets."""
 
-def _blocks() -> Column:
-    """Aggregate: how many blocks some members need, by their number and their shingles."""
-    return F.least(F.ceil(F.sum("weight") / BLOCK_SHINGLES), F.count("*"))
+    def unpack(batches: Batches) -> Batches:
+        for chunk in text_chunks(batches, column="shingles"):
+            owners = np.repeat(np.arange(len(chunk)), chunk["size"].to_numpy())
+            values = np.frombuffer(b"".join(chunk["shingles"].to_pylist()), np.int64)
+            yield chunk.select(["node", "size"]).take(owners).append_column("value", values)
 
-
-def _slot(count: str) -> Column:
-    """A member's place among so many, the same whenever it is worked out."""
-    return F.pmod(F.xxhash64("anchor", "key", F.lit(count)), F.col(count))
-
-
-def _compare(
-    members: DataFrame, cell: Sequence[str], sets: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Compare each cell's probes with all its members, and give connected ones the same ``root``.
-
-    A pivot's root is preferred, so that the blocks of a group agree on it.
-    """
-    columns = members.columns
-
-    def compare(block: pa.Table) -> pa.Table:
-        rows = block.select(["probe", "pivot", "root"]).to_pylist()
-        roots = [tuple(row["root"].values()) for row in rows]
-        order = sorted(
-            range(len(rows)), key=lambda i: (not rows[i]["probe"], not rows[i]["pivot"], roots[i])
-        )
-        block, first_with = block.take(order), {}
-        labels = connect(
-            [np.frombuffer(value.as_buffer(), np.int64) for value in block["shingles"]],
-            block["least_overlap"].to_numpy(),
-            np.array([first_with.setdefault(roots[i], place) for place, i in enumerate(order)]),
-            sum(row["probe"] for row in rows),
-            similarity,
-        )
-        merged = block["root"].take(labels)
-        return block.select(columns).set_column(columns.index("root"), "root", merged)
-
-    return (
-        lookup(members, sets, ["key"])
-        .withColumn("least_overlap", similarity.least_overlap(F.col("size")))
-        .groupBy(*cell)
-        .applyInArrow(compare, members.schema.toNullable())
-    )
+    return materialize(map_batches(sets, unpack, "node long, size long, value long"))

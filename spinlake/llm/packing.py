@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from spinlake.llm.support import documents
 from spinlake.llm.support.arrays import binary_runs, offsets_of, ranges
 from spinlake.llm.support.tokens import TOKEN_ID, Encoder
-from spinlake.operators.spreading import shuffle_partitions
+from spinlake.operators.spreading import for_each_number
 from spinlake.sources.scratch import materialize
 from spinlake.sources.shipping import Batches, map_batches
 
@@ -177,14 +177,6 @@ def _plan_by_bucket(spark: SparkSession, histogram: Mapping[int, int], capacity:
         numbers.extend(placement)
     columns = np.array(numbers, np.int64).reshape(-1, len(Placement._fields)).T
     plan = spark.createDataFrame(pa.table(list(columns), Placement._fields))
-
-    # One placement can cover a third of all pieces. Many tasks list its buckets, a stretch each.
     first = F.expr(f"first_rank div {_RANKS_PER_BUCKET}")
     last = F.expr(f"(first_rank + count - 1) div {_RANKS_PER_BUCKET}")
-    stretch = F.lit(10_000)
-    buckets = F.sequence("stretch", F.least(F.col("stretch") + stretch - 1, last))
-    return (
-        plan.withColumn("stretch", F.explode(F.sequence(first, last, stretch)))
-        .repartition(shuffle_partitions(plan), "length", "first_rank", "stretch")
-        .withColumn("bucket", F.explode(buckets))
-    )
+    return for_each_number(plan, first, last, "bucket")

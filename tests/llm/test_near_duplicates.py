@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spinlake.llm import near_duplicates
+from spinlake.llm import blockwise_links, near_duplicates
 from spinlake.llm.bottom_k import Similarity, shared_in_union
 from spinlake.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
-from tests.comparison import rows_of
+from tests.comparison import measured, rows_of
 from tests.llm import brute_force
 from tests.llm.samples import (
     ODD_TEXTS,
@@ -42,11 +42,14 @@ def difficult_corpus(dice: random.Random) -> list[str | None]:
     return [*map(" ".join, texts), *ODD_TEXTS, *ODD_TEXTS]
 
 
-@pytest.mark.parametrize("width, session", [(2, "large_spark"), (5, "spark")])
-def test_components_equal_those_of_all_pairs(request, monkeypatch, width, session):
+@pytest.mark.parametrize(
+    "width, crowd, session", [(2, 99, "large_spark"), (2, 1, "spark"), (5, 4, "spark")]
+)
+def test_components_equal_those_of_all_pairs(request, monkeypatch, width, crowd, session):
     # Blocks so small that most links lie between them.
-    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 16)
-    monkeypatch.setattr(near_duplicates, "PIVOTS", 1)
+    monkeypatch.setattr(blockwise_links, "BLOCK_MEMBERS", 16)
+    monkeypatch.setattr(blockwise_links, "RANDOM_PIVOTS", 1)
+    monkeypatch.setattr(near_duplicates, "CROWD_BLOCKS", crowd)
     texts = difficult_corpus(random.Random(width))
     docs = with_clashing_columns(documents(request.getfixturevalue(session), texts))
     found = find_near_duplicates(docs, Similarity(width))
@@ -55,6 +58,21 @@ def test_components_equal_those_of_all_pairs(request, monkeypatch, width, sessio
     )
 
 
+def test_crowds_of_near_copies_and_of_templated_pages_cost_rows_in_proportion(spark):
+    """The templated pages are 71% similar, and a tenth of them have a near copy."""
+    dice, shuffled = random.Random(0), []
+    original, template = words(dice, 100, 10**9), words(dice, 100, 10**9)
+    for count in (1500, 6000):
+        pages = [template + words(dice, 20, 10**9) for _ in range(count)]
+        texts = pages + [page[:-1] for page in pages[::10]]
+        texts += [edited(dice, original, dice.randint(1, 2)) for _ in range(count)]
+        with measured(spark) as work:
+            found = find_near_duplicates(documents(spark, [*map(" ".join, texts)]), Similarity(2))
+        assert found.where("kept").count() == count + 1
+        shuffled.append(work["rows_shuffled"])
+    assert shuffled[1] < 4.2 * shuffled[0]
+
+
 def test_one_row_of_each_group_stays_whatever_its_ids(spark):
     text = " ".join(words(random.Random(1), 14))
     shorter, too_short = (text.rsplit(" ", cut)[0] for cut in (2, 4))
