@@ -7,7 +7,7 @@ import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Encoding, Tokenizer
 
-from spinlake.llm.support.arrays import offsets_of, slices_by_bytes, text_chunks
+from spinlake.llm.support.arrays import slices_by_bytes, text_chunks
 from spinlake.llm.support.word_memo import WordMemo
 from spinlake.sources.filesystem import Location
 from spinlake.sources.shipping import Batches
@@ -39,6 +39,9 @@ _WORDWISE_SPLITS = [
 
 _CHUNK_BYTES = 4 << 20
 _BYTES_PER_CALL = 1 << 17
+_MARKER = " ^ "
+_WORDS_PER_LINE = 64
+_FEW_WORDS = 256
 
 
 def read_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -> bytes:
@@ -112,9 +115,21 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    encoding = tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-    lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-    return pa.ListArray.from_arrays(offsets_of(lengths), np.array(encoding.ids, TOKEN_ID))
+    """Encode words as lines with a marker after each, which costs half as much as one by one.
+
+    If some word yields the marker's id too, the two halves of the words are tried apart.
+    """
+    marker = tokenizer.encode(_MARKER, add_special_tokens=False).ids
+    if len(marker) != 1 or len(words) <= _FEW_WORDS:
+        return _encode_whole(tokenizer, words)
+    lines = [_MARKER.join([*some, ""]) for some in batched(words.to_pylist(), _WORDS_PER_LINE)]
+    encodings = tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+    ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), TOKEN_ID)
+    ends = np.flatnonzero(ids == marker[0])
+    if len(ends) != len(words):
+        halves = words[: len(words) // 2], words[len(words) // 2 :]
+        return pa.concat_arrays([_encode_words(tokenizer, half) for half in halves])
+    return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
 
 
 def _encode_by_word(memo: WordMemo, texts: pa.Array) -> pa.ListArray:

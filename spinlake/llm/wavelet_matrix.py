@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import product
 
 import numpy as np
 
@@ -75,7 +76,8 @@ class WaveletMatrix:
         for plane, shift in zip(packed, reversed(range(len(packed)))):
             ones = ids & (1 << shift) != 0
             plane[: -(-size // 8)] = np.packbits(ones, bitorder="little")
-            ids = np.concatenate([ids.compress(~ones), ids.compress(ones)])
+            sides = product((~ones, ones), _stretches(size))
+            ids = np.concatenate([ids[stretch].compress(side[stretch]) for side, stretch in sides])
         return cls(size, packed)
 
     @staticmethod
@@ -88,15 +90,18 @@ class WaveletMatrix:
         ids = np.zeros(self.size, np.min_scalar_type((1 << len(self.packed)) - 1))
         for shift, plane in enumerate(self.packed[::-1]):
             ones = np.unpackbits(plane, count=self.size, bitorder="little").view(bool)
-            parted, ids, zeros = ids, np.empty_like(ids), np.flatnonzero(~ones)
-            ids[zeros] = parted[: len(zeros)]
-            ids[np.flatnonzero(ones)] = parted[len(zeros) :] | (1 << shift)
+            parted, ids, taken = ids, np.empty_like(ids), 0
+            parted[self.size - np.count_nonzero(ones) :] |= 1 << shift
+            for side, stretch in product((~ones, ones), _stretches(self.size)):
+                places = np.flatnonzero(side[stretch])
+                ids[stretch][places] = parted[taken : taken + len(places)]
+                taken += len(places)
         return ids
 
     def access(self, positions: np.ndarray) -> np.ndarray:
         """The ids at some positions."""
         if len(positions) > _POSITIONS_AT_ONCE:
-            return np.concatenate([self.access(half) for half in np.array_split(positions, 2)])
+            return np.concatenate([self.access(positions[s]) for s in _stretches(len(positions))])
         ids = np.zeros(len(positions), np.int64)
         for plane in self._planes:
             bits = plane.bits(positions)
@@ -111,8 +116,7 @@ class WaveletMatrix:
         """The positions of an id, in ascending order."""
         run = self._run_at_bottom(token, 0, self.size)
         found = np.arange(run.start, run.stop)
-        for first in range(0, len(found), _POSITIONS_AT_ONCE):
-            positions = found[first : first + _POSITIONS_AT_ONCE]
+        for positions in (found[stretch] for stretch in _stretches(len(found))):
             for shift, plane in enumerate(reversed(self._planes)):
                 bit = token >> shift & 1
                 positions[:] = plane.select(bit, positions - bit * plane.zeros)
@@ -132,6 +136,11 @@ class WaveletMatrix:
         return range(*bounds)
 
 
+def _stretches(size: int) -> list[slice]:
+    """Slices that cover an array, each short enough to stay in the processor's cache."""
+    return [slice(at, at + _POSITIONS_AT_ONCE) for at in range(0, size or 1, _POSITIONS_AT_ONCE)]
+
+
 def _locate(counts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row of counts, the column in which a rank falls and the rank within that column."""
     passed = np.cumsum(counts, axis=1, dtype=np.int16) <= ranks[:, None]
