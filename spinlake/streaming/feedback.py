@@ -70,7 +70,9 @@ def play_feedback(events: DataFrame, root: str, reach_minutes: int = 10) -> list
                 "Batch %d is from a day already passed, and may miss older plays.", batch_id
             )
         arrived, known = batch.drop("file_date"), seen.read(before)
+        # A reaction before the batch's first event cannot change, and may already be settled.
         nearby = known.where(F.col("ts").between(earliest - reach_ms, latest + reach_ms))
+        nearby = nearby.where(is_play() | (F.col("ts") >= earliest))
         related = lookup(nearby, arrived.select(*SESSION).distinct(), SESSION, "semi")
         affected = related.unionByName(arrived)
         reacting = affected.where(~is_play()).select(*SESSION).distinct()

@@ -95,9 +95,8 @@ class SettlingTable:
     def journal(self) -> Journal:
         """The updates of the rows that are still open."""
         columns = {k: kind for k, kind in self.table.layout.columns.items() if k != "batch_id"}
-        return Journal(
-            replace(self.table, layout=Layout(f"open_{self.table.layout.name}", columns))
-        )
+        layout = Layout(f"open_{self.table.layout.name}", columns)
+        return Journal(replace(self.table, layout=layout))
 
     def read(self) -> DataFrame:
         """All results, settled and open, as of the last complete batch."""
@@ -112,9 +111,8 @@ class SettlingTable:
         before = self.journal.position()
         if batch_id <= before.batch_id:
             return
-        after = replace(
-            before, batch_id=batch_id, overrun=before.overrun or earliest < before.horizon
-        )
+        overrun = before.overrun or earliest < before.horizon
+        after = replace(before, batch_id=batch_id, overrun=overrun)
         if horizon > before.horizon:
             results = materialize(self.combine(self.journal.read(before).unionByName(updates)))
             is_final = self.instant < horizon

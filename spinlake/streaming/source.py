@@ -1,5 +1,6 @@
 """The live event log, its lateness rule, and replaying stored events through a streaming job."""
 
+import logging
 from collections.abc import Callable, Sequence
 from itertools import batched
 from math import ceil
@@ -23,6 +24,8 @@ WATERMARK = f"{MAX_DELAY_DAYS + 1} days"
 
 StreamingJob = Callable[[DataFrame, str], Sequence[DataStreamWriter]]
 
+_log = logging.getLogger(__name__)
+
 
 def read_landing_lines(
     spark: SparkSession, input_root: str, files_per_batch: int = FILES_PER_BATCH
@@ -63,6 +66,9 @@ def run_until_caught_up(sinks: Sequence[DataStreamWriter]) -> None:
         running.extend(sink.trigger(availableNow=True).start() for sink in sinks)
         for query in running:
             query.awaitTermination()
+            states = (state for batch in query.recentProgress for state in batch.stateOperators)
+            if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+                _log.warning("%d updates were dropped, as their delivery day had passed.", dropped)
     finally:
         for query in running:
             query.stop()

@@ -200,6 +200,14 @@ def test_a_spell_is_settled_once_but_a_delivery_out_of_order_still_counts(delive
     assert stored(spells.read_listening_spells, "plays") == {(2,): 1, (1,): 1}
 
 
+def test_a_settled_reaction_is_not_stored_again_beside_a_late_one(deliver):
+    before = [event(ts=MONDAY - MINUTE, page=page) for page in ("NextSong", "Like")]
+    late = event(ts=MONDAY, page="Like", file_date=WEDNESDAY)
+    stored = deliver(feedback.play_feedback, [*before, event(ts=MONDAY + 2 * DAY)], [late])
+    found = stored(feedback.read_play_feedback, "unix_millis(reacted_at)", "song")
+    assert found == Counter([(MONDAY - MINUTE, "Tune"), (MONDAY, "Tune")])
+
+
 def test_feedback_forgets_the_plays_that_nothing_can_reach(spark, deliver, tmp_path):
     def day(number: int) -> list[dict]:
         return [event(ts=MONDAY + number * DAY + HOUR, page=page) for page in ("NextSong", "Like")]
