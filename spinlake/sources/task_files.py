@@ -28,7 +28,7 @@ _BUFFER_BYTES = 1 << 20
 
 @dataclass(frozen=True)
 class TaskFolder:
-    """A shared folder as tasks see it. It is made on the Spark driver and sent along with them."""
+    """A shared folder as tasks see it. It is made beside the session and sent along with them."""
 
     filesystem: fs.FileSystem = field(repr=False)
     path: str

@@ -50,6 +50,8 @@ def large_spark(spark) -> SparkSession:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder of the sample archives sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of the sample archives.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
