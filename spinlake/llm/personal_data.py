@@ -8,6 +8,8 @@ trust, but are reported whatever the classifier thinks. It decides on all other
 Only built-in expressions touch the texts. Learning shuffles counts, and applying shuffles nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +21,15 @@ from spinlake.llm.weak_supervision import Classifier
 CONTEXT_CHARS = 40
 
 
-def fit_span_classifier(docs: DataFrame) -> Classifier:
+def fit_span_classifier(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> Classifier:
     """Learn the labelers' reliabilities and the span classifier from all candidates of a corpus."""
-    candidates = F.explode(let(documents.text(), _candidates)).alias("candidate")
-    return Classifier.fit(docs.select(candidates), len(KINDS), list(LABELERS.values()))
+    candidates = F.explode(_candidates(documents.text(), kinds)).alias("candidate")
+    return Classifier.fit(docs.select(candidates), len(kinds), list(LABELERS.values()))
 
 
-def find_personal_data(docs: DataFrame, classifier: Classifier | None = None) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, classifier: Classifier | None = None, kinds: Sequence[Kind] = KINDS
+) -> DataFrame:
     """For each row, its ``doc_id`` and its ``spans`` of ``kind``, ``start``, ``end`` and ``base``.
 
     Offsets count code points, ends are exclusive, and spans are ordered by start and then by kind.
@@ -33,39 +37,41 @@ def find_personal_data(docs: DataFrame, classifier: Classifier | None = None) ->
     out. Without a classifier, one is learned from ``docs``, which may be empty. A null or empty
     text has no spans, long ones are searched whole, and repeated rows get equal results.
     """
-    spans = _spans(documents.text(), classifier or fit_span_classifier(docs))
+    spans = _spans(documents.text(), kinds, classifier or fit_span_classifier(docs, kinds))
     # As a generator's output, the spans are not worked out again by whatever reads them.
     return docs.select("doc_id", F.explode(F.array(spans)).alias("spans"))
 
 
-def redact_personal_data(docs: DataFrame, classifier: Classifier | None = None) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, classifier: Classifier | None = None, kinds: Sequence[Kind] = KINDS
+) -> DataFrame:
     """All rows, with each span replaced by a tag such as ``<EMAIL>``.
 
     Spans that overlap become one tag, that of the first. A text without spans stays as it is, also
     a null one.
     """
     text = F.col("text")
-    spans = _spans(documents.text(), classifier or fit_span_classifier(docs))
+    spans = _spans(documents.text(), kinds, classifier or fit_span_classifier(docs, kinds))
     masked = let(spans, lambda found: F.when(F.size(found) > 0, _mask(text, found)).otherwise(text))
     return documents.with_text(docs, F.array(masked))
 
 
-def _candidates(text: Column) -> Column:
+def _candidates(text: Column, kinds: Sequence[Kind]) -> Column:
     """Every match of every kind with its ``start``, ``group``, ``end``, votes and features."""
-    triggers = list(dict.fromkeys(kind.trigger for kind in KINDS))
+    triggers = list(dict.fromkeys(kind.trigger for kind in kinds))
 
     def search(triggered: Column) -> Column:
-        searched = [F.when(triggered[triggers.index(k.trigger)], text).otherwise("") for k in KINDS]
-        return F.concat(*map(_candidates_of_kind, KINDS, searched))
+        searched = [F.when(triggered[triggers.index(k.trigger)], text).otherwise("") for k in kinds]
+        return F.concat(*map(_candidates_of_kind, range(len(kinds)), kinds, searched))
 
     return let(F.array(*(text.rlike(each) if each else F.lit(True) for each in triggers)), search)
 
 
-def _candidates_of_kind(kind: Kind, text: Column) -> Column:
+def _candidates_of_kind(group: int, kind: Kind, text: Column) -> Column:
     def describe(match: Column, before: Column) -> Column:
         return F.struct(
             match["start"].alias("start"),
-            F.lit(KINDS.index(kind)).alias("group"),
+            F.lit(group).alias("group"),
             match["end"].alias("end"),
             F.lit(kind.base).alias("base"),
             kind.votes(match["value"], before).alias("votes"),
@@ -91,8 +97,8 @@ def _features(value: Column, before: Column) -> Column:
     )
 
 
-def _spans(text: Column, classifier: Classifier) -> Column:
-    names = F.lit([kind.name for kind in KINDS])
+def _spans(text: Column, kinds: Sequence[Kind], classifier: Classifier) -> Column:
+    names = F.lit([kind.name for kind in kinds])
 
     def is_personal(candidate: Column) -> Column:
         valid = candidate["votes"][list(LABELERS).index("checksum")] >= 0
@@ -108,7 +114,7 @@ def _spans(text: Column, classifier: Classifier) -> Column:
         fields = (span[name].alias(name) for name in ("start", "end", "base"))
         return F.struct(names[span["group"]].alias("kind"), *fields)
 
-    accepted = F.sort_array(F.filter(let(text, _candidates), is_personal))
+    accepted = F.sort_array(F.filter(_candidates(text, kinds), is_personal))
     return F.transform(let(accepted, uncovered), public)
 
 

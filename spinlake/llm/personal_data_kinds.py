@@ -56,7 +56,10 @@ KEY_PREFIXES = ("AIza", "AKIA", "ASIA", "ghp_", "glpat-", "sk-", "sk_live_", "xo
 # What stands in for a secret in documentation.
 PLACEHOLDERS = ("***", "changeme", "placeholder", "redacted", "xxxx", "your-", "your_")
 
-# Words that announce a secret, and words that announce a number that is nobody's.
+# Words that announce a kind of data, and words that announce a number that is nobody's.
+CARD_CUES = ("amex", "card", "carte", "karte", "mastercard", "tarjeta", "visa")
+EMAIL_CUES = ("contact", "correo", "courriel", "email", "mail", "mailto")
+PHONE_CUES = ("call", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "téléphone")
 SECRET_CUES = (
     "bearer", "key", "passphrase", "passwd", "password", "passwort", "pwd", "secret", "token"
 )
@@ -151,7 +154,7 @@ KINDS = (
         unlikely=r"[0-9-]\z",
         known=r"(?i)\.(?:com|de|edu|es|fr|gov|io|net|org|uk)\z",
         stop_list=r"(?i)\A(?:info|no-?reply|postmaster|support)@|\.(?:gif|jpg|png)\z",
-        cues=("contact", "correo", "courriel", "email", "mail", "mailto"),
+        cues=EMAIL_CUES,
     ),
     Kind(
         "ip",
@@ -171,7 +174,7 @@ KINDS = (
         likely=r"\A[0-9]{4}(?:[\x20-]?[0-9]{4}){3}\z",
         unlikely=r"\A.{0,11}\z",
         known=r"\A(?:3[47]|4|5[1-5]|6011).{12}",
-        cues=("amex", "card", "carte", "karte", "mastercard", "tarjeta", "visa"),
+        cues=CARD_CUES,
     ),
     Kind(
         "phone",
@@ -180,14 +183,36 @@ KINDS = (
         check=_has_phone_length,
         likely=r"\A\+[1-9][0-9]{0,2}(?:[\x20().-]{0,2}[0-9]){7,12}\z",
         known=r"\A\+(?:1|33|34|44|49|52|91)",
-        cues=("call", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "téléphone"),
+        cues=PHONE_CUES,
     ),
     Kind(
         "local_phone",
         r"(?<![\w.+-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![\w-])",
         likely=r"\A\(?[2-9][0-9]{2}\W{1,2}[2-9][0-9]{2}[.-]",
         unlikely=r"\A\(?[01]",
-        cues=("call", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "téléphone"),
+        cues=PHONE_CUES,
+    ),
+    # A card number right beside other digits, which the base pattern would run together with it.
+    Kind(
+        "payment_card",
+        r"(?<![0-9])(?:[0-9]{13,19}+|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])",
+        check=_passes_luhn,
+        cues=CARD_CUES,
+    ),
+    Kind(
+        "spelled_email",
+        r"(?<![\w.+-])[\w.+-]++\x20?[\[(]at[\])]\x20?"
+        r"[\w-]++(?:(?:\x20?[\[(]dot[\])]\x20?|\.)\w++)++",
+        trigger=r"[\[(]",
+        known=r"\W(?:com|de|edu|es|fr|gov|io|net|org|uk)\z",
+        cues=EMAIL_CUES,
+    ),
+    Kind(
+        "ipv6",
+        r"(?<![\w:])(?:\p{XDigit}{1,4}+::?){2,7}\p{XDigit}{1,4}+(?![\w:])",
+        trigger="[=:]",
+        likely=r"\A[23]\p{XDigit}{3}(?:.*::|(?::\p{XDigit}++){7})",
+        cues=("client", "host", "ip", "ipv6", "server"),
     ),
     Kind(
         "ssn",
