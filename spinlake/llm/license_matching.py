@@ -52,6 +52,7 @@ SPELLINGS = {"https": "http", "licence": "license", "noderivs": "noderivatives",
 
 _WORD = re.compile(r"[0-9]++(?:\.[0-9]++)*+|[^\W\d_]++")
 _LEVEL = 6
+_PASSAGE_WORDS, _PASSAGE_OVERLAP = 100, 30
 
 
 class Template(NamedTuple):
@@ -77,7 +78,7 @@ class Notice(NamedTuple):
 
 
 def standard_templates() -> list[Template]:
-    """The texts or standard headers of widespread licenses, and the statements that name them."""
+    """The texts or usual headers of common licenses, and the phrases and tags that name them."""
     folder = files(__package__) / "license_templates"
     quoted = sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in folder.iterdir())
     named = [(name, phrase) for name, phrases in STATEMENTS.items() for phrase in phrases]
@@ -87,7 +88,9 @@ def standard_templates() -> list[Template]:
         for version in CREATIVE_COMMONS_VERSIONS
         for phrase in (f"under CC {code}", f"Creative Commons {name}")
     ]
-    return [Template(*each) for each in quoted + named + commons]
+    wordings = quoted + named + commons
+    tags = [(name, f"SPDX-License-Identifier: {name}") for name in dict(wordings)]
+    return [Template(*each) for each in wordings + tags]
 
 
 class Matcher:
@@ -122,16 +125,26 @@ class Matcher:
         alone = len(self._plain.compress(content))
         return [alone - len(compressor.compress(content)) for compressor in self._primed]
 
+    def _leaders(self, words: Sequence[str], saved: Sequence[int]) -> set[int]:
+        """The templates that save most on the block, or most for their length on a passage of it.
+
+        A long template saves a little on any text, more than a short one that is quoted whole.
+        """
+        rankings = [saved]
+        for first in range(0, max(len(words) - _PASSAGE_OVERLAP, 1), _PASSAGE_WORDS):
+            passage = words[first : first + _PASSAGE_WORDS + _PASSAGE_OVERLAP]
+            gains = saved if len(passage) == len(words) else self.savings(passage)
+            rankings.append([gain / size for gain, size in zip(gains, self._sizes)])
+        templates = range(len(saved))
+        return {
+            best for by in rankings for best in nlargest(self._winners, templates, by.__getitem__)
+        }
+
     def _best(self, found: Sequence[re.Match]) -> Notice | None:
         words = [_spelling(word) for word in found]
         saved = self.savings(words)
-        # A long template saves a little on any text, more than a short one that is quoted whole.
-        shares = [gain / size for gain, size in zip(saved, self._sizes)]
-        rankings = (
-            nlargest(self._winners, range(len(saved)), by.__getitem__) for by in (saved, shares)
-        )
         scored = []
-        for index in set().union(*rankings):
+        for index in self._leaders(words, saved):
             template = self._words[index]
             allowed = int(self._tolerance * len(template))
             if not (runs := _aligned_runs(template, words, allowed)):

@@ -54,6 +54,11 @@ def test_a_long_run_of_licenses_gives_each_once(spark):
     assert [notice.license for notice in row.notices] == expected
 
 
+def test_a_short_statement_is_found_within_a_long_legal_text(spark):
+    (row,) = scan(spark, [f"{CHATTER * 20} CC0 1.0 Universal. {CHATTER * 20}"])
+    assert row.licenses == ["CC0-1.0"]
+
+
 def test_texts_without_a_license_have_no_notices(spark):
     texts = [*ODD_TEXTS, CHATTER, "license " * 20_000, "Apache License, Version 9.9"]
     assert [row[1:] for row in scan(spark, texts)] == [([], [])] * len(texts)
