@@ -43,10 +43,8 @@ def link_groups(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
         F.lit(True).alias("probe"),
         F.col("key").alias("root"),
     )
-    ends = (
-        F.when(F.col("pivot"), end).otherwise(F.col("home")) for end in (0, F.col("blocks") - 1)
-    )
-    blocks = for_each_number(placed, *ends, "block")
+    first, last = F.expr("if(pivot, 0, home)"), F.expr("if(pivot, blocks - 1, home)")
+    blocks = for_each_number(placed, first, last, "block")
     within = materialize(_compare(blocks, ["anchor", "block"], sets, similarity))
 
     edges = within.select("key", "root")

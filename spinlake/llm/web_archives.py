@@ -66,11 +66,11 @@ def convert_arc_files(
 ) -> DataFrame:
     """Write ``NAME.warc.gz`` for each ``NAME.arc.gz`` below a folder, a gzip member per record.
 
-    An uncompressed ``NAME.arc`` becomes ``NAME.warc``. Among HTTP responses with equal payloads of
-    at least ``min_revisit_bytes``, the first stays a response and the others become revisits of it.
-    First is by ``precedence``, an expression on the text columns of :func:`read_warc_files`, with
-    nulls last; then by date and by record id. Empty payloads and truncated records are never
-    shared.
+    An uncompressed ``NAME.arc`` becomes ``NAME.warc``, and names that begin with ``_`` or ``.``
+    count as unfinished. Among HTTP responses with equal payloads of at least ``min_revisit_bytes``,
+    the first stays a response and the others become revisits of it. First is by ``precedence``, an
+    expression on the text columns of :func:`read_warc_files`, with nulls last; then by date and by
+    record id. Empty payloads and truncated records are never shared.
 
     Returns each ``arc_file`` with its ``warc_file``, its numbers of ``records``, ``revisits`` and
     ``truncated`` records, its ``skipped_bytes``, and the ``error`` if its compression broke off;

@@ -60,6 +60,17 @@ def test_a_store_gives_back_counts_and_finds_what_was_written(spark, tmp_path):
         Shard.from_bytes(bytes(content))
 
 
+def test_a_second_attempt_writes_the_same_files_whatever_its_batches(spark, tmp_path):
+    texts, written = [prose(random.Random(seed), 2) for seed in range(60)], []
+    for rows_per_batch in (1, 1000):
+        session, folder = spark.newSession(), tmp_path / str(rows_per_batch)
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
+        encoder = Encoder.load(session, TOKENIZER, end_id=1)
+        TokenStore(session, str(folder)).write(documents(session, texts), encoder, shard_tokens=150)
+        written.append({path.name: path.read_bytes() for path in folder.glob("*.wvm")})
+    assert written[0] == written[1]
+
+
 def test_an_empty_store_can_be_read_but_not_written_over(spark, tmp_path):
     store, encoder = TokenStore(spark, str(tmp_path)), Encoder.load(spark, TOKENIZER, end_id=1)
     store.write(documents(spark, []), encoder)
