@@ -5,7 +5,7 @@ document's verdict never depends on the rest of the corpus. Words are the runs o
 white space, and lines end at line feeds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +37,7 @@ _SYMBOL = r"[#*$%&|<>]"
 _MARK = r"[^\p{L}\p{M}\p{N}\s]"
 _MENU_SEPARATOR = r"\||\s[>»›·•/]\s"
 _SENTENCE_END = r"""[.!?…:;]["'”’»)\]]*+(?:\s|\z)|[。！？؟।]"""
+_POSITION_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -135,24 +136,37 @@ def _word_counts(words: Column) -> Column:
 def _words_in_repeated_windows(words: Column) -> Column:
     """Sort the three-word windows, so that equal ones meet, and count the words that those cover.
 
-    The hash in front only makes the sort quick. Windows are equal if their words are.
+    Numbers sort much faster than texts. So a window is first its position with a hash above it, and
+    only those whose hash repeats are sorted again, by their words.
     """
 
-    def window(first: Column) -> Column:
-        text = F.concat_ws(" ", words[first], words[first + 1], words[first + 2])
-        return F.struct(F.xxhash64(text).alias("hash"), text.alias("text"), first.alias("first"))
+    def numbered(first: Column) -> Column:
+        hashed = F.xxhash64(words[first], words[first + 1], words[first + 2])
+        return F.shiftleft(hashed, _POSITION_BITS) + first
 
-    def covered(ordered: Column) -> Column:
+    def spelled(number: Column) -> Column:
+        first = number.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+        text = F.array_join(F.slice(words, first + 1, 3), " ").cast("binary")
+        return F.struct(text.alias("text"), first.alias("first"))
+
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - 3), numbered)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, _POSITION_BITS))
+    firsts = _with_twins(F.transform(suspects, spelled), lambda window: window["text"])["first"]
+    covered = F.flatten(F.transform(firsts, lambda first: F.array(first, first + 1, first + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
+
+
+def _with_twins(values: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The elements of an array whose leading part, by which they sort, is not theirs alone."""
+
+    def among(ordered: Column) -> Column:
         def has_twin(own: Column, i: Column) -> Column:
-            before, after = (F.get(ordered, i + step)["text"] for step in (-1, 1))
-            return own["text"].eqNullSafe(before) | own["text"].eqNullSafe(after)
+            before, after = (leading_part(F.get(ordered, i + step)) for step in (-1, 1))
+            return (leading_part(own) == before) | (leading_part(own) == after)
 
-        firsts = F.filter(ordered, has_twin)["first"]
-        positions = F.flatten(F.transform(firsts, lambda first: F.sequence(first, first + 2)))
-        return F.size(F.array_distinct(positions))
+        return F.filter(ordered, has_twin)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)
-    return F.when(F.size(words) > 3, let(F.sort_array(windows), covered)).otherwise(0)
+    return let(F.sort_array(values), among)
 
 
 def _judge_lines(lines: Column, rules: Rules) -> Column:
