@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -15,20 +16,21 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Encoding, Tokenizer
 
-from spinlake.llm.support.arrays import slices_by_bytes, text_chunks
+from spinlake.llm.support.arrays import binary_runs, bytes_of, slices_by_bytes, text_chunks
 from spinlake.llm.support.word_memo import WordMemo
 from spinlake.sources.filesystem import Location
 from spinlake.sources.shipping import Batches
 
 TOKEN_ID = np.dtype("<u4")
 
-# Normalisers that look no further than one word, and split patterns that drop all white space.
+# Normalisers that look no further than one word, and splits that drop all white space and part
+# letters from punctuation.
 _WORDWISE_NORMALIZERS = [
     *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")),
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 _WORDWISE_SPLITS = [
-    *({"type": name} for name in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")),
+    *({"type": name} for name in ("Whitespace", "BertPreTokenizer")),
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -89,7 +91,7 @@ def is_wordwise(definition: str) -> bool:
         all(step in _WORDWISE_NORMALIZERS for step in normalizers)
         and first_split in _WORDWISE_SPLITS
         and all(step["type"] in ("ByteLevel", "Digits", "Punctuation") for step in later)
-        and all(added["content"].split() == [added["content"]] for added in parts["added_tokens"])
+        and not any(re.search(r"[\s.,]", added["content"]) for added in parts["added_tokens"])
     )
 
 
@@ -133,6 +135,16 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
 
 
 def _encode_by_word(memo: WordMemo, texts: pa.Array) -> pa.ListArray:
-    distinct, indices, words_before = memo.look_up(texts)
+    distinct, indices, words_before = memo.look_up(_detach_stops(texts))
     by_word = distinct.take(indices)
     return pa.ListArray.from_arrays(by_word.offsets.take(words_before), by_word.values)
+
+
+def _detach_stops(texts: pa.Array) -> pa.Array:
+    """Put a space between a to z and a full stop or comma, to leave fewer distinct words."""
+    raw, offsets = bytes_of(texts, before=" ")
+    content = np.frombuffer(raw, np.uint8)
+    stops = np.flatnonzero((content == ord(".")) | (content == ord(",")))
+    stops = stops[(content[stops - 1] >= ord("a")) & (content[stops - 1] <= ord("z"))]
+    spaced = np.insert(content, stops, ord(" "))
+    return binary_runs(spaced, offsets + np.searchsorted(stops, offsets)).view(pa.string())
