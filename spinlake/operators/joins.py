@@ -91,7 +91,8 @@ def _splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     It declines when a step before or after shares the join's partitioning, such as an aggregate on
     the same keys. With their hash as a further key, no other step can.
     """
-    hashed = F.hash(*(F.col(key).try_cast(left.schema[key].dataType) for key in keys))
+    # Equal numbers of different types hash differently.
+    hashed = F.hash(*(F.col(key).try_cast(kind) for key, kind in left.select(*keys).dtypes))
     left, right = (side.withColumn("_hash", hashed) for side in (left, right))
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 

@@ -69,6 +69,12 @@ def test_skew_join_equals_a_plain_join(large_spark, how, right):
     assert rows_of(joined) == plain_join(LEFT, right, how)
 
 
+def test_lookup_takes_struct_keys_whose_fields_differ_in_nullability(large_spark):
+    rows = large_spark.range(3).select(F.struct("id").alias("key"))
+    table = frame(large_spark, [(1,), (None,)], id="bigint").select(F.struct("id").alias("key"))
+    assert rows_of(lookup(rows, table, ["key"], "anti"), "key.id") == {(0,): 1, (2,): 1}
+
+
 def test_repeated_lookup_serves_one_table_after_another(large_spark):
     with repeated_lookup(side(large_spark, LEFT, "x"), ["key"]) as look_up:
         for table in (TABLE, TABLE[::2]):
