@@ -53,10 +53,14 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component, unchanged. Of rows equal in id and text, the first as JSON."""
     led = materialize_outcome(docs.sparkSession, lambda: _with_leaders(docs, similarity))
-    first_row = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
-    rows = documents.keyed_rows(docs).groupBy("key").agg(first_row)
-    followers = led.where("key != leader").select("key").distinct()
-    return rows.join(followers, "key", "anti").select("row.*")
+    copies = led.groupBy("key", F.expr("key = leader").alias("leads")).count()
+    exceptions = materialize(copies.where("NOT leads OR count > 1"))
+    rows, repeated = documents.keyed_rows(docs), exceptions.where("leads")
+    kept = lookup(rows, exceptions, ["key"], "anti")
+    if not repeated.isEmpty():
+        first_row = F.min_by("row", F.to_json(F.col("row").dropFields("text")))
+        kept = kept.union(lookup(rows, repeated, ["key"], "semi").groupBy("key").agg(first_row))
+    return kept.select("row.*")
 
 
 def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:

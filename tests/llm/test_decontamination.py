@@ -50,7 +50,8 @@ def test_winnowing_keeps_few_grams_but_one_of_every_window():
     assert len(chosen) == pytest.approx(5000 * 2 / 7, rel=0.1)
 
 
-def test_only_contaminated_rows_go_whatever_their_ids(spark):
+def test_only_contaminated_rows_go_whatever_their_ids(large_spark):
+    spark = large_spark
     clean = [(1, "fine"), (1, "fine"), (None, "fine"), (2, None)]
     docs = with_clashing_columns(
         rows_as_documents(spark, [*clean, (1, "A leak!"), (None, "a leak")])
