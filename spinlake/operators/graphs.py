@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spinlake.functions.ordering import first_row
 from spinlake.operators.joins import lookup, repeated_lookup
 from spinlake.operators.spreading import reusable
-from spinlake.sources.scratch import materialize, release, supersede
+from spinlake.sources.scratch import materialize, supersede
 
 _ENDS = ("source", "target")
 _ITERATIONS_PER_CUT = 5
@@ -41,9 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = [F.greatest(*_ENDS).alias("node"), F.least(*_ENDS).alias("root")]
     links = materialize(edges.where("source != target").select(*ends).distinct())
     while not _only_stars(links):
-        halfway = reusable(_large_star(links))
-        links = supersede(links, _small_star(halfway))
-        release(halfway)
+        links = supersede(links, _small_star(_large_star(links)))
     return links
 
 

@@ -14,6 +14,14 @@ from spinlake.sources.filesystem import Location
 
 _RUN_FOLDER = f"spinlake-{uuid4().hex}"
 
+# On a mounted folder, Hadoop puts a checksum file beside each file, and without its native library
+# starts a process for each. Scratch tables rely on Parquet's own page checksums instead.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+_VERIFY_PAGES = {"parquet.page.verify-checksum.enabled": "true"}
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -75,8 +83,8 @@ def supersede(old: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.options(**_NO_CHECKSUM_FILES if path.startswith("file:") else {}).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).options(**_VERIFY_PAGES).parquet(path)
     _own_tables[stored] = path
     return stored
 
