@@ -61,7 +61,7 @@ def _strays_against_blocks(members: DataFrame) -> DataFrame:
     components = members.groupBy("anchor", "root").count()
     bulks = components.groupBy("anchor").agg(F.max(F.struct("count", "root"))["root"].alias("bulk"))
     is_stray = F.col("root") != F.col("bulk")
-    judged = materialize(lookup(members, bulks, ["anchor"]).withColumn("stray", is_stray))
+    judged = lookup(members, bulks, ["anchor"]).withColumn("stray", is_stray)
     sizes = group_sizes(judged.where("stray")).selectExpr("anchor", "blocks AS stray_blocks")
 
     # Every member waits in its own block, and a stray also visits all blocks.

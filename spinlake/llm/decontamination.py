@@ -94,21 +94,19 @@ def _search(
     if min(span, gram) < 1:
         raise ValueError("Windows and k-grams need at least one word.")
     items = benchmark.select("item_id", documents.text())
-    fingerprints = materialize(_item_fingerprints(items, span, gram).distinct())
+    fingerprints = materialize(_item_fingerprints(items, span, gram))
     # At most one row per window length.
     spans = sorted(length for (length,) in fingerprints.select("span").distinct().collect())
     known = BloomFilter.of(fingerprints, F.col("fingerprint"))
     scanned = materialize(_scan(docs, spans, gram, known))
 
     likely = scanned.select("key", F.inline("hits"))
-    hits = lookup(likely, fingerprints, ["fingerprint", "span"], "semi")
+    hits = lookup(likely, fingerprints.distinct(), ["fingerprint", "span"], "semi")
     windows = _windows(F.split("passage", " +"), F.col("span"))
     extended = hits.select("key", "first", "span", F.posexplode(windows).alias("shift", "window"))
     start = (F.col("first") + F.col("shift")).alias("start")
-    candidates = materialize(
-        extended.groupBy("key", "window", "span").agg(F.collect_set(start).alias("starts"))
-    )
-    shared = skew_join(candidates, materialize(_item_windows(items, span)), ["window"])
+    candidates = extended.groupBy("key", "window", "span").agg(F.collect_set(start).alias("starts"))
+    shared = skew_join(candidates, _item_windows(items, span), ["window"])
     return scanned.drop("hits"), materialize(_summarise(shared))
 
 

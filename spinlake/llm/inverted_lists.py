@@ -23,7 +23,7 @@ def file_under_anchors(sketches: DataFrame, similarity: Similarity) -> DataFrame
     postings = materialize(_rarest_postings(sketches, similarity))
     summary = F.count("*").alias("length"), F.min("node").alias("anchor")
     lists = postings.groupBy("value").agg(*summary).where("length > 1")
-    entries = materialize(lookup(postings, lists, ["value"]))
+    entries = lookup(postings, lists, ["value"])
     short = F.col("length") <= SHORT_LIST
     paired = _file_pairs(entries.where(short), similarity)
     return paired.union(entries.where(~short).select("anchor", "node")).distinct()
@@ -39,7 +39,7 @@ def thin_out(crowds: DataFrame, postings: DataFrame, similarity: Similarity) ->
     """
     lengths = postings.groupBy("value").count().where(F.col("count") <= SHORT_LIST)
     rare = materialize(lookup(postings, lengths, ["value"]))
-    owned = materialize(rare.groupBy("node").agg(F.count("*").alias("own")))
+    owned = rare.groupBy("node").agg(F.count("*").alias("own"))
     size, own, percent = F.col("size"), F.col("own"), similarity.percent
 
     # A linked pair differs in at most this share of its two sizes together.
@@ -65,7 +65,7 @@ def _rarest_postings(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     times. Asking for several meetings tells links from chance.
     """
     postings = sketches.select("node", "size", F.explode("sketch").alias("value"))
-    lengths = materialize(postings.groupBy("value").count().where("count > 1"))
+    lengths = postings.groupBy("value").count().where("count > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "value")
     overlap = similarity.least_overlap(F.col("size"))
     return (

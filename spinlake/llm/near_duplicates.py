@@ -52,9 +52,12 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component, unchanged. Of rows equal in id and text, the first as JSON."""
-    led = materialize_outcome(docs.sparkSession, lambda: _with_leaders(docs, similarity))
-    copies = led.groupBy("key", F.expr("key = leader").alias("leads")).count()
-    exceptions = materialize(copies.where("NOT leads OR count > 1"))
+
+    def not_alone() -> DataFrame:
+        copies = _with_leaders(docs, similarity).groupBy("key", F.expr("key = leader AS leads"))
+        return copies.count().where("NOT leads OR count > 1")
+
+    exceptions = materialize_outcome(docs.sparkSession, not_alone)
     rows, repeated = documents.keyed_rows(docs), exceptions.where("leads")
     kept = lookup(rows, exceptions, ["key"], "anti")
     if not repeated.isEmpty():
