@@ -63,6 +63,10 @@ ANSWERS = {
         ("Home", "NextSong", 1, 1.0), ("NextSong", "NextSong", 2, 0.4), ("NextSong", None, 3, 0.6)
     ],
     "shared_accounts": [("1", 1, 1, 2)],
+    "user_year_in_review": [
+        ("1", 2018, 4, 701 / 60, 1, 2, 2, "Band", "Tune", "Band"),
+        ("2", 2018, 2, 400 / 60, 2, 1, 1, "Band", "Tune", "Band"),
+    ],
     "cohort_retention": [(date(2018, 6, 1), 0, 2, 2, 1.0), (date(2018, 6, 1), 1, 2, 1, 0.5)],
     "usage_by_client": [("App", "Phone", "Sys", 5, 4, 0, 1), (None, None, None, 3, 3, 0, 1)],
     "top_artists_by_location": [
