@@ -9,6 +9,7 @@ Only built-in expressions touch the texts. Learning shuffles counts, and applyin
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,21 +51,25 @@ def redact_personal_data(
     Spans that overlap become one tag, that of the first. A text without spans stays as it is, also
     a null one.
     """
-    text = F.col("text")
-    spans = _spans(documents.text(), kinds, classifier or fit_span_classifier(docs, kinds))
-    masked = let(spans, lambda found: F.when(F.size(found) > 0, _mask(text, found)).otherwise(text))
-    return documents.with_text(docs, F.array(masked))
+    text = documents.text()
+    spans = _spans(text, kinds, classifier or fit_span_classifier(docs, kinds))
+    masked = let(spans, lambda found: F.when(F.size(found) > 0, _mask(text, found)))
+    return documents.with_text(docs, F.array(F.coalesce(masked, "text")))
 
 
 def _candidates(text: Column, kinds: Sequence[Kind]) -> Column:
     """Every match of every kind with its ``start``, ``group``, ``end``, votes and features."""
     triggers = list(dict.fromkeys(kind.trigger for kind in kinds))
 
-    def search(triggered: Column) -> Column:
-        searched = [F.when(triggered[triggers.index(k.trigger)], text).otherwise("") for k in kinds]
-        return F.concat(*map(_candidates_of_kind, range(len(kinds)), kinds, searched))
+    def search(whole: Column, triggered: Column) -> Column:
+        texts = [F.when(triggered[triggers.index(k.trigger)], whole).otherwise("") for k in kinds]
+        return F.concat(*map(_candidates_of_kind, range(len(kinds)), kinds, texts))
+
+    def scan(whole: Column) -> Column:
+        triggered = F.array(*(whole.rlike(each) if each else F.lit(True) for each in triggers))
+        return let(triggered, partial(search, whole))
 
-    return let(F.array(*(text.rlike(each) if each else F.lit(True) for each in triggers)), search)
+    return let(text, scan)
 
 
 def _candidates_of_kind(group: int, kind: Kind, text: Column) -> Column:

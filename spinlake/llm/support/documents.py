@@ -12,8 +12,8 @@ def doc_id() -> Column:
 
 
 def text() -> Column:
-    """The ``text``, empty if it is null."""
-    return F.coalesce(F.col("text"), F.lit("")).alias("text")
+    """The ``text``, empty if it is null, and with U+FFFD for any bytes that are no UTF-8."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
 
 def key() -> Column:
