@@ -50,6 +50,15 @@ DECISIVE_WORDS = frozenset(
 )
 SPELLINGS = {"https": "http", "licence": "license", "noderivs": "noderivatives", "v": "version"}
 
+# A denial right before a license's name, as in "is no longer distributed under the".
+_DENIAL = re.compile(
+    r"(?:\b(?:cannot|neither|never|no\s+longer|nor|not)|n['’]t)"
+    r"(?:[\s*#/]+(?:available|be|been|by|covered|distributed|governed|licen[cs]ed|of|offered"
+    r"|published|released|subject|terms|the|to|under))*[\s*#/]+\Z",
+    re.IGNORECASE,
+)
+_DENIAL_CHARS = 100
+
 _WORD = re.compile(r"[0-9]++(?:\.[0-9]++)*+|[^\W\d_]++")
 _LEVEL = 6
 _PASSAGE_WORDS, _PASSAGE_OVERLAP = 100, 30
@@ -65,7 +74,8 @@ class Template(NamedTuple):
 class Notice(NamedTuple):
     """A template's place in a text, with the words that the text lacks and adds there.
 
-    It is ``confirmed`` unless a difference is a decisive word or one of the template's numbers.
+    It is ``confirmed`` unless a difference is a decisive word or one of the template's numbers, or
+    the words before it deny that it applies.
     """
 
     start: int
@@ -154,7 +164,8 @@ class Matcher:
             added = _outside(words, [(run.b, run.size) for run in runs], first, stop)
             if (differences := len(missing) + len(added)) <= allowed:
                 renumbered = any(word[0].isdigit() for word in missing)
-                confirmed = not renumbered and DECISIVE_WORDS.isdisjoint(missing + added)
+                reworded = not DECISIVE_WORDS.isdisjoint(missing + added)
+                confirmed = not (renumbered or reworded or _is_denied(found[first]))
                 place = found[first].start(), found[stop - 1].end()
                 name = self._templates[index].license
                 notice = Notice(*place, name, confirmed, saved[index], missing, added)
@@ -167,6 +178,10 @@ def _spelling(word: re.Match) -> str:
     return SPELLINGS.get(lower, lower)
 
 
+def _is_denied(word: re.Match) -> bool:
+    return bool(_DENIAL.search(word.string, word.start() - _DENIAL_CHARS, word.start()))
+
+
 def _joined(words: Sequence[str]) -> bytes:
     return f" {' '.join(words)} ".encode()
 

@@ -48,6 +48,20 @@ def test_differences_are_listed_and_decisive_ones_withhold_confirmation(spark):
     assert halved.notices == []
 
 
+def test_a_license_that_the_text_denies_is_noticed_but_not_confirmed(spark):
+    expected = {
+        "This is not released under the MIT License.": [],
+        "It isn't covered by the\n * Apache License 2.0.": [],
+        "No longer under CC BY 4.0, but under the MIT License.": ["MIT"],
+        "Do not use it except under the MIT License.": ["MIT"],
+        "Like it or not. Released under the MIT License.": ["MIT"],
+        "Slipknot, released under the MIT License.": ["MIT"],
+    }
+    found = scan(spark, list(expected))
+    assert [row.licenses for row in found] == list(expected.values())
+    assert all(row.notices for row in found)
+
+
 def test_a_long_run_of_licenses_gives_each_once(spark):
     (row,) = scan(spark, [f"All rights reserved.\n{BSD}\n{MIT}\n" * 25])
     expected = ["LicenseRef-All-Rights-Reserved", "BSD-3-Clause", "MIT"] * 25
