@@ -17,7 +17,8 @@ from spinlake.llm.personal_data_kinds import KINDS
 from spinlake.llm.support.columns import total
 from spinlake.llm.support.tokens import Encoder
 from spinlake.llm.token_store import TokenStore
-from spinlake.llm.url_filter import UrlRule, judge_urls
+from spinlake.llm.url_filter import judge_urls
+from spinlake.llm.url_rules import UrlRule
 from spinlake.sources.scratch import new_folder
 
 TOKENIZER = "word_bpe_49k.json"

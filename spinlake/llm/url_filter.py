@@ -9,24 +9,17 @@ Only built-in expressions are used. Pages are counted by host before any shuffle
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinlake.llm.support.columns import ascii_lower
+from spinlake.llm.beta_quantile import beta_quantile
+from spinlake.llm.url_parts import PUBLIC_SUFFIXES, domain_and_suffix, host_of, path_of, site_of
+from spinlake.llm.url_rules import UrlRule, with_deciding_rule
 from spinlake.operators.joins import lookup
 from spinlake.operators.unions import stack
 from spinlake.sources.scratch import materialize
 
-# Common public suffixes of more than one label. Any last label is a suffix by itself.
-PUBLIC_SUFFIXES = (
-    "ac.jp", "ac.uk", "blogspot.com", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za",
-    "com.ar", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "edu.au", "github.io", "gov.uk",
-    "net.au", "org.au", "org.uk",
-)
-
 # The correlation between two pages of one host, domain or suffix is kept within these limits, and
 # assumed to be the middle value where no two members of a parent can be compared.
 _LEAST_SCATTER, _USUAL_SCATTER, _MOST_SCATTER = 0.001, 0.1, 0.9
@@ -34,26 +27,10 @@ _LEAST_SCATTER, _USUAL_SCATTER, _MOST_SCATTER = 0.001, 0.1, 0.9
 _PARENTS = ("domain", "suffix", "crawl")
 
 
-@dataclass(frozen=True)
-class UrlRule:
-    """A ``verdict`` on the paths below ``path`` of a lower-case host and all its subdomains."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-    def __str__(self) -> str:
-        return self.host + self.path
-
-    def fits(self, host: Column, path: Column) -> Column:
-        """Whether the rule applies to a URL with that host and path."""
-        return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
-
-
 def judge_urls(
     pages: DataFrame,
     outcomes: DataFrame,
-    rules: Sequence[UrlRule] = (),
+    rules: Sequence[UrlRule] | DataFrame = (),
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
     suffixes: Sequence[str] = PUBLIC_SUFFIXES,
@@ -62,17 +39,17 @@ def judge_urls(
 
     The longest ``rule`` that fits decides; of equally long ones, one that blocks. Otherwise a page
     is blocked if, with the given confidence, more than ``max_bad_rate`` of its host's pages are
-    bad. ``outcomes`` has a ``url`` and a boolean ``bad`` for each labelled page.
+    bad. ``outcomes`` has a ``url`` and a boolean ``bad`` for each labelled page. Long lists of
+    ``rules`` are given as a table of ``verdict``, ``host`` and ``path``.
 
     Also returns ``host``, ``path``, and the host's ``bad_rate`` and ``bad_rate_bound``. A URL that
     is null or lacks ``://`` has an empty host and path, no reputation, and is allowed. Outcomes
     with such a URL or a null label are ignored, and repeated ones count each time. Repeated pages
     get equal rows. Without outcomes, every host has the uniform prior. Other columns are not read.
     """
-    url = F.coalesce("url", F.lit(""))
-    path = F.regexp_extract(url, r"://[^/?#]*+([^?#]*+)", 1)
-    located = pages.select("page_id", _host(url).alias("host"), path.alias("path"))
-    located = located.withColumns({"site": _site(F.col("host")), "fit": _longest_fit(rules)})
+    url = F.col("url")
+    located = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
+    located = with_deciding_rule(located, rules).withColumn("site", site_of(F.col("host")))
     figures = ["bad_rate", "bad_rate_bound"]
     reputations = host_reputations(outcomes, pages, confidence, suffixes)
     rated = lookup(located, reputations.select("site", *figures), ["site"], "left")
@@ -97,11 +74,12 @@ def host_reputations(
         seen.append(unlabelled.select("url"))
     by_site = (
         stack(seen)
-        .groupBy(_site(_host(F.col("url"))).alias("site"))
+        .groupBy(site_of(host_of(F.col("url"))).alias("site"))
         .agg(F.count("bad").alias("pages"), F.zeroifnull(F.sum("bad")).alias("bad"))
         .where(F.col("site") != "")
     )
-    tallies = materialize(by_site.withColumns(_ancestors(F.col("site"), suffixes)))
+    ancestors = domain_and_suffix(F.col("site"), suffixes) | {"crawl": F.lit(True)}
+    tallies = materialize(by_site.withColumns(ancestors))
     levels = []
     for position, parent in enumerate(_PARENTS):
         scatter = _scatter(tallies, parent)
@@ -113,59 +91,10 @@ def host_reputations(
     for members, parent, scatter in reversed(levels):
         beliefs = materialize(_inherit(members, beliefs, parent, scatter))
 
-    weight = F.col("prior_pages") + F.col("pages")
-    mean = (F.col("prior_bad") + F.col("bad")) / weight
-    bound = beta_lower_bound(mean, weight, confidence)
-    return beliefs.select(
-        "site", "domain", "pages", "bad", mean.alias("bad_rate"), bound.alias("bad_rate_bound")
-    )
-
-
-def beta_lower_bound(mean: Column, weight: Column, confidence: float) -> Column:
-    """What a beta variable whose parameters sum to ``weight`` exceeds with about that confidence.
-
-    This is Wilson's score limit at the beta's variance. Unlike the mean less some deviations, it
-    follows the distribution's skew and stays between 0 and 1.
-    """
-    slack = NormalDist().inv_cdf(confidence) ** 2 / (weight + 1)
-    return (mean + slack / 2 - F.sqrt(slack * (mean * (1 - mean) + slack / 4))) / (1 + slack)
-
-
-def _host(url: Column) -> Column:
-    return ascii_lower(F.regexp_extract(url, r"://([^/?#]*+)", 1))
-
-
-def _site(host: Column) -> Column:
-    return F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:[0-9]*+)?\z", "")
-
-
-def _ancestors(site: Column, suffixes: Sequence[str]) -> dict[str, Column]:
-    """A site's ``domain``, ``suffix`` and ``crawl``. An IP address is a domain without a suffix."""
-    suffix, domain = (F.substring_index(site, ".", -labels) for labels in (1, 2))
-    for labels in sorted({name.count(".") + 1 for name in suffixes}):
-        ending = F.substring_index(site, ".", -labels)
-        listed = ending.isin(*(name for name in suffixes if name.count(".") + 1 == labels))
-        suffix = F.when(listed, ending).otherwise(suffix)
-        domain = F.when(listed, F.substring_index(site, ".", -labels - 1)).otherwise(domain)
-    numeric = site.rlike(r"\A(?:[0-9.]++\z|\[)")
-    return {
-        "domain": F.when(numeric, site).otherwise(domain),
-        "suffix": F.when(numeric, "").otherwise(suffix),
-        "crawl": F.lit(True),
-    }
-
-
-def _longest_fit(rules: Sequence[UrlRule]) -> Column:
-    """The ``rule`` and ``verdict`` that decide on a row's ``host`` and ``path``, or null."""
-    fit = F.lit(None).cast("struct<rule: string, verdict: string>")
-    candidates = [
-        F.when(
-            rule.fits(F.col("host"), F.col("path")),
-            F.struct(F.lit(str(rule)).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: (-len(str(rule)), rule.verdict != "block"))
-    ]
-    return F.coalesce(*candidates, fit)
+    bad, pages = F.col("prior_bad") + F.col("bad"), F.col("prior_pages") + F.col("pages")
+    mean = (bad / pages).alias("bad_rate")
+    bound = beta_quantile(bad, pages - bad, 1 - confidence).alias("bad_rate_bound")
+    return beliefs.select("site", "domain", "pages", "bad", mean, bound)
 
 
 def _say(scatter: float) -> Column:

@@ -1,12 +1,18 @@
 """URL rules and host reputation. All hosts and pages are made up for the tests."""
 
+import random
+from dataclasses import astuple
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spinlake.llm.beta_quantile import beta_quantile
 from spinlake.llm.page_text import page_outcomes, visible_text
 from spinlake.llm.queries import URL_RULES
-from spinlake.llm.url_filter import UrlRule, beta_lower_bound, host_reputations, judge_urls
+from spinlake.llm.url_filter import host_reputations, judge_urls
+from spinlake.llm.url_parts import domain_and_suffix
+from spinlake.llm.url_rules import VERDICTS, UrlRule, with_deciding_rule
 from tests.builders import frame
 from tests.comparison import rows_of
 from tests.llm.samples import with_clashing_columns
@@ -39,13 +45,68 @@ def outcomes(spark, tallies: dict[str, tuple[int, int]]):
     return frame(spark, [*rows, (None, 1), ("http://a.b/", None)], url="string", bad="bigint")
 
 
-def test_the_longest_rule_decides(spark):
+def rule_table(spark, rows):
+    return frame(spark, list(rows), verdict="string", host="string", path="string")
+
+
+@pytest.mark.parametrize("as_table", [False, True])
+def test_the_longest_rule_decides(spark, as_table):
     rules = [*URL_RULES, UrlRule("allow", "tie.io"), UrlRule("block", "tie.io")]
+    if as_table:
+        rules = rule_table(spark, map(astuple, rules))
     given = with_clashing_columns(pages(spark, list(RULED)))
     judged = judge_urls(given.union(given), outcomes(spark, {}), rules)
     assert [row[1:5] for row in sorted(judged.collect())[::2]] == list(RULED.values())
 
 
+def test_a_table_of_rules_decides_as_trying_every_rule_would(large_spark):
+    dice = random.Random(0)
+
+    def place(least_labels: int) -> tuple[str, str]:
+        host = ".".join(dice.choices(["a", "b", "ab", "c"], k=dice.randint(least_labels, 5)))
+        return host, "/" + "".join(dice.choices("xyé/", k=dice.randint(0, 4)))
+
+    def decide(host: str, path: str) -> tuple | None:
+        fitting = [
+            (len(str(rule)), rule.verdict == "block", len(rule.host), str(rule), rule.verdict)
+            for rule in rules
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        return max(fitting)[-2:] if fitting else None
+
+    rules = [UrlRule(dice.choice(VERDICTS), *place(2)) for _ in range(2000)]
+    urls = [place(1) for _ in range(500)]
+    given = frame(large_spark, urls, host="string", path="string")
+    found = with_deciding_rule(given, rule_table(large_spark, map(astuple, rules)))
+    assert sorted(found.collect()) == sorted((*url, decide(*url)) for url in urls)
+
+
+def test_odd_tables_of_rules(spark):
+    def fit(*rows):
+        urls = frame(spark, [("a.org", "/x")], host="string", path="string")
+        return with_deciding_rule(urls, rule_table(spark, rows)).first().fit
+
+    assert fit() is None
+    assert fit(("block", "A.org", None), ("allow", "a.org", "/")) == ("a.org/", "block")
+    for faulty in [("deny", "a.org", "/"), (None, "a.org", "/"), ("block", None, "/")]:
+        with pytest.raises(ValueError, match="is no URL rule"):
+            fit(faulty)
+
+
+def test_suffixes_follow_wildcards_and_exceptions(spark):
+    expected = [
+        ("a.b.org", "b.org", "org"),
+        ("a.b.co.uk", "b.co.uk", "co.uk"),
+        ("a.b.any.ck", "b.any.ck", "any.ck"),
+        ("a.www.ck", "www.ck", "ck"),
+        ("localhost", "localhost", "localhost"),
+        ("192.0.2.1", "192.0.2.1", ""),
+    ]
+    sites = frame(spark, [row[:1] for row in expected], site="string")
+    parts = domain_and_suffix(F.col("site"), ["uk", "co.uk", "*.ck", "!www.ck"])
+    assert sites.withColumns(parts).collect() == expected
+
+
 def test_hosts_are_judged_by_their_pages_and_their_relatives(large_spark):
     tallies = {f"h{i}.spam{j or ''}.co.uk": (19, 1) for i in range(6) for j in range(12)}
     tallies |= {"farm.example.com": (60, 0)}
@@ -83,12 +144,9 @@ def test_shrinking_halves_the_error_of_raw_rates_and_the_bound_holds(spark):
 
 @pytest.mark.parametrize("a, b", [(5, 5), (20, 3), (4, 60), (300, 200)])
 def test_the_bound_is_near_the_beta_quantile(spark, a, b):
-    (bound,) = spark.range(1).select(
-        beta_lower_bound(F.lit(a / (a + b)), F.lit(a + b), 0.95)
-    ).first()
-    assert bound == pytest.approx(
-        np.quantile(np.random.default_rng(0).beta(a, b, 10**5), 0.05), abs=0.03
-    )
+    (bound,) = spark.range(1).select(beta_quantile(F.lit(a), F.lit(b), 0.05)).first()
+    drawn = np.random.default_rng(0).beta(a, b, 10**5)
+    assert bound == pytest.approx(np.quantile(drawn, 0.05), abs=0.003)
 
 
 def test_pages_are_labelled_by_their_visible_text(spark):
