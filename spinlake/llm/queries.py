@@ -36,8 +36,12 @@ URL_RULES = (
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, by two-word shingles that are 80% similar."""
-    return find_near_duplicates(corpus.documents(spark, data_dir), Similarity(shingle_words=2))
+    """Each document's group of near copies, by two-word shingles that are 80% similar.
+
+    This report goes by id: where rows share the smallest id of their group, all count as ``kept``.
+    """
+    groups = find_near_duplicates(corpus.documents(spark, data_dir), Similarity(shingle_words=2))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

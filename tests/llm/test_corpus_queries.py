@@ -11,13 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from spinlake.crosscheck import sql_for
 from spinlake.llm import queries
 from spinlake.llm.support.tokens import TOKEN_ID
-from spinlake.crosscheck import sql_for
 from tests.builders import frame
 from tests.comparison import assert_same_table
 from tests.llm import brute_force
-from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.samples import ODD_TEXTS, documents, prose, rows_as_documents, with_clashing_columns
 
 QUERIES = (
     queries.near_duplicates,
@@ -62,6 +62,13 @@ def test_near_duplicates(results, texts):
     assert columns(results[queries.near_duplicates]) == brute_force.near_duplicates(texts, 2)
 
 
+def test_near_copies_under_one_id_are_all_reported_as_kept(spark, tmp_path):
+    docs = rows_as_documents(spark, [(3, "a b c"), (3, "A b c"), (4, "a b c")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.near_duplicates(spark, str(tmp_path))
+    assert sorted(found.collect()) == [(3, 2, 3, True), (3, 2, 3, True), (4, 2, 3, False)]
+
+
 def test_every_page_gets_a_verdict(results, folder):
     judged = results[queries.url_verdicts]
     assert columns(judged, "page_id") == columns(pq.read_table(folder / "pages.parquet"), "page_id")
