@@ -7,8 +7,12 @@ Every stage takes an empty table, nulls in any column, texts of any length and e
 name. A null or empty text is rejected by the first stage; the next three would pass it on
 unchanged, and the last would pack its end id. Of repeated rows the second stage keeps one, and the
 others treat each alike. Among near copies the smallest id stays.
+
+Run as a script, it keeps every stage's table, and goes on from the last one after a stop.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +25,9 @@ from spinlake.llm.near_duplicates import drop_near_duplicates
 from spinlake.llm.packing import cut_pieces, place_pieces
 from spinlake.llm.personal_data import redact_personal_data
 from spinlake.llm.queries import PACKED_END_ID, TOKENIZER
+from spinlake.llm.stage_tables import funnel, store_stages
 from spinlake.llm.support.tokens import Encoder
+from spinlake.session import get_session
 from spinlake.sources.scratch import materialize_outcome, release
 
 
@@ -67,3 +73,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         given, docs = docs, materialize_outcome(spark, partial(stage, spark, docs, sf_dir))
         release(given)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Store all stages of a corpus, then print what each has left and where its table is."""
+    parser = ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--corpus", required=True, help="folder of the documents and the benchmark")
+    parser.add_argument("--into", required=True, help="folder for the table of each stage")
+    options = parser.parse_args(arguments)
+
+    spark = get_session("corpus pipeline")
+    tables = store_stages(spark, STAGES, options.corpus, options.into)
+    funnel(spark, options.corpus, tables).show()
+    for name, table in tables.items():
+        print(f"{name}: {table}")
+
+
+if __name__ == "__main__":
+    main()
