@@ -90,9 +90,8 @@ def test_quality_verdicts_agree_with_the_labels(results, texts, folder):
     judged = columns(results[queries.quality_verdicts])
     assert [row[1:7] for row in judged] == list(map(brute_force.quality_measures, texts.values()))
     labels = dict(columns(pq.read_table(folder / "labels.parquet"), "doc_id", "quality"))
-    assert np.mean(
-        [row[7] == labels[row[0]] for row in judged if row[0] in labels and row[1] >= 50]
-    ) > 0.97
+    agreed = [row[7] == labels[row[0]] for row in judged if row[0] in labels and row[1] >= 50]
+    assert np.mean(agreed) > 0.97
 
 
 def test_token_shards(results, texts):
@@ -113,17 +112,15 @@ def test_benchmark_overlap_agrees_with_its_sql(results, folder):
 
 def test_license_notices(results, texts):
     found = dict(columns(results[queries.license_notices], "doc_id", "licenses"))
-    for name, phrase in {
-        "MIT": "under the MIT License", "CC-BY-NC-4.0": "under CC BY-NC 4.0"
-    }.items():
+    phrases = {"MIT": "under the MIT License", "CC-BY-NC-4.0": "under CC BY-NC 4.0"}
+    for name, phrase in phrases.items():
         naming = {doc_id for doc_id, text in texts.items() if phrase in text}
         assert naming and naming == {doc_id for doc_id, names in found.items() if name in names}
 
 
 def test_personal_data_spans(results, texts):
-    for row, text in zip(
-        columns(results[queries.personal_data_spans]), texts.values(), strict=True
-    ):
+    found = columns(results[queries.personal_data_spans])
+    for row, text in zip(found, texts.values(), strict=True):
         spans = brute_force.base_spans(text)
         listed = [":".join(map(str, span)) for span in spans]
         counts = (sum(span[0] == kind for span in spans) for kind in brute_force.BASE_PATTERNS)
@@ -135,9 +132,8 @@ def test_languages_of_held_out_documents(results, folder):
     truth = dict(columns(pq.read_table(folder / "documents.parquet"), "doc_id", "lang"))
     found = columns(results[queries.language_predictions])
     assert [row[1] for row in found] == [zlib.crc32(b"%d" % doc_id) % 3 == 1 for doc_id in truth]
-    assert np.mean(
-        [truth[doc_id] == lang for doc_id, held_out, lang, _ in found if held_out]
-    ) > 0.98
+    right = [truth[doc_id] == lang for doc_id, held_out, lang, _ in found if held_out]
+    assert np.mean(right) > 0.98
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
@@ -160,6 +156,17 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert columns(packed, "doc_id", "ids_crc32", "sequence_id") == expected
 
 
+def test_the_command_stores_every_stage_and_names_its_table(spark, samples, tmp_path, capsys):
+    corpus_pipeline.main(["--corpus", str(samples / "sf0.001"), "--into", str(tmp_path)])
+    printed = capsys.readouterr().out.splitlines()
+    tables = dict(line.split(": file:") for line in printed if ": file:" in line)
+    assert list(tables) == [name for name, _ in corpus_pipeline.STAGES]
+    clean, distinct, unleaked, masked, packed = (
+        set(columns(pq.read_table(table), "doc_id")) for table in tables.values()
+    )
+    assert clean > distinct > unleaked == masked == packed
+
+
 def test_the_pipeline_runs_on_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, [], item_id="bigint", text="string").write.parquet(f"{tmp_path}/benchmark.parquet")
