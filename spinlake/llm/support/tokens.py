@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Encoding, Tokenizer
 
 from spinlake.llm.support.arrays import binary_runs, bytes_of, slices_by_bytes, text_chunks
+from spinlake.llm.support.plain_words import with_shortcut
 from spinlake.llm.support.word_memo import WordMemo
 from spinlake.sources.filesystem import Location
 from spinlake.sources.shipping import Batches
@@ -104,7 +105,8 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if is_wordwise(definition):
-        return partial(_encode_by_word, WordMemo(partial(_encode_words, tokenizer)))
+        encode_words = with_shortcut(tokenizer, partial(_encode_words, tokenizer))
+        return partial(_encode_by_word, WordMemo(encode_words))
     return partial(_encode_whole, tokenizer)
 
 
