@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from spinlake.llm.support.arrays import offsets_of
 from spinlake.llm.support.words import Words, folding_table
 
+OUTLINE_BITS = 512
+
 _FOLDING = folding_table(r"[\x20\x09-\x0D]")
 _PADDING = np.iinfo(np.int64).max
 
@@ -69,6 +71,17 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def outlines(sketches: Sequence[np.ndarray]) -> list[bytes]:
+    """For each sketch, a bitmap in which every value has set one bit.
+
+    Two outlines differ in at most as many bits as their sketches differ in values.
+    """
+    bits = np.zeros((len(sketches), OUTLINE_BITS), bool)
+    owners = np.repeat(np.arange(len(sketches)), [len(sketch) for sketch in sketches])
+    bits[owners, np.concatenate(sketches) % OUTLINE_BITS] = True
+    return [row.tobytes() for row in np.packbits(bits, axis=1)]
+
+
 def connect(
     sets: Sequence[np.ndarray],
     least_overlaps: np.ndarray,

@@ -1,32 +1,64 @@
 """Finding which shingle sets may be linked, from inverted lists of their values.
 
 The result files each set, a ``node``, under some ``anchor`` nodes, such that any two linked sets
-share an anchor. A short list yields pairs, which count if they meet often enough. A long list is
-never taken apart into pairs: all its nodes are filed under the lowest, which also merges the many
-lists that a group of near copies has in common.
+share an anchor. In a large corpus most nodes on a list have only a phrase in common, so a list is
+screened by the outlines of its sketches, and just the nodes that resemble each other are filed
+together. A very long list is never taken apart into pairs: all its nodes are filed under the
+lowest, which also merges the many lists that a group of near copies has in common.
 """
 
+from collections.abc import Callable
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlake.llm.bottom_k import Similarity
 from spinlake.operators.joins import lookup
-from spinlake.sources.scratch import materialize
+from spinlake.operators.unions import stack
+from spinlake.sources.scratch import materialize, release
+from spinlake.sources.shipping import Batches, map_batches
 
 SHORT_LIST = 8
+SCREENED_LIST = 1024
+
+# Postings take more room than their texts, so many of them are shuffled in lots, one at a time.
+NODES_PER_LOT = 150_000
+MOST_LOTS = 4
 
-_VALUES_PER_OVERLAP = 32
+_ENTRIES_AT_ONCE = 1 << 16
+
+Lot = Callable[[str], Column]
 
 
 def file_under_anchors(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Distinct rows of ``anchor`` and ``node``, from rows of ``node``, ``size`` and ``sketch``."""
-    postings = materialize(_rarest_postings(sketches, similarity))
-    summary = F.count("*").alias("length"), F.min("node").alias("anchor")
-    lists = postings.groupBy("value").agg(*summary).where("length > 1")
-    entries = lookup(postings, lists, ["value"])
-    short = F.col("length") <= SHORT_LIST
-    paired = _file_pairs(entries.where(short), similarity)
-    return paired.union(entries.where(~short).select("anchor", "node")).distinct()
+    """Distinct rows of ``anchor`` and ``node``, from stored sketches.
+
+    Those have a ``node``, its ``size``, and its ``sketch`` with that sketch's ``outline``.
+    """
+    lots = min(1 + sketches.count() // NODES_PER_LOT, MOST_LOTS)
+
+    def in_lot(number: int, column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(lots)) == number
+
+    def by_lots(step: Callable[[Lot], DataFrame]) -> list[DataFrame]:
+        return [materialize(step(partial(in_lot, number))) for number in range(lots)]
+
+    shared = by_lots(partial(_shared_postings, sketches))
+    postings = stack(by_lots(partial(_rarest_postings, stack(shared), sketches, similarity)))
+    release(*shared)
+
+    common = postings.where(F.col("count") > SCREENED_LIST).select("value", "node")
+    lists = common.groupBy("value").agg(F.count("*").alias("length"), F.min("node").alias("anchor"))
+    long = materialize(lists.where(F.col("length") > SCREENED_LIST))
+
+    def screened(lot: Lot) -> DataFrame:
+        return _screen(lookup(postings.where(lot("value")), long, ["value"], "anti"), similarity)
+
+    crowded = lookup(common, long, ["value"]).select("anchor", "node")
+    return stack([crowded, *by_lots(screened)]).distinct()
 
 
 def thin_out(crowds: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
@@ -57,26 +89,89 @@ def thin_out(crowds: DataFrame, postings: DataFrame, similarity: Similarity) ->
     return staying.union(paired).groupBy("anchor", "node").agg(F.max("typical").alias("typical"))
 
 
-def _rarest_postings(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The entries of the inverted lists, without each node's longest lists and those of one entry.
+def _shared_postings(sketches: DataFrame, lot: Lot) -> DataFrame:
+    """The entries of the inverted lists that have more than one, with their list's ``count``."""
+    postings = sketches.select("node", F.explode("sketch").alias("value")).where(lot("value"))
+    return lookup(postings, postings.groupBy("value").count().where("count > 1"), ["value"])
+
 
-    If a linked pair shares n values, its m rarest shared values have at least n - m commoner ones
-    in both sketches. So many can be dropped from each, and the pair is still ``sure`` to meet m
-    times. Asking for several meetings tells links from chance.
+def _rarest_postings(
+    shared: DataFrame, sketches: DataFrame, similarity: Similarity, lot: Lot
+) -> DataFrame:
+    """The entries without those on each node's longest lists, with its ``size`` and ``outline``.
+
+    If a linked pair shares n values, the rarest of them has at least n - 1 commoner ones in both
+    sketches. So many can be dropped from each, and the pair is still sure to meet.
     """
-    postings = sketches.select("node", "size", F.explode("sketch").alias("value"))
-    lengths = postings.groupBy("value").count().where("count > 1")
+    nodes = sketches.where(lot("node")).select("node", "size", "outline")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "value")
-    overlap = similarity.least_overlap(F.col("size"))
     return (
-        lookup(postings, lengths, ["value"])
+        shared.where(lot("node"))
         .withColumn("place", F.row_number().over(commonest_first))
-        .withColumn("sure", F.ceil(overlap / _VALUES_PER_OVERLAP))
-        .where(F.col("place") > overlap - F.col("sure"))
-        .select("value", "node", "size", "sure")
+        .join(nodes, "node")
+        .where(F.col("place") >= similarity.least_overlap(F.col("size")))
+        .drop("place")
     )
 
 
+def _screen(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """Within each list, file the nodes that chains of possible links connect under their lowest."""
+
+    def screen(batches: Batches) -> Batches:
+        for lists in _whole_lists(batches):
+            nodes, labels = lists["node"].to_numpy(), _possible_groups(lists, similarity)
+            grouped = np.bincount(labels)[labels] > 1
+            yield pa.record_batch({"anchor": nodes[labels[grouped]], "node": nodes[grouped]})
+
+    needed = similarity.least_overlap(F.col("size")).alias("needed")
+    ordered = entries.repartition("value").sortWithinPartitions("value", "node")
+    described = ordered.select("value", "node", "size", "outline", needed)
+    return map_batches(described, screen, "anchor long, node long")
+
+
+def _whole_lists(batches: Batches) -> Batches:
+    """Batches that are in order of ``value``, cut anew so that no list is divided."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= _ENTRIES_AT_ONCE:
+            entries = pa.concat_batches(waiting)
+            values = entries["value"].to_numpy()
+            if last_list := int(np.searchsorted(values, values[-1])):
+                yield entries.slice(0, last_list)
+            waiting = [entries.slice(last_list)]
+    if any(map(len, waiting)):
+        yield pa.concat_batches(waiting)
+
+
+def _possible_groups(lists: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
+    """For each entry, the first of its list that it reaches by pairs which outlines allow."""
+    values, sizes, needed = (lists[name].to_numpy() for name in ("value", "size", "needed"))
+    bits = np.frombuffer(b"".join(lists["outline"].to_pylist()), np.uint64).reshape(len(lists), -1)
+    sketched = np.minimum(sizes, similarity.sketch_size)
+    ends = np.searchsorted(values, values, "right")
+    labels, firsts, gap = np.arange(len(lists)), np.arange(len(lists)), 1
+    while len(firsts := firsts[firsts + gap < ends[firsts]]):
+        one = firsts[similarity.sizes_fit(sizes[firsts], sizes[firsts + gap])]
+        one = one[labels[one] != labels[one + gap]]
+        other = one + gap
+        may_differ = sketched[one] + sketched[other] - 2 * np.maximum(needed[one], needed[other])
+        alike = np.bitwise_count(bits[one] ^ bits[other]).sum(axis=1, dtype=np.int64) <= may_differ
+        labels = _unite(labels, one[alike], other[alike])
+        gap += 1
+    return labels
+
+
+def _unite(labels: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Merge the groups of some pairs of places. A group's label is its first place."""
+    while (apart := labels[one] != labels[other]).any():
+        low, high = np.sort([labels[one[apart]], labels[other[apart]]], axis=0)
+        labels[high] = low
+        while not np.array_equal(labels[labels], labels):
+            labels = labels[labels]
+    return labels
+
+
 def _file_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """File two nodes of fitting size under the lower if they meet as often as one is sure to."""
 

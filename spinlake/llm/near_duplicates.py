@@ -3,7 +3,8 @@
 1. Every document is sketched, and documents with equal shingle sets become one *class*.
 2. The sketches are inverted into a list of classes per retained value. Linked classes share most of
    their sketches, so each class stays only in its shortest lists, which are sure to hold one that
-   they share. Common phrases thus bring nobody together. The overlaps give groups of candidates.
+   they share. Common phrases thus bring nobody together. Those on a list whose sketches look
+   alike form groups of candidates.
 3. Only those candidates have their full sets made. Each group is compared in blocks of bounded
    size: the union sketch filters, and the exact Jaccard similarity decides.
 4. The links give the connected components.
@@ -18,19 +19,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlake.llm.blockwise_links import group_sizes, link_groups
-from spinlake.llm.bottom_k import Similarity, shingle_sets
+from spinlake.llm.bottom_k import Similarity, outlines, shingle_sets
 from spinlake.llm.inverted_lists import file_under_anchors, thin_out
 from spinlake.llm.support import documents
 from spinlake.llm.support.arrays import binary_runs, offsets_of, text_chunks
 from spinlake.llm.support.bloom import BloomFilter
 from spinlake.operators.graphs import connected_components
 from spinlake.operators.joins import lookup
-from spinlake.sources.scratch import materialize, materialize_outcome
+from spinlake.sources.scratch import materialize, materialize_outcome, supersede
 from spinlake.sources.shipping import Batches, map_batches
 
 # Beyond so many blocks, thinning a group out costs less than comparing its blocks with each other.
 CROWD_BLOCKS = 8
 
+_SUMMARY = ("sketch", "outline")
+
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
@@ -73,11 +76,14 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     classes = materialize(
         sketched.where("size > 0")
         .groupBy("digest", "size")
-        .agg(F.min("key").alias("key"), F.first("sketch").alias("sketch"))
+        .agg(F.min("key").alias("key"), *(F.first(name).alias(name) for name in _SUMMARY))
         .withColumn("node", F.monotonically_increasing_id())
     )
+    sketched = supersede(sketched, sketched.drop(*_SUMMARY))
+    filed = materialize_outcome(docs.sparkSession, lambda: file_under_anchors(classes, similarity))
+    classes = supersede(classes, classes.drop(*_SUMMARY))
     described = classes.select("node", "key", "size")
-    filed = file_under_anchors(classes, similarity).selectExpr("*", "node = anchor AS typical")
+    filed = filed.selectExpr("*", "node = anchor AS typical")
     members = materialize(lookup(filed, described, ["node"]))
     sets = materialize(_full_sets(texts, members, similarity))
 
@@ -97,7 +103,7 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's set as its ``size``, a 128-bit ``digest`` and its ``sketch``."""
+    """Each document's set as its ``size``, a 128-bit ``digest``, ``sketch`` and ``outline``."""
 
     def sketch(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
@@ -109,11 +115,12 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
                     "size": [len(values) for values in sets],
                     "digest": [xxhash.xxh3_128_digest(values) for values in sets],
                     "sketch": pa.array(smallest, pa.list_(pa.int64())),
+                    "outline": outlines(smallest),
                 }
             )
 
-    schema = f"key {documents.KEY_TYPE}, size long, digest binary, sketch array<long>"
-    return map_batches(texts, sketch, schema)
+    summary = "size long, digest binary, sketch array<long>, outline binary"
+    return map_batches(texts, sketch, f"key {documents.KEY_TYPE}, {summary}")
 
 
 def _full_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:

@@ -22,6 +22,8 @@ _NO_CHECKSUM_FILES = {
 }
 _VERIFY_PAGES = {"parquet.page.verify-checksum.enabled": "true"}
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -62,9 +64,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_outcome(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
-    """:func:`materialize` what a job returns, and remove the scratch tables it made on the way."""
+    """:func:`materialize` what a job returns, and remove the scratch tables it made on the way.
+
+    The disks hold the shuffle files of only one of the job's steps at a time.
+    """
     path = new_folder(spark, "step")
-    with scratch_scope(spark):
+    with scratch_scope(spark), _passing_shuffles(spark):
         return _store(job(), path)
 
 
@@ -82,6 +87,19 @@ def supersede(old: DataFrame, rows: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def _passing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop shuffle files when their action ends, not at a later garbage collection."""
+    if spark.conf.get(_DROP_SHUFFLES).lower() == "true":
+        yield
+        return
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, "false")
+
+
 def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.options(**_NO_CHECKSUM_FILES if path.startswith("file:") else {}).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).options(**_VERIFY_PAGES).parquet(path)
