@@ -23,6 +23,7 @@ from tests.comparison import measured, physical_plan, rows_of
 
 LAKE_READERS = {
     "differences": lambda spark, root: compare_lakes(spark, root, root, f"{root}/differences"),
+    "stacked": lambda spark, root: lake.stacked(spark, root, SONGS),
 }
 
 
