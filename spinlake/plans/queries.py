@@ -150,7 +150,7 @@ def songplays_partition_roundtrip(spark: SparkSession, data_dir: str) -> DataFra
 
 def songs_partition_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs as published by year and artist; an empty artist id comes back null."""
-    return scratch_table(SONGS, star.dim_songs(spark, data_dir)).read()
+    return scratch_table(SONGS, star.dim_songs(spark, data_dir)).read_whole()
 
 
 def time_partition_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,3 +40,9 @@ def test_no_single_process_lists_all_folders_of_the_songs(spark, small_lake, rea
     with patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
         LAKE_READERS[reader](spark, small_lake)
     assert SONGS not in [call.args[0].layout for call in read.call_args_list]
+
+
+def test_songs_come_back_without_a_scan_of_their_small_files(spark, tmp_path):
+    songs = songs_partition_roundtrip(spark, write_archive(tmp_path, song_feed=[record()]))
+    assert rows_of(songs) == {("S1", 200.0, "A1", 2000, "Tune"): 1}
+    assert not any("artist_id=" in file for file in songs.inputFiles())
