@@ -4,16 +4,23 @@ Each song starts as a pseudo-random direction and is then replaced, a few times
 normalised weighted sum of the songs played next to it (Rychalska et al., "Cleora", ICONIP 2021).
 Songs heard in the same surroundings end up pointing the same way. Every step is a join and a sum,
 whereas MLlib's Word2Vec keeps a matrix as large as the catalogue in a single process.
+
+Songs are dealt into blocks, and one task works out all sums of a block. A vector thus travels once
+to each block in which it has neighbours, however many those are.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlake.functions.vectors import dot, unit
 from spinlake.mining.songs import listening_flow
 from spinlake.operators.graphs import both_directions
-from spinlake.operators.joins import lookup, repeated_lookup
-from spinlake.sources.scratch import materialize, supersede
+from spinlake.operators.joins import repeated_lookup
+from spinlake.sources.scratch import materialize, release, supersede
+
+SUMS_PER_BLOCK = 1 << 25
 
 
 def song_embeddings(
@@ -23,18 +30,23 @@ def song_embeddings(
 
     The dot product of two embeddings is their cosine similarity.
     """
-    neighbours = _neighbours(plays, catalogue)
-    axes = F.sequence(F.lit(1), F.lit(dimensions))
-    direction = F.transform(axes, lambda axis: F.xxhash64("source", axis) / 2.0**63)
-    vectors = neighbours.select("source").distinct().withColumn("vector", direction)
+    flow = materialize(listening_flow(plays, catalogue))
+    moves = both_directions(flow)
+    songs = materialize(moves.groupBy("source").agg(F.sum("weight").alias("degree")))
+    cores = plays.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, ceil(songs.count() * dimensions / SUMS_PER_BLOCK))
+    neighbours = supersede(flow, _neighbours(moves, songs, blocks))
 
-    sums = F.array(*(F.sum(F.col("vector")[axis] * F.col("pull")) for axis in range(dimensions)))
-    direction_of_sum = unit(sums).alias("vector")
-    with repeated_lookup(neighbours, ["source"]) as pulls_of:
+    axes = F.sequence(F.lit(1), F.lit(dimensions))
+    vector = F.transform(axes, lambda axis: F.xxhash64("source", axis) / 2.0**63)
+    with repeated_lookup(neighbours, ["source"]) as with_neighbours:
         for _ in range(iterations):
-            pulled = pulls_of(vectors).groupBy("target").agg(direction_of_sum)
-            vectors = supersede(vectors, pulled.toDF("source", "vector"))
-    return vectors.toDF("song_id", "embedding")
+            # The first directions are made where they are needed, and do not travel at all.
+            sent = with_neighbours(songs).repartitionById(blocks, "block")
+            songs = supersede(songs, _pulled(sent.withColumn("vector", vector), dimensions))
+            vector = F.col("vector")
+    release(neighbours)
+    return songs.select(F.col("source").alias("song_id"), vector.alias("embedding"))
 
 
 def similar_songs(embeddings: DataFrame, song_id: str, size: int = 10) -> DataFrame:
@@ -51,13 +63,23 @@ def similar_songs(embeddings: DataFrame, song_id: str, size: int = 10) -> DataFr
     )
 
 
-def _neighbours(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """How hard each song pulls on its neighbours. A hit is next to everything, so it pulls less."""
-    moves = both_directions(listening_flow(plays, catalogue))
-    edges = materialize(moves.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-    degrees = edges.groupBy("source").agg(F.sum("weight").alias("degree"))
-    pull = (F.col("weight") / F.sqrt("degree")).alias("pull")
+def _neighbours(moves: DataFrame, songs: DataFrame, blocks: int) -> DataFrame:
+    """For each ``source`` and ``block``, its ``neighbours`` there with their weights."""
     # A song also pulls on itself; otherwise an isolated pair would just swap vectors.
-    loops = degrees.select("source", F.col("source").alias("target"), F.pow("degree", -0.5))
-    pulls = lookup(edges, degrees, ["source"]).select("source", "target", pull)
-    return materialize(pulls.union(loops))
+    loops = songs.select("source", F.col("source").alias("target"), F.lit(1).alias("weight"))
+    block = F.pmod(F.xxhash64("target"), F.lit(blocks)).cast("int").alias("block")
+    listed = F.collect_list(F.struct("target", "weight")).alias("neighbours")
+    edges = moves.unionByName(loops).select("*", block)
+    return edges.repartition("source", "block").groupBy("source", "block").agg(listed)
+
+
+def _pulled(sent: DataFrame, dimensions: int) -> DataFrame:
+    """Each song's next ``vector`` and its ``degree``. A hit, being next to all, pulls less."""
+    edges = sent.select("block", "vector", "degree", F.inline("neighbours"))
+    sums = F.array(*(F.sum(F.col("vector")[axis] * F.col("pull")) for axis in range(dimensions)))
+    return (
+        edges.withColumn("pull", F.col("weight") / F.sqrt("degree"))
+        .groupBy("block", "target")
+        .agg(unit(sums).alias("vector"), (F.sum("weight") - 1).alias("degree"))
+        .select(F.col("target").alias("source"), "vector", "degree")
+    )

@@ -68,7 +68,7 @@ def physical_plan(frame: DataFrame) -> str:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """The ``jobs``, ``rows_read`` from files, ``rows_written`` and ``rows_shuffled`` of a block."""
+    """Count ``jobs``, ``rows_read``, ``rows_written``, ``rows_shuffled``, ``bytes_shuffled``."""
     context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false")
     settings.set("spark.eventLog.rolling.enabled", "false")
@@ -92,6 +92,7 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
             work["rows_read"] += task["Input Metrics"]["Records Read"]
             work["rows_written"] += task["Output Metrics"]["Records Written"]
             work["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work["bytes_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
 
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:

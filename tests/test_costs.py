@@ -46,3 +46,15 @@ def test_songs_come_back_without_a_scan_of_their_small_files(spark, tmp_path):
     songs = songs_partition_roundtrip(spark, write_archive(tmp_path, song_feed=[record()]))
     assert rows_of(songs) == {("S1", 200.0, "A1", 2000, "Tune"): 1}
     assert not any("artist_id=" in file for file in songs.inputFiles())
+
+
+def test_the_first_directions_of_embeddings_are_not_shuffled(large_spark):
+    dice, titles = random.Random(0), [f"song {number}" for number in range(200)]
+    plays = events_frame(large_spark, *(event(ts=n, song=dice.choice(titles)) for n in range(999)))
+    catalogue = records_frame(large_spark, *(record(song_id=each, title=each) for each in titles))
+    shuffled = []
+    for dimensions in (2, 64):
+        with measured(large_spark) as work:
+            song_embeddings(plays, catalogue, dimensions, iterations=1)
+        shuffled.append(work["bytes_shuffled"])
+    assert shuffled[1] < 1.2 * shuffled[0]
