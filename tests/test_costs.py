@@ -58,3 +58,16 @@ def test_the_first_directions_of_embeddings_are_not_shuffled(large_spark):
             song_embeddings(plays, catalogue, dimensions, iterations=1)
         shuffled.append(work["bytes_shuffled"])
     assert shuffled[1] < 1.2 * shuffled[0]
+
+
+def test_repairs_and_erasures_do_not_shuffle_the_rows_that_stay(spark):
+    events = [event()] * 2000 + [event(song="New"), event(user_id="2")]
+    rows = facts.maintained_songplays(events_frame(spark, *events), records_frame(spark, record()))
+    table = scratch_table(MAINTAINED_SONGPLAYS, rows)
+    delivery = records_frame(spark, record(song_id="S2", title="New", file_date=date(2019, 1, 16)))
+    closing = events_frame(spark, event(user_id="2", page="CloseAccount"))
+    with measured(spark) as work:
+        repairs.rematch_open_plays(table, delivery)
+        repairs.erase_closed_accounts(closing, table)
+    assert rows_of(table.read(), "user_id", "song_id") == {("1", "S1"): 2000, ("1", "S2"): 1}
+    assert work["rows_shuffled"] < 100
