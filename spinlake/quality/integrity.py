@@ -19,7 +19,7 @@ def check_foreign_keys(spark: SparkSession, lake_root: str) -> DataFrame:
     songplays = Table(spark, lake_root, SONGPLAYS).read()
 
     def check(key: str, dimension: Layout) -> DataFrame:
-        listed = Table(spark, lake_root, dimension).read().groupBy(key).count()
+        listed = Table(spark, lake_root, dimension).read_whole().groupBy(key).count()
         fates = {
             "fact_rows": F.lit(True),
             "without_key": F.isnull(key),

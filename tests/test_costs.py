@@ -25,6 +25,7 @@ LAKE_READERS = {
     "differences": lambda spark, root: compare_lakes(spark, root, root, f"{root}/differences"),
     "stacked": lambda spark, root: lake.stacked(spark, root, SONGS),
     "sizes": lake.table_sizes,
+    "integrity": check_foreign_keys,
 }
 
 
