@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spinlake.functions.nulls import all_present
 from spinlake.sources.schemas import EVENT_COLUMNS
 
 # The page that the app logs when a song starts.
@@ -14,6 +15,9 @@ SESSION = ["user_id", "session_id"]
 # The log has no catalogue ids; these three fields are all it says about what was played.
 TRACK = ["song", "artist", "length"]
 
+# The two halves of a :func:`track_key`.
+TRACK_KEY = ["track_high", "track_low"]
+
 # The two halves of an event's :func:`fingerprint`.
 FINGERPRINT = ["fingerprint_high", "fingerprint_low"]
 
@@ -38,6 +42,13 @@ def listening_seconds() -> Column:
     return F.greatest(F.col("length"), F.lit(0.0))
 
 
+def track_key() -> list[Column]:
+    """A 128-bit stand-in for a track, as safe as a :func:`fingerprint`; null if a field is."""
+    fields = ["song", "artist", F.col("length").cast("double")]
+    hashes = {half: F.xxhash64(F.lit(half), *fields) for half in TRACK_KEY}
+    return [F.when(all_present(*TRACK), hashed).alias(half) for half, hashed in hashes.items()]
+
+
 def fingerprint() -> list[Column]:
     """A 128-bit stand-in for the event id that the log lacks.
 

@@ -73,3 +73,12 @@ def test_repairs_and_erasures_do_not_shuffle_the_rows_that_stay(spark):
         repairs.erase_closed_accounts(closing, table)
     assert rows_of(table.read(), "user_id", "song_id") == {("1", "S1"): 2000, ("1", "S2"): 1}
     assert work["rows_shuffled"] < 100
+
+
+def test_the_texts_of_tracks_are_not_shuffled_with_the_plays(large_spark):
+    plays = events_frame(large_spark, event(length=-0.0), event(song=None), event(length=None))
+    listed = [record(duration=0.0), record(title=None), record(duration=None)]
+    rows = facts.songplays(plays, records_frame(large_spark, *listed))
+    shuffles = [step for step in physical_plan(rows).split("\n\n") if ") Exchange\n" in step]
+    assert shuffles and not any("song#" in step or "artist#" in step for step in shuffles)
+    assert rows_of(rows, "song_id") == {("S1",): 1, (None,): 2}
