@@ -26,6 +26,7 @@ LAKE_READERS = {
     "stacked": lambda spark, root: lake.stacked(spark, root, SONGS),
     "sizes": lake.table_sizes,
     "integrity": check_foreign_keys,
+    "inventory": lake.inventory,
 }
 
 
