@@ -25,11 +25,7 @@ def run_usage_report(
     repeats a play whose song is listed twice. ``by_level`` also shows gender and level, with a row
     for each profile that a user has had.
     """
-    songplays, songs, artists, users = (
-        Table(spark, lake_root, layout).read() for layout in (SONGPLAYS, SONGS, ARTISTS, USERS)
-    )
-    # The songs lie in very many small files, which are opened only this once.
-    songs = materialize(songs.select("song_id"))
+    songplays, songs, artists, users = _published(spark, lake_root)
 
     of_year = songplays.where(F.col("year") == year).groupBy("song_id", "artist_id").count()
     credited = with_song_copies(reusable(of_year.withColumnRenamed("count", "plays")), songs)
@@ -52,10 +48,8 @@ def legacy_reports(spark: SparkSession, lake_root: str, year: int) -> dict[str,
     ``artists`` counts the pairs of one year by artist name. ``users``, ``names`` and ``profiles``
     count those of all time by user, in order of their ``play_rows``. Only the lake is read.
     """
-    songplays, songs, artists, users = (
-        Table(spark, lake_root, layout).read() for layout in (SONGPLAYS, SONGS, ARTISTS, USERS)
-    )
-    copies = with_song_copies(songplays, materialize(songs.select("song_id")))
+    songplays, songs, artists, users = _published(spark, lake_root)
+    copies = with_song_copies(songplays, songs)
     of_year = F.sum(F.when(F.col("year") == year, F.col("copies"))).alias("of_year")
     counts = materialize(
         copies.groupBy("user_id").agg(F.sum("copies").alias("song_plays"), of_year)
@@ -83,3 +77,8 @@ def run_legacy_report(
         table.overwrite(rows)
         written.append(table.read().withColumn("report", F.lit(name)))
     return stack(written).select("report", "artist_name", *USERS.columns, "play_rows")
+
+
+def _published(spark: SparkSession, lake_root: str) -> list[DataFrame]:
+    layouts = (SONGPLAYS, SONGS, ARTISTS, USERS)
+    return [Table(spark, lake_root, layout).read_whole() for layout in layouts]

@@ -27,6 +27,7 @@ LAKE_READERS = {
     "sizes": lake.table_sizes,
     "integrity": check_foreign_keys,
     "inventory": lake.inventory,
+    "legacy": lambda spark, root: legacy_reports(spark, root, 2018),
 }
 
 
