@@ -120,7 +120,8 @@ def described_songplays(
     """
     if is_small(catalogue):
         return describe(songplays(plays, catalogue))
-    played = lookup(_records(catalogue), plays.select(*TRACK).distinct(), TRACK, "semi")
+    listed, heard = _records(catalogue).select("*", *track_key()), plays.select(*track_key())
+    played = lookup(listed, heard.distinct(), TRACK_KEY, "semi").drop(*TRACK_KEY)
     records = materialize(describe(materialize(played)))
     added = [name for name in records.columns if name not in played.columns]
     return _match_by_key(plays, records).select(*SONGPLAYS.columns, *added)
