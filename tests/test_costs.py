@@ -28,6 +28,7 @@ LAKE_READERS = {
     "integrity": check_foreign_keys,
     "inventory": lake.inventory,
     "legacy": lambda spark, root: legacy_reports(spark, root, 2018),
+    "usage": lambda spark, root: run_usage_report(spark, root, f"{root}/report", 2018),
 }
 
 
