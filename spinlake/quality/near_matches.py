@@ -11,7 +11,7 @@ from spinlake.functions.nulls import all_present
 from spinlake.functions.ordering import first_row
 from spinlake.functions.text import comparison_key, edit_probes, edit_signatures
 from spinlake.model.matching import by_track, plays_per_track
-from spinlake.operators.joins import lookup, skew_join
+from spinlake.operators.joins import MILD_FAN_OUT, lookup, skew_join
 from spinlake.operators.ranges import nearest_within
 from spinlake.operators.spreading import reusable
 
@@ -53,20 +53,24 @@ def fuzzy_match(
 ) -> DataFrame:
     """For each unlisted title, the artist's song of about that length with the fewest edits.
 
-    Titles are compared only if they share an artist, a length band and an unedited piece of text,
-    so a prolific artist's titles are not all compared with each other. No match is lost by this.
+    Titles are compared only if they share an artist and a length band. Where that leaves many, they
+    must also share an unedited piece of text, so a prolific artist's titles are not all compared
+    with each other. No match is lost by this.
     """
     tracks = reusable(plays_per_track(plays.where(all_present(*TRACK))))
     unlisted = lookup(tracks, _listed_titles(catalogue).distinct(), ["artist", "song"], "anti")
-    probes = _in_length_bands(unlisted, tolerance).withColumn(
-        "piece", F.explode(edit_probes(F.col("song"), max_edits))
-    )
     listed = _songs(catalogue).groupBy(F.col("song").alias("title"), "artist", "duration")
-    titles = (
-        reusable(listed.agg(F.min("song_id").alias("song_id")))
-        .withColumn("band", _band(F.col("duration"), tolerance))
-        .withColumn("piece", F.explode(edit_signatures(F.col("title"), max_edits)))
-    )
+    songs = reusable(listed.agg(F.min("song_id").alias("song_id")))
+    songs = songs.withColumn("band", _band(F.col("duration"), tolerance))
+    crowded = reusable(songs.groupBy("artist", "band").count().where(F.col("count") > MILD_FAN_OUT))
+
+    def in_pieces(rows: DataFrame, pieces: Column) -> DataFrame:
+        wanted = F.when(F.isnull("count"), F.array(F.lit(0).cast("long"))).otherwise(pieces)
+        judged = lookup(rows, crowded, ["artist", "band"], "left")
+        return judged.select(*rows.columns, F.explode(wanted).alias("piece"))
+
+    probes = in_pieces(_in_length_bands(unlisted, tolerance), edit_probes(F.col("song"), max_edits))
+    titles = in_pieces(songs, edit_signatures(F.col("title"), max_edits))
     return (
         skew_join(probes, titles, ["artist", "band", "piece"])
         .where(F.abs(F.col("duration") - F.col("length")) < tolerance)

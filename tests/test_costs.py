@@ -85,3 +85,13 @@ def test_the_texts_of_tracks_are_not_shuffled_with_the_plays(large_spark):
     shuffles = [step for step in physical_plan(rows).split("\n\n") if ") Exchange\n" in step]
     assert shuffles and not any("song#" in step or "artist#" in step for step in shuffles)
     assert rows_of(rows, "song_id") == {("S1",): 1, (None,): 2}
+
+
+def test_titles_are_cut_into_pieces_only_where_an_artist_has_many_of_one_length(large_spark):
+    songs = [(f"Title number {n * 1001:06}", "Band" if n < 20 else f"Act {n}") for n in range(500)]
+    plays = [event(song=f"x{title}", artist=artist) for title, artist in songs]
+    listed = [record(song_id=title, title=title, artist_name=artist) for title, artist in songs]
+    with measured(large_spark) as work:
+        found = fuzzy_match(events_frame(large_spark, *plays), records_frame(large_spark, *listed))
+        assert rows_of(found, "song", "song_id") == {(f"x{title}", title): 1 for title, _ in songs}
+    assert work["rows_shuffled"] < 20 * len(songs)
