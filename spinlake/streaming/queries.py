@@ -14,7 +14,7 @@ from spinlake.sources.landing import archived_path
 from spinlake.sources.scratch import new_folder, scratch_scope
 from spinlake.sources.tables import Layout, Table
 from spinlake.streaming import feedback, ingest, spells, totals
-from spinlake.streaming.source import StreamingJob, replay, run_until_caught_up
+from spinlake.streaming.source import EVENTS_PER_TASK, StreamingJob, replay, run_until_caught_up
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
@@ -49,7 +49,10 @@ def stream_hourly_plays(spark: SparkSession, data_dir: str, batches: int = 3) ->
 def stream_trending_songs(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The top five songs of each sliding 24-hour window."""
     log = _log(spark, data_dir, "song", "artist")
-    return _replayed(log, totals.trending_songs, totals.TRENDING_SONGS, batches).drop("month")
+    root = new_folder(spark, "live")
+    # Each play is counted in four windows.
+    replay(log, totals.trending_songs, root, batches, EVENTS_PER_TASK // 4)
+    return Table(spark, root, totals.TRENDING_SONGS).read().drop("month")
 
 
 def stream_users_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:

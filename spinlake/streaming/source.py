@@ -1,7 +1,8 @@
 """The live event log, its lateness rule, and replaying stored events through a streaming job."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from datetime import date
 from itertools import batched
 from math import ceil
 
@@ -10,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spinlake.functions.calendar import DAY_MS, utc_date
+from spinlake.operators.spreading import shuffle_partitions
 from spinlake.sources.feeds import LOG_FEED, parse_lines, read_lines
 from spinlake.sources.filesystem import Location
 from spinlake.sources.schemas import EVENT_NAMES
 from spinlake.sources.scratch import new_folder, scratch_scope
 
 FILES_PER_BATCH = 10_000
+EVENTS_PER_TASK = 1_000_000
 MAX_DELAY_DAYS = 2
 
 # An event from the first instant of a day may follow one from the last instant of its latest
@@ -74,18 +77,39 @@ def run_until_caught_up(sinks: Sequence[DataStreamWriter]) -> None:
             query.stop()
 
 
-def replay(events: DataFrame, job: StreamingJob, root: str, batches: int = 3) -> None:
+def replay(
+    events: DataFrame,
+    job: StreamingJob,
+    root: str,
+    batches: int = 3,
+    events_per_task: int = EVENTS_PER_TASK,
+) -> None:
     """Run a streaming job over stored events, as if they were being delivered again.
 
     The delivery days are cut into consecutive batches. Each is put into an inbox, and the job is
-    started from its checkpoint and stopped again, as a scheduler would run it.
+    started from its checkpoint and stopped again, as a scheduler would run it. A batch of several
+    days is cut further if it has more than ``events_per_task`` for each shuffle partition, since a
+    task holds the state of its whole share until the batch ends.
     """
     spark = events.sparkSession
-    days = sorted(day for (day,) in events.select("file_date").distinct().collect())
-    spans = [(span[0], span[-1]) for span in batched(days, ceil(len(days) / batches) or 1)]
+    days = sorted(events.groupBy("file_date").count().collect())
+    most = events_per_task * shuffle_partitions(events)
+    periods = batched(days, ceil(len(days) / batches) or 1)
+    spans = [span for period in periods for span in _spans(period, most)]
     deliveries = [events.where(F.col("file_date").between(*span)) for span in spans]
     with scratch_scope(spark):
         inbox = new_folder(spark, "inbox")
         for delivery in deliveries or [events]:
             delivery.write.parquet(inbox, mode="append")
             run_until_caught_up(job(spark.readStream.schema(events.schema).parquet(inbox), root))
+
+
+def _spans(days: Sequence[tuple[date, int]], most: int) -> Iterator[tuple[date, date]]:
+    """The first and last of each run of days with up to ``most`` events, or of one larger day."""
+    (first, total), last = days[0], days[0][0]
+    for day, count in days[1:]:
+        if total + count > most:
+            yield first, last
+            first, total = day, 0
+        last, total = day, total + count
+    yield first, last

@@ -95,3 +95,11 @@ def test_titles_are_cut_into_pieces_only_where_an_artist_has_many_of_one_length(
         found = fuzzy_match(events_frame(large_spark, *plays), records_frame(large_spark, *listed))
         assert rows_of(found, "song", "song_id") == {(f"x{title}", title): 1 for title, _ in songs}
     assert work["rows_shuffled"] < 20 * len(songs)
+
+
+def test_a_replay_cuts_its_batches_to_what_tasks_can_hold(spark, tmp_path):
+    days = [event(file_date=date(2018, 6, day)) for day in range(1, 7)]
+    with patch.object(source, "run_until_caught_up") as run:
+        events = events_frame(spark, *days * 4)
+        source.replay(events, lambda *_: [], str(tmp_path), batches=1, events_per_task=1)
+    assert run.call_count == 3
