@@ -69,7 +69,8 @@ def fuzzy_match(
         judged = lookup(rows, crowded, ["artist", "band"], "left")
         return judged.select(*rows.columns, F.explode(wanted).alias("piece"))
 
-    probes = in_pieces(_in_length_bands(unlisted, tolerance), edit_probes(F.col("song"), max_edits))
+    banded = _in_length_bands(reusable(unlisted), tolerance)
+    probes = in_pieces(banded, edit_probes(F.col("song"), max_edits))
     titles = in_pieces(songs, edit_signatures(F.col("title"), max_edits))
     return (
         skew_join(probes, titles, ["artist", "band", "piece"])
