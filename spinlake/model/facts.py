@@ -11,7 +11,7 @@ from spinlake.functions.ordering import ascending, first_row
 from spinlake.model import dimensions
 from spinlake.model.layouts import MAINTAINED_SONGPLAYS, SONGPLAYS
 from spinlake.model.matching import by_track
-from spinlake.operators.joins import lookup, skew_join
+from spinlake.operators.joins import lookup, popularity_join, skew_join
 from spinlake.operators.spreading import has_hot_group, is_small
 from spinlake.operators.windows import number_rows
 from spinlake.sources.schemas import EVENT_COLUMNS
@@ -20,6 +20,8 @@ from spinlake.sources.tables import Layout
 
 _PLAY_FIELDS = ["ts", "user_id", "level", "session_id", "location", "user_agent", *TRACK]
 
+Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
+
 
 def songplays(plays: DataFrame, catalogue: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per play and matching catalogue record; an unmatched play stays once, without ids.
@@ -38,17 +40,19 @@ def maintained_songplays(
 ) -> DataFrame:
     """:func:`songplays` with at least a layout's bookkeeping columns for loads and repairs."""
     loaded = plays.select("*", *fingerprint(), F.lit(load_id).cast("string").alias("load_id"))
-    return match_loaded_plays(loaded, catalogue, layout)
+    return match_loaded_plays(loaded, catalogue, layout, popularity_join)
 
 
-def match_loaded_plays(plays: DataFrame, catalogue: DataFrame, layout: Layout) -> DataFrame:
+def match_loaded_plays(
+    plays: DataFrame, catalogue: DataFrame, layout: Layout, join: Join = skew_join
+) -> DataFrame:
     """Like :func:`maintained_songplays`, for plays that have their fingerprint and ``load_id``."""
     records, restating = _records(catalogue).withColumn("matches", F.lit(1)), []
     if "matches" in layout.columns:
         counts = records.groupBy(*TRACK).agg(F.count("*").alias("matches"))
         records = materialize(lookup(records.drop("matches"), counts, TRACK))
         restating = [F.struct(*TRACK).alias("track"), F.zeroifnull("matches").alias("matches")]
-    return _match(plays, records, [*FINGERPRINT, "load_id"]).select(
+    return _match(plays, records, [*FINGERPRINT, "load_id"], join).select(
         *SONGPLAYS.columns,
         F.when(F.col("matches").isNull(), F.struct(*TRACK)).alias("open_track"),
         F.lit(False).alias("rematched"),
@@ -120,28 +124,37 @@ def described_songplays(
     """
     if is_small(catalogue):
         return describe(songplays(plays, catalogue))
-    listed, heard = _records(catalogue).select("*", *track_key()), plays.select(*track_key())
-    played = lookup(listed, heard.distinct(), TRACK_KEY, "semi").drop(*TRACK_KEY)
+    heard = plays.select(*track_key()).distinct()
+    played = lookup(_keyed(_records(catalogue)), heard, TRACK_KEY, "semi")
     records = materialize(describe(materialize(played)))
     added = [name for name in records.columns if name not in played.columns]
-    return _match_by_key(plays, records).select(*SONGPLAYS.columns, *added)
+    return _match_to_keyed(plays, records).select(*SONGPLAYS.columns, *added)
 
 
 def _records(catalogue: DataFrame) -> DataFrame:
     return by_track(catalogue).select(*TRACK, "song_id", "artist_id")
 
 
-def _match(plays: DataFrame, records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    return _with_calendar(skew_join(plays.select(*_PLAY_FIELDS, *carry), records, TRACK, "left"))
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.select("*", *track_key()).drop(*TRACK)
+
+
+def _match(
+    plays: DataFrame, records: DataFrame, carry: Sequence[str] = (), join: Join = skew_join
+) -> DataFrame:
+    return _with_calendar(join(plays.select(*_PLAY_FIELDS, *carry), records, TRACK, "left"))
 
 
 def _match_by_key(plays: DataFrame, records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """:func:`_match` for results without the track, whose texts then need not be shuffled."""
     if plays.isStreaming or is_small(records):
         return _match(plays, records, carry)
-    sides = plays.select(*_PLAY_FIELDS, *carry), records
-    left, right = (side.select("*", *track_key()).drop(*TRACK) for side in sides)
-    return _with_calendar(skew_join(left, right, TRACK_KEY, "left"))
+    return _match_to_keyed(plays, _keyed(records), carry)
+
+
+def _match_to_keyed(plays: DataFrame, records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    keyed = _keyed(plays.select(*_PLAY_FIELDS, *carry))
+    return _with_calendar(popularity_join(keyed, records, TRACK_KEY, "left"))
 
 
 def _with_calendar(rows: DataFrame) -> DataFrame:

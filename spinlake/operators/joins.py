@@ -13,11 +13,17 @@ the result.
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlake.functions.nulls import all_present
-from spinlake.operators.spreading import is_small, row_salt, sample_keys, shuffle_partitions
+from spinlake.operators.spreading import (
+    broadcast_bytes,
+    is_small,
+    row_salt,
+    sample_keys,
+    shuffle_partitions,
+)
 from spinlake.sources.scratch import materialize
 
 CELLS_PER_PARTITION = 4
@@ -25,6 +31,7 @@ CELLS_PER_PARTITION = 4
 # Up to this many right rows per key, a task's output stays in proportion to its left rows.
 MILD_FAN_OUT = 16
 
+_FIELD_BYTES = 8
 _CELL = ["_left_cell", "_right_cell"]
 
 
@@ -50,12 +57,29 @@ def skew_join(
     if left.isStreaming or is_small(right) or (how == "inner" and is_small(left)):
         return left.join(right, list(keys), how)
     right = right.where(all_present(*keys))
-    repeated_keys = right.groupBy(*keys).count().where(F.col("count") > MILD_FAN_OUT)
+    repeated_keys = right.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > MILD_FAN_OUT)
     if _splits_skewed_joins(left) and repeated_keys.isEmpty():
         return _splittable_join(left, right, keys, how)
     return _join_on_grids(left, right, keys, how, _hot_key_grids(keys, left, right))
 
 
+def popularity_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`skew_join` that leaves the left rows of the most frequent keys where they lie.
+
+    Of a right side too large to broadcast, the most wanted part that fits is broadcast, and only
+    the other left rows are shuffled. The left side is read three times, so it should be a scan.
+    """
+    if left.isStreaming or broadcast_bytes(left) <= 0 or is_small(right) or is_small(left):
+        return skew_join(left, right, keys, how)
+    # Stored, so that both branches divide the left rows by the very same keys.
+    popular = materialize(_most_wanted(left, right, keys))
+    others = left.join(F.broadcast(popular.select(*keys)), list(keys), "anti")
+    in_place = left.join(F.broadcast(popular), list(keys))
+    return skew_join(others, right, keys, how).unionByName(in_place)
+
+
 @contextmanager
 def repeated_lookup(
     rows: DataFrame, keys: Sequence[str]
@@ -80,6 +104,30 @@ def repeated_lookup(
         placed.unpersist()
 
 
+def _most_wanted(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All right rows of the keys most frequent on the left, as far as they fit a broadcast.
+
+    The broadcast threshold also bounds the number of keys that are ranked.
+    """
+    budget, fixed = broadcast_bytes(left), _FIELD_BYTES * (len(right.columns) + 1)
+    sampled = sample_keys(left, keys).where(all_present(*keys))
+    hashed = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in sampled.dtypes)).alias("_hash")
+    counts = sampled.groupBy(hashed).agg(F.count("*").alias("_seen"))
+    frequent = counts.orderBy(F.desc("_seen"), "_hash").limit(budget // fixed)
+
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in right.dtypes if kind == "string")
+    listed = right.where(all_present(*keys)).select("*", hashed)
+    fitting = (
+        listed.join(F.broadcast(frequent), "_hash")
+        .groupBy("_hash", "_seen")
+        .agg(F.count("*").alias("_rows"), F.sum(sum(texts, F.lit(fixed))).alias("_bytes"))
+        .where(F.col("_rows") <= MILD_FAN_OUT)
+        .withColumn("_so_far", F.sum("_bytes").over(Window.orderBy(F.desc("_seen"), "_hash")))
+        .where(F.col("_so_far") <= budget)
+    )
+    return listed.join(F.broadcast(fitting), "_hash", "semi").drop("_hash")
+
+
 def _splits_skewed_joins(rows: DataFrame) -> bool:
     settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
     return all(rows.sparkSession.conf.get(name).lower() == "true" for name in settings)

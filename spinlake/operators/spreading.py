@@ -29,16 +29,20 @@ def row_salt(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *exact)
 
 
+def broadcast_bytes(rows: DataFrame) -> int:
+    """The size up to which the session of ``rows`` broadcasts a table; negative for never."""
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows, or all the files behind them, fit the session's broadcast threshold.
 
     The files count too because Spark estimates a join as the product of its inputs. No job runs.
     """
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     plan = rows._jdf.queryExecution().optimizedPlan()
     scans = plan.collectLeaves()
     scanned = sum(int(scans.apply(i).stats().sizeInBytes()) for i in range(scans.size()))
-    return min(int(plan.stats().sizeInBytes()), scanned) <= threshold
+    return min(int(plan.stats().sizeInBytes()), scanned) <= broadcast_bytes(rows)
 
 
 def reusable(rows: DataFrame) -> DataFrame:

@@ -80,3 +80,11 @@ def empty_archive(tmp_path_factory) -> str:
 def dense_samples(monkeypatch) -> None:
     """Sample so much that hot keys stand out even in a few hundred rows."""
     monkeypatch.setattr(spreading, "SAMPLE_FRACTION", 0.5)
+
+
+@pytest.fixture(scope="session")
+def modest_spark(spark) -> SparkSession:
+    """A session that broadcasts a few kilobytes, so that a few hundred rows count as large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    return session
