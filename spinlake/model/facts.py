@@ -1,6 +1,7 @@
 """The songplays fact table, and the wide table that joins it to songs and artists."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from spinlake.functions.ordering import ascending, first_row
 from spinlake.model import dimensions
 from spinlake.model.layouts import MAINTAINED_SONGPLAYS, SONGPLAYS
 from spinlake.model.matching import by_track
+from spinlake.operators.abbreviations import Step, abbreviated
 from spinlake.operators.joins import lookup, popularity_join, skew_join
 from spinlake.operators.spreading import has_hot_group, is_small
 from spinlake.operators.windows import number_rows
@@ -23,13 +25,21 @@ _PLAY_FIELDS = ["ts", "user_id", "level", "session_id", "location", "user_agent"
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
 
-def songplays(plays: DataFrame, catalogue: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def songplays(
+    plays: DataFrame, catalogue: DataFrame, carry: Sequence[str] = (), gather: Step | None = None
+) -> DataFrame:
     """One row per play and matching catalogue record; an unmatched play stays once, without ids.
 
     ``catalogue`` is the unfiltered feed, so a match can bring a null song id. ``carry`` names
-    further columns of the plays to keep.
+    further columns of the plays to keep. ``gather`` repartitions the rows for a write, while their
+    recurring texts are still abbreviated.
     """
-    return _match_by_key(plays, _records(catalogue), carry).select(*SONGPLAYS.columns, *carry)
+    records = _records(catalogue)
+
+    def match(rows: DataFrame) -> DataFrame:
+        return _match_by_key(rows, records, carry).select(*SONGPLAYS.columns, *carry)
+
+    return _with_short_texts(plays, records, match, gather)
 
 
 def maintained_songplays(
@@ -37,10 +47,12 @@ def maintained_songplays(
     catalogue: DataFrame,
     load_id: str | None = None,
     layout: Layout = MAINTAINED_SONGPLAYS,
+    gather: Step | None = None,
 ) -> DataFrame:
     """:func:`songplays` with at least a layout's bookkeeping columns for loads and repairs."""
     loaded = plays.select("*", *fingerprint(), F.lit(load_id).cast("string").alias("load_id"))
-    return match_loaded_plays(loaded, catalogue, layout, popularity_join)
+    match = partial(match_loaded_plays, catalogue=catalogue, layout=layout, join=popularity_join)
+    return _with_short_texts(loaded, _records(catalogue), match, gather)
 
 
 def match_loaded_plays(
@@ -128,13 +140,25 @@ def described_songplays(
     played = lookup(_keyed(_records(catalogue)), heard, TRACK_KEY, "semi")
     records = materialize(describe(materialize(played)))
     added = [name for name in records.columns if name not in played.columns]
-    return _match_to_keyed(plays, records).select(*SONGPLAYS.columns, *added)
+    matched = _with_short_texts(plays, records, partial(_match_to_keyed, records=records))
+    return matched.select(*SONGPLAYS.columns, *added)
 
 
 def _records(catalogue: DataFrame) -> DataFrame:
     return by_track(catalogue).select(*TRACK, "song_id", "artist_id")
 
 
+def _with_short_texts(
+    plays: DataFrame, records: DataFrame, match: Step, gather: Step | None = None
+) -> DataFrame:
+    """Match plays and gather them. If either shuffles, the recurring texts travel as codes."""
+    if gather:
+        return abbreviated(plays, SONGPLAYS.recurring, lambda rows: gather(match(rows)))
+    if plays.isStreaming or is_small(records):
+        return match(plays)
+    return abbreviated(plays, SONGPLAYS.recurring, match)
+
+
 def _keyed(rows: DataFrame) -> DataFrame:
     return rows.select("*", *track_key()).drop(*TRACK)
 

@@ -73,6 +73,7 @@ SONGPLAYS = Layout(
         "month": "int",
     },
     partition_by=("year", "month"),
+    recurring=("location", "user_agent"),
 )
 
 STAR = (SONGS, ARTISTS, USERS, TIME, SONGPLAYS)

@@ -30,12 +30,15 @@ class Layout:
     ``many_partitions`` marks tables with a great number of small partitions, where the cost of a
     write lies in creating files rather than in the bytes written. Tasks write those files straight
     into place, wherever Arrow can reach the table.
+
+    ``recurring`` names text columns in which a few long values fill most rows.
     """
 
     name: str
     columns: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
     many_partitions: bool = False
+    recurring: tuple[str, ...] = ()
 
     def plus(self, **columns: str) -> Layout:
         """The same table with further columns. Files that lack them read as null."""

@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -18,6 +19,7 @@ DAY = 24 * HOUR
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "binary": pa.binary(),
     "bigint": pa.int64(),
     "double": pa.float64(),
     "date": pa.date32(),
@@ -119,6 +121,15 @@ def write_archive(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_wordy_archive(folder: Path) -> tuple[str, Counter]:
+    """An archive whose plays share a few long user agents, and the number of plays of each."""
+    dice = random.Random(0)
+    agents = dice.choices([dice.randbytes(125).hex() for _ in range(15)], k=8000)
+    plays = [event(song=str(n % 400), user_agent=agent) for n, agent in enumerate(agents)]
+    listed = [record(song_id=dice.randbytes(16).hex(), title=str(n)) for n in range(300)]
+    return write_archive(folder, event_log=plays, song_feed=listed), Counter(zip(agents))
+
+
 def write_awkward_archive(folder: Path, seed: int = 0) -> str:
     """An archive drawn from few and difficult values, so that ties, repeats and nulls abound."""
     dice = random.Random(seed)
