@@ -99,5 +99,6 @@ def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published_songplays(spark: SparkSession, data_dir: str, layout: Layout) -> Table:
-    rows = facts.maintained_songplays(plays(spark, data_dir), catalogue(spark, data_dir))
-    return scratch_table(layout, rows)
+    loaded, records = plays(spark, data_dir), catalogue(spark, data_dir)
+    rows = facts.maintained_songplays(loaded, records, gather=layout.gather)
+    return scratch_table(layout, rows, gathered=True)

@@ -44,6 +44,11 @@ class Layout:
         """The same table with further columns. Files that lack them read as null."""
         return replace(self, columns={**self.columns, **columns})
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, but split a large one over many tasks."""
+        rows = rows.select(*self.columns)
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
 
 @dataclass(frozen=True)
 class Table:
@@ -104,8 +109,11 @@ class Table:
         """Those of the given rows that fall in the named partitions."""
         return rows.where(self._partition().isin(*partitions))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table, stale partitions and leftovers of stopped writes included."""
+    def overwrite(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Replace the whole table, stale partitions and leftovers of stopped writes included.
+
+        ``gathered`` rows have been through :meth:`Layout.gather` and are not shuffled again.
+        """
         for stage in self._unfinished_stages():
             (stage / "_CLOSED").write_text("")
         if self.layout.many_partitions:
@@ -116,7 +124,8 @@ class Table:
             write_partitions(ranged, folder, self.layout.partition_by)
             Location(self.spark, f"{self.path}/_SUCCESS").write_text("")
         else:
-            self._save(self._arrange(rows), "overwrite", partitionOverwriteMode="static")
+            writer = rows.select(*self.layout.columns).write if gathered else self._arrange(rows)
+            self._save(writer, "overwrite", partitionOverwriteMode="static")
 
     def overwrite_partition(self, partition: str, rows: DataFrame) -> None:
         """Replace one partition by rows that were not computed from it. Nothing is shuffled."""
@@ -237,8 +246,7 @@ class Table:
         """Gather each partition's rows into few files, but split a large one over many tasks."""
         if self.layout.many_partitions:
             return self._in_ranges(rows).write
-        rows, keys = rows.select(*self.layout.columns), self.layout.partition_by
-        return (rows.hint("rebalance", *keys) if keys else rows).write
+        return self.layout.gather(rows).write
 
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
         rows, keys = rows.select(*self.layout.columns), self.layout.partition_by
@@ -250,8 +258,8 @@ class Table:
         writer.options(**options).parquet(self.path, mode=mode, partitionBy=partition_by)
 
 
-def scratch_table(layout: Layout, rows: DataFrame) -> Table:
+def scratch_table(layout: Layout, rows: DataFrame, gathered: bool = False) -> Table:
     """Publish rows as a new table in scratch space."""
     table = Table(rows.sparkSession, new_folder(rows.sparkSession, "lake"), layout)
-    table.overwrite(rows)
+    table.overwrite(rows, gathered)
     return table
