@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
+from spinlake.operators.abbreviations import abbreviated
 from spinlake.operators.joins import lookup
-from spinlake.operators.spreading import shuffle_partitions
+from spinlake.operators.spreading import reusable, shuffle_partitions
 from spinlake.operators.unions import side_by_side
 from spinlake.sources.scratch import materialize
-from spinlake.sources.tables import Table
+from spinlake.sources.tables import Layout, Table
 
 
 class CompactionError(RuntimeError):
@@ -34,7 +35,7 @@ def compact(table: Table, max_rows_per_file: int = 1_000_000) -> DataFrame:
         expected = materialize(_census(table.read(partitions), keys, row_hash))
         table.rewrite(
             table.read(partitions),
-            arrange=lambda rows: _pack(rows, keys, max_rows_per_file),
+            arrange=lambda rows: _pack(rows, table.layout, max_rows_per_file),
             verify=lambda rows: _require_same_rows(before.where(untidy), _census(rows, keys), keys),
         )
         rewritten = materialize(_census(table.read(partitions), keys, row_hash))
@@ -70,18 +71,26 @@ def _require_same_rows(expected: DataFrame, found: DataFrame, keys: Sequence[str
         raise CompactionError(f"Rows differ after compaction in {unpaired}")
 
 
-def _pack(stored: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrameWriter:
+def _pack(stored: DataFrame, layout: Layout, max_rows: int) -> DataFrameWriter:
     """Divide each partition into full files and one remainder, with the files written in parallel.
 
     A row's place in its partition is its index in its file plus the rows of the files before, so
     the rows are numbered without being sorted.
     """
+    keys = layout.partition_by
     source = F.struct(*keys, "_metadata.file_name").alias("_source")
     placed = stored.select("*", source, F.col("_metadata.row_index").alias("_index"))
     partition = Window.partitionBy(*(f"_source.{key}" for key in keys)).orderBy("_source")
     rows_before = F.sum("count").over(partition) - F.col("count")
     offsets = placed.groupBy("_source").count().select("_source", rows_before.alias("_offset"))
     target_file = F.floor((F.col("_offset") + F.col("_index")) / max_rows)
-    numbered = lookup(placed, offsets, ["_source"])
-    packed = numbered.repartition(shuffle_partitions(stored), *keys, target_file)
+    # Once stored, the offsets have a known size, and the rows need no shuffle to meet them.
+    offsets = reusable(offsets)
+
+    def deal(rows: DataFrame) -> DataFrame:
+        numbered = lookup(rows, offsets, ["_source"])
+        targeted = numbered.select(*stored.columns, target_file.alias("_target"))
+        return targeted.repartition(shuffle_partitions(stored), *keys, "_target")
+
+    packed = abbreviated(placed, layout.recurring, deal)
     return packed.select(*stored.columns).write.option("maxRecordsPerFile", max_rows)

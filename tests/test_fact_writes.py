@@ -2,7 +2,11 @@
 
 import pytest
 
+from spinlake.maintenance.compaction import compact
 from spinlake.maintenance.queries import songplays_incremental_load
+from spinlake.model.layouts import SONGPLAYS
+from spinlake.model.queries import fact_songplays
+from spinlake.sources.tables import Table, scratch_table
 from tests.builders import write_wordy_archive
 from tests.comparison import measured, rows_of
 
@@ -15,3 +19,13 @@ def test_plays_are_gathered_by_month_without_their_user_agents(modest_spark, tmp
         stored = songplays_incremental_load(modest_spark, folder)
     assert rows_of(stored, "user_agent") == agents and len(stored.inputFiles()) == 1
     assert work["bytes_shuffled"] < 550_000
+
+
+def test_compaction_deals_rows_out_without_their_user_agents(spark, modest_spark, tmp_path):
+    folder, agents = write_wordy_archive(tmp_path)
+    root = scratch_table(SONGPLAYS, fact_songplays(spark, folder)).root
+    table = Table(modest_spark, root, SONGPLAYS)
+    with measured(modest_spark) as work:
+        assert rows_of(compact(table, 500), "files_after") == {(16,): 1}
+    assert rows_of(table.read(), "user_agent") == agents
+    assert work["bytes_shuffled"] < 350_000
