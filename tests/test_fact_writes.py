@@ -1,13 +1,17 @@
 """What the jobs that store or rewrite the fact table shuffle."""
 
+from datetime import date
+
 import pytest
 
+from spinlake.maintenance import repairs
 from spinlake.maintenance.compaction import compact
 from spinlake.maintenance.queries import songplays_incremental_load
-from spinlake.model.layouts import SONGPLAYS
+from spinlake.model import facts
+from spinlake.model.layouts import MAINTAINED_SONGPLAYS, SONGPLAYS
 from spinlake.model.queries import fact_songplays
 from spinlake.sources.tables import Table, scratch_table
-from tests.builders import write_wordy_archive
+from tests.builders import event, events_frame, record, records_frame, write_wordy_archive
 from tests.comparison import measured, rows_of
 
 pytestmark = pytest.mark.usefixtures("dense_samples")
@@ -29,3 +33,15 @@ def test_compaction_deals_rows_out_without_their_user_agents(spark, modest_spark
         assert rows_of(compact(table, 500), "files_after") == {(16,): 1}
     assert rows_of(table.read(), "user_agent") == agents
     assert work["bytes_shuffled"] < 350_000
+
+
+def test_a_large_delivery_of_unplayed_tracks_does_not_shuffle_the_open_plays(spark, modest_spark):
+    plays = events_frame(spark, *[event(song="Unlisted")] * 8000, event(song="New 7"), event())
+    rows = facts.maintained_songplays(plays, records_frame(spark, record()))
+    root = scratch_table(MAINTAINED_SONGPLAYS, rows).root
+    table, day = Table(modest_spark, root, MAINTAINED_SONGPLAYS), date(2019, 1, 16)
+    delivery = [record(song_id=f"N{n}", title=f"New {n}", file_date=day) for n in range(1000)]
+    with measured(modest_spark) as work:
+        repairs.rematch_open_plays(table, records_frame(modest_spark, *delivery))
+    assert rows_of(table.read(), "song_id") == {(None,): 8000, ("N7",): 1, ("S1",): 1}
+    assert work["rows_shuffled"] < 4000
