@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from spinlake.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
+SPLITS_PER_TASK = 16
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -40,9 +42,20 @@ def is_small(rows: DataFrame) -> bool:
     The files count too because Spark estimates a join as the product of its inputs. No job runs.
     """
     plan = rows._jdf.queryExecution().optimizedPlan()
-    scans = plan.collectLeaves()
-    scanned = sum(int(scans.apply(i).stats().sizeInBytes()) for i in range(scans.size()))
-    return min(int(plan.stats().sizeInBytes()), scanned) <= broadcast_bytes(rows)
+    return min(int(plan.stats().sizeInBytes()), _scanned_bytes(rows)) <= broadcast_bytes(rows)
+
+
+def gather_small_files(scan: DataFrame) -> DataFrame:
+    """A scan in fewer tasks where its files are tiny. Nothing is shuffled, and no job runs.
+
+    Spark gives a task a few dozen files at most, however little they hold. Starting that task and
+    storing its rows then takes longer than reading them.
+    """
+    spark = scan.sparkSession
+    by_size = _scanned_bytes(scan) / spark._jconf.filesMaxPartitionBytes()
+    by_files = scan.rdd.getNumPartitions() / SPLITS_PER_TASK
+    cores = spark.sparkContext.defaultParallelism
+    return scan.coalesce(cores * ceil(max(by_size, by_files, 1) / cores))
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -84,3 +97,8 @@ def for_each_number(
     numbers = F.sequence("_start", F.least(F.col("_start") + chunk - 1, last))
     spread = chunks.repartition(shuffle_partitions(rows), *chunks.columns)
     return spread.withColumn(into, F.explode(numbers)).drop("_start")
+
+
+def _scanned_bytes(rows: DataFrame) -> int:
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(scans.apply(i).stats().sizeInBytes()) for i in range(scans.size()))

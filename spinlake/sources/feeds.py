@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from spinlake.functions.calendar import utc_date
 from spinlake.functions.json_lines import STRICT_JSON, is_blank, is_json_object
+from spinlake.operators.spreading import gather_small_files
 from spinlake.sources.filesystem import Location
 from spinlake.sources.schemas import EVENT_NAMES, LOG_FIELDS, SONG_FIELDS, ddl
 
@@ -141,5 +142,6 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _read_records(spark: SparkSession, input_root: str, feed: Feed, dated: bool) -> DataFrame:
-    parsed = parse_lines(read_lines(spark.read, Location(spark, input_root), feed), feed)
+    lines = read_lines(spark.read, Location(spark, input_root), feed)
+    parsed = parse_lines(gather_small_files(lines), feed)
     return parsed.select("record.*", "file_date") if dated else parsed.select("record.*")

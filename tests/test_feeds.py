@@ -159,3 +159,12 @@ def test_inference_widens_types_and_counts_each_record_once(spark):
         ("ts", "bigint", 3, 2, True),
         ("wide", "double", 2, 2, False),
     ]
+
+
+def test_tiny_files_are_read_by_few_tasks(spark, tmp_path):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    files = {f"song_data/A/B/C/{n}.json": [record(title=str(n))] for n in range(8 * cores)}
+    records = read_song_feed(session, write_files(tmp_path, files))
+    assert rows_of(records, "title") == {(str(n),): 1 for n in range(8 * cores)}
+    assert records.rdd.getNumPartitions() == cores
