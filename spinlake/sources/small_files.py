@@ -7,6 +7,7 @@ its own through Arrow. The layout is the usual one, so any Parquet reader can op
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import batched, groupby
 from operator import itemgetter
 from urllib.parse import unquote
@@ -140,14 +141,21 @@ def _file_rows(table: TaskFolder, name: str, schema: pa.Schema) -> Batches:
     """A file's rows, completed by the values in the names of its folders."""
     levels = (level.split("=", 1) for level in name.split("/")[:-1] if "=" in level)
     values = {key: None if text == NULL_PARTITION else unquote(text) for key, text in levels}
-
-    def column(part: pa.RecordBatch, field: pa.Field) -> pa.Array:
-        if field.name in part.schema.names:
-            return part[field.name]
-        return pa.repeat(pa.scalar(values.get(field.name), pa.string()), len(part)).cast(field.type)
-
-    stored = [column_name for column_name in schema.names if column_name not in values]
+    fields = [(field.name, field.type) for field in schema]
+    stored = [key for key, _ in fields if key not in values]
     with table.open(name) as file:
         reader = pq.ParquetFile(file, pre_buffer=False)
         for part in reader.iter_batches(_BATCH_ROWS, columns=stored, use_threads=False):
-            yield pa.record_batch([column(part, field) for field in schema], schema=schema)
+            found = dict(zip(part.schema.names, part.columns))
+            columns = [
+                found[key] if key in found else _repeated(values.get(key), kind, len(part))
+                for key, kind in fields
+            ]
+            yield pa.RecordBatch.from_arrays(columns, schema=schema)
+
+
+@lru_cache(maxsize=1024)
+def _repeated(text: str | None, kind: pa.DataType, rows: int) -> pa.Array:
+    """A column of one value. Files of a few rows ask for the same ones again and again."""
+    texts = pa.repeat(pa.scalar(text, pa.string()), rows)
+    return texts if texts.type == kind else texts.cast(kind)

@@ -5,6 +5,10 @@ from dataclasses import replace
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow as pa
+from pyarrow import fs
+
+from spinlake.sources import small_files
 from spinlake.sources.tables import Layout, Table
 from spinlake.sources.task_files import TaskFolder
 from tests.builders import frame
@@ -48,3 +52,14 @@ def test_a_table_with_fewer_levels_of_folders_reads_the_same(spark, tmp_path):
 def test_a_store_that_arrow_cannot_open_is_left_to_spark(spark, tmp_path):
     with patch.object(TaskFolder, "at", side_effect=OSError):
         assert rows_of(written(spark, tmp_path).read_whole()) == Counter(ROWS)
+
+
+def test_a_folder_value_is_converted_once_for_the_small_files_that_share_it(spark, tmp_path):
+    table = Table(spark, str(tmp_path), NOTES)
+    table.overwrite(frame(spark, [("x", 1987, str(n)) for n in range(20)], **NOTES.columns))
+    folder = TaskFolder(fs.LocalFileSystem(), table.path)
+    schema = pa.schema({"text": pa.string(), "year": pa.int64()})
+    with patch.object(pa, "repeat", side_effect=pa.repeat) as repeat:
+        files = [list(small_files._file_rows(folder, n, schema)) for n in data_files(table.path)]
+    assert [part.to_pylist() for (part,) in files] == [[{"text": "x", "year": 1987}]] * 20
+    assert repeat.call_count == 1
