@@ -22,7 +22,7 @@ from spinlake.llm import corpus
 from spinlake.llm.decontamination import drop_contaminated
 from spinlake.llm.line_cleaning import clean_documents
 from spinlake.llm.near_duplicates import drop_near_duplicates
-from spinlake.llm.packing import cut_pieces, place_pieces
+from spinlake.llm.packing import pack_documents
 from spinlake.llm.personal_data import redact_personal_data
 from spinlake.llm.queries import PACKED_END_ID, TOKENIZER
 from spinlake.llm.stage_tables import funnel, store_stages
@@ -53,8 +53,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document: its token ids, their checksum and its place."""
-    pieces = cut_pieces(docs, Encoder.load(spark, TOKENIZER, PACKED_END_ID))
-    return place_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = pack_documents(docs, Encoder.load(spark, TOKENIZER, PACKED_END_ID))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

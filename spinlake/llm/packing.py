@@ -8,7 +8,7 @@ their rank among the pieces of equal length.
 
 import heapq
 from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from math import isqrt
 from typing import NamedTuple
 
@@ -21,6 +21,7 @@ from spinlake.llm.support import documents
 from spinlake.llm.support.arrays import binary_runs, offsets_of, ranges
 from spinlake.llm.support.tokens import TOKEN_ID, Encoder
 from spinlake.operators.spreading import for_each_number
+from spinlake.sources.schemas import ddl
 from spinlake.sources.scratch import materialize
 from spinlake.sources.shipping import Batches, map_batches
 
@@ -28,6 +29,7 @@ SEQUENCE_LENGTH = 4096
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _RANKS_PER_BUCKET = 128
+_HALF_ID = np.dtype("<u2")
 
 
 class Placement(NamedTuple):
@@ -40,6 +42,17 @@ class Placement(NamedTuple):
     offset: int
 
 
+def pack_documents(docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
+    """The rows of :func:`cut_pieces` with their places from :func:`place_pieces`.
+
+    The ids are stored and shuffled while their places are found, and are compressed for that time.
+    """
+    pieces = _pieces(docs, lambda batches: _recode_ids(_cut(batches, encoder, capacity), _compress))
+    placed = place_pieces(pieces, capacity)
+    columns = ddl(dict(placed.dtypes))
+    return map_batches(placed, lambda batches: _recode_ids(batches, _expand), columns)
+
+
 def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """Encode each document and cut it after every ``capacity`` ids.
 
@@ -47,25 +60,7 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_LENGT
     the ``ids`` as little-endian unsigned 32-bit integers. A null or empty text gives one piece that
     holds the end id. Every row is cut, also a repeated one or one without an id.
     """
-
-    def cut(batches: Batches) -> Batches:
-        for chunk, ids, offsets in encoder.encode(batches):
-            sizes = np.diff(offsets)
-            counts = -(-sizes // capacity)
-            row = np.repeat(np.arange(len(sizes)), counts)
-            starts = capacity * ranges(np.zeros_like(counts), counts)
-            lengths = np.minimum(sizes[row] - starts, capacity)
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"].take(row),
-                    "start": starts,
-                    "length": lengths,
-                    "doc_tokens": sizes[row],
-                    "ids": binary_runs(ids, offsets_of(lengths)),
-                }
-            )
-
-    return map_batches(docs.select(documents.doc_id(), documents.text()), cut, _PIECE)
+    return _pieces(docs, lambda batches: _cut(batches, encoder, capacity))
 
 
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -147,6 +142,47 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> Iterator
                 heapq.heappush(patterns, (filled, first + taken, count - taken))
 
 
+def _pieces(docs: DataFrame, cut: Callable[[Batches], Batches]) -> DataFrame:
+    return map_batches(docs.select(documents.doc_id(), documents.text()), cut, _PIECE)
+
+
+def _cut(batches: Batches, encoder: Encoder, capacity: int) -> Batches:
+    for chunk, ids, offsets in encoder.encode(batches):
+        sizes = np.diff(offsets)
+        counts = -(-sizes // capacity)
+        row = np.repeat(np.arange(len(sizes)), counts)
+        starts = capacity * ranges(np.zeros_like(counts), counts)
+        lengths = np.minimum(sizes[row] - starts, capacity)
+        yield pa.record_batch(
+            {
+                "doc_id": chunk["doc_id"].take(row),
+                "start": starts,
+                "length": lengths,
+                "doc_tokens": sizes[row],
+                "ids": binary_runs(ids, offsets_of(lengths)),
+            }
+        )
+
+
+def _recode_ids(pieces: Batches, recode: Callable[[bytes, int], bytes]) -> Batches:
+    """Replace each piece's ``ids`` by a function of them and of its ``length``."""
+    for batch in pieces:
+        given = zip(batch["ids"], batch["length"].to_pylist())
+        recoded = pa.array((recode(ids.as_py(), n) for ids, n in given), batch["ids"].type)
+        yield batch.set_column(batch.schema.get_field_index("ids"), "ids", recoded)
+
+
+def _compress(ids: bytes, length: int) -> bytes:
+    """The upper halves of ids are mostly zero, and cost next to nothing when kept together."""
+    halves = np.frombuffer(ids, _HALF_ID).reshape(length, 2)
+    return pa.compress(halves.T.tobytes(), "zstd", asbytes=True)
+
+
+def _expand(compressed: bytes, length: int) -> bytes:
+    halves = pa.decompress(compressed, length * TOKEN_ID.itemsize, "zstd")
+    return np.frombuffer(halves, _HALF_ID).reshape(2, length).T.tobytes()
+
+
 def _rank_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Each piece's ``number`` and ``length``, and its ``rank`` from 0 among those of that length.
 

@@ -6,11 +6,17 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from spinlake.llm.packing import assemble_sequences, cut_pieces, place_pieces, shortest_pack_first
+from spinlake.llm.packing import (
+    assemble_sequences,
+    cut_pieces,
+    pack_documents,
+    place_pieces,
+    shortest_pack_first,
+)
 from spinlake.llm.queries import TOKENIZER
 from spinlake.llm.support.tokens import TOKEN_ID, Encoder, is_wordwise
 from tests.builders import frame
-from tests.comparison import rows_of
+from tests.comparison import measured, rows_of
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, documents, prose, rows_as_documents, with_clashing_columns
 
@@ -97,3 +103,13 @@ def test_no_pieces_give_no_rows_and_oversized_ones_are_refused(spark):
     assert place_pieces(pieces_of(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="3 pieces"):
         place_pieces(pieces_of(spark, [0, 5, 11, None]), 10)
+
+
+def test_ids_are_compressed_on_their_way_and_arrive_unchanged(large_spark):
+    dice, encoder = random.Random(2), Encoder.load(large_spark, TOKENIZER, 2**20)
+    docs = documents(large_spark, [*ODD_TEXTS, *(prose(dice, 3000) for _ in range(40))])
+    with measured(large_spark) as plain:
+        expected = sorted(place_pieces(cut_pieces(docs, encoder)).collect())
+    with measured(large_spark) as compressed:
+        assert sorted(pack_documents(docs, encoder).collect()) == expected
+    assert compressed["bytes_shuffled"] < 0.7 * plain["bytes_shuffled"]
