@@ -26,6 +26,7 @@ from spinlake.llm.support.arrays import binary_runs, offsets_of, text_chunks
 from spinlake.llm.support.bloom import BloomFilter
 from spinlake.operators.graphs import connected_components
 from spinlake.operators.joins import lookup
+from spinlake.sources.batches import small_batches, store_batches
 from spinlake.sources.scratch import materialize, materialize_outcome, supersede
 from spinlake.sources.shipping import Batches, map_batches
 
@@ -44,7 +45,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     without an id rank last, and of linked texts with one id a hash picks the kept one. No documents
     give no rows.
     """
-    led = materialize_outcome(docs.sparkSession, lambda: _with_leaders(docs, similarity))
+    with small_batches(docs.sparkSession):
+        led = materialize_outcome(docs.sparkSession, lambda: _with_leaders(docs, similarity))
     return led.select(
         "key.doc_id",
         F.col("size").alias("n_shingles"),
@@ -60,7 +62,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         copies = _with_leaders(docs, similarity).groupBy("key", F.expr("key = leader AS leads"))
         return copies.count().where("NOT leads OR count > 1")
 
-    exceptions = materialize_outcome(docs.sparkSession, not_alone)
+    with small_batches(docs.sparkSession):
+        exceptions = materialize_outcome(docs.sparkSession, not_alone)
     rows, repeated = documents.keyed_rows(docs), exceptions.where("leads")
     kept = lookup(rows, exceptions, ["key"], "anti")
     if not repeated.isEmpty():
@@ -72,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``key`` and ``size``, and the smallest key of its component as ``leader``."""
     texts = docs.select(documents.key(), documents.text())
-    sketched = materialize(_sketch(texts, similarity))
+    sketched = _sketch(texts, similarity)
     classes = materialize(
         sketched.where("size > 0")
         .groupBy("digest", "size")
@@ -103,7 +106,7 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's set as its ``size``, a 128-bit ``digest``, ``sketch`` and ``outline``."""
+    """Store each document's set as its ``size``, 128-bit ``digest``, ``sketch`` and ``outline``."""
 
     def sketch(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
@@ -120,7 +123,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
             )
 
     summary = "size long, digest binary, sketch array<long>, outline binary"
-    return map_batches(texts, sketch, f"key {documents.KEY_TYPE}, {summary}")
+    return store_batches(texts, sketch, f"key {documents.KEY_TYPE}, {summary}")
 
 
 def _full_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:

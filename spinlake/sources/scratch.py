@@ -9,6 +9,7 @@ from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from spinlake.sources.filesystem import Location
 
@@ -73,6 +74,16 @@ def materialize_outcome(spark: SparkSession, job: Callable[[], DataFrame]) -> Da
         return _store(job(), path)
 
 
+def materialize_files(
+    spark: SparkSession, schema: StructType, write: Callable[[Location], list[str]]
+) -> DataFrame:
+    """A scratch table of those Parquet files that ``write`` puts into a new folder and names."""
+    path = new_folder(spark, "step")
+    folder = Location(spark, path)
+    folder.make_folder()
+    return _scan(spark, schema, path, *write(folder))
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables of :func:`materialize` that nothing will read again. Others are left alone."""
     for table in tables:
@@ -102,7 +113,13 @@ def _passing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.options(**_NO_CHECKSUM_FILES if path.startswith("file:") else {}).parquet(path)
-    stored = rows.sparkSession.read.schema(rows.schema).options(**_VERIFY_PAGES).parquet(path)
+    return _scan(rows.sparkSession, rows.schema, path)
+
+
+def _scan(spark: SparkSession, schema: StructType, path: str, *names: str) -> DataFrame:
+    """A scratch folder's named files, or all of it, as a table that can be released."""
+    files = [f"{path}/{name}" for name in names] or [path]
+    stored = spark.read.schema(schema).options(**_VERIFY_PAGES).parquet(*files)
     _own_tables[stored] = path
     return stored
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spinlake.llm import blockwise_links, near_duplicates
 from spinlake.llm.bottom_k import Similarity, shared_in_union
 from spinlake.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from spinlake.llm.support.arrays import CHUNK_BYTES, text_chunks
 from tests.comparison import measured, rows_of
 from tests.llm import brute_force
 from tests.llm.samples import (
@@ -92,6 +93,29 @@ def test_one_row_of_each_group_stays_whatever_its_ids(spark):
     assert rows_of(kept, "doc_id", "text") == dict.fromkeys(expected, 1)
 
 
+@pytest.mark.parametrize(
+    "kept_of",
+    [lambda docs: find_near_duplicates(docs).where("kept"), drop_near_duplicates],
+    ids=["find", "drop"],
+)
+def test_tasks_get_long_texts_a_few_at_a_time(spark, monkeypatch, kept_of):
+    """One task reads 6 MB of text, and the sets of the near copies fill several batches."""
+    oversized = spark.sparkContext.accumulator(0)
+
+    def watched_chunks(batches, **options):
+        for batch in batches:
+            oversized.add(int(batch.nbytes > 2 * CHUNK_BYTES))
+            yield from text_chunks([batch], **options)
+
+    monkeypatch.setattr(near_duplicates, "text_chunks", watched_chunks)
+    dice = random.Random(2)
+    texts = [words(dice, 10_000, 10**9) for _ in range(20)]
+    texts += [edited(dice, texts[0], 10) for _ in range(40)]
+    kept = kept_of(documents(spark, [*map(" ".join, texts)]).coalesce(1))
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == [*range(20)]
+    assert oversized.value == 0
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_near_duplicates(documents(spark, [])).isEmpty()
 
