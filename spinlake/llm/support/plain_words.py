@@ -1,11 +1,12 @@
-"""Encoding words of ASCII letters by a tokenizer's model alone.
+"""Encoding words of letters by a tokenizer's model alone.
 
 A tokenizer spends more time on normalising and splitting than in its model. One that treats each
-word on its own does nothing to such a *plain* word, except perhaps to put it in lower case.
+word on its own only respells such a *plain* word letter by letter: in lower case, say, or as bytes.
 """
 
+import unicodedata
 from collections.abc import Callable
-from itertools import batched, chain
+from itertools import chain
 from string import ascii_letters, punctuation
 
 import numpy as np
@@ -14,25 +15,37 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
+from spinlake.llm.support.arrays import binary_runs, bytes_of
+
 WordEncoder = Callable[[pa.Array], pa.ListArray]
 
+# The letters of one or two bytes, from Latin to Arabic. No normal form joins two of them.
+ALPHABET = "".join(filter(str.isalpha, map(chr, range(0x800))))
+
 _WORDS_PER_LINE = 64
 
 
-def with_shortcut(tokenizer: Tokenizer, encode_any: WordEncoder) -> WordEncoder:
-    """A function equal to ``encode_any``, but quicker on plain words if the tokenizer allows."""
+def with_shortcut(
+    tokenizer: Tokenizer, encode_any: WordEncoder, letters: str = ascii_letters
+) -> WordEncoder:
+    """Equal to ``encode_any``, but quicker on words of ``letters`` if the tokenizer allows."""
     if not _allows_shortcut(tokenizer):
         return encode_any
     bare = Tokenizer(tokenizer.model)
     bare.pre_tokenizer = WhitespaceSplit()
     suffix = tokenizer.model.end_of_word_suffix
     final_ids = np.array([i for piece, i in bare.get_vocab().items() if piece.endswith(suffix)])
-    lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
+    spellings = _spellings(tokenizer, letters)
+    respelling = str.maketrans(spellings | {" ": " "})
+    known = (c for c, s in spellings.items() if bare.token_to_id(s[-1] + suffix) is not None)
+    plain_word = f"^[A-Za-z{''.join(known)}]+$"
 
     def encode(words: pa.Array) -> pa.ListArray:
-        is_plain = pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
-        plain = pc.ascii_lower(words.filter(is_plain)) if lowers else words.filter(is_plain)
-        lines = [" ".join(some) for some in batched(plain.to_pylist(), _WORDS_PER_LINE)]
+        is_plain = pc.match_substring_regex(words, plain_word).to_numpy(zero_copy_only=False)
+        plain = words.filter(is_plain)
+        bounds = [*range(0, len(plain), _WORDS_PER_LINE), len(plain)]
+        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, plain), " ")
+        lines = [line.translate(respelling) for line in joined.to_pylist()]
         encodings = bare.encode_batch_fast(lines, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), np.uint32)
         ends = np.flatnonzero(np.isin(ids, final_ids, kind="table")) + 1
@@ -46,8 +59,44 @@ def with_shortcut(tokenizer: Tokenizer, encode_any: WordEncoder) -> WordEncoder:
     return encode
 
 
+def punctuation_detacher(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
+    """A function that puts a space between a letter and the ASCII punctuation after it.
+
+    This leaves fewer distinct words, and more plain ones. A tokenizer that treats each word on its
+    own splits there anyway, except perhaps before an underscore or within an added token.
+    """
+    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    marks = set(punctuation) - {"_", *unicodedata.normalize("NFKD", added)}
+    is_mark = bytes(chr(byte) in marks for byte in range(256))
+    # Indexed by the last byte before a mark, and then by the one before that.
+    ends_letter = np.zeros((256, 256), bool)
+    for letter in _spellings(tokenizer, ALPHABET):
+        ends_letter[tuple(reversed(letter.encode()))] = True
+
+    def detach(texts: pa.Array) -> pa.Array:
+        raw, offsets = bytes_of(texts, before=" ")
+        content = np.frombuffer(raw, np.uint8)
+        cuts = np.flatnonzero(np.frombuffer(raw.translate(is_mark), bool))
+        cuts = cuts[ends_letter[content[cuts - 1], content[cuts - 2]]]
+        spaced = np.insert(content, cuts, ord(" "))
+        return binary_runs(spaced, offsets + np.searchsorted(cuts, offsets)).view(pa.string())
+
+    return detach
+
+
+def _spellings(tokenizer: Tokenizer, letters: str) -> dict[str, str]:
+    """What the model gets for each letter that splits no word and is spelt alike all through it."""
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
+
+    def splits(word: str) -> list[str]:
+        return [split for split, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalize(word))]
+
+    alone = {letter: "".join(splits(letter)) for letter in letters}
+    return {c: s for c, s in alone.items() if s and splits(f"{c}a{c}{c}") == [f"{s}a{s}{s}"]}
+
+
 def _allows_shortcut(tokenizer: Tokenizer) -> bool:
-    """Whether letters reach the model as they are, and its pieces tell where a word ends."""
+    """Whether A to Z reach the model as they are, and its pieces tell where a word ends."""
     splits = [split for split, _ in tokenizer.pre_tokenizer.pre_tokenize_str(ascii_letters)]
     suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
     added = (token.content for token in tokenizer.get_added_tokens_decoder().values())

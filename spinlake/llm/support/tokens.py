@@ -16,8 +16,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Encoding, Tokenizer
 
-from spinlake.llm.support.arrays import binary_runs, bytes_of, slices_by_bytes, text_chunks
-from spinlake.llm.support.plain_words import with_shortcut
+from spinlake.llm.support.arrays import slices_by_bytes, text_chunks
+from spinlake.llm.support.plain_words import ALPHABET, punctuation_detacher, with_shortcut
 from spinlake.llm.support.word_memo import WordMemo
 from spinlake.sources.filesystem import Location
 from spinlake.sources.shipping import Batches
@@ -105,8 +105,8 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if is_wordwise(definition):
-        encode_words = with_shortcut(tokenizer, partial(_encode_words, tokenizer))
-        return partial(_encode_by_word, WordMemo(encode_words))
+        encode_words = with_shortcut(tokenizer, partial(_encode_words, tokenizer), ALPHABET)
+        return partial(_encode_by_word, WordMemo(encode_words), punctuation_detacher(tokenizer))
     return partial(_encode_whole, tokenizer)
 
 
@@ -136,17 +136,9 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
 
 
-def _encode_by_word(memo: WordMemo, texts: pa.Array) -> pa.ListArray:
-    distinct, indices, words_before = memo.look_up(_detach_stops(texts))
+def _encode_by_word(
+    memo: WordMemo, detach: Callable[[pa.Array], pa.Array], texts: pa.Array
+) -> pa.ListArray:
+    distinct, indices, words_before = memo.look_up(detach(texts))
     by_word = distinct.take(indices)
     return pa.ListArray.from_arrays(by_word.offsets.take(words_before), by_word.values)
-
-
-def _detach_stops(texts: pa.Array) -> pa.Array:
-    """Put a space between a to z and a full stop or comma, to leave fewer distinct words."""
-    raw, offsets = bytes_of(texts, before=" ")
-    content = np.frombuffer(raw, np.uint8)
-    stops = np.flatnonzero((content == ord(".")) | (content == ord(",")))
-    stops = stops[(content[stops - 1] >= ord("a")) & (content[stops - 1] <= ord("z"))]
-    spaced = np.insert(content, stops, ord(" "))
-    return binary_runs(spaced, offsets + np.searchsorted(stops, offsets)).view(pa.string())

@@ -7,18 +7,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from spinlake.llm.support.arrays import slices_by_bytes
+from spinlake.llm.support.words import word_hashes
 
 _BYTES_AT_ONCE = 1 << 16
+_SLOT = np.dtype(np.int32)
 
 
 class WordMemo:
-    """Remembers the values of the words seen first, which tend to be the frequent ones."""
+    """Remembers the values of the words seen first, which tend to be the frequent ones.
+
+    A word's hash picks a slot, which points to the only remembered word that it can be. The two
+    are compared in full, so a word whose slot is taken is just worked out again in each call.
+    Words and values fill at most ``memory_bytes``, and the slots as much again.
+    """
 
     def __init__(self, function: Callable[[pa.Array], pa.Array], memory_bytes: int = 16 << 20):
         self._function = function
         self._memory_bytes = memory_bytes
         self._words = pa.array([""])
         self._values = function(self._words)
+        # A free slot points to the empty word.
+        self._slots = np.zeros(max(memory_bytes // _SLOT.itemsize, 1), _SLOT)
 
     def look_up(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """Split texts at ASCII white space and find the value of each word.
@@ -27,14 +36,33 @@ class WordMemo:
         words before each text. White space at either end of a text counts as an empty word.
         """
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, split.values]))
-        unseen = coded.dictionary[known:]
+        words, known = split.values, len(self._words)
+        indices = self._slots.take(self._slots_of(words))
+        missed = pc.indices_nonzero(pc.not_equal(self._words.take(indices), words))
+        coded = pc.dictionary_encode(words.take(missed))
+        indices[missed.to_numpy()] = known + coded.indices.to_numpy()
+
+        unseen = coded.dictionary
         fresh = (self._function(unseen[part]) for part in slices_by_bytes(unseen, _BYTES_AT_ONCE))
         values = pa.concat_arrays([self._values, *fresh])
+        self._remember(unseen, values[known:])
+        return values, indices, split.offsets.to_numpy()
+
+    def _slots_of(self, words: pa.Array) -> np.ndarray:
+        return ((word_hashes(words) >> 32) * len(self._slots) >> 32).view(np.int64)
+
+    def _remember(self, words: pa.Array, values: pa.Array) -> None:
+        """Give each free slot to the first word that picks it, as far as the memory reaches."""
+        slots = self._slots_of(words)
+        picked, firsts = np.unique(slots, return_index=True)
+        chosen = np.sort(firsts[self._slots[picked] == 0])
+        words, values = words.take(chosen), values.take(chosen)
 
-        kept = len(values)
-        while coded.dictionary[:kept].nbytes + values[:kept].nbytes > self._memory_bytes:
+        kept, room = len(chosen), self._memory_bytes - self._words.nbytes - self._values.nbytes
+        while kept and words[:kept].nbytes + values[:kept].nbytes > room:
             kept = kept * 15 // 16
-        self._words, self._values = coded.dictionary[:kept], values[:kept]
-        return values, coded.indices[known:].to_numpy(), split.offsets.to_numpy()
+        if kept:
+            known = len(self._words)
+            self._words = pa.concat_arrays([self._words, words[:kept]])
+            self._values = pa.concat_arrays([self._values, values[:kept]])
+            self._slots[slots[chosen[:kept]]] = np.arange(known, known + kept)

@@ -76,3 +76,11 @@ class Words:
         lengths = self.ends[lasts] - self.starts[firsts]
         content = self.content[ranges(self.starts[firsts], lengths)]
         return binary_runs(content, offsets_of(lengths)).view(pa.string())
+
+
+def word_hashes(words: pa.StringArray) -> np.ndarray:
+    """The :attr:`Words.hashes` of words that are already apart."""
+    _, offsets, content = words.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(words) + 1, 4 * words.offset).astype(np.int64)
+    padded = np.pad(np.frombuffer(content, np.uint8), (0, 8))
+    return Words(padded, bounds[:-1], bounds[1:], np.array([0, len(words)])).hashes
